@@ -28,7 +28,7 @@ def period_of(seconds: ColumnOrName, length: int) -> Column:
     Moments of one period are less than `length` apart, and moments at most `length` apart lie in the same or in
     neighbouring periods. That turns a join on closeness in time into a join on equal keys.
     """
-    return F.floor(as_column(seconds) / length)
+    return F.floor(as_column(seconds) / max(length, 1))
 
 
 def month_of(time: ColumnOrName) -> Column:

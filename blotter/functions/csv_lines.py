@@ -9,23 +9,20 @@ from pyspark.sql import functions as F
 
 from blotter.functions import ColumnOrName, as_column
 
-_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
+_QUOTED = r'(?:[^"]++|"")*+'
+_BARE = r'[^",]*+'
+_FIELD = f'(?:"{_QUOTED}"|{_BARE})'
+_WELL_QUOTED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_FIELD_CONTENT = f',"?+((?<="){_QUOTED}|{_BARE})"?+'
 
 
-def is_well_quoted(line: ColumnOrName) -> Column:
-    """Whether quotes only enclose whole fields, and are doubled inside them."""
+def split_fields(line: ColumnOrName) -> Column:
+    """The line's fields without their enclosing quotes; null unless quotes enclose whole fields only."""
     line = as_column(line)
-    return ~line.contains('"') | line.rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z")
-
-
-def raw_fields(line: ColumnOrName) -> Column:
-    """The line's fields with their quotes still on; null if it is badly quoted."""
-    line = as_column(line)
-    matched = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(is_well_quoted(line), matched)
+    matched = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_CONTENT))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_WELL_QUOTED_LINE), matched)
 
 
 def field_value(field: Column) -> Column:
-    """The untrimmed text of one raw field; null if it is empty, quoted or not."""
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    """The untrimmed text of one of `split_fields`, with doubled quotes made single; null if it is empty."""
+    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.clock import period_of
 from blotter.functions.geo import EARTH_RADIUS_M, haversine_m, unit_vector
+from blotter.operators.joins import as_lookup
 
 _AXES = ("_x", "_y", "_z")
 
@@ -19,8 +20,10 @@ def prefixed(rows: DataFrame, prefix: str, keep: Sequence[str] = ()) -> DataFram
     return rows.toDF(*[name if name in keep else prefix + name for name in rows.columns])
 
 
-def join_nearby(rows: DataFrame, sites: DataFrame, radius_m: float, on: Sequence[str] = ()) -> DataFrame:
-    """Pair each row with the sites at most `radius_m` away that agree with it in the columns `on`.
+def join_nearby(
+    rows: DataFrame, sites: DataFrame, radius_m: float, on: Sequence[str] = (), where: Column | None = None
+) -> DataFrame:
+    """Pair each row with the sites that agree with it in `on`, pass `where`, and are at most `radius_m` away.
 
     Both sides have `lat` and `lon`; the sites' columns come back prefixed with `site_`. Space is cut into cubes,
     which unlike map squares work across the poles and the date line. A site lies in one cube and a row visits the
@@ -34,13 +37,20 @@ def join_nearby(rows: DataFrame, sites: DataFrame, radius_m: float, on: Sequence
         visitors = visitors.withColumn(axis, F.explode(touched))
     cube = {axis: F.floor(place / side) for axis, place in zip(_AXES, unit_vector("site_lat", "site_lon"))}
     return (
-        visitors.join(prefixed(sites, "site_", keep=on).withColumns(cube), [*on, *_AXES])
+        visitors.join(prefixed(sites, "site_", keep=on).withColumns(cube), [*_AXES, *on])
+        .where(F.lit(True) if where is None else where)
         .where(F.abs(F.radians(F.col("lat") - F.col("site_lat"))) <= reach)
         .where(haversine_m("lat", "lon", "site_lat", "site_lon") <= radius_m)
         .drop(*_AXES)
     )
 
 
+def clique_cube(radius_m: float) -> dict[str, Column]:
+    """The cube that holds the point in `lat` and `lon`, so small that any two of its points are within the radius."""
+    side = radius_m / EARTH_RADIUS_M / 2 + 1e-18
+    return {f"cube{axis}": F.floor(place / side) for axis, place in zip(_AXES, unit_vector("lat", "lon"))}
+
+
 def pairs_close_in_time(rows: DataFrame, identity: str, on: Sequence[str], seconds: int) -> DataFrame:
     """Pair rows of different `identity` that agree in `on` and whose `second` is at most `seconds` apart.
 
@@ -48,12 +58,27 @@ def pairs_close_in_time(rows: DataFrame, identity: str, on: Sequence[str], secon
     so a frequent value of `on` is spread over time and only meets rows that are nearly close enough.
     """
     length = 2 * seconds + 1
-    touched = F.sequence(period_of(F.col("second") - seconds, length), period_of(F.col("second") + seconds, length))
     others = prefixed(rows, "other_", keep=on).withColumn("_period", period_of("other_second", length))
     return (
-        rows.withColumn("_period", F.explode(touched))
-        .join(others, [*on, "_period"])
+        rows.withColumn("_period", _each_period_within(seconds, length))
+        .join(others, ["_period", *on])
         .where(F.col(identity) < F.col(f"other_{identity}"))
         .where(F.abs(F.col("second") - F.col("other_second")) <= seconds)
         .drop("_period")
     )
+
+
+def possibly_paired(rows: DataFrame, on: Sequence[str], seconds: int) -> DataFrame:
+    """Distinct rows among which `pairs_close_in_time` finds all pairs. Worth running first where pairs are rare.
+
+    It shuffles hashes instead of rows to learn where two rows meet at all.
+    """
+    in_periods = rows.withColumn("_period", _each_period_within(seconds, 16 * seconds + 1))
+    hashed = in_periods.withColumn("_meeting", F.xxhash64("_period", *on))
+    meetings = hashed.groupBy("_meeting").count().where(F.col("count") > 1).select("_meeting")
+    return hashed.join(as_lookup(meetings), "_meeting", "left_semi").select(rows.columns).distinct()
+
+
+def _each_period_within(seconds: int, length: int) -> Column:
+    second = F.col("second")
+    return F.explode(F.sequence(period_of(second - seconds, length), period_of(second + seconds, length)))

@@ -1,31 +1,78 @@
-"""Cutting each key's events into runs: of an equal value, or without a long pause."""
+"""Cutting each key's events into runs: of an equal value, or without a long pause.
 
-from collections.abc import Sequence
+A window per key is the cheapest way, but it puts all of a key's events in one task. So keys with more than
+`split_above` events take a longer route that divides them among tasks, and gives the same result.
+"""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.clock import period_of
 from blotter.operators.joins import as_lookup, broadcast_if_small
 from blotter.sources.workspace import checkpoint
 
+_EVENTS_PER_TASK = 100_000
+
+Route = Callable[[DataFrame], DataFrame]
+
 
-def collapse_runs(events: DataFrame, key: str, order: Sequence[str], value: str, split_above: int = 100_000) -> DataFrame:
+def collapse_runs(
+    events: DataFrame, key: str, order: Sequence[str], value: str, split_above: int = _EVENTS_PER_TASK
+) -> DataFrame:
     """One row per longest run of a key's consecutive events with the same non-null `value`.
 
     Returns the key, `run_no` (from 1), the value, `starts` (the first order column of the run's first event), `ends`
-    (the start of the next run, null for the last) and `events`. The order must have no ties within a key.
+    (the start of the next run, null for the last) and `events`. Copies of an event count once; other ties in the
+    order must not occur.
+    """
+
+    def whole(rows: DataFrame) -> DataFrame:
+        return _runs_within(rows.repartition(key).distinct(), [key], order, value)
+
+    def in_slices(rows: DataFrame) -> DataFrame:
+        sliced = checkpoint(rows.distinct().repartitionByRange(key, *order).withColumn("slice", F.spark_partition_id()))
+        return _stitch(checkpoint(_runs_within(sliced, [key, "slice"], order, value)), key, value)
 
-    A key with more than `split_above` events is cut into ranges that are collapsed side by side and then stitched.
+    return _route_by_size(events.select(key, *order, value), [key], split_above, whole, in_slices)
+
+
+def with_episodes(
+    events: DataFrame, keys: Sequence[str], max_pause: int, split_above: int = _EVENTS_PER_TASK
+) -> DataFrame:
+    """Add `episode`, which numbers the spells in a key's events that no pause of over `max_pause` seconds interrupts.
+
+    Events have non-null keys and a `second`.
     """
-    long_keys = checkpoint(events.groupBy(key).count().where(F.col("count") > split_above).select(key))
-    if long_keys.isEmpty():
-        return _runs_within(events, [key], order, value)
-    long_keys = broadcast_if_small(long_keys)
-    ranged = events.join(long_keys, key, "left_semi").repartitionByRange(key, *order)
-    sliced = checkpoint(ranged.withColumn("slice", F.spark_partition_id()))
-    stitched = _stitch(checkpoint(_runs_within(sliced, [key, "slice"], order, value)), key, value)
-    return _runs_within(events.join(long_keys, key, "left_anti"), [key], order, value).unionByName(stitched)
+
+    def episode(first: str, last: str) -> Column:
+        in_order = Window.partitionBy(*keys).orderBy(first)
+        return F.count_if(F.col(first) - F.lag(last).over(in_order) > max_pause).over(in_order).alias("episode")
+
+    def whole(rows: DataFrame) -> DataFrame:
+        return rows.select("*", episode("second", "second"))
+
+    def by_period(rows: DataFrame) -> DataFrame:
+        """No period as short as the pause can hold one, so only a row per key and period has to be put in order."""
+        rows = rows.withColumn("period", period_of("second", max_pause))
+        periods = rows.groupBy(*keys, "period").agg(F.min("second").alias("first"), F.max("second").alias("last"))
+        numbered = periods.select(*keys, "period", episode("first", "last"))
+        return rows.join(as_lookup(numbered), [*keys, "period"]).drop("period")
+
+    return _route_by_size(events, keys, split_above, whole, by_period)
+
+
+def _route_by_size(events: DataFrame, keys: Sequence[str], split_above: int, ordinary: Route, busy: Route) -> DataFrame:
+    """Keys are counted by their hash. One that shares a busy key's hash merely takes the longer route too."""
+    hashed_key = F.xxhash64(*keys)
+    counts = events.groupBy(hashed_key.alias("_busy_key")).count()
+    busy_keys = checkpoint(counts.where(F.col("count") > split_above).drop("count"))
+    if busy_keys.isEmpty():
+        return ordinary(events)
+    busy_keys, is_busy = broadcast_if_small(busy_keys), hashed_key == F.col("_busy_key")
+    of_ordinary_keys, of_busy_keys = (events.join(busy_keys, is_busy, how) for how in ("left_anti", "left_semi"))
+    return ordinary(of_ordinary_keys).unionByName(busy(of_busy_keys))
 
 
 def _runs_within(events: DataFrame, group: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
@@ -76,32 +123,3 @@ def _stitch(runs: DataFrame, key: str, value: str) -> DataFrame:
             F.sum("events").alias("events"),
         )
     )
-
-
-def with_episodes(events: DataFrame, keys: Sequence[str], max_pause: int, min_events: int = 1) -> DataFrame:
-    """Give each event the `starts` and `ends` of its episode, keeping the episodes of at least `min_events` events.
-
-    Events have non-null keys and a `second`. An episode ends where the key's next event is more than `max_pause`
-    seconds away. No period of that length can hold such a pause, so only one row per key and period is put in
-    order, however many events the key has.
-    """
-    events = events.withColumn("period", period_of("second", max_pause))
-    by_period = Window.partitionBy(*keys).orderBy("period")
-    episode = Window.partitionBy(*keys, "episode")
-    follows_pause = F.coalesce(F.col("first") - F.lag("last").over(by_period) > max_pause, F.lit(True))
-    periods = (
-        events.groupBy(*keys, "period")
-        .agg(F.min("second").alias("first"), F.max("second").alias("last"), F.count("*").alias("events"))
-        .withColumn("opens", follows_pause.cast("int"))
-        .withColumn("episode", F.sum("opens").over(by_period))
-        .select(
-            *keys,
-            "period",
-            F.min("first").over(episode).alias("starts"),
-            F.max("last").over(episode).alias("ends"),
-            F.sum("events").over(episode).alias("events"),
-        )
-        .where(F.col("events") >= min_events)
-        .drop("events")
-    )
-    return events.join(as_lookup(periods), [*keys, "period"]).drop("period")

@@ -36,8 +36,7 @@ def status_history(spark: SparkSession, data_dir: str, *, output_dir: str | None
 
     Entering the same status again extends its period, and a redelivered update counts once.
     """
-    entries = read_status_entries(spark, data_dir).drop("received_at").distinct()
-    history = collapse_runs(entries, "dr_no", ENTRY_ORDER, "status_desc").select(
+    history = collapse_runs(read_status_entries(spark, data_dir), "dr_no", ENTRY_ORDER, "status_desc").select(
         "dr_no",
         F.col("run_no").cast("int").alias("period_no"),
         "status_desc",

@@ -19,8 +19,9 @@ CREATE OR REPLACE TEMPORARY VIEW closure_summary AS
 SELECT year, area_name, count(*) AS total_cases, count_if(closed) AS closed_cases,
        round(CAST(100 * count_if(closed) AS DECIMAL(18)) / CAST(count(*) AS DECIMAL(18)), 2) AS close_rate
 FROM incidents
-WHERE year IS NOT NULL AND area_name IS NOT NULL
+WHERE area_name IS NOT NULL
 GROUP BY ALL
+HAVING count(year) > 0 -- In WHERE, this test would parse every date a second time.
 """
 
 _RANKING = """
@@ -85,4 +86,4 @@ def _share_times_100() -> Column:
 
 def _in_report_order(ranking: DataFrame) -> DataFrame:
     """A few rows per year, computed once for both the file and the caller."""
-    return checkpoint(ranking.repartition(1).sortWithinPartitions("year", "rank"))
+    return checkpoint(ranking.coalesce(1).sortWithinPartitions("year", "rank"))

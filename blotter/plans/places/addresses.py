@@ -31,10 +31,15 @@ def repeat_address_episodes(
     timed = keep_parsed(incidents.where(F.col("area_name").isNotNull()), second=to_seconds(parse_time("date_occ")))
     visits = timed.select("dr_no", "second", canonical("area_name").alias("area"), canonical("address").alias("place"))
     return (
-        with_episodes(visits, ["area", "place"], max_pause_days * DAY, min_events=min_reports)
-        .groupBy("area", "place", from_seconds("starts").alias("started_at"), from_seconds("ends").alias("ended_at"))
-        .agg(F.count_distinct("dr_no").alias("reports"))
+        with_episodes(visits, ["place", "area"], max_pause_days * DAY)
+        .groupBy("area", "place", "episode")
+        .agg(
+            from_seconds(F.min("second")).alias("started_at"),
+            from_seconds(F.max("second")).alias("ended_at"),
+            F.count_distinct("dr_no").alias("reports"),
+        )
         .where(F.col("reports") >= min_reports)
+        .drop("episode")
     )
 
 

@@ -14,7 +14,7 @@ from blotter.functions.vocabulary import BURGLARY_KEYWORD
 from blotter.operators.components import connected_components
 from blotter.operators.joins import as_lookup
 from blotter.operators.parsed import keep_located, keep_parsed
-from blotter.operators.proximity import join_nearby
+from blotter.operators.proximity import clique_cube, join_nearby
 from blotter.operators.ranking import first_per_key
 from blotter.plans.methods.combinations import report_methods
 from blotter.sources.readers import read_incidents
@@ -22,6 +22,7 @@ from blotter.sources.workspace import checkpoint
 
 # When and where a burglary happened. Of a report's listings, the least in this order decides.
 _MOMENT = ["second", "lat", "lon"]
+_SITE = ["period", "lat", "lon"]
 
 
 def near_repeat_burglaries(
@@ -33,62 +34,62 @@ def near_repeat_burglaries(
     """
     listings = _read_listings(spark, data_dir, keyword).select("dr_no", *_MOMENT)
     burglaries = checkpoint(first_per_key(listings, ["dr_no"], _MOMENT))
-    moments = burglaries.groupBy(*_MOMENT).agg(F.count("*").alias("burglaries"), F.min("dr_no").alias("dr_no"))
     precursors = (
-        _precursors_by_site(moments, metres, days * DAY)
-        .groupBy("asker")
+        _precursor_counts(burglaries, metres, days * DAY)
+        .groupBy(*_MOMENT)
         .agg(F.sum("precursors").alias("precursors"), F.min("latest").alias("latest"))
-        .select(
-            "asker.*",
-            "precursors",
-            F.col("latest.dr_no").alias("previous_dr_no"),
-            (F.col("asker.second") + F.col("latest.negated_second")).alias("seconds_since"),
-        )
+        .withColumns({"previous_dr_no": F.col("latest.dr_no"), "seconds_since": F.col("second") + F.col("latest.age")})
+        .drop("latest")
     )
     return burglaries.join(as_lookup(precursors), _MOMENT).drop(*_MOMENT)
 
 
-def _precursors_by_site(moments: DataFrame, metres: float, span: int) -> DataFrame:
-    """For each moment (`asker`) and nearby site, how many burglaries there precede it, and the `latest` of them.
+def _precursor_counts(burglaries: DataFrame, metres: float, span: int) -> DataFrame:
+    """Partial counts of each moment's `precursors`, each with the `latest` among them.
 
-    A site is a point during one period. The asker's span covers the start of its own period and the end of the one
-    before. So it is enough to place a question on the site's timeline where the span begins or ends, and to read the
-    running count there.
+    A site is a point during one period. Where all its burglaries lie within the moment's span, its totals are the
+    answer. Only where the span begins or ends among them is the site's timeline consulted.
     """
-    site = ["lat", "lon", "period"]
-    recency = F.struct((-F.col("second")).alias("negated_second"), "dr_no")
-    timeline = moments.withColumns({"period": period_of("second", span), "recency": recency}).drop("dr_no")
-    sites = timeline.groupBy(*site).agg(
+    # A smaller age is more recent, so the least of these structs is the latest burglary, ties by report number.
+    recency = F.struct((-F.col("second")).alias("age"), F.min("dr_no").alias("dr_no"))
+    timeline = checkpoint(
+        burglaries.groupBy(*_MOMENT).agg(F.count("*").alias("burglaries"), recency.alias("recency"))
+    ).withColumn("period", period_of("second", span))
+    sites = timeline.groupBy(*_SITE).agg(
         *_first_and_last(), F.sum("burglaries").alias("total"), F.min("recency").alias("latest")
     )
-    span_start = F.col("second") - span
-    in_own_period = F.col("period") == period_of("second", span)
-    questions = (
-        join_nearby(_also_in_period_before(timeline.select(*_MOMENT, "period")), sites, metres, on=["period"])
-        .where((F.col("site_first") < F.col("second")) & (F.col("site_last") >= span_start))
-        .select(
-            F.struct(*_MOMENT).alias("asker"),
-            F.col("site_lat").alias("lat"),
-            F.col("site_lon").alias("lon"),
-            "period",
-            F.when(in_own_period, F.col("second")).otherwise(span_start).alias("second"),
-            in_own_period.alias("looks_back"),
-            "site_total",
-            "site_latest",
-        )
+    second, first, last = F.col("second"), F.col("site_first"), F.col("site_last")
+    overlaps = (first < second) & (last >= second - span)
+    is_cut = (last >= second) | (first < second - span)
+    cut_site = F.when(is_cut, F.struct("period", F.col("site_lat").alias("lat"), F.col("site_lon").alias("lon")))
+    totals = checkpoint(
+        join_nearby(_also_in_period_before(timeline.select(*_MOMENT, "period")), sites, metres, ["period"], overlaps)
+        .groupBy(*_MOMENT, cut_site.alias("site"))
+        .agg(F.sum("site_total").alias("precursors"), F.min("site_latest").alias("latest"))
     )
-    questions_first = Window.partitionBy(*site).orderBy("second", F.asc_nulls_first("burglaries"))
+    uncut = totals.where(F.col("site").isNull()).drop("site")
+    return uncut.unionByName(_cut_to_span(totals.where(F.col("site").isNotNull()), timeline, span))
+
+
+def _cut_to_span(totals: DataFrame, timeline: DataFrame, span: int) -> DataFrame:
+    """Reduce a site's totals to the part within the span, by reading its running count where the span cuts it.
+
+    A moment's span covers the start of its own period and the end of the period before.
+    """
+    in_own_period = F.col("site.period") == period_of("second", span)
+    questions = totals.withColumn("at", F.col("second") - F.when(in_own_period, 0).otherwise(span))
+    events = timeline.select(F.struct(*_SITE).alias("site"), F.col("second").alias("at"), "burglaries", "recency")
+    questions_first = Window.partitionBy("site.period", "site.lat", "site.lon").orderBy("at", "burglaries")
     so_far = questions_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier = F.coalesce(F.sum("burglaries").over(so_far), F.lit(0))
-    looks_back = F.col("looks_back")
+    earlier = F.sum("burglaries").over(so_far)
     return (
-        questions.unionByName(timeline, allowMissingColumns=True)
+        questions.unionByName(events, allowMissingColumns=True)
         .select(
-            "asker",
-            F.when(looks_back, earlier).otherwise(F.col("site_total") - earlier).alias("precursors"),
-            F.when(looks_back, F.min("recency").over(so_far)).otherwise(F.col("site_latest")).alias("latest"),
+            *_MOMENT,
+            F.when(in_own_period, earlier).otherwise(F.col("precursors") - earlier).alias("precursors"),
+            F.when(in_own_period, F.min("recency").over(so_far)).otherwise(F.col("latest")).alias("latest"),
         )
-        .where(F.col("asker").isNotNull())
+        .where(F.col("second").isNotNull())
     )
 
 
@@ -109,23 +110,20 @@ def burglary_series(
 def _links(uses: DataFrame, metres: float, span: int) -> DataFrame:
     """Edges that connect the same burglaries as all links would.
 
-    Burglaries with the same code, point and period are all linked, so each is only tied to the least of them, its
-    leader. Two such groups at nearby points are linked if the gap from the end of one to the start of the other is
-    short enough, and one edge between their leaders says so.
+    Burglaries with the same code, period and small cube are all linked, so each is only tied to the least of them,
+    their leader. Between such groups, points are compared: two nearby ones are linked if the gap from the last
+    burglary of one to the first of the other is short enough, and an edge between their leaders says so.
     """
-    group = ["mo_code", "lat", "lon", "period"]
-    uses = uses.withColumn("period", period_of("second", span))
-    groups = checkpoint(
-        uses.groupBy(*group).agg(*_first_and_last(), F.min("dr_no").alias("leader"), F.count("*").alias("members"))
-    )
-    leaders = as_lookup(groups.where(F.col("members") > 1).select(*group, "leader"))
-    within = uses.join(leaders, group).select("dr_no", "leader")
-    between = (
-        join_nearby(_also_in_period_before(groups), groups, metres, on=["mo_code", "period"])
-        .where(F.col("first") - F.col("site_last") <= span)
-        .select("leader", "site_leader")
-    )
-    return within.union(between).toDF("a", "b")
+    cube = clique_cube(metres)
+    group = [*cube, "period", "mo_code"]
+    uses = uses.withColumns({"period": period_of("second", span), **cube})
+    groups = uses.groupBy(*group).agg(F.min("dr_no").alias("leader"), F.count("*").alias("members"))
+    leaders = as_lookup(groups.where(F.col("members") > 1).drop("members"))
+    led = uses.join(leaders, group, "left").withColumn("leader", F.coalesce("leader", "dr_no"))
+    points = led.groupBy("leader", "mo_code", *_SITE).agg(*_first_and_last())
+    linked = (F.col("leader") != F.col("site_leader")) & (F.col("first") - F.col("site_last") <= span)
+    between = join_nearby(_also_in_period_before(points), points, metres, ["period", "mo_code"], linked)
+    return led.select("dr_no", "leader").union(between.select("leader", "site_leader")).toDF("a", "b")
 
 
 def _read_listings(spark: SparkSession, data_dir: str, keyword: str) -> DataFrame:

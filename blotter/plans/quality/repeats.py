@@ -8,7 +8,7 @@ from blotter.functions.parsing import parse_time
 from blotter.functions.text import names_where
 from blotter.operators.joins import as_lookup
 from blotter.operators.parsed import keep_located, keep_parsed
-from blotter.operators.proximity import pairs_close_in_time
+from blotter.operators.proximity import pairs_close_in_time, possibly_paired
 from blotter.sources.catalog import EARLIER_EXTRACT, INCIDENT_COLUMNS, LATER_EXTRACT
 from blotter.sources.readers import read_incidents
 from blotter.sources.workspace import checkpoint
@@ -55,9 +55,10 @@ def double_filed_reports(spark: SparkSession, data_dir: str, *, minutes: int = 3
     # Inside a struct, a missing age equals a missing age.
     circumstances = F.struct("lat", "lon", F.upper("crm_cd_desc"), "vict_age").alias("circumstances")
     timed = keep_parsed(located, second=to_seconds(parse_time("date_occ")))
-    filings = checkpoint(timed.select("dr_no", "second", circumstances).distinct())
+    filings = timed.select("dr_no", "second", circumstances)
+    suspects = checkpoint(possibly_paired(filings, ["circumstances"], minutes * MINUTE))
     return (
-        pairs_close_in_time(filings, "dr_no", ["circumstances"], minutes * MINUTE)
+        pairs_close_in_time(suspects, "dr_no", ["circumstances"], minutes * MINUTE)
         .groupBy(F.col("dr_no").alias("dr_no_a"), F.col("other_dr_no").alias("dr_no_b"))
         .agg(F.min(F.abs(F.col("second") - F.col("other_second"))).alias("seconds_apart"))
     )

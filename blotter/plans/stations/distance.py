@@ -70,7 +70,8 @@ def weapon_incident_distance(
 
     Each report counts once, also in a division whose stations have no coordinates; the mean is null there.
     """
-    report = checkpoint(weapon_distances(spark, data_dir, keywords).orderBy(F.desc("weapon_incidents"), "division"))
+    divisions = weapon_distances(spark, data_dir, keywords)
+    report = checkpoint(divisions.coalesce(1).sortWithinPartitions(F.desc("weapon_incidents"), "division"))
     write_csv(report, run_folder(spark, output_dir, "weapon_incident_distance", run_id))
     km = F.col("average_distance_km")
     shown_km = F.when(km.isNull(), "unknown").otherwise(F.format_string("%.3f", km))

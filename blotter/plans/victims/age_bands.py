@@ -123,5 +123,5 @@ def _forgiving(rule: Callable[[str], Any], result_type: str | DataType) -> Calla
 
 
 def _report(counts: DataFrame) -> DataFrame:
-    ordered = counts.orderBy(F.desc("victims"), F.asc_nulls_last("age_group"))
+    ordered = counts.coalesce(1).sortWithinPartitions(F.desc("victims"), F.asc_nulls_last("age_group"))
     return log_lines(ordered, F.format_string("%s: %d", F.col("age_group").cast("string"), "victims"))

@@ -18,12 +18,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith("."))
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything below a folder."""
-    file_system, location = _resolve(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists. It appears in one step, so it can stand for 'finished'."""
     file_system, location = _resolve(spark, path)

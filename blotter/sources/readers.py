@@ -28,17 +28,14 @@ class MissingColumnError(ValueError):
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV with a header: every column as untrimmed text, empty fields as null.
 
-    Spark either splits a file among tasks or keeps line breaks inside quotes, but not both. Sources that are worth
-    splitting are therefore searched for a line that ends inside quotes, and read file by file only if there is one.
+    Spark either splits a file among tasks or keeps line breaks inside quotes, but not both. Small files are read
+    whole. If any is large, the source is split, unless a search finds a line that ends inside quotes.
     """
-    worth_splitting = files.total_bytes(spark, path) > 4 * size_setting(spark, "spark.sql.files.openCostInBytes")
-    whole_files = not worth_splitting or _has_open_quote(spark.read.text(path))
-    return spark.read.csv(path, multiLine=whole_files, **CSV_READ_OPTIONS)
-
-
-def _has_open_quote(lines: DataFrame) -> bool:
+    lines = spark.read.text(path)
+    in_large_file = F.col("_metadata.file_size") > size_setting(spark, "spark.sql.files.maxPartitionBytes") // 4
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return not lines.where(quotes.bitwiseAND(1) == 1).isEmpty()
+    whole_files = lines.where(in_large_file).isEmpty() or not lines.where(quotes.bitwiseAND(1) == 1).isEmpty()
+    return spark.read.csv(path, multiLine=whole_files, **CSV_READ_OPTIONS)
 
 
 _READERS = {

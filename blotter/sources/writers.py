@@ -49,7 +49,7 @@ def write_csv(rows: DataFrame, path: str, mode: str = "overwrite", partition_by:
 
 def write_lines(report: DataFrame, line: Column, order: Sequence[ColumnOrName], path: str, mode: str = "error") -> None:
     """Write a short report, such as a top ten, as one ordered text file. By default `path` must not exist."""
-    report.repartition(1).sortWithinPartitions(*order).select(line).write.mode(mode).text(path)
+    report.coalesce(1).sortWithinPartitions(*order).select(line).write.mode(mode).text(path)
 
 
 def log_lines(report: DataFrame, line: Column) -> DataFrame:

@@ -1,7 +1,8 @@
 """What all streaming jobs share: watching for files, dropping repeats and storing results exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -46,12 +47,25 @@ def read_arrivals(spark: SparkSession, data_dir: str, tables: Sequence[Table], f
     return arrivals.select([F.coalesce(*map(column_titled, titles[name])).alias(name) for name in titles])
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Let each distinct row through once, however much later it comes again. Only a digest of it is remembered."""
+def first_arrivals(stream: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+    """Let each row through once, however much later it comes again.
+
+    Rows are recognised by `key`, or else by a digest of all their columns; nothing else is remembered. Spark's
+    streaming deduplication has no step before its shuffle, so a flood of copies would all go to one task. Each task
+    therefore first drops the copies that it can see itself.
+    """
+    thinned = stream.mapInArrow(_drop_copies_within_batches, stream.schema)
+    if key:
+        return thinned.dropDuplicates(list(key))
     texts = [F.col(name).cast("string") for name in stream.columns]
     # With its length before each value, no two different rows spell the same text.
-    spelt_out = F.concat_ws(":", *[part for text in texts for part in (F.ifnull(F.octet_length(text), F.lit(-1)), text)])
-    return stream.withColumn("_digest", F.unhex(F.sha2(spelt_out, 256))).dropDuplicates(["_digest"]).drop("_digest")
+    spelt_out = F.concat_ws(":", *[part for text in texts for part in (F.nvl(F.octet_length(text), F.lit(-1)), text)])
+    return thinned.withColumn("_digest", F.unhex(F.sha2(spelt_out, 256))).dropDuplicates(["_digest"]).drop("_digest")
+
+
+def _drop_copies_within_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
 
 def append_to_table(rows: DataFrame, folder: str, every: str | None, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.csv_lines import field_value, raw_fields
+from blotter.functions.csv_lines import field_value, split_fields
 from blotter.functions.text import names_where
 from blotter.operators.joins import as_lookup
 from blotter.operators.parsed import with_computed
@@ -80,7 +80,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     )
     layouts = _layouts(lines).select("file_name", "header", "places", F.array_size("titles").alias("width"))
     laid_out = lines.where(F.col("line_no") > 1).join(as_lookup(layouts), "file_name", "left")
-    judged = with_computed(with_computed(laid_out, fields=raw_fields(line)), reject_reason=reason)
+    judged = with_computed(with_computed(laid_out, fields=split_fields(line)), reject_reason=reason)
     accepted_values = [F.when(F.col("reject_reason").isNull(), value).alias(name) for name, value in values.items()]
     return judged.select(*_LINE_KEY, "line", "reject_reason", *accepted_values)
 
@@ -110,7 +110,7 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
 def _layouts(lines: DataFrame) -> DataFrame:
     """Per file: its `header`, its `titles` in lower case (null if unreadable) and each column's first place."""
     header = F.col("header")
-    titles = F.transform(raw_fields(header), lambda field: F.lower(F.trim(F.coalesce(field_value(field), F.lit("")))))
+    titles = F.transform(split_fields(header), lambda field: F.lower(F.trim(F.coalesce(field_value(field), F.lit("")))))
     places = [
         (F.nullifzero(F.array_position("titles", title.lower())) - 1).cast("int").alias(column)
         for column, title in INCIDENT_HEADERS.items()

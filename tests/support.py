@@ -1,5 +1,7 @@
 """Building small data folders, and comparing results."""
 
+import csv
+import json
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
@@ -8,6 +10,7 @@ from pathlib import Path
 from typing import Any
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -62,9 +65,45 @@ def listing(dr_no: str | int, **values: str | None) -> dict[str, str | None]:
 def write_table(path: Path, table: catalog.Table, rows: Iterable[Mapping | Sequence]) -> None:
     """Store rows, given by name or in table order, as one Parquet file."""
     schema = pa.schema([(column, ARROW_TYPES[table.type_of(column)]) for column in table.columns])
-    named = [row if isinstance(row, Mapping) else dict(zip(table.columns, row, strict=True)) for row in rows]
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(named, schema), path)
+    pq.write_table(pa.Table.from_pylist(_by_name(table, rows), schema), path)
+
+
+def write_raw_csv(path: Path, table: catalog.Table, rows: Iterable[Mapping | Sequence], columns: Sequence[str] = ()):
+    """Store rows as one CSV file under raw headers, with all columns or with the given ones in their order."""
+    columns = columns or table.columns
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with path.open("w", encoding="utf-8", newline="") as file:
+        writer = csv.writer(file, lineterminator="\n")
+        writer.writerow(table.headers[column] for column in columns)
+        writer.writerows([row[column] for column in columns] for row in _by_name(table, rows))
+
+
+def render_raw_files(folder: Path, tables: Mapping[str, list]) -> str:
+    """A data folder of raw files. The later extract has its columns in reverse order."""
+    for table in (*catalog.EXTRACTS, catalog.STATIONS, catalog.INCOME, catalog.CENSUS):
+        columns = table.columns[::-1] if table is catalog.LATER_EXTRACT else ()
+        write_raw_csv(folder / f"{table.name}.csv", table, tables[table.name], columns)
+    (folder / "mo_code_lines.txt").write_text("".join(f"{line}\n" for (line,) in tables["mo_code_lines"]), "utf-8")
+    return str(folder)
+
+
+def written_lines(folder: Path) -> list[str]:
+    """The lines of the text, CSV or JSON files that Spark wrote to a folder, in name order."""
+    return [line for file in sorted(folder.glob("part-*")) for line in file.read_text("utf-8").splitlines()]
+
+
+def written_metrics(folder: Path) -> dict[str, Any]:
+    (line,) = written_lines(folder)
+    return json.loads(line)
+
+
+def great_circle_m(lat_a, lon_a, lat_b, lon_b) -> np.ndarray:
+    """Distances by Vincenty's formula for the sphere, which shares nothing with the one under test."""
+    lat_a, lat_b, turn = np.radians(lat_a), np.radians(lat_b), np.radians(np.subtract(lon_b, lon_a))
+    north = np.cos(lat_a) * np.sin(lat_b) - np.sin(lat_a) * np.cos(lat_b) * np.cos(turn)
+    ahead = np.sin(lat_a) * np.sin(lat_b) + np.cos(lat_a) * np.cos(lat_b) * np.cos(turn)
+    return 6_371_000 * np.arctan2(np.hypot(np.cos(lat_b) * np.sin(turn), north), ahead)
 
 
 def data_folder(folder: Path, **tables: Iterable[Mapping | Sequence]) -> str:
@@ -119,6 +158,10 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def _by_name(table: catalog.Table, rows: Iterable[Mapping | Sequence]) -> list[Mapping]:
+    return [row if isinstance(row, Mapping) else dict(zip(table.columns, row, strict=True)) for row in rows]
+
+
 def _column_types(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, "list" if pa.types.is_list(field.type) else str(field.type)) for field in table.schema]
 
