@@ -129,7 +129,7 @@ def _census(random: Random) -> tuple:
 def _delivered_lines(random: Random, listings: list[dict]) -> list[tuple]:
     standard = list(INCIDENT_HEADERS)
     layouts = [standard, standard, standard[::-1], standard[1:], [*standard[:3], "desk", "dr_no"], ["dr_no"]]
-    one_line_rows = [row for row in listings if len((row["address"] or "").splitlines()) < 2]
+    one_line_rows = [row for row in listings if {"\r", "\n"}.isdisjoint("".join(filter(None, row.values())))]
     files = {"only_header.csv": [",".join(INCIDENT_HEADERS.values())], "empty_header.csv": ["", "1"]}
     files |= {"open_header.csv": ['DR_NO,"LAT', "1,2"], "odd_titles.csv": ['" dr_no ",,Lat ', "1,2,3", '"",2,3', ",,"]}
     for number, layout in enumerate(layouts):

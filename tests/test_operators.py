@@ -18,7 +18,7 @@ from blotter.operators.proximity import join_nearby
 from blotter.operators.ranking import number_rows
 from blotter.operators.runs import collapse_runs, with_episodes
 from blotter.operators.similarity import similar_pairs
-from tests.support import assert_rows, great_circle_m, tuples
+from tests.support import assert_rows, great_circle_m, least_mean_distance, tuples
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -134,19 +134,6 @@ def test_similar_sets_are_all_found_whatever_their_size(spark, min_similarity, m
     assert_rows(similar_pairs(frame(spark, sets, "id", "second", "items"), "id", min_similarity, 10, min_size), wanted)
 
 
-def least_mean_distance(lat, lon, weight) -> float:
-    """Search the globe and every point itself, then ever finer grids around the best places."""
-
-    def mean_from(places: np.ndarray) -> np.ndarray:
-        return great_circle_m(places[:, :1], places[:, 1:], lat, lon) @ weight / weight.sum()
-
-    places = np.vstack([np.column_stack([lat, lon]), np.mgrid[-90:91:4, -180:180:4].reshape(2, -1).T])
-    for step in 2 * 0.6 ** np.arange(30):
-        best = places[np.argsort(mean_from(places))[:8]]
-        places = (best[:, None] + np.mgrid[-3:4, -3:4].reshape(2, -1).T * step).reshape(-1, 2)
-    return mean_from(places).min()
-
-
 def test_geometric_medians_come_within_a_tenth_of_a_percent(spark):
     random = Random(8)
     town = [(34.0, -118.0)]
