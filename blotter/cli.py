@@ -12,7 +12,7 @@ from typing import Any, get_args, get_origin
 from blotter.jobs import JOBS, Job
 from blotter.session import build_session
 from blotter.sources.readers import MissingColumnError
-from blotter.sources.writers import write_csv, write_parquet
+from blotter.sources.writers import write_csv
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -28,9 +28,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if save is None:
         result.show(show, truncate=False)
     elif save.endswith(".csv"):
-        write_csv(result, save)
+        write_csv(result, save, "error")
     else:
-        write_parquet(result, save)
+        result.write.parquet(save)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -47,7 +47,7 @@ def build_parser() -> argparse.ArgumentParser:
         )
         command.add_argument("data_dir", help="folder with the sources, as raw files or Parquet")
         _add_job_options(command, job)
-        command.add_argument("--save", metavar="PATH", help="replace PATH by the result: Parquet, or CSV for *.csv")
+        command.add_argument("--save", metavar="PATH", help="new folder for the result: Parquet, or CSV for *.csv")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print if not saving")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
     return parser

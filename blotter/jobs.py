@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 
 from blotter.models import classifiers, forecast, income, styles
 from blotter.plans import sql_views
-from blotter.plans.cases import audit, progress
+from blotter.plans.cases import audit, durations, progress
 from blotter.plans.closure import top_areas, trends
 from blotter.plans.income import per_person, zones
 from blotter.plans.methods import combinations, dictionary, weapons
 from blotter.plans.places import addresses, burglaries, emerging, hotspots
-from blotter.plans.quality import profile, repeats
+from blotter.plans.quality import locations, profile, repeats
 from blotter.plans.stations import distance, siting
 from blotter.plans.timing import patterns, register
 from blotter.plans.victims import age_bands
@@ -55,6 +55,7 @@ JOBS: dict[str, Job] = {
         trends.area_closure_history,
         trends.closure_rollup,
         trends.closure_year_over_year,
+        trends.adjusted_closure_rates,
         per_person.income_per_person,
         per_person.income_per_person_parquet,
         per_person.income_per_person_cents,
@@ -92,9 +93,13 @@ JOBS: dict[str, Job] = {
         patterns.reporting_delay,
         register.incident_register,
         audit.audit_sample,
+        durations.time_to_closure,
+        durations.closure_survival,
         progress.status_history,
-        progress.time_to_closure,
         progress.open_case_backlog,
+        progress.status_transitions,
+        locations.recover_missing_points,
+        locations.misfiled_areas,
         profile.offence_counts,
         profile.profile_incident_columns,
         repeats.reconcile_extracts,

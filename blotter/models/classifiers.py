@@ -69,7 +69,7 @@ def suggest_offence(spark: SparkSession, data_dir: str, *, output_dir: str | Non
         rows.select("dr_no", null_if_empty(F.upper("crm_cd_desc")).alias("offence"), _facts())
         for rows in _training_and_new_rows(spark, data_dir)
     )
-    training = training.where(F.col("offence").isNotNull())
+    training = training.where(F.isnotnull("offence"))
     numbering = StringIndexer(inputCol="offence", outputCol="label").fit(training)
     naming = IndexToString(inputCol="prediction", outputCol="suggested_offence", labels=numbering.labels)
     pipeline = Pipeline(stages=[_hasher(), NaiveBayes(smoothing=0.1), naming])

@@ -30,7 +30,7 @@ def forecast_area_incidents(
 
     Saves the forecast's root mean squared error beside that of simply repeating the year before.
     """
-    incidents = read_incidents(spark, data_dir, "area_name", "date_occ").where(F.col("area_name").isNotNull())
+    incidents = read_incidents(spark, data_dir, "area_name", "date_occ").where(F.isnotnull("area_name"))
     counts = checkpoint(
         keep_parsed(incidents, month_start=month_of(parse_date("date_occ")))
         .groupBy("area_name", "month_start")
@@ -79,10 +79,8 @@ def forecast_year(counts: DataFrame, year: int) -> DataFrame:
 
 def _seasonal_factors(regional: dict[date, int], first_month: date, year: int) -> list[float]:
     """For January to December, the region's listings in that month relative to an average month."""
-    by_month = [
-        [regional.get(start, 0) for past in range(first_month.year, year) if (start := date(past, month, 1)) >= first_month]
-        for month in range(1, 13)
-    ]
+    starts = ([date(past, month, 1) for past in range(first_month.year, year)] for month in range(1, 13))
+    by_month = [[regional.get(start, 0) for start in of_month if start >= first_month] for of_month in starts]
     average = sum(map(sum, by_month)) / sum(map(len, by_month))
     return [(sum(seen) + _SEASON_PRIOR) / (average * len(seen) + _SEASON_PRIOR) for seen in by_month]
 

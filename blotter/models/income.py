@@ -39,7 +39,7 @@ def fit_log_income(zones: DataFrame) -> DataFrame:
     if_unique = F.when(determinant > _COLLINEAR * age_age * size_size, determinant)
     per_year_of_age = (size_size * age_income - age_size * size_income) / if_unique
     per_person = (age_age * size_income - age_size * age_income) / if_unique
-    return zones.where(F.col("income").isNotNull()).agg(
+    return zones.where(F.isnotnull("income")).agg(
         (F.avg(log_income) - per_year_of_age * F.avg("age") - per_person * F.avg("size")).alias("intercept"),
         per_year_of_age.alias("per_year_of_age"),
         per_person.alias("per_person"),

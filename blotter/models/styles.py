@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter.plans.methods.combinations import report_methods
 from blotter.plans.methods.dictionary import read_definitions
+from blotter.session import temporary_settings
 from blotter.sources.readers import read_incidents
 from blotter.sources.workspace import checkpoint, output_folder
 from blotter.sources.writers import write_parquet
@@ -28,7 +29,9 @@ def method_profiles(
     `main_share`, and `style_name` describes its most typical codes. Saves the model and each style's typical codes.
     """
     folder = f"{output_folder(spark, output_dir)}/method_styles"
-    methods = checkpoint(report_methods(read_incidents(spark, data_dir, "dr_no", "mocodes")))
+    # Inference costs far more per byte than Spark assumes when it merges small partitions.
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        methods = checkpoint(report_methods(read_incidents(spark, data_dir, "dr_no", "mocodes")))
     model = _fit(methods, styles, seed)
     model.write().overwrite().save(f"{folder}/pipeline")
     typical = write_parquet(_typical_codes(model, read_definitions(spark, data_dir)), f"{folder}/typical_codes")

@@ -41,9 +41,9 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = F.least(*[F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in "ab"])
+    hashed_ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in ("a", "b")]
     return (
-        edges.select(lower_end.alias("lower_end"), F.explode(F.array("a", "b")).alias("node"))
+        edges.select(F.least(*hashed_ends).alias("lower_end"), F.explode(F.array("a", "b")).alias("node"))
         .groupBy("node")
         .agg(F.min("lower_end")["node"].alias("leader"))
     )

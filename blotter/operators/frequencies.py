@@ -1,8 +1,19 @@
-"""Counting the values of all columns in one scan."""
+"""Counting how often values occur."""
 
+from collections.abc import Iterator
+from functools import partial
+from itertools import islice
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.operators.joins import as_lookup
+from blotter.sources.workspace import checkpoint
+
+_BATCHES_PER_CHUNK = 100
+
 
 def value_counts(rows: DataFrame) -> DataFrame:
     """The `frequency` of each `value`, as text, under each `column_name`.
@@ -22,3 +33,29 @@ def value_counts(rows: DataFrame) -> DataFrame:
     placeholders = rows.sparkSession.tvf.explode(names).select("col", F.lit(None), F.lit(0))
     named = counts.select(F.get(names, F.col("place").cast("int")).alias("column_name"), "value", "frequency")
     return named.union(placeholders)
+
+
+def heavy_hitters(rows: DataFrame, column: str, one_in: int) -> DataFrame:
+    """The values of a non-null text column that fill at least one in `one_in` rows, with their exact `frequency`.
+
+    Such a value is at least as frequent in some chunk of the rows, and no chunk has more than `one_in` of those. So
+    one scan nominates candidates chunk by chunk and a second counts just these; rare values are never shuffled.
+    """
+    values = rows.select(F.col(column).alias("value"))
+    nominations = checkpoint(values.mapInArrow(partial(_nominate, one_in), "candidates array<string>, size bigint"))
+    candidates = nominations.select(F.explode("candidates").alias("value")).distinct()
+    return (
+        values.join(as_lookup(candidates), "value", "left_semi")
+        .groupBy(F.col("value").alias(column))
+        .agg(F.count("*").alias("frequency"))
+        .where(F.col("frequency") * one_in >= nominations.select(F.sum("size")).scalar())
+    )
+
+
+def _nominate(one_in: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
+        values = pa.Table.from_batches(chunk)["value"]
+        distinct, frequency = values.value_counts().flatten()
+        candidates = distinct.filter(pc.greater_equal(pc.multiply(frequency, one_in), len(values)))
+        as_one_list = pa.ListArray.from_arrays([0, len(candidates)], candidates)
+        yield pa.record_batch({"candidates": as_one_list, "size": [len(values)]})

@@ -1,5 +1,6 @@
 """Joins on closeness in space or time, written as joins on equal keys."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,10 +10,8 @@ from blotter.functions.clock import period_of
 from blotter.functions.geo import EARTH_RADIUS_M, haversine_m, unit_vector
 from blotter.operators.joins import as_lookup
 
-_AXES = ("_x", "_y", "_z")
-
-# A cube's side in search radii. Smaller cubes copy each row more often, larger ones bring more distant candidates.
-_CUBE_SIDE = 3
+# A tile's side in search radii. Smaller tiles copy each row more often, larger ones bring more distant candidates.
+_TILE_SIDE = 4
 
 
 def prefixed(rows: DataFrame, prefix: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -25,30 +24,44 @@ def join_nearby(
 ) -> DataFrame:
     """Pair each row with the sites that agree with it in `on`, pass `where`, and are at most `radius_m` away.
 
-    Both sides have `lat` and `lon`; the sites' columns come back prefixed with `site_`. Space is cut into cubes,
-    which unlike map squares work across the poles and the date line. A site lies in one cube and a row visits the
-    few that its radius touches, so every pair is met exactly once.
+    Both sides have a valid `lat` and `lon`; the sites' columns come back prefixed with `site_`. The globe is cut into
+    belts of latitude, and each belt into as many square tiles as fit around it. A site lies in one tile and a row
+    visits the few that its radius touches, across poles and the date line too, so every pair is met exactly once.
     """
-    reach = radius_m / EARTH_RADIUS_M + 1e-12
-    side = _CUBE_SIDE * reach
-    visitors = rows.withColumns(dict(zip(_AXES, unit_vector("lat", "lon"))))
-    for axis in _AXES:
-        touched = F.sequence(F.floor((F.col(axis) - reach) / side), F.floor((F.col(axis) + reach) / side))
-        visitors = visitors.withColumn(axis, F.explode(touched))
-    cube = {axis: F.floor(place / side) for axis, place in zip(_AXES, unit_vector("site_lat", "site_lon"))}
+    reach = math.degrees(radius_m / EARTH_RADIUS_M) + 1e-9
+    side = _TILE_SIDE * reach
+    tiles_in_belt = F.greatest(F.floor(F.cos(F.radians((F.col("_belt") + 0.5) * side)) * 360 / side), F.lit(1))
+
+    def tile(lon: Column) -> Column:
+        return F.floor(lon / 360 * tiles_in_belt)
+
+    lat, lon = F.col("lat"), F.col("lon")
+    sideways = F.degrees(F.asin(math.sin(math.radians(reach)) / F.cos(F.radians(lat))))
+    lon_reach = F.when(F.abs(lat) + 2 * reach < 90, sideways).otherwise(180)
+    west = tile(lon - lon_reach)
+    visitors = (
+        rows.withColumn("_belt", F.explode(F.sequence(F.floor((lat - reach) / side), F.floor((lat + reach) / side))))
+        .withColumn("_tile", F.explode(F.sequence(west, F.least(tile(lon + lon_reach), west + tiles_in_belt - 1))))
+        .withColumn("_tile", F.pmod("_tile", tiles_in_belt))
+    )
+    residents = (
+        prefixed(sites, "site_", keep=on)
+        .withColumn("_belt", F.floor(F.col("site_lat") / side))
+        .withColumn("_tile", F.pmod(tile(F.col("site_lon")), tiles_in_belt))
+    )
     return (
-        visitors.join(prefixed(sites, "site_", keep=on).withColumns(cube), [*_AXES, *on])
+        visitors.join(residents, ["_tile", "_belt", *on])
+        .where(F.abs(lat - F.col("site_lat")) <= reach)
         .where(F.lit(True) if where is None else where)
-        .where(F.abs(F.radians(F.col("lat") - F.col("site_lat"))) <= reach)
         .where(haversine_m("lat", "lon", "site_lat", "site_lon") <= radius_m)
-        .drop(*_AXES)
+        .drop("_tile", "_belt")
     )
 
 
 def clique_cube(radius_m: float) -> dict[str, Column]:
-    """The cube that holds the point in `lat` and `lon`, so small that any two of its points are within the radius."""
+    """The cube of space around the point in `lat` and `lon`, so small that any two of its points are within reach."""
     side = radius_m / EARTH_RADIUS_M / 2 + 1e-18
-    return {f"cube{axis}": F.floor(place / side) for axis, place in zip(_AXES, unit_vector("lat", "lon"))}
+    return {f"cube_{axis}": F.floor(place / side) for axis, place in zip("xyz", unit_vector("lat", "lon"))}
 
 
 def pairs_close_in_time(rows: DataFrame, identity: str, on: Sequence[str], seconds: int) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.clock import period_of
 from blotter.operators.joins import as_lookup, broadcast_if_small
+from blotter.operators.parsed import keep_parsed
 from blotter.sources.workspace import checkpoint
 
 _EVENTS_PER_TASK = 100_000
@@ -39,11 +40,11 @@ def collapse_runs(
 
 
 def with_episodes(
-    events: DataFrame, keys: Sequence[str], max_pause: int, split_above: int = _EVENTS_PER_TASK
+    events: DataFrame, keys: Sequence[str], second: Column, max_pause: int, split_above: int = _EVENTS_PER_TASK
 ) -> DataFrame:
     """Add `episode`, which numbers the spells in a key's events that no pause of over `max_pause` seconds interrupts.
 
-    Events have non-null keys and a `second`.
+    Keys are non-null. `second` gives an event's time and is added as a column too; events without one drop.
     """
 
     def episode(first: str, last: str) -> Column:
@@ -51,11 +52,11 @@ def with_episodes(
         return F.count_if(F.col(first) - F.lag(last).over(in_order) > max_pause).over(in_order).alias("episode")
 
     def whole(rows: DataFrame) -> DataFrame:
-        return rows.select("*", episode("second", "second"))
+        return keep_parsed(rows, second=second).select("*", episode("second", "second"))
 
     def by_period(rows: DataFrame) -> DataFrame:
         """No period as short as the pause can hold one, so only a row per key and period has to be put in order."""
-        rows = rows.withColumn("period", period_of("second", max_pause))
+        rows = keep_parsed(rows, second=second).withColumn("period", period_of("second", max_pause))
         periods = rows.groupBy(*keys, "period").agg(F.min("second").alias("first"), F.max("second").alias("last"))
         numbered = periods.select(*keys, "period", episode("first", "last"))
         return rows.join(as_lookup(numbered), [*keys, "period"]).drop("period")

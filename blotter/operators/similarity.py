@@ -45,8 +45,10 @@ def _with_signatures(sets: DataFrame, min_similarity: float, min_size: int) -> D
     must_share = _at_least(size * min_similarity)
     partner_sizes = F.sequence(F.greatest(must_share, F.lit(min_size)), size)
     lengths = F.array_distinct(F.transform(partner_sizes, lambda smaller: _signature_length(smaller, min_similarity)))
-    grown = sets.withColumn("length", F.explode(lengths)).withColumns(
-        {"may_skip": size - F.greatest(must_share, "length"), "skipped": F.lit(0), "signature": F.lit(None).cast("string")}
+    grown = (
+        sets.withColumn("length", F.explode(lengths))
+        .withColumn("may_skip", size - F.greatest(must_share, "length"))
+        .withColumns({"skipped": F.lit(0), "signature": F.lit(None).cast("string")})
     )
     for taken in range(max(_SIGNATURE_ITEMS)):
         unfinished = F.col("length") > taken

@@ -7,10 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.clock import each_month, month_of
-from blotter.functions.parsing import parse_date
 from blotter.functions.vocabulary import is_closed
 from blotter.operators import quantiles
-from blotter.operators.parsed import keep_parsed
 from blotter.operators.ranking import first_per_key
 from blotter.operators.runs import collapse_runs
 from blotter.sources.catalog import STATUS_UPDATES
@@ -28,7 +26,7 @@ def newest_entry_first() -> list[Column]:
 
 def read_status_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The updates that state a status, redeliveries included."""
-    return read_table(spark, data_dir, STATUS_UPDATES).where(F.col("status_desc").isNotNull())
+    return read_table(spark, data_dir, STATUS_UPDATES).where(F.isnotnull("status_desc"))
 
 
 def status_history(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -47,32 +45,33 @@ def status_history(spark: SparkSession, data_dir: str, *, output_dir: str | None
     return write_parquet(history, f"{output_folder(spark, output_dir)}/status_history")
 
 
-def time_to_closure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per area the days from filing to the first closure, for the reports that the feed mentions.
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count how often cases go from one status to another, and how many calendar days they held the first.
 
-    Closures dated before the filing day are ignored, and so is any later reopening.
+    `reopens` marks the steps from a closed status to an open one, which the closure rates don't show.
     """
-    incidents = read_incidents(spark, data_dir, "dr_no", "area_name", "date_rptd").where(F.col("area_name").isNotNull())
-    filed = keep_parsed(incidents, filed_on=parse_date("date_rptd"))
-    # Distinct days, not updates: the calendar bounds the list of even the busiest case.
-    closing_days = F.collect_set(F.when(is_closed(), F.col("changed_at").cast("date")))
-    tracked = read_table(spark, data_dir, STATUS_UPDATES).groupBy("dr_no").agg(closing_days.alias("closing_days"))
-    closed_on = F.array_min(F.filter("closing_days", lambda day: day >= F.col("filed_on")))
-    cases = (
-        first_per_key(filed, ["dr_no"], ["filed_on", "area_name"])
-        .join(tracked, "dr_no")
-        .withColumn("days", F.date_diff(closed_on, "filed_on"))
+    periods = collapse_runs(read_status_entries(spark, data_dir), "dr_no", ENTRY_ORDER, "status_desc")
+    left = F.col("step") == F.col("run_no")
+    # A period ends one step and begins the next. Meeting its neighbour on that number needs no window per case.
+    steps = (
+        periods.withColumn("step", F.explode(F.array(F.col("run_no") - 1, "run_no")))
+        .where(F.when(left, F.col("ends").isNotNull()).otherwise(F.col("step") > 0))
+        .groupBy("dr_no", "step")
+        .agg(
+            F.min_by("status_desc", "run_no").alias("from_status"),
+            F.max_by("status_desc", "run_no").alias("to_status"),
+            F.date_diff(F.max("starts").cast("date"), F.min("starts").cast("date")).alias("days"),
+        )
     )
     return (
-        quantiles.histogram(cases, ["area_name"], "days")
-        .groupBy("area_name")
+        quantiles.histogram(steps, ["from_status", "to_status"], "days")
+        .groupBy("from_status", "to_status")
         .agg(
-            F.sum("frequency").alias("tracked_cases"),
-            F.max("valued").alias("closed_cases"),
-            F.sum(F.when(F.col("value") <= 30, F.col("frequency")).otherwise(0)).alias("closed_in_30_days"),
-            quantiles.mean().alias("mean_days"),
-            quantiles.median().alias("median_days"),
+            F.sum("frequency").alias("transitions"),
+            quantiles.percentile(50).alias("median_days"),
+            quantiles.percentile(90).alias("p90_days"),
         )
+        .withColumn("reopens", is_closed("from_status") & ~is_closed("to_status"))
     )
 
 
@@ -112,5 +111,5 @@ def open_case_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def case_areas(incidents: DataFrame) -> DataFrame:
     """One `area_name` per `dr_no` that has any: the least among its listings."""
-    named = incidents.select("dr_no", "area_name").where(F.col("area_name").isNotNull())
+    named = incidents.select("dr_no", "area_name").where(F.isnotnull("area_name"))
     return first_per_key(named, ["dr_no"], ["area_name"])

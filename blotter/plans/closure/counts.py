@@ -38,7 +38,7 @@ def closure_counts(incidents: DataFrame, keep_null_area: bool = False) -> DataFr
     Rows without a valid time drop. Repeated listings count again.
     """
     if not keep_null_area:
-        incidents = incidents.where(F.col("area_name").isNotNull())
+        incidents = incidents.where(F.isnotnull("area_name"))
     dated = keep_parsed(incidents, year=F.year(parse_date("date_occ")))
     return dated.groupBy("year", "area_name").agg(*case_counts())
 

@@ -1,11 +1,18 @@
-"""Closure rates compared across areas and years. After one counting pass, all work is on a row per area and year."""
+"""Closure rates compared across areas and years. After one counting pass, all work is on a few rows per area."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.numeric import percent
 from blotter.operators.ranking import rank_within
-from blotter.plans.closure.counts import best_rate_first, read_closure_counts, summed_case_counts, with_close_rate
+from blotter.plans.closure.counts import (
+    best_rate_first,
+    case_counts,
+    read_closure_counts,
+    summed_case_counts,
+    with_close_rate,
+)
+from blotter.sources.readers import read_incidents
 
 # The levels of the cube over year and area, by grouping id.
 _LEVELS = ["year_area", "year", "area", "all"]
@@ -24,8 +31,8 @@ def closure_rate_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def closure_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give closure rates by year and area, with both kinds of subtotal and the grand total, told apart by `level`."""
-    level = F.get(F.lit(_LEVELS), F.grouping_id().cast("int"))
-    cube = read_closure_counts(spark, data_dir).cube("year", "area_name").agg(level.alias("level"), *summed_case_counts())
+    level = F.get(F.lit(_LEVELS), F.grouping_id().cast("int")).alias("level")
+    cube = read_closure_counts(spark, data_dir).cube("year", "area_name").agg(level, *summed_case_counts())
     return with_close_rate(cube.select("level", "year", "area_name", "total_cases", "closed_cases"))
 
 
@@ -54,3 +61,29 @@ def area_closure_history(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("area_name")
         .agg(F.count("*").cast("int").alias("year_count"), F.sort_array(F.collect_list(entry)).alias("history"))
     )
+
+
+def adjusted_closure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each area's closure rate with the rate that its mix of offences would lead one to expect.
+
+    Some offences are rarely solved anywhere, so a plain ranking partly ranks what happens in an area. `expected_rate`
+    gives each of the area's listings the region's rate for its offence, and `z_score` says by how many standard
+    deviations the area closes more or fewer than that.
+    """
+    incidents = read_incidents(spark, data_dir, "area_name", "crm_cd_desc", "status_desc")
+    offence = Window.partitionBy("offence")
+    cases, chance = F.col("total_cases"), F.col("chance")
+    expected, variance = F.sum(cases * chance), F.sum(cases * chance * (1 - chance))
+    return (
+        incidents.where(F.isnotnull("area_name"))
+        .groupBy("area_name", F.upper("crm_cd_desc").alias("offence"))
+        .agg(*case_counts())
+        .withColumn("chance", F.sum("closed_cases").over(offence) / F.sum(cases).over(offence))
+        .groupBy("area_name")
+        .agg(
+            *summed_case_counts(),
+            percent(F.sum("closed_cases"), F.sum(cases)).alias("close_rate"),
+            percent(expected, F.sum(cases)).alias("expected_rate"),
+            F.try_divide(F.sum("closed_cases") - expected, F.sqrt(variance)).alias("z_score"),
+        )
+    )

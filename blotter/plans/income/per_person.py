@@ -65,7 +65,7 @@ def top_income_lines(
 
 
 def zip_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the zones that the income report loses, multiplies or leaves without a value, each with its first problem."""
+    """List the zones that the income report loses, multiplies or leaves without a value, with the reason."""
     incomes, sizes = read_incomes_and_sizes(spark, data_dir)
     listings = incomes.withColumn("in_income", F.lit(True)).unionByName(
         sizes.withColumn("in_census", F.lit(True)), allowMissingColumns=True
@@ -82,7 +82,7 @@ def zip_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         listings.groupBy("zip_code")
         .agg(income_rows.alias("income_rows"), census_rows.alias("census_rows"), problem.alias("problem"))
-        .where(F.col("problem").isNotNull())
+        .where(F.isnotnull("problem"))
     )
 
 

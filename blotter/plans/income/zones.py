@@ -34,7 +34,7 @@ def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     greatest_positive = [F.max(F.when(F.col(name) > 0, F.col(name))).alias(name) for name in _FIGURES]
     return (
         incomes.unionByName(households, allowMissingColumns=True)
-        .where(F.col("zip_code").isNotNull())
+        .where(F.isnotnull("zip_code"))
         .groupBy("zip_code")
         .agg(F.min("community").alias("community"), *greatest_positive)
         .withColumn("income_per_person", F.col("income") / F.col("size"))
@@ -43,7 +43,7 @@ def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_point_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The `zip_code` of each valid point, matched as numbers; the least where a point is listed in several zones."""
-    blocks = keep_located(read_table(spark, data_dir, BLOCK_ZONES).where(F.col("zip_code").isNotNull()))
+    blocks = keep_located(read_table(spark, data_dir, BLOCK_ZONES).where(F.isnotnull("zip_code")))
     return blocks.groupBy("lat", "lon").agg(F.min("zip_code").alias("zip_code"))
 
 
@@ -73,7 +73,7 @@ def zip_incident_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return (
         read_zones(spark, data_dir)
-        .where(F.col("population").isNotNull())
+        .where(F.isnotnull("population"))
         .join(reports, "zip_code", "left")
         .fillna(0, "reports")
         .withColumn("per_1000_residents", ratio("reports", "population", per=1000))

@@ -68,7 +68,7 @@ def code_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_codes_per_area(spark: SparkSession, data_dir: str, *, top: int = 5) -> DataFrame:
     """Find the codes that the most reports of each area carry, with their descriptions."""
-    incidents = read_incidents(spark, data_dir, "dr_no", "area_name", "mocodes").where(F.col("area_name").isNotNull())
+    incidents = read_incidents(spark, data_dir, "dr_no", "area_name", "mocodes").where(F.isnotnull("area_name"))
     counts = code_uses(incidents).groupBy("area_name", "mo_code").agg(F.count_distinct("dr_no").alias("reports"))
     return (
         top_per_group(counts, ["area_name"], [F.desc("reports"), "mo_code"], top)

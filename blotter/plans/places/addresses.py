@@ -6,32 +6,25 @@ from pyspark.sql import functions as F
 from blotter.functions.clock import DAY, from_seconds, to_seconds
 from blotter.functions.parsing import parse_time
 from blotter.functions.text import canonical
-from blotter.operators.parsed import keep_parsed
+from blotter.operators.frequencies import heavy_hitters
 from blotter.operators.runs import with_episodes
 from blotter.sources.readers import read_incidents
 
 
 def frequent_addresses(spark: SparkSession, data_dir: str, *, one_in: int = 2_000) -> DataFrame:
-    """Find the places that account for at least one in `one_in` listings with an address.
-
-    The counts are exact. Each task reduces its listings to a count per place first, so a busy place costs no more
-    to count than a quiet one.
-    """
+    """Find the places that account for at least one in `one_in` listings with an address. The counts are exact."""
     places = _read_with_address(spark, data_dir).select(canonical("address").alias("place"))
-    all_listings = places.select(F.count("*")).scalar()
-    counts = places.groupBy("place").agg(F.count("*").alias("estimated_rows"))
-    return counts.where(F.col("estimated_rows") * one_in >= all_listings)
+    return heavy_hitters(places, "place", one_in).withColumnRenamed("frequency", "estimated_rows")
 
 
 def repeat_address_episodes(
     spark: SparkSession, data_dir: str, *, max_pause_days: int = 30, min_reports: int = 3
 ) -> DataFrame:
     """Find spells of at least `min_reports` reports at one address, each within `max_pause_days` of the one before."""
-    incidents = _read_with_address(spark, data_dir, "dr_no", "area_name", "date_occ")
-    timed = keep_parsed(incidents.where(F.col("area_name").isNotNull()), second=to_seconds(parse_time("date_occ")))
-    visits = timed.select("dr_no", "second", canonical("area_name").alias("area"), canonical("address").alias("place"))
+    incidents = _read_with_address(spark, data_dir, "dr_no", "area_name", "date_occ").where(F.isnotnull("area_name"))
+    visits = incidents.withColumns({"area": canonical("area_name"), "place": canonical("address")})
     return (
-        with_episodes(visits, ["place", "area"], max_pause_days * DAY)
+        with_episodes(visits, ["place", "area"], to_seconds(parse_time("date_occ")), max_pause_days * DAY)
         .groupBy("area", "place", "episode")
         .agg(
             from_seconds(F.min("second")).alias("started_at"),

@@ -68,7 +68,7 @@ def _precursor_counts(burglaries: DataFrame, metres: float, span: int) -> DataFr
         .agg(F.sum("site_total").alias("precursors"), F.min("site_latest").alias("latest"))
     )
     uncut = totals.where(F.col("site").isNull()).drop("site")
-    return uncut.unionByName(_cut_to_span(totals.where(F.col("site").isNotNull()), timeline, span))
+    return uncut.unionByName(_cut_to_span(totals.where(F.isnotnull("site")), timeline, span))
 
 
 def _cut_to_span(totals: DataFrame, timeline: DataFrame, span: int) -> DataFrame:
@@ -89,7 +89,7 @@ def _cut_to_span(totals: DataFrame, timeline: DataFrame, span: int) -> DataFrame
             F.when(in_own_period, earlier).otherwise(F.col("precursors") - earlier).alias("precursors"),
             F.when(in_own_period, F.min("recency").over(so_far)).otherwise(F.col("latest")).alias("latest"),
         )
-        .where(F.col("second").isNotNull())
+        .where(F.isnotnull("second"))
     )
 
 

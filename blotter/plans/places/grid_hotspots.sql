@@ -8,6 +8,7 @@ neighbourhoods AS (
         ON a.year = b.year AND abs(a.cell_row - b.cell_row) <= 1 AND abs(a.cell_col - b.cell_col) <= 1
     GROUP BY ALL)
 SELECT year,
-    row_number() OVER (PARTITION BY year ORDER BY nearby_reports DESC, reports DESC, cell_row, cell_col)::INTEGER AS rank,
+    row_number() OVER (
+        PARTITION BY year ORDER BY nearby_reports DESC, reports DESC, cell_row, cell_col)::INTEGER AS rank,
     cell_row, cell_col, reports, nearby_reports
 FROM neighbourhoods QUALIFY rank <= 20

@@ -35,14 +35,16 @@ def grid_hotspots(spark: SparkSession, data_dir: str, *, cells_per_degree: int =
             F.sum("reports").alias("nearby_reports"),
         )
         .select("year", "receiver.*", "reports", "nearby_reports")
-        .where(F.col("reports").isNotNull())
+        .where(F.isnotnull("reports"))
     )
     busiest_first = [F.desc("nearby_reports"), F.desc("reports"), "cell_row", "cell_col"]
     ranking = top_per_group(neighbourhoods, ["year"], busiest_first, top)
     return ranking.select("year", "rank", "cell_row", "cell_col", "reports", "nearby_reports")
 
 
-def hotspot_regions(spark: SparkSession, data_dir: str, *, cells_per_degree: int = 500, times_mean: int = 2) -> DataFrame:
+def hotspot_regions(
+    spark: SparkSession, data_dir: str, *, cells_per_degree: int = 500, times_mean: int = 2
+) -> DataFrame:
     """Join touching dense cells into regions of any shape, each named by its least cell.
 
     A cell is dense with at least `times_mean` times the mean reports of the cells that have any.

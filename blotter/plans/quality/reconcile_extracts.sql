@@ -10,5 +10,6 @@ differing AS (
 table_order AS (SELECT column_name, row_number() OVER () AS place FROM (DESCRIBE incidents_2010s))
 SELECT *, (SELECT count(*) FROM distinct_rows WHERE dr_no = repeated.dr_no) AS versions,
     coalesce((SELECT string_agg(column_name, ',' ORDER BY place)
-              FROM differing JOIN table_order USING (column_name) WHERE dr_no = repeated.dr_no), '') AS differing_columns
+              FROM differing JOIN table_order USING (column_name)
+              WHERE dr_no = repeated.dr_no), '') AS differing_columns
 FROM repeated

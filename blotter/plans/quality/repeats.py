@@ -51,7 +51,7 @@ def reconcile_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 def double_filed_reports(spark: SparkSession, data_dir: str, *, minutes: int = 30) -> DataFrame:
     """Find pairs of report numbers with the same point, offence and victim's age, at most `minutes` apart."""
     incidents = read_incidents(spark, data_dir, "dr_no", "date_occ", "crm_cd_desc", "vict_age", "lat", "lon")
-    located = keep_located(incidents.where(F.col("crm_cd_desc").isNotNull()))
+    located = keep_located(incidents.where(F.isnotnull("crm_cd_desc")))
     # Inside a struct, a missing age equals a missing age.
     circumstances = F.struct("lat", "lon", F.upper("crm_cd_desc"), "vict_age").alias("circumstances")
     timed = keep_parsed(located, second=to_seconds(parse_time("date_occ")))

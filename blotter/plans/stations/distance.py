@@ -48,7 +48,8 @@ def with_own_station(incidents: DataFrame, stations: DataFrame) -> DataFrame:
         metres = F.coalesce(haversine_m("lat", "lon", station["lat"], station["lon"]), F.lit(_UNKNOWN_DISTANCE))
         return F.struct(metres.alias("metres"), station["station_id"].alias("station_id"))
 
-    by_division = stations.groupBy("division").agg(F.collect_list(F.struct("station_id", "lat", "lon")).alias("options"))
+    options = F.collect_list(F.struct("station_id", "lat", "lon")).alias("options")
+    by_division = stations.groupBy("division").agg(options)
     metres = F.col("nearest.metres")
     return (
         incidents.join(by_division, F.upper("area_name") == F.col("division"))

@@ -56,8 +56,8 @@ def relocate_stations(spark: SparkSession, data_dir: str, *, moves: int = 10) ->
 
 def best_station_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for each area the single site with the least mean distance to its listings, to well within 0.1%."""
-    incidents = read_incidents(spark, data_dir, "area_name", "lat", "lon").where(F.col("area_name").isNotNull())
+    incidents = read_incidents(spark, data_dir, "area_name", "lat", "lon").where(F.isnotnull("area_name"))
     points = keep_located(incidents).groupBy(F.upper("area_name").alias("area"), "lat", "lon")
-    return geometric_medians(checkpoint(points.agg(F.count("*").alias("weight"))), "area").select(
-        "area", F.col("weight").alias("incident_rows"), "site_lat", "site_lon", (F.col("mean_m") / 1000).alias("mean_km")
-    )
+    medians = geometric_medians(checkpoint(points.agg(F.count("*").alias("weight"))), "area")
+    mean_km = (F.col("mean_m") / 1000).alias("mean_km")
+    return medians.select("area", F.col("weight").alias("incident_rows"), "site_lat", "site_lon", mean_km)

@@ -13,7 +13,7 @@ from blotter.sources.workspace import checkpoint
 
 def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each area its listings in all 168 hours of the week (weekday 1 is Monday), for shift planning."""
-    incidents = read_incidents(spark, data_dir, "area_name", "date_occ").where(F.col("area_name").isNotNull())
+    incidents = read_incidents(spark, data_dir, "area_name", "date_occ").where(F.isnotnull("area_name"))
     hour_of_week = F.struct("weekday", "hour_of_day")
     weeks = (
         keep_parsed(incidents, time=parse_time("date_occ"))
@@ -42,7 +42,7 @@ def daily_incident_spikes(
     Days without reports count as 0 in the baseline. The first `baseline_days` of the data have no full baseline and
     are never flagged.
     """
-    incidents = read_incidents(spark, data_dir, "dr_no", "area_name", "date_occ").where(F.col("area_name").isNotNull())
+    incidents = read_incidents(spark, data_dir, "dr_no", "area_name", "date_occ").where(F.isnotnull("area_name"))
     days = checkpoint(
         keep_parsed(incidents, occurred_on=parse_date("date_occ"))
         .groupBy("area_name", "occurred_on")

@@ -107,7 +107,7 @@ def assault_age_bands_by_area(spark: SparkSession, data_dir: str, *, keyword: st
 
 def _victims_with_age(spark: SparkSession, data_dir: str, keyword: str) -> DataFrame:
     incidents = read_incidents(spark, data_dir, *VICTIM_COLUMNS)
-    return incidents.where(mentions("crm_cd_desc", keyword)).dropna(subset="vict_age")
+    return incidents.where(mentions("crm_cd_desc", keyword)).where(F.isnotnull("vict_age"))
 
 
 def _forgiving(rule: Callable[[str], Any], result_type: str | DataType) -> Callable[[str], Column]:

@@ -44,7 +44,9 @@ EARLIER_EXTRACT = Table("incidents_2010s", INCIDENT_HEADERS)
 LATER_EXTRACT = Table("incidents_2020s", INCIDENT_HEADERS)
 EXTRACTS = (EARLIER_EXTRACT, LATER_EXTRACT)
 
-STATIONS = Table("stations", {"station_id": "FID", "division": "DIVISION", "x": "X", "y": "Y"}, {"station_id": "bigint"})
+STATIONS = Table(
+    "stations", {"station_id": "FID", "division": "DIVISION", "x": "X", "y": "Y"}, {"station_id": "bigint"}
+)
 
 # The method dictionary is delivered as lines of text, and stored with each line split in two.
 DICTIONARY_LINES = Table("mo_code_lines", {"line": "value"})

@@ -1,7 +1,11 @@
 """Listing and marking files on whichever file system Spark is set up for: local, HDFS or an object store."""
 
+import re
+
 from pyspark.sql import SparkSession
 
+MARKER_NAME = r"\w[\w.-]*"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
@@ -9,21 +13,27 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, hidden ones left out; none if the folder doesn't exist."""
-    file_system, location = _resolve(spark, folder)
-    if not file_system.exists(location):
-        return []
-    names = (entry.getPath().getName() for entry in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith("."))
-
-
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists. It appears in one step, so it can stand for 'finished'."""
     file_system, location = _resolve(spark, path)
     file_system.create(location, False).close()
 
 
+def list_markers(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the markers in a folder; none if the folder doesn't exist."""
+    file_system, location = _resolve(spark, folder)
+    if not file_system.exists(location):
+        return []
+    # The paths cross from the JVM as one text, `{a,b}`. Fetching thousands one by one would take seconds.
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    listing = _java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted(re.findall(rf"/{re.escape(location.getName())}/({MARKER_NAME})[,}}]", listing))
+
+
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)

@@ -85,7 +85,7 @@ class KeyedTable:
         return StructType.fromDDL(self.schema).names
 
     def _loads(self) -> list[_Load]:
-        return [_Load(*name.split(".", 2)) for name in files.list_names(self.spark, f"{self.path}/_finished")]
+        return [_Load(*name.split(".", 2)) for name in files.list_markers(self.spark, f"{self.path}/_finished")]
 
     def _live_loads(self) -> list[_Load]:
         loads = self._loads()
@@ -95,7 +95,7 @@ class KeyedTable:
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/{load.folder}").select(self._columns)
 
     def _commit(self, rows: DataFrame, kind: str, name: str) -> None:
-        if not re.fullmatch(r"[\w.-]+", name):
+        if not re.fullmatch(files.MARKER_NAME, name):
             raise ValueError(f"A load's name may hold only letters, digits, dots, dashes and underscores: {name!r}")
         number = max((int(load.number) for load in self._loads()), default=0) + 1
         load = _Load(f"{number:010d}", kind, name)

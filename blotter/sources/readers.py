@@ -43,18 +43,20 @@ _READERS = {
     "csv": read_csv,
     "txt": lambda spark, path: spark.read.text(path),
 }
+ALL_FORMATS = tuple(_READERS)
+RAW_FORMATS = ("csv", "txt")
 
 
-def stored_format(spark: SparkSession, data_dir: str, table: Table) -> str | None:
-    """The file extension under which the folder holds the table; None if it doesn't."""
-    return next((kind for kind in _READERS if files.exists(spark, f"{data_dir}/{table.name}.{kind}")), None)
+def stored_format(spark: SparkSession, data_dir: str, table: Table, formats: Sequence[str] = ALL_FORMATS) -> str | None:
+    """The first of the formats in which the folder holds the table; None if it doesn't."""
+    return next((kind for kind in formats if files.exists(spark, f"{data_dir}/{table.name}.{kind}")), None)
 
 
-def read_raw(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+def read_raw(spark: SparkSession, data_dir: str, table: Table, formats: Sequence[str] = ALL_FORMATS) -> DataFrame:
     """A table as it is stored, with all its columns under the names they have there."""
-    kind = stored_format(spark, data_dir, table)
+    kind = stored_format(spark, data_dir, table, formats)
     if kind is None:
-        raise FileNotFoundError(f"{data_dir} holds no {table.name} as {', '.join(_READERS)}")
+        raise FileNotFoundError(f"{data_dir} holds no {table.name} as {' or '.join(formats)}")
     return _READERS[kind](spark, f"{data_dir}/{table.name}.{kind}")
 
 
@@ -98,7 +100,7 @@ def split_dictionary(lines: DataFrame) -> DataFrame:
     return lines.select(F.get(pieces, 0).alias("mo_code"), F.get(pieces, 1).alias("description"))
 
 
-def read_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_dictionary(spark: SparkSession, data_dir: str, formats: Sequence[str] = ALL_FORMATS) -> DataFrame:
     """The method dictionary as `mo_code` and `description`, one row per line, from either of its stored forms."""
-    raw = read_raw(spark, data_dir, DICTIONARY)
+    raw = read_raw(spark, data_dir, DICTIONARY, formats)
     return split_dictionary(conform(raw, DICTIONARY_LINES)) if len(raw.columns) == 1 else conform(raw, DICTIONARY)

@@ -43,7 +43,7 @@ def read_back(rows: DataFrame, path: str) -> DataFrame:
 
 
 def write_csv(rows: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> None:
-    """Write UTF-8 CSV with a header in every file. `mode` is `overwrite` or `append`."""
+    """Write UTF-8 CSV with a header in every file. `mode` is `overwrite`, `append` or `error`."""
     rows.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by).csv(path, mode, **_CSV_OPTIONS)
 
 

@@ -101,7 +101,8 @@ def publish_table(
 
 def _run(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None) -> None:
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with temporary_settings(spark, _DISK_STATE):
+    left_open = {key: value for key, value in _DISK_STATE.items() if spark.conf.get(key, None) is None}
+    with temporary_settings(spark, left_open):
         query = writer.option("checkpointLocation", f"{folder}/progress").start()
     try:
         query.awaitTermination()

@@ -54,9 +54,8 @@ def apply_load(table: KeyedTable, entries: DataFrame, quarantine_path: str) -> N
     newer = compared.where(F.struct(*ENTRY_ORDER) > F.col("stored"))
     unknown = broadcast_if_small(compared.where(F.col("stored").isNull()).select("dr_no"))
     strays = entries.join(unknown, "dr_no", "left_semi").select(entries.columns).distinct()
-    run_together(
-        table.spark, [partial(table.upsert, newer, "updates"), partial(append_new, strays, quarantine_path, ["update_id"])]
-    )
+    writes = [partial(table.upsert, newer, "updates"), partial(append_new, strays, quarantine_path, ["update_id"])]
+    run_together(table.spark, writes)
 
 
 def _cases_as_extracted(incidents: DataFrame) -> DataFrame:

@@ -25,7 +25,8 @@ def refresh_closure_summary(spark: SparkSession, data_dir: str, *, output_dir: s
 
 def closure_summary_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The table in a folder. Each row records the last extract that raised it, and by how many cases."""
-    schema = "year int, area_name string, total_cases bigint, closed_cases bigint, last_extract string, last_added bigint"
+    counts = "year int, area_name string, total_cases bigint, closed_cases bigint"
+    schema = f"{counts}, last_extract string, last_added bigint"
     return KeyedTable(spark, f"{folder}/closure_summary", schema, key=["year", "area_name"], partition_by=["year"])
 
 
@@ -44,6 +45,6 @@ def add_extract(table: KeyedTable, incidents: DataFrame, name: str) -> None:
             counts.unionByName(table.read().drop("last_extract", "last_added"), allowMissingColumns=True)
             .groupBy(*table.key)
             .agg(*summed_case_counts(), F.sum("last_added").alias("last_added"))
-            .where(F.col("last_added").isNotNull())
+            .where(F.isnotnull("last_added"))
         )
     table.upsert(counts.withColumn("last_extract", F.lit(name)), name)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from blotter.operators.frequencies import value_counts
 from blotter.session import run_together
 from blotter.sources.catalog import CENSUS, DICTIONARY, EXTRACTS, INCOME, STATIONS, Table
-from blotter.sources.readers import read_dictionary, read_raw
+from blotter.sources.readers import RAW_FORMATS, read_dictionary, read_raw
 from blotter.sources.workspace import output_folder
 from blotter.sources.writers import with_raw_headers, write_parquet
 
@@ -38,7 +38,10 @@ def ingest_to_parquet(spark: SparkSession, data_dir: str, *, output_dir: str | N
 
 
 def read_for_conversion(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """A raw source in the shape of its dataset: all its columns, known or not, under their raw headers."""
+    """A raw source in the shape of its dataset: all its columns, known or not, under their raw headers.
+
+    A dataset that an earlier conversion left in the same folder is never taken for the source.
+    """
     if table is DICTIONARY:
-        return with_raw_headers(read_dictionary(spark, data_dir), DICTIONARY)
-    return read_raw(spark, data_dir, table)
+        return with_raw_headers(read_dictionary(spark, data_dir, RAW_FORMATS), DICTIONARY)
+    return read_raw(spark, data_dir, table, RAW_FORMATS)

@@ -41,7 +41,8 @@ def merge_extract(table: KeyedTable, extract: DataFrame, name: str) -> DataFrame
     if merge_no:
         # The semi-join lets a small extract pick its rows out of a large table without shuffling the table.
         listed_again = table.read().join(extract.select("dr_no").distinct(), "dr_no", "left_semi")
-        incoming = incoming.join(listed_again.select("dr_no", F.struct(*_VALUE_COLUMNS).alias("stored")), "dr_no", "left")
+        stored = listed_again.select("dr_no", F.struct(*_VALUE_COLUMNS).alias("stored"))
+        incoming = incoming.join(stored, "dr_no", "left")
         action = (
             F.when(F.col("stored").isNull(), action)
             .when(F.col("stored") == F.struct(*_VALUE_COLUMNS), "unchanged")

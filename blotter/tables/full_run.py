@@ -74,7 +74,7 @@ def run_all_reports(
 
 
 def _finished_outputs(spark: SparkSession, folder: str) -> dict[str, int]:
-    markers = (marker.rsplit(".", 1) for marker in files.list_names(spark, f"{folder}/_finished"))
+    markers = (marker.rsplit(".", 1) for marker in files.list_markers(spark, f"{folder}/_finished"))
     return {name: int(attempt) for name, attempt in markers}
 
 

@@ -27,7 +27,7 @@ def approx_distinct_reports(
 
     incidents = read_incidents(spark, data_dir, "area_name", "date_occ", *_COUNTED_COLUMNS.values())
     sketches = (
-        keep_parsed(incidents.where(F.col("area_name").isNotNull()), year=F.year(parse_date("date_occ")))
+        keep_parsed(incidents.where(F.isnotnull("area_name")), year=F.year(parse_date("date_occ")))
         .groupBy("area_name", "year")
         .agg(*[sketch(column).alias(name) for name, column in _COUNTED_COLUMNS.items()])
     )

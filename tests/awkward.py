@@ -18,12 +18,14 @@ ODD_TIMES += [" 01/01/2020 01:00:00 AM", "01/01/2020 01:00:00 AM\n", "12/31/1969
 # Clusters of points: an ordinary one, and ones on the date line, at a pole and across the equator.
 CENTRES = [(34.05, -118.25), (34.05, -118.25), (34.058, -118.251), (-16.5, 180.0), (89.997, 10.0), (0.0004, 32.5)]
 ODD_POINTS = [("0", "0"), (None, None), ("34.05", "0.0"), ("NaN", "NaN"), ("withheld", "-118.2"), ("34.05", None)]
-ODD_POINTS += [("-118.25", "34.05"), (" 3.405e1 ", "-118.250"), ("34.05d", "-118.25"), ("1e999", "5"), ("Infinity", "5")]
+ODD_POINTS += [("-118.25", "34.05"), (" 3.405e1 ", "-118.250"), ("34.05d", "-118.25")]
+ODD_POINTS += [("1e999", "5"), ("Infinity", "5")]
 
 AREAS = ["Harbour"] * 6 + ["harbour", "Harbour ", "Côte", "Drovers' End", "Hill", "Marsh", "Fen", "Ｚ", "𝒜", "", None]
 OFFENCES = ["BURGLARY"] * 5 + ["Shed burglary", "AGGRAVATED ASSAULT, KNIFE", "attempted Aggravated Assault"] * 2
 OFFENCES += ["AGGRAVATED  ASSAULT", 'THEFT OF "E-SCOOTER"', "FRAUD OVER $1,200", "CAFÉ ROBBERY", "CAFE THEFT", "", None]
-AGES = ["-1", "0", "17", "18", "19", "24", "25", "64", "65", " 30", "+40\t", "34.0", "n/a", "1_0", "2147483648", "", None]
+AGES = ["-1", "0", "17", "18", "19", "24", "25", "64", "65", " 30", "+40\t"]
+AGES += ["34.0", "n/a", "1_0", "2147483648", "", None]
 STATUSES = ["Adult Arrest", "Adult Other", "Juv Arrest", "Juv Other", "Invest Cont", "Invest Cont", "UNK"]
 STATUSES += ["adult arrest", "Adult Arrest ", "", None]
 ADDRESSES = ["1 MAIN ST"] * 4 + [" 1  main   st ", "2 MILL LN", "3 MILL\tLN", "two\nlines", "two\r\nlines", "cr\ronly"]
@@ -134,7 +136,8 @@ def _delivered_lines(random: Random, listings: list[dict]) -> list[tuple]:
     files |= {"open_header.csv": ['DR_NO,"LAT', "1,2"], "odd_titles.csv": ['" dr_no ",,Lat ', "1,2,3", '"",2,3', ",,"]}
     for number, layout in enumerate(layouts):
         quoting = csv.QUOTE_ALL if number % 2 else csv.QUOTE_MINIMAL
-        header = "\N{BYTE ORDER MARK}" * (number % 3 == 1) + _csv_line([INCIDENT_HEADERS.get(c, c) for c in layout], quoting)
+        mark = "\N{BYTE ORDER MARK}" if number % 3 == 1 else ""
+        header = mark + _csv_line([INCIDENT_HEADERS.get(c, c) for c in layout], quoting)
         lines = [_csv_line([row.get(c) for c in layout], quoting) for row in random.choices(one_line_rows, k=25)]
         broken = ["", " ", header, lines[0] + ",extra", lines[1] + ',"cut off', 'a"b' + lines[2], '"a"b', "short"]
         files[f"drop_{number}.csv"] = [header, *lines, *broken]

@@ -9,6 +9,9 @@ from blotter.session import build_session, temporary_settings
 from tests.awkward import awkward_tables
 from tests.support import data_folder, render_raw_files
 
+# On a local disk, the default way of writing stream checkpoints starts a process for every file.
+LOCAL_CHECKPOINT_FILES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -17,6 +20,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("work")),
         "spark.sql.shuffle.partitions": "3",
+        "spark.sql.streaming.checkpointFileManagerClass": LOCAL_CHECKPOINT_FILES,
         "spark.log.level": "ERROR",
         "spark.driver.memory": "3g",
         # Many short queries gain nothing from the optimising compiler.

@@ -4,7 +4,7 @@ import pytest
 
 from blotter import expected
 from blotter.jobs import JOBS
-from tests.support import assert_same_table, expected_result, sample_dir
+from tests.support import assert_same_table, data_folder, expected_result, sample_dir
 
 STATED_JOBS = list(expected.statement_files())
 
@@ -18,3 +18,9 @@ def test_on_the_sample_tables(spark, job):
 @pytest.mark.parametrize("job", STATED_JOBS)
 def test_on_awkward_rows_with_the_plans_for_large_data(spark, as_if_large, awkward_dir, job):
     assert_same_table(JOBS[job](spark, awkward_dir), expected_result(awkward_dir, job))
+
+
+@pytest.mark.parametrize("job", STATED_JOBS)
+def test_on_empty_tables(spark, tmp_path, job):
+    data_dir = data_folder(tmp_path)
+    assert_same_table(JOBS[job](spark, data_dir), expected_result(data_dir, job))

@@ -42,7 +42,7 @@ def test_stations_move_as_plain_k_means_moves_them(spark, data_dir):
 
 
 def test_no_site_is_noticeably_better_than_the_best_site(spark, data_dir):
-    points = "SELECT upper(area_name) AS area, latitude, longitude, count(*) AS n FROM parsed WHERE located GROUP BY ALL"
+    points = "SELECT upper(area_name) area, latitude, longitude, count(*) n FROM parsed WHERE located GROUP BY ALL"
     areas = dict(query_views(data_dir, f"SELECT area, list([latitude, longitude, n]) FROM ({points}) GROUP BY ALL"))
     sites = tuples(best_station_site(spark, data_dir))
     assert sorted(area for area, *_ in sites) == sorted(areas.keys() - {None})

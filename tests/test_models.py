@@ -83,7 +83,8 @@ def test_the_forecast_follows_trend_and_season_and_ignores_the_future(spark):
     rows += [("long gone", date(1999, 5, 1), 3), ("new", date(2025, 5, 1), 3)]
     counts = spark.createDataFrame(rows, "area_name string, month_start date, actual_rows bigint")
     forecasts = {(area, month.month): value for area, month, value in tuples(forecast_year(counts, 2025))}
-    wanted = {(area, month): truth(growths.get(area, 0), 2025, month) for area in [*growths, "long gone"] for month in range(1, 13)}
+    wanted = {(area, month): truth(growth, 2025, month) for area, growth in growths.items() for month in range(1, 13)}
+    wanted |= {("long gone", month): 0 for month in range(1, 13)}
     assert forecasts == pytest.approx(wanted, rel=0.02)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators import quantiles
 from blotter.operators.components import connected_components
+from blotter.operators.frequencies import heavy_hitters
 from blotter.operators.geometric_median import geometric_medians
 from blotter.operators.itemsets import frequent_itemsets
 from blotter.operators.nearest import with_nearest_site
@@ -71,10 +72,11 @@ def test_episodes_are_the_same_however_keys_are_split(spark, split_above):
     wanted = [(*events[0], 0)]
     for (key_before, second_before), (key, second) in pairwise(events):
         wanted.append((key, second, wanted[-1][2] + (second - second_before > 10) if key == key_before else 0))
-    assert_rows(with_episodes(frame(spark, events, "key", "second"), ["key"], 10, split_above), wanted)
+    with_undated = frame(spark, [*events, ("a", None), ("b", None)], "key", "second")
+    assert_rows(with_episodes(with_undated, ["key"], F.col("second"), 10, split_above), wanted)
 
 
-@pytest.mark.parametrize("radius_m", [0, 200, 9_000_000])
+@pytest.mark.parametrize("radius_m", [0, 200, 900, 2_000_000, 9_000_000])
 def test_nearby_points_are_paired_once(spark, radius_m):
     points = [(n, *point) for n, point in enumerate(scattered(Random(3), 120, spread=0.002))]
     rows = frame(spark, points, "id", "lat", "lon")
@@ -160,3 +162,9 @@ def test_geometric_medians_come_within_a_tenth_of_a_percent(spark):
         assert total_weight == weight.sum()
         assert mean_m == pytest.approx(great_circle_m(site_lat, site_lon, lat, lon) @ weight / total_weight, abs=0.2)
         assert mean_m <= least_mean_distance(lat, lon, weight) * 1.001 + 1, name
+
+
+def test_heavy_hitters_are_exact_when_no_partition_shows_them_all(spark):
+    values = ["spread" if n % 10 == 0 else "late" if n > 878 else "almost" if n < 110 else str(n) for n in range(1_000)]
+    hitters = heavy_hitters(frame(spark, [(value,) for value in values], "place"), "place", one_in=10)
+    assert_rows(hitters, [("spread", 100), ("late", 109)])

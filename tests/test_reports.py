@@ -92,12 +92,14 @@ def test_income_per_person_in_its_three_forms(spark, tmp_path):
 
 def test_weapon_incidents_are_measured_within_their_own_division(spark, tmp_path, reported):
     armed = listing(1, mocodes="0001  0002")
+    on_the_hill = [listing(5, mocodes="0001", area_name="Hill"), listing(6, mocodes="1", area_name="Hill")]
+    own_stations = [(1, "HARBOUR", "-118", "35"), (2, "harbour", None, "34")]
     data_dir = data_folder(
         tmp_path / "data",
         incidents_2010s=[armed, listing(2, mocodes="0002", lat="35"), listing(3, mocodes="0001", lon="0"), listing(4)],
-        incidents_2020s=[armed, listing(5, mocodes="0001", area_name="Hill"), listing(6, mocodes="1", area_name="Hill")],
+        incidents_2020s=[armed, *on_the_hill],
         mo_code_lines=[("0001 Aimed a shotGUN",), ("0002 Had begun",), ("0100 Forced a door",)],
-        stations=[(1, "HARBOUR", "-118", "35"), (2, "harbour", None, "34"), (3, "FEN", "-118", "34"), (4, "HILL", "", "")],
+        stations=[*own_stations, (3, "FEN", "-118", "34"), (4, "HILL", "", "")],
     )
     weapon_incident_distance(spark, data_dir, output_dir=str(tmp_path), run_id="1", keywords=["door"])
     weapon_incident_distance(spark, data_dir, output_dir=str(tmp_path), run_id="1")
