@@ -26,8 +26,8 @@ _INPUT_COLUMNS = ("dr_no", "date_occ", "area_name", "crm_cd_desc", "mocodes", "v
 _HASHED_FACTS = 2**14
 _AGE_EDGES = (0, 1, 13, 18, 25, 35, 45, 55, 65, 80, 110)
 
-# The ridge penalty, as the number of listings it takes before a fact's own evidence outweighs having no effect.
-_PRIOR_LISTINGS = 20
+# The ridge penalty over the whole training set. It halves the effect of a fact that only about 20 listings have.
+_RIDGE = 5
 
 
 def predict_case_closure(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -43,10 +43,8 @@ def predict_case_closure(spark: SparkSession, data_dir: str, *, output_dir: str
         rows.select("dr_no", is_closed().alias("closed"), facts)
         for rows in _training_and_new_rows(spark, data_dir, "date_rptd", "status_desc")
     )
-    regression = LogisticRegression(
-        regParam=_PRIOR_LISTINGS / 4 / max(training.count(), 1), standardization=False, maxIter=30, tol=1e-4
-    )
-    labelled = training.withColumn("label", F.col("closed").cast("double"))
+    labelled = checkpoint(training.select(F.col("closed").cast("double").alias("label"), "facts"))
+    regression = LogisticRegression(regParam=_RIDGE / max(labelled.count(), 1), standardization=False, maxIter=12)
     model = _saved_and_loaded(Pipeline(stages=[_hasher(), regression]).fit(labelled), folder)
 
     probability = vector_to_array(F.col("probability"))[1].alias("probability")

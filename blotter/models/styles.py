@@ -16,7 +16,7 @@ from blotter.sources.writers import write_parquet
 
 _TYPICAL_CODES = 10
 _CODES_IN_NAME = 3
-_STEPS = 30
+_STEPS = 20
 _REPORTS_PER_STEP = 2_000
 
 
