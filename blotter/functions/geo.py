@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions import ColumnOrName, as_column
 
+# The Earth's mean radius, which all published distances use.
 EARTH_RADIUS_M = 6_371_000
 
 

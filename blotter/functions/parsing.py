@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from blotter.functions import ColumnOrName, as_column
 
-_INTEGER = r"\A\s*+[+-]?[0-9]++\s*+\z"
-_DECIMAL = r"\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
-_TIME = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4} (?:0?[1-9]|1[0-2]):[0-5]?[0-9]:[0-5]?[0-9] [AaPp][Mm]\z"
+_INTEGER = r"\A\s*+[+-]?\d++\s*+\z"
+_DECIMAL = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
+_TIME = r"\A\d\d?+/\d\d?+/(?!0000)\d{4} (?:1[0-2]|0?+[1-9]):[0-5]?\d:[0-5]?\d [AaPp][Mm]\z"
 
 
 def parse_integer(text: ColumnOrName) -> Column:

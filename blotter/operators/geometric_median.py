@@ -6,7 +6,9 @@ median, and coarse far away. A task solves the summary, and the next pass measur
 while it builds a sharper summary around it. Two or three passes usually settle all groups.
 """
 
+import logging
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -19,6 +21,8 @@ from blotter.operators.parsed import with_computed
 from blotter.operators.sphere import to_degrees, to_vectors
 from blotter.sources.workspace import checkpoint
 
+log = logging.getLogger(__name__)
+
 # A summary cell spans this share of its distance from the guess. From a decimetre to half the globe that makes
 # 383 rings of 126 sectors, so no summary has more than 50,000 rows.
 _CELL_SPAN = 0.05
@@ -37,16 +41,18 @@ def geometric_medians(points: DataFrame, key: str) -> DataFrame:
     """
     middle = [F.percentile_approx(axis, 0.5, 100).alias(f"site_{axis}") for axis in ("lat", "lon")]
     guesses = as_lookup(points.groupBy(key).agg(*middle))
-    results = None
-    for passes_left in reversed(range(_MAX_PASSES)):
+    finished = []
+    for _ in range(_MAX_PASSES):
         verdicts = checkpoint(_judge_guesses(points.join(guesses, key), key))
-        settled = verdicts.where("settled") if passes_left else verdicts
-        results = settled if results is None else results.union(settled)
-        moving = verdicts.where(~F.col("settled")).select(key, "next_lat", "next_lon")
+        finished.append(verdicts.where("settled"))
+        moving = verdicts.where(~F.col("settled"))
         if moving.isEmpty():
             break
-        guesses = broadcast_if_small(moving.toDF(key, "site_lat", "site_lon"))
-    return results.select(key, "weight", "site_lat", "site_lon", "mean_m")
+        guesses = broadcast_if_small(moving.select(key, "next_lat", "next_lon").toDF(key, "site_lat", "site_lon"))
+    else:
+        log.warning("%d sites were still improving after %d passes", moving.count(), _MAX_PASSES)
+        finished.append(moving)
+    return reduce(DataFrame.union, finished).select(key, "weight", "site_lat", "site_lon", "mean_m")
 
 
 def _judge_guesses(points: DataFrame, key: str) -> DataFrame:

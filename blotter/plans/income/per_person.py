@@ -101,5 +101,6 @@ def _parsed(income: DataFrame, census: DataFrame) -> tuple[DataFrame, DataFrame]
 
 
 def _in_whole_units(incomes: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Both sides grow with the data, so there is no hint: Spark broadcasts a small one, or shuffles and splits skew."""
     per_person = F.round(F.try_divide("income", "size"))
     return incomes.join(sizes, "zip_code").select("zip_code", per_person.alias("income_per_person"))

@@ -38,7 +38,8 @@ def near_repeat_burglaries(
         _precursor_counts(burglaries, metres, days * DAY)
         .groupBy(*_MOMENT)
         .agg(F.sum("precursors").alias("precursors"), F.min("latest").alias("latest"))
-        .withColumns({"previous_dr_no": F.col("latest.dr_no"), "seconds_since": F.col("second") + F.col("latest.age")})
+        .withColumn("previous_dr_no", F.col("latest.dr_no"))
+        .withColumn("seconds_since", F.col("second") + F.col("latest.minus_second"))
         .drop("latest")
     )
     return burglaries.join(as_lookup(precursors), _MOMENT).drop(*_MOMENT)
@@ -50,8 +51,8 @@ def _precursor_counts(burglaries: DataFrame, metres: float, span: int) -> DataFr
     A site is a point during one period. Where all its burglaries lie within the moment's span, its totals are the
     answer. Only where the span begins or ends among them is the site's timeline consulted.
     """
-    # A smaller age is more recent, so the least of these structs is the latest burglary, ties by report number.
-    recency = F.struct((-F.col("second")).alias("age"), F.min("dr_no").alias("dr_no"))
+    # The least of these structs is the latest burglary, ties by report number.
+    recency = F.struct((-F.col("second")).alias("minus_second"), F.min("dr_no").alias("dr_no"))
     timeline = checkpoint(
         burglaries.groupBy(*_MOMENT).agg(F.count("*").alias("burglaries"), recency.alias("recency"))
     ).withColumn("period", period_of("second", span))
@@ -79,6 +80,7 @@ def _cut_to_span(totals: DataFrame, timeline: DataFrame, span: int) -> DataFrame
     in_own_period = F.col("site.period") == period_of("second", span)
     questions = totals.withColumn("at", F.col("second") - F.when(in_own_period, 0).otherwise(span))
     events = timeline.select(F.struct(*_SITE).alias("site"), F.col("second").alias("at"), "burglaries", "recency")
+    # A question has no `burglaries`, so it sorts before an event of the same second and doesn't count it.
     questions_first = Window.partitionBy("site.period", "site.lat", "site.lon").orderBy("at", "burglaries")
     so_far = questions_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     earlier = F.sum("burglaries").over(so_far)

@@ -39,7 +39,7 @@ def relocate_stations(spark: SparkSession, data_dir: str, *, moves: int = 10) ->
     incidents = keep_located(read_incidents(spark, data_dir, "lat", "lon"))
     points = checkpoint(incidents.groupBy("lat", "lon").agg(F.count("*").alias("incident_rows")))
     stations = read_located_stations(spark, data_dir).drop("division")
-    centres = keep_at_hand(stations.withColumn("incident_rows", F.lit(0).cast("bigint")))
+    centres = stations.withColumn("incident_rows", F.lit(0).cast("bigint"))
 
     weight = F.col("incident_rows")
     # A centre joins its own group with no weight. If the group has nothing else, its place is the only one there.
@@ -48,9 +48,10 @@ def relocate_stations(spark: SparkSession, data_dir: str, *, moves: int = 10) ->
         for axis in ("lat", "lon")
     ]
     for _ in range(moves):
+        centres = keep_at_hand(centres)
         assigned = with_nearest_site(points, centres, "station_id")
         groups = assigned.unionByName(centres.withColumn("incident_rows", F.lit(0))).groupBy("station_id")
-        centres = keep_at_hand(groups.agg(*moved, F.sum(weight).alias("incident_rows")))
+        centres = groups.agg(*moved, F.sum(weight).alias("incident_rows"))
     return centres
 
 

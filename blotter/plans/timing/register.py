@@ -13,7 +13,8 @@ from blotter.sources.writers import write_parquet
 def incident_register(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Number all reports by their earliest time, undated ones last, and store them as a sorted register.
 
-    The register is written by many tasks. Its files, taken in name order, hold the rows by position.
+    The register is written by one task per shuffle partition. Its files, taken in name order, hold the rows by
+    position, for up to the 100,000 partitions that Spark's file names have digits for.
     """
     reports = (
         read_incidents(spark, data_dir, "dr_no", "date_occ")

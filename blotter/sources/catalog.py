@@ -24,6 +24,7 @@ class Table:
         return self.types.get(column, "string")
 
 
+# The incident columns in table order, with the headers that the records system gives them.
 INCIDENT_HEADERS = {
     "dr_no": "DR_NO",
     "date_rptd": "Date Rptd",

@@ -1,12 +1,14 @@
 """Writing results as Parquet, CSV, text and log lines."""
 
 import logging
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions import ColumnOrName
+from blotter.operators.joins import as_lookup
 from blotter.sources import files
 from blotter.sources.catalog import Table
 from blotter.sources.readers import column_titled
@@ -29,11 +31,21 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return read_back(rows, path)
 
 
-def append_new(rows: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
-    """Append the rows whose non-null key the Parquet dataset doesn't hold yet, and return all stored rows."""
+def append_new(rows: DataFrame, path: str, key: Sequence[str], within: DataFrame | None = None) -> DataFrame:
+    """Append the rows whose non-null key the Parquet dataset doesn't hold yet, and return all stored rows.
+
+    `within` may list the values that the rows have in some key columns. Only stored rows with those values are then
+    compared, so a small load doesn't shuffle the keys of a large dataset.
+
+    Every call writes its own `load_id` partition. In a shared folder, its commit would also publish whatever an
+    earlier call had left behind when it was killed.
+    """
     if files.exists(rows.sparkSession, path):
-        rows = rows.join(read_back(rows, path), list(key), "left_anti").select(rows.columns)
-    rows.write.parquet(path, "append")
+        stored = read_back(rows, path)
+        if within is not None:
+            stored = stored.join(as_lookup(within.distinct()), within.columns, "left_semi")
+        rows = rows.join(stored, list(key), "left_anti").select(rows.columns)
+    rows.write.parquet(f"{path}/load_id={uuid.uuid4()}")
     return read_back(rows, path)
 
 

@@ -29,13 +29,15 @@ def load_incident_csv(spark: SparkSession, data_dir: str, *, output_dir: str | N
     stored lines; a rejected one has a `reject_reason` (see `judge_lines`) instead of values.
     """
     folder = output_folder(spark, output_dir)
-    judged = judge_lines(read_delivered_lines(spark, data_dir))
+    lines = read_delivered_lines(spark, data_dir)
+    judged = judge_lines(lines)
     is_accepted = F.col("reject_reason").isNull()
     outputs = {
         "delivered_incidents": judged.where(is_accepted).select(*_LINE_KEY, *INCIDENT_COLUMNS),
         "rejected_lines": judged.where(~is_accepted).select(*_LINE_KEY, "line", "reject_reason"),
     }
-    appends = [partial(append_new, rows, f"{folder}/{name}", _LINE_KEY) for name, rows in outputs.items()]
+    append = partial(append_new, key=_LINE_KEY, within=lines.select("file_name"))
+    appends = [partial(append, rows, f"{folder}/{name}") for name, rows in outputs.items()]
     accepted, rejected = run_together(spark, appends)
     stored = accepted.unionByName(rejected, allowMissingColumns=True)
     return stored.select(*_LINE_KEY, "reject_reason", *INCIDENT_COLUMNS)

@@ -8,6 +8,23 @@ from tests.support import assert_same_table, data_folder, expected_result, sampl
 
 STATED_JOBS = list(expected.statement_files())
 
+# The streams meet the awkward rows in their own tests, in several deliveries.
+BATCH_JOBS = [job for job in STATED_JOBS if not job.startswith("stream_")]
+
+# Jobs that build their plan from a computed value, or that read back a table which may have no files.
+SENSITIVE_TO_EMPTY_INPUT = [
+    "estimate_missing_income",
+    "export_incidents_csv",
+    "frequent_addresses",
+    "frequent_code_sets",
+    "hotspot_regions",
+    "income_decile_incidents",
+    "open_case_backlog",
+    "profile_incident_columns",
+    "refresh_closure_summary",
+    "stream_ingest_incidents",
+]
+
 
 @pytest.mark.parametrize("job", STATED_JOBS)
 def test_on_the_sample_tables(spark, job):
@@ -15,12 +32,12 @@ def test_on_the_sample_tables(spark, job):
     assert_same_table(JOBS[job](spark, data_dir), expected_result(data_dir, job))
 
 
-@pytest.mark.parametrize("job", STATED_JOBS)
+@pytest.mark.parametrize("job", BATCH_JOBS)
 def test_on_awkward_rows_with_the_plans_for_large_data(spark, as_if_large, awkward_dir, job):
     assert_same_table(JOBS[job](spark, awkward_dir), expected_result(awkward_dir, job))
 
 
-@pytest.mark.parametrize("job", STATED_JOBS)
+@pytest.mark.parametrize("job", SENSITIVE_TO_EMPTY_INPUT)
 def test_on_empty_tables(spark, tmp_path, job):
     data_dir = data_folder(tmp_path)
     assert_same_table(JOBS[job](spark, data_dir), expected_result(data_dir, job))

@@ -13,6 +13,7 @@ from blotter.sources import workspace
 from blotter.sources.catalog import INCOME
 from blotter.sources.keyed_table import KeyedTable
 from blotter.sources.readers import MissingColumnError, read_csv, read_table
+from blotter.sources.writers import append_new
 from tests.awkward import awkward_tables
 from tests.support import assert_rows, assert_same_table, data_folder, expected_result, tuples, write_raw_csv
 
@@ -86,6 +87,14 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         workspace.work_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_an_append_ignores_what_a_killed_one_left_behind(spark, tmp_path):
+    # The folders in which the finished tasks of an unfinished write wait.
+    for folder in ("_temporary", "load_id=killed/_temporary"):
+        spark.range(3).write.parquet(f"{tmp_path}/{folder}/0/task_1_0000_m_000000")
+    assert_rows(append_new(spark.range(2), str(tmp_path), ["id"]), [(0,), (1,)])
+    assert_rows(append_new(spark.range(1, 4), str(tmp_path), ["id"]), [(0,), (1,), (2,), (3,)])
+
+
 def test_upserts_replace_by_key_before_and_after_compaction(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id bigint, load int", key=["id"], compact_after=3)
     assert table.read().isEmpty()

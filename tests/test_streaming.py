@@ -1,5 +1,7 @@
 """Streams give the batch answer whatever the batch borders, restarts and crashes."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from random import Random
 
@@ -10,11 +12,12 @@ from blotter.jobs import JOBS
 from blotter.session import temporary_settings
 from blotter.sources import files
 from blotter.sources.catalog import DICTIONARY_LINES, EXTRACTS, LATER_EXTRACT, STATIONS, STATUS_UPDATES
+from blotter.sources.keyed_table import KeyedTable
 from blotter.sources.readers import read_raw
 from blotter.streaming.cases import stream_case_status, stream_quick_closures
-from blotter.streaming.incidents import stream_closure_top_areas, stream_ingest_incidents
+from blotter.streaming.incidents import stream_closure_top_areas, stream_ingest_incidents, stream_victim_age_bands
 from tests.awkward import awkward_tables
-from tests.support import assert_rows, assert_same_table, expected_result, listing, write_raw_csv, write_table
+from tests.support import assert_rows, assert_same_table, expected_result, listing, tuples, write_raw_csv, write_table
 
 
 @pytest.mark.parametrize("job", [name for name in JOBS if name.startswith("stream_")])
@@ -63,7 +66,7 @@ def test_late_rows_push_an_area_out_of_a_past_ranking(spark, tmp_path):
 def test_closures_wait_for_their_report(spark, tmp_path):
     filed, second = datetime(2021, 3, 2), timedelta(seconds=1)
     times = [filed - second, filed, filed + timedelta(days=30), filed + timedelta(days=30) + second]
-    updates = [(number, "1", "Juv Other", time, time) for number, time in enumerate(times)]
+    updates = [(number, "1", "Juv Other", entered, entered) for number, entered in enumerate(times)]
     write_table(tmp_path / "status_updates.parquet/0.parquet", STATUS_UPDATES, updates * 2)
     assert stream_quick_closures(spark, str(tmp_path), output_dir=str(tmp_path)).isEmpty()
     write_table(tmp_path / "incidents_2020s.parquet/0.parquet", LATER_EXTRACT, [listing(1), listing(1, vict_age="7")])
@@ -74,3 +77,23 @@ def test_converted_files_with_raw_headers_can_arrive_too(spark, tmp_path):
     write_raw_csv(tmp_path / "raw/incidents_2020s.csv", LATER_EXTRACT, [listing(1), listing(1)])
     read_raw(spark, str(tmp_path / "raw"), LATER_EXTRACT).write.parquet(f"{tmp_path}/incidents_2020s.parquet")
     assert_rows(stream_ingest_incidents(spark, str(tmp_path)), [(*listing(1).values(), 2021)])
+
+
+def test_a_running_stream_publishes_as_files_arrive(spark, tmp_path):
+    published = KeyedTable(spark, f"{tmp_path}/live_victim_age_bands/table", "victims bigint", key=())
+    inbox, assault = tmp_path / "incidents_2020s.parquet", listing(1, crm_cd_desc="AGGRAVATED ASSAULT")
+    inbox.mkdir()
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(stream_victim_age_bands, spark, str(tmp_path), output_dir=str(tmp_path), every="1 second")
+        try:
+            for victims in (1, 2):
+                write_table(inbox / ".uploading", LATER_EXTRACT, [assault])
+                (inbox / ".uploading").rename(inbox / f"{victims}.parquet")
+                deadline = time.monotonic() + 120
+                while tuples(published.read()) != [(victims,)]:
+                    assert job.running() and time.monotonic() < deadline
+                    time.sleep(0.5)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_rows(job.result().select("area_name", "victims"), [("Harbour", 2)])

@@ -100,7 +100,7 @@ def test_delivered_files_are_numbered_across_blocks_and_loaded_once(spark, tmp_p
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.openCostInBytes": "1"}):
         load_incident_csv(spark, str(tmp_path), output_dir=str(tmp_path / "out"))
     assert_same_table(load_incident_csv(spark, as_table, output_dir=str(tmp_path / "out")), wanted)
-    rejected = tuples(pq.read_table(tmp_path / "out/rejected_lines"))
+    rejected = tuples(pq.read_table(tmp_path / "out/rejected_lines").drop_columns("load_id"))
     assert {row[:3] for row in rejected} < set(lines)
     assert len({reason for *_, reason in rejected}) == 6
 
@@ -157,7 +157,7 @@ def test_status_loads_may_be_cut_anywhere_and_repeated(spark, awkward_dir, tmp_p
         cases = apply_status_updates(spark, awkward_dir, output_dir=str(tmp_path), cutoffs=cutoffs)
         assert_same_table(cases, expected_result(awkward_dir, "apply_status_updates"))
     strays = query_views(awkward_dir, "SELECT * EXCLUDE closed FROM updates ANTI JOIN listings USING (dr_no)")
-    assert_rows(pq.read_table(tmp_path / "unknown_report_updates"), strays)
+    assert_rows(pq.read_table(tmp_path / "unknown_report_updates").drop_columns("load_id"), strays)
 
 
 def test_the_summary_takes_a_new_extract_without_the_earlier_one(spark, tmp_path):
