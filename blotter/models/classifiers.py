@@ -1,6 +1,6 @@
 """Classifiers that learn from the earlier extract and score the reports that are new in the later one.
 
-Each listing is described by a list of short facts, such as `hour=23` or `code=0416`, hashed into a vector of fixed
+Each listing is described by its method codes and by short facts such as `hour is 23`, hashed into a vector of fixed
 size. Junk and gaps are facts like any other and an unseen value is harmless, so no row is ever dropped.
 """
 
@@ -38,9 +38,9 @@ def predict_case_closure(spark: SparkSession, data_dir: str, *, output_dir: str
     """
     folder = f"{output_folder(spark, output_dir)}/closure_model"
     days_late = F.date_diff(parse_date("date_rptd"), parse_date("date_occ"))
-    facts = _facts(offence=canonical("crm_cd_desc"), delay=F.floor(F.log2(days_late + 1)))
+    known_at_filing = {"offence": canonical("crm_cd_desc"), "delay": F.floor(F.log2(days_late + 1))}
     training, new = (
-        rows.select("dr_no", is_closed().alias("closed"), facts)
+        _with_facts(rows, **known_at_filing).select("dr_no", is_closed().alias("closed"), "facts")
         for rows in _training_and_new_rows(spark, data_dir, "date_rptd", "status_desc")
     )
     labelled = checkpoint(training.select(F.col("closed").cast("double").alias("label"), "facts"))
@@ -64,7 +64,7 @@ def suggest_offence(spark: SparkSession, data_dir: str, *, output_dir: str | Non
     """
     folder = f"{output_folder(spark, output_dir)}/offence_model"
     training, new = (
-        rows.select("dr_no", null_if_empty(F.upper("crm_cd_desc")).alias("offence"), _facts())
+        _with_facts(rows).select("dr_no", null_if_empty(F.upper("crm_cd_desc")).alias("offence"), "facts")
         for rows in _training_and_new_rows(spark, data_dir)
     )
     training = training.where(F.isnotnull("offence"))
@@ -87,17 +87,17 @@ def _training_and_new_rows(spark: SparkSession, data_dir: str, *more_columns: st
     return earlier, later.join(as_lookup(restated), "dr_no", "left_anti")
 
 
-def _facts(**more: Column) -> Column:
+def _with_facts(listings: DataFrame, **more: Column) -> DataFrame:
     circumstances = {
         "area": canonical("area_name"),
         "premises": canonical("premis_desc"),
-        "age": band(parse_integer("vict_age"), _AGE_EDGES, range(len(_AGE_EDGES) + 1)),
+        "age": band("age", _AGE_EDGES, range(len(_AGE_EDGES) + 1)),
         "hour": F.hour(parse_time("date_occ")),
         **more,
     }
-    named = [F.concat_ws("=", F.lit(name), value) for name, value in circumstances.items()]
-    codes = F.transform(F.array_distinct(tokens("mocodes")), lambda code: F.concat(F.lit("code="), code))
-    return F.concat(F.array(*named), codes).alias("facts")
+    named = F.array(*[F.concat_ws(" ", F.lit(f"{name} is"), value) for name, value in circumstances.items()])
+    facts = F.concat(named, tokens("mocodes"))
+    return listings.withColumn("age", parse_integer("vict_age")).withColumn("facts", facts)
 
 
 def _hasher() -> HashingTF:

@@ -1,4 +1,8 @@
-"""Joins on closeness in space or time, written as joins on equal keys."""
+"""Joins on closeness in space or time, written as joins on equal keys.
+
+They ask for a sort-merge join. Both sides grow with the data and are often exploded, which Spark's size estimates
+don't see, so it might otherwise broadcast a side that is many times larger than it thinks.
+"""
 
 import math
 from collections.abc import Sequence
@@ -50,7 +54,7 @@ def join_nearby(
         .withColumn("_tile", F.pmod(tile(F.col("site_lon")), tiles_in_belt))
     )
     return (
-        visitors.join(residents, ["_tile", "_belt", *on])
+        visitors.join(residents.hint("merge"), ["_tile", "_belt", *on])
         .where(F.abs(lat - F.col("site_lat")) <= reach)
         .where(F.lit(True) if where is None else where)
         .where(haversine_m("lat", "lon", "site_lat", "site_lon") <= radius_m)
@@ -74,7 +78,7 @@ def pairs_close_in_time(rows: DataFrame, identity: str, on: Sequence[str], secon
     others = prefixed(rows, "other_", keep=on).withColumn("_period", period_of("other_second", length))
     return (
         rows.withColumn("_period", _each_period_within(seconds, length))
-        .join(others, ["_period", *on])
+        .join(others.hint("merge"), ["_period", *on])
         .where(F.col(identity) < F.col(f"other_{identity}"))
         .where(F.abs(F.col("second") - F.col("other_second")) <= seconds)
         .drop("_period")

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.clock import period_of
-from blotter.operators.joins import as_lookup, broadcast_if_small
+from blotter.operators.joins import as_lookup
 from blotter.operators.parsed import keep_parsed
+from blotter.operators.skew import find_busy_keys
 from blotter.sources.workspace import checkpoint
 
 _EVENTS_PER_TASK = 100_000
@@ -64,16 +65,12 @@ def with_episodes(
     return _route_by_size(events, keys, split_above, whole, by_period)
 
 
-def _route_by_size(events: DataFrame, keys: Sequence[str], split_above: int, ordinary: Route, busy: Route) -> DataFrame:
-    """Keys are counted by their hash. One that shares a busy key's hash merely takes the longer route too."""
-    hashed_key = F.xxhash64(*keys)
-    counts = events.groupBy(hashed_key.alias("_busy_key")).count()
-    busy_keys = checkpoint(counts.where(F.col("count") > split_above).drop("count"))
-    if busy_keys.isEmpty():
-        return ordinary(events)
-    busy_keys, is_busy = broadcast_if_small(busy_keys), hashed_key == F.col("_busy_key")
-    of_ordinary_keys, of_busy_keys = (events.join(busy_keys, is_busy, how) for how in ("left_anti", "left_semi"))
-    return ordinary(of_ordinary_keys).unionByName(busy(of_busy_keys))
+def _route_by_size(events: DataFrame, keys: Sequence[str], split_above: int, short: Route, long: Route) -> DataFrame:
+    busy = find_busy_keys(events, keys, split_above)
+    if busy is None:
+        return short(events)
+    of_quiet_keys, of_busy_keys = busy.split(events)
+    return short(of_quiet_keys).unionByName(long(of_busy_keys))
 
 
 def _runs_within(events: DataFrame, group: Sequence[str], order: Sequence[str], value: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from blotter.functions.numeric import round_to_cents
 from blotter.functions.parsing import parse_currency, parse_number
 from blotter.operators.parsed import with_computed
+from blotter.operators.skew import join_many_to_many
 from blotter.sources.catalog import CENSUS, INCOME
 from blotter.sources.readers import conform, read_table
 from blotter.sources.workspace import checkpoint, run_folder
@@ -21,14 +22,14 @@ def income_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
     Zones are matched as exact text, and a zone that is listed twice gives two rows. Pairs with an unusable figure or
     a household size of 0 stay, with a null. `zip_coverage` lists the zones that this affects.
     """
-    return _in_whole_units(*read_incomes_and_sizes(spark, data_dir))
+    return _in_whole_units(join_many_to_many(*read_incomes_and_sizes(spark, data_dir), "zip_code"))
 
 
 def income_per_person_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate income per person from the folder of converted datasets, never falling back on raw files."""
     income = conform(spark.read.parquet(f"{data_dir}/{INCOME.name}.parquet"), INCOME, INCOME_COLUMNS)
     census = conform(spark.read.parquet(f"{data_dir}/{CENSUS.name}.parquet"), CENSUS, SIZE_COLUMNS)
-    return _in_whole_units(*_parsed(income, census))
+    return _in_whole_units(join_many_to_many(*_parsed(income, census), "zip_code"))
 
 
 def income_per_person_cents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +37,7 @@ def income_per_person_cents(spark: SparkSession, data_dir: str) -> DataFrame:
     incomes, sizes = read_incomes_and_sizes(spark, data_dir)
     usable_incomes = incomes.where((F.col("zip_code") != "") & F.col("income").isNotNull())
     return (
-        usable_incomes.join(sizes.where(F.col("size") != 0), "zip_code")
+        join_many_to_many(usable_incomes, sizes.where(F.col("size") != 0), "zip_code")
         .withColumn("unrounded", F.try_divide("income", "size"))
         .select("zip_code", round_to_cents("unrounded").alias("income_per_person"))
     )
@@ -52,7 +53,8 @@ def top_income_lines(
     incomes, sizes = read_incomes_and_sizes(spark, data_dir)
     greatest = incomes.where(F.col("income") > 0).groupBy("zip_code").agg(F.max("income").alias("income"))
     least = sizes.where(F.col("size") > 0).groupBy("zip_code").agg(F.min("size").alias("size"))
-    best = _in_whole_units(greatest, least).orderBy(F.desc("income_per_person"), "zip_code").limit(top)
+    zones = _in_whole_units(greatest.join(least, "zip_code"))
+    best = zones.orderBy(F.desc("income_per_person"), "zip_code").limit(top)
     in_order = F.sort_array(F.collect_list(F.struct(-F.col("income_per_person"), "zip_code", "income_per_person")))
     report = checkpoint(
         best.select(F.posexplode(in_order).alias("place", "zone"))
@@ -100,7 +102,5 @@ def _parsed(income: DataFrame, census: DataFrame) -> tuple[DataFrame, DataFrame]
     )
 
 
-def _in_whole_units(incomes: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Both sides grow with the data, so there is no hint: Spark broadcasts a small one, or shuffles and splits skew."""
-    per_person = F.round(F.try_divide("income", "size"))
-    return incomes.join(sizes, "zip_code").select("zip_code", per_person.alias("income_per_person"))
+def _in_whole_units(pairs: DataFrame) -> DataFrame:
+    return pairs.select("zip_code", F.round(F.try_divide("income", "size")).alias("income_per_person"))

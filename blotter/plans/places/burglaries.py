@@ -15,7 +15,7 @@ from blotter.operators.components import connected_components
 from blotter.operators.joins import as_lookup
 from blotter.operators.parsed import keep_located, keep_parsed
 from blotter.operators.proximity import clique_cube, join_nearby
-from blotter.operators.ranking import first_per_key
+from blotter.operators.ranking import first_per_key, number_rows
 from blotter.plans.methods.combinations import report_methods
 from blotter.sources.readers import read_incidents
 from blotter.sources.workspace import checkpoint
@@ -34,30 +34,30 @@ def near_repeat_burglaries(
     """
     listings = _read_listings(spark, data_dir, keyword).select("dr_no", *_MOMENT)
     burglaries = checkpoint(first_per_key(listings, ["dr_no"], _MOMENT))
+    moments = burglaries.groupBy(*_MOMENT).agg(F.count("*").alias("burglaries"), F.min("dr_no").alias("dr_no"))
+    # The latest precursor, ties to the least report number, is then simply the one with the greatest position.
+    timeline = number_rows(moments, ["second", F.desc("dr_no")])
+    previous = timeline.select("position", "dr_no", "second").toDF("latest", "previous_dr_no", "previous_second")
     precursors = (
-        _precursor_counts(burglaries, metres, days * DAY)
+        _precursor_counts(timeline, metres, days * DAY)
         .groupBy(*_MOMENT)
-        .agg(F.sum("precursors").alias("precursors"), F.min("latest").alias("latest"))
-        .withColumn("previous_dr_no", F.col("latest.dr_no"))
-        .withColumn("seconds_since", F.col("second") + F.col("latest.minus_second"))
-        .drop("latest")
+        .agg(F.sum("precursors").alias("precursors"), F.max("latest").alias("latest"))
+        .join(previous, "latest")
+        .withColumn("seconds_since", F.col("second") - F.col("previous_second"))
+        .drop("latest", "previous_second")
     )
-    return burglaries.join(as_lookup(precursors), _MOMENT).drop(*_MOMENT)
+    return burglaries.join(precursors, _MOMENT).drop(*_MOMENT)
 
 
-def _precursor_counts(burglaries: DataFrame, metres: float, span: int) -> DataFrame:
-    """Partial counts of each moment's `precursors`, each with the `latest` among them.
+def _precursor_counts(timeline: DataFrame, metres: float, span: int) -> DataFrame:
+    """Partial counts of each moment's `precursors`, each with the position of the `latest` among them.
 
     A site is a point during one period. Where all its burglaries lie within the moment's span, its totals are the
     answer. Only where the span begins or ends among them is the site's timeline consulted.
     """
-    # The least of these structs is the latest burglary, ties by report number.
-    recency = F.struct((-F.col("second")).alias("minus_second"), F.min("dr_no").alias("dr_no"))
-    timeline = checkpoint(
-        burglaries.groupBy(*_MOMENT).agg(F.count("*").alias("burglaries"), recency.alias("recency"))
-    ).withColumn("period", period_of("second", span))
+    timeline = timeline.withColumn("period", period_of("second", span))
     sites = timeline.groupBy(*_SITE).agg(
-        *_first_and_last(), F.sum("burglaries").alias("total"), F.min("recency").alias("latest")
+        *_first_and_last(), F.sum("burglaries").alias("total"), F.max("position").alias("latest")
     )
     second, first, last = F.col("second"), F.col("site_first"), F.col("site_last")
     overlaps = (first < second) & (last >= second - span)
@@ -66,7 +66,7 @@ def _precursor_counts(burglaries: DataFrame, metres: float, span: int) -> DataFr
     totals = checkpoint(
         join_nearby(_also_in_period_before(timeline.select(*_MOMENT, "period")), sites, metres, ["period"], overlaps)
         .groupBy(*_MOMENT, cut_site.alias("site"))
-        .agg(F.sum("site_total").alias("precursors"), F.min("site_latest").alias("latest"))
+        .agg(F.sum("site_total").alias("precursors"), F.max("site_latest").alias("latest"))
     )
     uncut = totals.where(F.col("site").isNull()).drop("site")
     return uncut.unionByName(_cut_to_span(totals.where(F.isnotnull("site")), timeline, span))
@@ -79,7 +79,7 @@ def _cut_to_span(totals: DataFrame, timeline: DataFrame, span: int) -> DataFrame
     """
     in_own_period = F.col("site.period") == period_of("second", span)
     questions = totals.withColumn("at", F.col("second") - F.when(in_own_period, 0).otherwise(span))
-    events = timeline.select(F.struct(*_SITE).alias("site"), F.col("second").alias("at"), "burglaries", "recency")
+    events = timeline.select(F.struct(*_SITE).alias("site"), F.col("second").alias("at"), "burglaries", "position")
     # A question has no `burglaries`, so it sorts before an event of the same second and doesn't count it.
     questions_first = Window.partitionBy("site.period", "site.lat", "site.lon").orderBy("at", "burglaries")
     so_far = questions_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -89,7 +89,7 @@ def _cut_to_span(totals: DataFrame, timeline: DataFrame, span: int) -> DataFrame
         .select(
             *_MOMENT,
             F.when(in_own_period, earlier).otherwise(F.col("precursors") - earlier).alias("precursors"),
-            F.when(in_own_period, F.min("recency").over(so_far)).otherwise(F.col("latest")).alias("latest"),
+            F.when(in_own_period, F.max("position").over(so_far)).otherwise(F.col("latest")).alias("latest"),
         )
         .where(F.isnotnull("second"))
     )

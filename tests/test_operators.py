@@ -19,6 +19,8 @@ from blotter.operators.proximity import join_nearby
 from blotter.operators.ranking import number_rows
 from blotter.operators.runs import collapse_runs, with_episodes
 from blotter.operators.similarity import similar_pairs
+from blotter.operators.skew import join_many_to_many
+from blotter.session import temporary_settings
 from tests.support import assert_rows, great_circle_m, least_mean_distance, tuples
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -168,3 +170,13 @@ def test_heavy_hitters_are_exact_when_no_partition_shows_them_all(spark):
     values = ["spread" if n % 10 == 0 else "late" if n > 878 else "almost" if n < 110 else str(n) for n in range(1_000)]
     hitters = heavy_hitters(frame(spark, [(value,) for value in values], "place"), "place", one_in=10)
     assert_rows(hitters, [("spread", 100), ("late", 109)])
+
+
+def test_a_key_that_repeats_on_both_sides_is_joined_by_several_tasks(spark):
+    left = [(key, n) for n, key in enumerate(["busy"] * 30 + ["quiet", "quiet", "left only", None])]
+    right = [(key, n) for n, key in enumerate(["busy"] * 20 + ["quiet", "right only"] + [None] * 20)]
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        pairs = join_many_to_many(frame(spark, left, "key", "a").coalesce(1), frame(spark, right, "key", "b"), "key", 5)
+        assert_rows(pairs, [(key, a, b) for key, a in left for other, b in right if key and key == other])
+        tasks = pairs.withColumn("task", F.spark_partition_id()).where("key = 'busy'").select("task").distinct()
+        assert tasks.count() == 3
