@@ -44,7 +44,9 @@ def predict_case_closure(spark: SparkSession, data_dir: str, *, output_dir: str
         for rows in _training_and_new_rows(spark, data_dir, "date_rptd", "status_desc")
     )
     labelled = checkpoint(training.select(F.col("closed").cast("double").alias("label"), "facts"))
-    regression = LogisticRegression(regParam=_RIDGE / max(labelled.count(), 1), standardization=False, maxIter=12)
+    if not (examples := labelled.count()):
+        raise ValueError(f"{EARLIER_EXTRACT.name} has no listing to learn from")
+    regression = LogisticRegression(regParam=_RIDGE / examples, standardization=False, maxIter=12)
     model = _saved_and_loaded(Pipeline(stages=[_hasher(), regression]).fit(labelled), folder)
 
     probability = vector_to_array(F.col("probability"))[1].alias("probability")
@@ -68,6 +70,8 @@ def suggest_offence(spark: SparkSession, data_dir: str, *, output_dir: str | Non
         for rows in _training_and_new_rows(spark, data_dir)
     )
     training = training.where(F.isnotnull("offence"))
+    if training.isEmpty():
+        raise ValueError(f"{EARLIER_EXTRACT.name} has no offence to learn from")
     numbering = StringIndexer(inputCol="offence", outputCol="label").fit(training)
     naming = IndexToString(inputCol="prediction", outputCol="suggested_offence", labels=numbering.labels)
     pipeline = Pipeline(stages=[_hasher(), NaiveBayes(smoothing=0.1), naming])

@@ -1,77 +1,137 @@
-"""Styles of offending, discovered from the method codes alone."""
+"""Styles of offending, discovered from the method codes alone.
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+A report has about three codes, too few for topic models that learn report by report. The biterm model (Yan, Guo, Lan
+and Cheng, WWW 2013) learns instead from how often two codes occur together anywhere. Spark counts those pairs over
+all reports and then scores all reports; the fit in between sees only the table of counts, whose size is fixed by the
+vocabulary. So the styles don't depend on how the data is partitioned.
+"""
+
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.plans.methods.combinations import report_methods
+from blotter.operators.itemsets import frequent_itemsets
+from blotter.operators.ranking import top_per_group
+from blotter.plans.methods.combinations import as_code_pairs, report_methods
 from blotter.plans.methods.dictionary import read_definitions
-from blotter.session import temporary_settings
 from blotter.sources.readers import read_incidents
 from blotter.sources.workspace import checkpoint, output_folder
 from blotter.sources.writers import write_parquet
 
-_TYPICAL_CODES = 10
+_STARTS = 3
+_FITTING_STEPS = 150
+_MIXING_STEPS = 4
 _CODES_IN_NAME = 3
-_STEPS = 20
-_REPORTS_PER_STEP = 2_000
+
+# Pairs credited to every code in every style, and codes' worth of weight that the overall shares have in a mix.
+_CODE_PRIOR = 0.01
+_MIX_PRIOR = 0.5
+
+
+class Styles(NamedTuple):
+    """A fitted model: each style's overall share, and its probability for each code, as a matrix of codes × styles."""
+
+    codes: pa.Array
+    shares: np.ndarray
+    code_weights: np.ndarray
 
 
 def method_profiles(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, styles: int = 12, seed: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    styles: int = 24,
+    vocabulary_size: int = 2_000,
+    seed: int = 1,
 ) -> DataFrame:
     """Find recurring styles in the method codes by topic modelling, and give each report with codes its mix of them.
 
-    `style_mix` holds a share for every style and adds up to 1; `main_style` (from 1) is the one with the greatest
-    `main_share`, and `style_name` describes its most typical codes. Saves the model and each style's typical codes.
+    Styles are numbered from 1, commonest first. `style_mix` holds a share for each and adds up to 1; `main_style` has
+    the greatest `main_share`, and `style_name` describes its most typical codes. Codes rarer than the
+    `vocabulary_size` commonest say nothing about style. Saves the weight of every code in every style.
     """
-    folder = f"{output_folder(spark, output_dir)}/method_styles"
-    # Inference costs far more per byte than Spark assumes when it merges small partitions.
-    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        methods = checkpoint(report_methods(read_incidents(spark, data_dir, "dr_no", "mocodes")))
-    model = _fit(methods, styles, seed)
-    model.write().overwrite().save(f"{folder}/pipeline")
-    typical = write_parquet(_typical_codes(model, read_definitions(spark, data_dir)), f"{folder}/typical_codes")
-
-    by_rank = F.sort_array(F.collect_list(F.struct("rank", F.coalesce("description", "mo_code").alias("text"))))
-    one_name_per_style = F.broadcast(
-        typical.where(F.col("rank") <= _CODES_IN_NAME)
-        .groupBy(F.col("style").alias("main_style"))
-        .agg(F.array_join(by_rank["text"], " / ").alias("style_name"))
-    )
+    methods = checkpoint(report_methods(read_incidents(spark, data_dir, "dr_no", "mocodes")))
+    model = _fit(*_pair_counts(methods, vocabulary_size), styles, seed)
+    described = _as_table(spark, model).join(read_definitions(spark, data_dir), "mo_code", "left")
+    stored = write_parquet(described.drop("dictionary_lines"), f"{output_folder(spark, output_dir)}/method_styles")
     return (
-        model.transform(methods)
-        .withColumn("style_mix", vector_to_array(F.col("topicDistribution")))
+        methods.withColumn("style_mix", _style_mix(model))
         .withColumn("main_share", F.array_max("style_mix"))
         .withColumn("main_style", F.array_position("style_mix", F.col("main_share")).cast("int"))
-        .join(one_name_per_style, "main_style", "left")
+        .join(F.broadcast(_one_name_per_style(stored)), "main_style", "left")
         .select("dr_no", "main_style", "style_name", "main_share", "style_mix")
     )
 
 
-def _fit(methods: DataFrame, styles: int, seed: int) -> PipelineModel:
-    """Online latent Dirichlet allocation. The steps together cover the reports once, or more often if they are few."""
-    share_per_step = min(1.0, max(1 / _STEPS, _REPORTS_PER_STEP / max(methods.count(), 1)))
-    topics = LDA(
-        k=styles,
-        seed=seed,
-        maxIter=_STEPS,
-        subsamplingRate=share_per_step,
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
+def _pair_counts(methods: DataFrame, vocabulary_size: int) -> tuple[pa.Array, np.ndarray]:
+    """The vocabulary, and the symmetric matrix of the reports that hold both of two codes."""
+    singles, pairs = frequent_itemsets(methods, min_count=1, max_size=2)
+    vocabulary = singles.orderBy(F.desc("sets"), "itemset").limit(vocabulary_size).select("itemset")
+    codes = vocabulary.toArrow()["itemset"].combine_chunks()
+    if len(codes) == 0:
+        raise ValueError("The extracts have no method code to learn from")
+    known_pairs = as_code_pairs(pairs)
+    for side in ("code_a", "code_b"):
+        known_pairs = known_pairs.join(vocabulary.toDF(side), side, "left_semi")
+    counted = known_pairs.toArrow()
+    counts = np.zeros((len(codes), len(codes)))
+    counts[pc.index_in(counted["code_a"], codes), pc.index_in(counted["code_b"], codes)] = counted["together"]
+    return codes, counts + counts.T
+
+
+def _fit(codes: pa.Array, counts: np.ndarray, styles: int, seed: int) -> Styles:
+    """Expectation–maximisation from a few random starts, of which the one that explains the counts best is kept."""
+    random, fits = np.random.default_rng(seed), []
+    for _ in range(_STARTS):
+        credit = random.uniform(0.5, 1.5, (len(codes), styles))
+        for _ in range(_FITTING_STEPS):
+            shares, weights = credit.sum(axis=0) / credit.sum(), credit / credit.sum(axis=0)
+            pair_chances = (weights * shares) @ weights.T
+            credit = weights * shares * ((counts / pair_chances) @ weights) + _CODE_PRIOR
+        fits.append(((counts * np.log(pair_chances)).sum(), shares, weights))
+    _, shares, weights = max(fits, key=lambda fit: fit[0])
+    commonest_first = np.argsort(-shares, kind="stable")
+    return Styles(codes, shares[commonest_first], weights[:, commonest_first])
+
+
+def _style_mix(model: Styles) -> Column:
+    """Divide each of a report's codes among the styles by the report's mix, take the mix from that, and repeat."""
+    unknown_code = len(model.codes)
+    weights = np.vstack([model.code_weights, np.ones_like(model.shares)])
+
+    @F.arrow_udf("array<double>")
+    def mix_of(items: pa.Array) -> pa.Array:
+        sizes = items.value_lengths().to_numpy()
+        evidence = weights[pc.index_in(items.flatten(), model.codes).fill_null(unknown_code)]
+        mix = np.tile(model.shares, (len(items), 1))
+        for _ in range(_MIXING_STEPS):
+            credit = evidence * np.repeat(mix, sizes, axis=0)
+            credit /= credit.sum(axis=1, keepdims=True)
+            mix = np.add.reduceat(credit, sizes.cumsum() - sizes) + _MIX_PRIOR * model.shares
+        mix /= mix.sum(axis=1, keepdims=True)
+        return pa.ListArray.from_arrays(np.arange(0, mix.size + 1, len(model.shares)), mix.ravel())
+
+    return mix_of("items")
+
+
+def _as_table(spark: SparkSession, model: Styles) -> DataFrame:
+    code, style = np.indices(model.code_weights.shape, dtype=np.int32).reshape(2, -1)
+    columns = {"style": style + 1, "style_share": model.shares[style], "mo_code": model.codes.take(code)}
+    return spark.createDataFrame(pa.table({**columns, "weight": model.code_weights[code, style]}))
+
+
+def _one_name_per_style(weights: DataFrame) -> DataFrame:
+    """Name a style by the codes that are both common in it and point to it, not by those that are common anywhere."""
+    uses = F.col("weight") * F.col("style_share")
+    scored = weights.withColumn("typicality", F.col("weight") * uses / F.sum(uses).over(Window.partitionBy("mo_code")))
+    by_rank = F.sort_array(F.collect_list(F.struct("rank", F.coalesce("description", "mo_code").alias("text"))))
+    return (
+        top_per_group(scored, ["style"], [F.desc("typicality"), "mo_code"], _CODES_IN_NAME)
+        .groupBy(F.col("style").alias("main_style"))
+        .agg(F.array_join(by_rank["text"], " / ").alias("style_name"))
     )
-    return Pipeline(stages=[CountVectorizer(inputCol="items", outputCol="features"), topics]).fit(methods)
-
-
-def _typical_codes(model: PipelineModel, definitions: DataFrame) -> DataFrame:
-    counter, topics = model.stages
-    rows = [
-        (topic.topic + 1, rank, counter.vocabulary[term], weight)
-        for topic in topics.describeTopics(_TYPICAL_CODES).collect()
-        for rank, (term, weight) in enumerate(zip(topic.termIndices, topic.termWeights), start=1)
-    ]
-    codes = definitions.sparkSession.createDataFrame(rows, "style int, rank int, mo_code string, weight double")
-    return codes.join(definitions, "mo_code", "left").select("style", "rank", "mo_code", "description", "weight")

@@ -14,6 +14,10 @@ from blotter.plans.sql_views import create_incidents_view
 from blotter.sources.workspace import checkpoint, run_folder
 from blotter.sources.writers import log_lines, write_csv, write_lines
 
+# The published forms of a ranked area: in the saved file, and in the printed report (year, area, rate, rank).
+_FILE_LINE = "(%d, %d, %s, %s)"
+_REPORT_LINE = "Έτος: %d, Τμήμα: %s, Ποσοστό: %s%%, Ranking: %d"
+
 _SUMMARY_VIEW = """
 CREATE OR REPLACE TEMPORARY VIEW closure_summary AS
 SELECT year, area_name, count(*) AS total_cases, count_if(closed) AS closed_cases,
@@ -43,9 +47,9 @@ def closure_top_areas(
     not exist yet, so a published ranking is never replaced by accident.
     """
     ranking = _in_report_order(unrounded_top_areas(spark, data_dir, top))
-    line = F.format_string("(%d, %d, %s, %s)", "year", "rank", python_literal("area_name"), "close_rate")
+    line = F.format_string(_FILE_LINE, "year", "rank", python_literal("area_name"), "close_rate")
     write_lines(ranking, line, ["year", "rank"], run_folder(spark, output_dir, "closure_top_areas", run_id))
-    return log_lines(ranking, line)
+    return log_lines(ranking, F.format_string(_REPORT_LINE, "year", "area_name", "close_rate", "rank"))
 
 
 def unrounded_top_areas(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:

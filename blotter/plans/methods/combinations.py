@@ -35,11 +35,7 @@ def code_pair_lift(spark: SparkSession, data_dir: str, *, min_reports: int = 5)
     singles = broadcast_if_small(singles)
     expected_by_chance = F.col("reports_a").cast("double") * F.col("reports_b")
     return (
-        pairs.select(
-            F.substring_index("itemset", " ", 1).alias("code_a"),
-            F.substring_index("itemset", " ", -1).alias("code_b"),
-            F.col("sets").alias("together"),
-        )
+        as_code_pairs(pairs)
         .join(singles.toDF("code_a", "reports_a"), "code_a")
         .join(singles.toDF("code_b", "reports_b"), "code_b")
         .withColumn("lift", F.col("together") * float(methods.count()) / expected_by_chance)
@@ -75,5 +71,11 @@ def similar_method_reports(
     return pairs.toDF("dr_no_a", "dr_no_b", "similarity")
 
 
+def as_code_pairs(pairs: DataFrame) -> DataFrame:
+    """Counted combinations of two codes as `code_a`, `code_b` and the reports that hold them `together`."""
+    first, second = (F.substring_index("itemset", " ", side) for side in (1, -1))
+    return pairs.select(first.alias("code_a"), second.alias("code_b"), F.col("sets").alias("together"))
+
+
 def _read_stored_methods(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkpoint(report_methods(read_incidents(spark, data_dir, "dr_no", "mocodes")).select("items"))

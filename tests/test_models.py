@@ -114,3 +114,20 @@ def test_planted_styles_are_recovered(spark, tmp_path):
     assert sorted(profiles.pop("mixed").style_mix) == pytest.approx([0, 0.5, 0.5], abs=0.1)
     named = Counter((dr_no.split()[0], row.style_name) for dr_no, row in profiles.items())
     assert named == {(style, " / ".join([style] * 3)): 150 for style in planted}
+
+
+def test_styles_tell_offences_apart_although_they_never_saw_one(spark):
+    data_dir = sample_dir("sf0.01")
+    offences = dict(query_views(data_dir, "SELECT dr_no, upper(crm_cd_desc) FROM parsed WHERE len(codes) > 0"))
+    styles = dict(tuples(method_profiles(spark, data_dir).select("dr_no", "main_style")))
+    assert styles.keys() == offences.keys()
+    together = Counter((style, offences[dr_no]) for dr_no, style in styles.items())
+    guessed_from_style = sum(max(n for (of, _), n in together.items() if of == style) for style in {*styles.values()})
+    guessed_blindly = max(Counter(offences.values()).values())
+    assert guessed_from_style > 4 * guessed_blindly
+
+
+@pytest.mark.parametrize("job", [predict_case_closure, suggest_offence, method_profiles])
+def test_a_model_without_examples_says_so(spark, tmp_path, job):
+    with pytest.raises(ValueError, match="to learn from"):
+        job(spark, data_folder(tmp_path))

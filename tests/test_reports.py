@@ -55,13 +55,14 @@ def test_a_rule_that_raises_gives_the_null_group(spark, assaults):
     assert tuples(decades) == [(0, 3), (1, 2), (None, 2), (-1, 1), (3, 1)]
 
 
-def test_the_unrounded_ranking_is_one_file_that_is_never_replaced(spark, closures, tmp_path):
+def test_the_unrounded_ranking_is_one_file_that_is_never_replaced(spark, closures, tmp_path, reported):
     closure_top_areas(spark, closures, output_dir=str(tmp_path), run_id="may")
     folder = tmp_path / "closure_top_areas_may"
     wanted = [(2020, 1, None, 100.0), (2020, 2, "Drovers' End", 23 / 160 * 100)]
     wanted += [(2021, 1, "B", 1 / 3 * 100), (2021, 2, "A", 33.33), (2021, 3, "C", 25.0)]
     assert written_lines(folder) == [str(row) for row in wanted]
     assert len(list(folder.glob("part-*"))) == 1
+    assert reported()[-1] == "Έτος: 2021, Τμήμα: C, Ποσοστό: 25.0%, Ranking: 3"
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         closure_top_areas(spark, closures, output_dir=str(tmp_path), run_id="may")
 
