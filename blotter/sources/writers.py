@@ -19,6 +19,9 @@ log = logging.getLogger(__name__)
 # RFC 4180 quoting, and no trimming; Spark's defaults are a backslash and trimming.
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# Overrides a session that would replace only the partitions with new rows. Upper case works in every JVM locale.
+_REPLACE_ALL_PARTITIONS = {"partitionOverwriteMode": "STATIC"}
+
 
 def with_raw_headers(rows: DataFrame, table: Table) -> DataFrame:
     """Give the table's columns the headers they have in raw files."""
@@ -27,7 +30,7 @@ def with_raw_headers(rows: DataFrame, table: Table) -> DataFrame:
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the whole dataset at `path`, and return the stored rows."""
-    rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by))
+    rows.write.options(**_REPLACE_ALL_PARTITIONS).parquet(path, "overwrite", list(partition_by))
     return read_back(rows, path)
 
 
@@ -56,7 +59,7 @@ def read_back(rows: DataFrame, path: str) -> DataFrame:
 
 def write_csv(rows: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> None:
     """Write UTF-8 CSV with a header in every file. `mode` is `overwrite`, `append` or `error`."""
-    rows.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by).csv(path, mode, **_CSV_OPTIONS)
+    rows.write.options(**_REPLACE_ALL_PARTITIONS).partitionBy(*partition_by).csv(path, mode, **_CSV_OPTIONS)
 
 
 def write_lines(report: DataFrame, line: Column, order: Sequence[ColumnOrName], path: str, mode: str = "error") -> None:
