@@ -1,12 +1,13 @@
 """Forecasting each area's monthly listings.
 
-One area's months are too noisy to show a season, so the seasonal pattern comes from the whole region and only level
-and trend from the area. Everything is fitted by sums over one row per area and month.
+A small area's months are too noisy to show a season, so the seasonal pattern comes from the whole region, and level
+and trend from the area. An area departs from the regional pattern only as far as it has the listings to prove it.
+Everything is fitted by sums over one row per area and month.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.clock import each_month, month_of
@@ -19,8 +20,10 @@ from blotter.sources.writers import write_metrics
 _HISTORY_YEARS = 12
 _HALF_LIFE_YEARS = 5
 
-# Listings credited to every calendar month in advance, which keeps the season flat until the data show one.
-_SEASON_PRIOR = 30
+# The listings in a calendar month at which the data get half the say: against a flat season for the region, and against
+# the regional season for an area.
+_REGION_PRIOR = 30
+_AREA_PRIOR = 3_000
 
 
 def forecast_area_incidents(
@@ -60,20 +63,26 @@ def forecast_year(counts: DataFrame, year: int) -> DataFrame:
     last_month = date(year - 1, 12, 1)
     first_month = min(regional, default=last_month)
     season = F.element_at(F.lit(_seasonal_factors(regional, first_month, year)), F.month("month_start"))
-    years_ahead = F.months_between("month_start", F.lit(last_month)) / 12
-
-    history = (
+    is_past = F.year("month_start") < year
+    months = (
         past.select("area_name")
         .distinct()
-        .withColumn("month_start", each_month(F.lit(first_month), F.lit(last_month)))
+        .withColumn("month_start", each_month(F.lit(first_month), F.lit(date(year, 12, 1))))
         .join(recent, ["area_name", "month_start"], "left")
-        .select("area_name", years_ahead.alias("x"), (F.coalesce("actual_rows", F.lit(0)) / season).alias("y"))
+        .withColumn("actual_rows", F.when(is_past, F.coalesce("actual_rows", F.lit(0))))
+        .withColumns({"x": F.months_between("month_start", F.lit(last_month)) / 12, "y": F.col("actual_rows") / season})
     )
-    expected = F.greatest(F.col("level") + F.col("slope") * years_ahead, F.lit(0.0)) * season
+
+    def total_in_calendar_month(column: str) -> Column:
+        same_month = Window.partitionBy("area_name", F.month("month_start"))
+        return F.sum(F.when(is_past, F.col(column)).otherwise(0)).over(same_month) + _AREA_PRIOR
+
+    departure = total_in_calendar_month("actual_rows") / total_in_calendar_month("expected")
     return (
-        _fit_trends(history)
-        .withColumn("month_start", each_month(F.lit(date(year, 1, 1)), F.lit(date(year, 12, 1))))
-        .select("area_name", "month_start", expected.alias("forecast_rows"))
+        _with_trend(months)
+        .withColumn("expected", F.greatest("trend", F.lit(0.0)) * season)
+        .select("area_name", "month_start", (F.col("expected") * departure).alias("forecast_rows"))
+        .where(~is_past)
     )
 
 
@@ -82,26 +91,29 @@ def _seasonal_factors(regional: dict[date, int], first_month: date, year: int) -
     starts = ([date(past, month, 1) for past in range(first_month.year, year)] for month in range(1, 13))
     by_month = [[regional.get(start, 0) for start in of_month if start >= first_month] for of_month in starts]
     average = sum(map(sum, by_month)) / sum(map(len, by_month))
-    return [(sum(seen) + _SEASON_PRIOR) / (average * len(seen) + _SEASON_PRIOR) for seen in by_month]
+    return [(sum(seen) + _REGION_PRIOR) / (average * len(seen) + _REGION_PRIOR) for seen in by_month]
 
 
-def _fit_trends(history: DataFrame) -> DataFrame:
-    """Per area, a line through `x` and `y` that favours recent months. A slope that noise could explain is damped."""
-    x, y = F.col("x"), F.col("y")
-    weight = F.pow(F.lit(2.0), x / _HALF_LIFE_YEARS)
+def _with_trend(months: DataFrame) -> DataFrame:
+    """Add `trend`: the area's line through the known `y` by year `x`, favouring recent months.
+
+    A slope that noise could explain is damped, and less than a year of months gives none.
+    """
+    x, y, area = F.col("x"), F.col("y"), Window.partitionBy("area_name")
+    weight = F.when(y.isNotNull(), F.pow(F.lit(2.0), x / _HALF_LIFE_YEARS))
 
     def mean(value: Column) -> Column:
-        return F.sum(weight * value) / F.sum(weight)
-
-    moments = history.groupBy("area_name").agg(
-        mean(x).alias("mean_x"),
-        mean(y).alias("mean_y"),
-        (mean(x * x) - mean(x) ** 2).alias("xx"),
-        (mean(x * y) - mean(x) * mean(y)).alias("xy"),
-        (mean(y * y) - mean(y) ** 2).alias("yy"),
-        (F.sum(weight) ** 2 / F.sum(weight**2)).alias("months"),
-    )
-    fitted = F.when(F.col("months") > 12, F.col("xy") / F.col("xx"))
-    variance_of_fitted = F.abs(F.col("yy") - fitted * F.col("xy")) / F.nullifzero(F.col("xx") * F.col("months"))
-    slope = F.coalesce(F.try_divide(fitted**3, fitted**2 + variance_of_fitted), F.lit(0.0))
-    return moments.withColumn("slope", slope).withColumn("level", F.col("mean_y") - F.col("slope") * F.col("mean_x"))
+        return F.sum(weight * value).over(area) / F.sum(weight).over(area)
+
+    moments = {
+        "mean_x": mean(x),
+        "mean_y": mean(y),
+        "xx": mean(x * x) - mean(x) ** 2,
+        "xy": mean(x * y) - mean(x) * mean(y),
+        "yy": mean(y * y) - mean(y) ** 2,
+        "effective_months": F.sum(weight).over(area) / mean(weight),
+    }
+    fitted = F.when(F.col("effective_months") > 12, F.col("xy") / F.col("xx"))
+    uncertainty = F.try_divide(F.abs(F.col("yy") - fitted * F.col("xy")), F.col("xx") * F.col("effective_months"))
+    slope = F.coalesce(F.try_divide(fitted**3, fitted**2 + uncertainty), F.lit(0.0))
+    return months.withColumns(moments).withColumn("trend", F.col("mean_y") + slope * (x - F.col("mean_x")))

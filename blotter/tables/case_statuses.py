@@ -22,10 +22,11 @@ from blotter.sources.writers import append_new
 def apply_status_updates(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, cutoffs: Sequence[str] = ("2020-01-01",)
 ) -> DataFrame:
-    """Bring the stored case statuses up to date with the feed, in loads cut by arrival at the given ISO times.
+    """Bring the stored table of case statuses up to date with the feed of updates.
 
-    The extracts found the table if it doesn't exist. The latest entry wins whichever load brings it, so loads may be
-    repeated or come in any order. Updates for unknown reports create no case and go to a quarantine.
+    If there is no table yet, it is first built from the extracts. The feed is applied in loads, cut by arrival at the
+    ISO times in `cutoffs`. The latest entry wins whichever load brings it, so loads may be repeated or come in any
+    order. Updates for unknown reports create no case and go to a quarantine.
     """
     folder = output_folder(spark, output_dir)
     table = case_status_table(spark, folder)

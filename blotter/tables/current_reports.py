@@ -13,10 +13,10 @@ _VALUE_COLUMNS = [column for column in INCIDENT_COLUMNS if column != "dr_no"]
 
 
 def merge_extracts(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Upsert the later extract into the table of current reports, which the earlier extract founds if need be.
+    """Upsert the later extract into a stored table with one current row per report.
 
-    Returns every report with what this merge did to it: `inserted`, `updated`, `unchanged` or, if the later extract
-    doesn't list it, `kept`.
+    If there is no table yet, it is first built from the earlier extract. Returns every report with what this merge
+    did to it: `inserted`, `updated`, `unchanged` or, if the later extract doesn't list it, `kept`.
     """
     table = current_reports_table(spark, output_folder(spark, output_dir))
     if not table.load_names():

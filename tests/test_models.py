@@ -88,6 +88,17 @@ def test_the_forecast_follows_trend_and_season_and_ignores_the_future(spark):
     assert forecasts == pytest.approx(wanted, rel=0.02)
 
 
+def test_a_large_area_keeps_a_season_of_its_own(spark):
+    def truth(area: str, month: int) -> int:
+        return 26_000 if (area, month) in {("beach", 6), ("beach", 7), ("slopes", 12), ("slopes", 1)} else 20_000
+
+    months = [(area, month) for area in ("beach", "slopes") for month in range(1, 13)]
+    rows = [(area, date(year, month, 1), truth(area, month)) for area, month in months for year in range(2016, 2025)]
+    counts = spark.createDataFrame(rows, "area_name string, month_start date, actual_rows bigint")
+    forecasts = {(area, month.month): value for area, month, value in tuples(forecast_year(counts, 2025))}
+    assert forecasts == pytest.approx({key: truth(*key) for key in months}, rel=0.01)
+
+
 def test_no_income_is_estimated_from_a_fit_that_is_not_unique(spark, tmp_path):
     data_dir = data_folder(
         tmp_path,
