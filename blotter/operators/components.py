@@ -1,34 +1,40 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.sources.workspace import checkpoint, scratch_table
+from blotter.sources.workspace import scratch_table
 
 
-def connected_components(edges: DataFrame, finish_below: int = 500_000) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> DataFrame:
     """One row per `node` that an undirected edge (`a`, `b`) joins to another, with a `component` label.
 
-    The label is one of the component's nodes. In each pass every node merges into the neighbour that hashes lowest,
-    which shrinks the graph by a constant factor whatever its shape: a chain of a million nodes needs no million
-    passes, and a hub's neighbours are reduced before the shuffle, never listed. Once fewer than `finish_below` edges
-    remain, further passes would be all overhead, and one task labels that remainder.
+    The label is one of the component's nodes. Every pass contracts the graph twice. Each task first turns the edges
+    it holds into stars, `edges_per_task` at a time. Then every node merges into the centre that hashes lowest among
+    all tasks. That shrinks the graph by a constant factor whatever its shape: a chain of a million nodes needs no
+    million passes, and a hub's neighbours are reduced before the shuffle, never listed. Passes go on until no edge is
+    left.
     """
-    edges = checkpoint(_distinct_edges(edges))
-    merges = []
-    while edges.count() >= finish_below:
-        leaders = scratch_table(_choose_leaders(edges, seed=len(merges)))
-        for end in ("a", "b"):
-            edges = edges.join(leaders.toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
-        edges = scratch_table(_distinct_edges(edges))
+    edges, merges = _distinct_edges(edges), []
+    while True:
+        stars = scratch_table(_contract_within_tasks(edges, len(merges), edges_per_task))
+        leader = F.min_by("centre", F.struct(_priority("centre", len(merges)), "centre"))
+        leaders = scratch_table(stars.groupBy("node").agg(leader.alias("leader")))
+        between_leaders = stars.join(leaders.toDF("node", "a"), "node").join(leaders.toDF("centre", "b"), "centre")
+        edges = scratch_table(_distinct_edges(between_leaders))
+        remaining = edges.count()
+        if not remaining:
+            break
         merges.append(leaders)
+        edges = edges.repartition(math.ceil(remaining / edges_per_task))
 
-    node_type = edges.schema["a"].dataType.simpleString()
-    labels = edges.coalesce(1).mapInPandas(_label_remainder, f"node {node_type}, component {node_type}")
+    labels = leaders.toDF("node", "component")
     for leaders in reversed(merges):
         labelled = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
         labels = labelled.select("node", F.coalesce("component", "leader").alias("component"))
@@ -40,22 +46,35 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    hashed_ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in ("a", "b")]
-    return (
-        edges.select(F.least(*hashed_ends).alias("lower_end"), F.explode(F.array("a", "b")).alias("node"))
-        .groupBy("node")
-        .agg(F.min("lower_end")["node"].alias("leader"))
-    )
+def _priority(node: str, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), node)
+
+
+def _contract_within_tasks(edges: DataFrame, seed: int, edges_per_task: int) -> DataFrame:
+    node_type = edges.schema["a"].dataType.simpleString()
+    ranked = edges.select("a", "b", _priority("a", seed).alias("priority_a"), _priority("b", seed).alias("priority_b"))
+    return ranked.mapInArrow(partial(_stars_of_task, at_once=edges_per_task), f"node {node_type}, centre {node_type}")
+
+
+def _stars_of_task(batches: Iterator[pa.RecordBatch], at_once: int) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= at_once:
+            yield _stars(pa.concat_batches(held))
+            held = []
+    if held:
+        yield _stars(pa.concat_batches(held))
 
 
-def _label_remainder(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _stars(edges: pa.RecordBatch) -> pa.RecordBatch:
     """Hook each tree's root under the least root next to it, flatten the trees, and repeat until no edge is open."""
-    ends = [batch[["a", "b"]].to_numpy() for batch in batches]
-    if not ends:
-        return
-    numbers, nodes = pd.factorize(np.concatenate(ends).ravel())
-    a, b = numbers[0::2], numbers[1::2]
+    ends = pa.concat_arrays([edges["a"], edges["b"]]).dictionary_encode()
+    numbers, priority = ends.indices.to_numpy(), np.empty(len(ends.dictionary), np.int64)
+    priority[numbers] = np.concatenate([edges["priority_a"], edges["priority_b"]])
+    by_priority = np.argsort(priority)
+    nodes = ends.dictionary.take(by_priority)
+    a, b = np.argsort(by_priority)[numbers].reshape(2, -1)
     root = np.arange(len(nodes))
     while len(a):
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
@@ -63,4 +82,4 @@ def _label_remainder(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             root = root[root]
         still_open = root[a] != root[b]
         a, b = root[a[still_open]], root[b[still_open]]
-    yield pd.DataFrame({"node": nodes, "component": nodes[root]})
+    return pa.record_batch({"node": nodes, "centre": nodes.take(root)})
