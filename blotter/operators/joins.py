@@ -18,13 +18,16 @@ def as_lookup(lookup: DataFrame) -> DataFrame:
     return broadcast_if_small(checkpoint(lookup))
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark stored rows for broadcast if they measure no more than `spark.sql.autoBroadcastJoinThreshold`."""
+def broadcast_if_small(rows: DataFrame, worth_bytes: int = 0) -> DataFrame:
+    """Mark stored rows for broadcast if they measure no more than `spark.sql.autoBroadcastJoinThreshold`.
+
+    `worth_bytes` raises that limit where the other side is unusually costly to shuffle, unless broadcasts are off.
+    """
     limit = size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
     if limit < 0:
         return rows
     size = rows.agg(F.sum(sum(map(_stored_bytes, rows.schema.fields), F.lit(8)))).first()[0]
-    return F.broadcast(rows) if (size or 0) <= limit else rows.hint("merge")
+    return F.broadcast(rows) if (size or 0) <= max(limit, worth_bytes) else rows.hint("merge")
 
 
 def _stored_bytes(field: StructField) -> Column:

@@ -50,3 +50,21 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     one_row_per_partition = F.broadcast(rows.sparkSession.createDataFrame(shifts))
     position = (F.col("_id") + F.col("_shift")).alias("position")
     return ranged.join(one_row_per_partition, "_part").select(position, *rows.columns)
+
+
+def running_total(rows: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
+    """Add the `total_before` each row: the sum of `value` over the earlier rows of its non-null key.
+
+    A key of any size is cut into ranges of the order. Each range sums its own rows, and starts from the totals of
+    the key's ranges before it.
+    """
+    ranged = checkpoint(rows.repartitionByRange(key, *order).withColumn("_part", F.spark_partition_id()))
+
+    def sum_before(keys: Sequence[str], by: Sequence[str]) -> Column:
+        so_far = Window.partitionBy(*keys).orderBy(*by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.sum(value).over(so_far) - F.col(value)
+
+    totals = ranged.groupBy(key, "_part").agg(F.sum(value).alias(value))
+    starts = totals.select(key, "_part", sum_before([key], ["_part"]).alias("_start"))
+    total_before = F.col("_start") + sum_before([key, "_part"], order)
+    return ranged.join(starts, [key, "_part"]).select(*rows.columns, total_before.alias("total_before"))

@@ -1,5 +1,6 @@
 """Finding the keys that are too busy for one task, so that their rows can be treated apart."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.joins import as_lookup, broadcast_if_small
+from blotter.session import shuffle_partitions
 from blotter.sources.workspace import checkpoint
 
 
@@ -41,5 +43,45 @@ def join_many_to_many(left: DataFrame, right: DataFrame, key: str, spread_above:
     if busy is None:
         return left.join(right, key)
     (quiet_left, busy_left), (quiet_right, busy_right) = busy.split(left), busy.split(right)
-    dealt_out = busy_left.repartition(int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt_out = busy_left.repartition(shuffle_partitions(left.sparkSession))
     return quiet_left.join(quiet_right, key).union(dealt_out.join(as_lookup(busy_right), key))
+
+
+def join_in_blocks(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int = 500, sizes: DataFrame | None = None
+) -> DataFrame:
+    """An inner join of distinct rows that shares the pairs of a busy key among many tasks.
+
+    A key with more than `block_rows` rows on a side has its left rows hashed into bands and its right rows into
+    stripes, and every band meets every stripe under a join key of its own. Each pair is still made exactly once.
+    `sizes` saves counting the rows: it holds the keys that may be busy, with estimated `left_rows` and `right_rows`.
+    """
+    tasks = shuffle_partitions(left.sparkSession)
+    if sizes is None:
+        sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
+        counts = F.count_if("_left").alias("left_rows"), F.count_if(~F.col("_left")).alias("right_rows")
+        sizes = sides.groupBy(*keys).agg(*counts)
+    grids = checkpoint(_block_grids(sizes, keys, block_rows, most_blocks=8 * tasks))
+    if grids.isEmpty():
+        return left.join(right, list(keys))
+
+    grids, block = broadcast_if_small(grids), [*keys, "_band", "_stripe"]
+
+    def dealt_out(rows: DataFrame, own: str, other: str) -> DataFrame:
+        one_of_own = F.pmod(F.xxhash64(*rows.columns), F.coalesce(own, F.lit(1)))
+        each_other = F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1))
+        with_grid = rows.join(grids, list(keys), "left")
+        placed = with_grid.select(*rows.columns, one_of_own.alias(own), each_other.alias(other))
+        # With an explicit number, adaptive execution doesn't merge these few bytes into one task again.
+        return placed.repartition(tasks, *block)
+
+    pairs = dealt_out(left, "_band", "_stripe").join(dealt_out(right, "_stripe", "_band"), block)
+    return pairs.drop("_band", "_stripe")
+
+
+def _block_grids(sizes: DataFrame, keys: Sequence[str], block_rows: int, most_blocks: int) -> DataFrame:
+    """How many bands and stripes each busy key gets. Beyond `most_blocks`, its blocks grow instead of multiplying."""
+    wanted_bands, wanted_stripes = (F.ceil(F.col(side) / block_rows) for side in ("left_rows", "right_rows"))
+    bands = F.least(wanted_bands, F.ceil(most_blocks / F.least(wanted_stripes, F.lit(math.isqrt(most_blocks)))))
+    stripes = F.least(wanted_stripes, F.ceil(most_blocks / bands))
+    return sizes.where(wanted_bands * wanted_stripes > 1).select(*keys, bands.alias("_band"), stripes.alias("_stripe"))

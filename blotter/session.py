@@ -40,6 +40,11 @@ def size_setting(spark: SparkSession, key: str) -> int:
     return int(amount) * _BYTES_PER_UNIT[unit]
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session wants after a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change runtime settings for one block and put the earlier ones back."""

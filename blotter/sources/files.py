@@ -1,6 +1,7 @@
 """Listing and marking files on whichever file system Spark is set up for: local, HDFS or an object store."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +31,19 @@ def list_markers(spark: SparkSession, folder: str) -> list[str]:
     return sorted(re.findall(rf"/{re.escape(location.getName())}/({MARKER_NAME})[,}}]", listing))
 
 
+def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that a job has just written to a folder the suffix of the format that they really have."""
+    file_system, location = _resolve(spark, folder)
+    path = _java_class(spark, "org.apache.hadoop.fs.Path")
+
+    def rename(name: str) -> None:
+        if not file_system.rename(path(location, name), path(location, name.removesuffix(old) + new)):
+            raise OSError(f"Cannot rename {name} in {folder}")
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(rename, [name for name in list_markers(spark, folder) if name.endswith(old)]))
+
+
 def _resolve(spark: SparkSession, path: str):
     location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -16,10 +16,10 @@ from blotter.operators.geometric_median import geometric_medians
 from blotter.operators.itemsets import frequent_itemsets
 from blotter.operators.nearest import with_nearest_site
 from blotter.operators.proximity import join_nearby
-from blotter.operators.ranking import number_rows
+from blotter.operators.ranking import number_rows, running_total
 from blotter.operators.runs import collapse_runs, with_episodes
 from blotter.operators.similarity import similar_pairs
-from blotter.operators.skew import join_many_to_many
+from blotter.operators.skew import join_in_blocks, join_many_to_many
 from blotter.session import temporary_settings
 from tests.support import assert_rows, great_circle_m, least_mean_distance, tuples
 
@@ -44,6 +44,12 @@ def test_rows_are_numbered_across_partitions(spark):
     assert numbered.select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_running_totals_carry_on_across_the_ranges_of_a_busy_key(spark):
+    rows = [("busy" if n % 10 else f"quiet {n % 40}", n, n % 7) for n in range(400)]
+    wanted = [(*row, sum(other[2] for other in rows[: row[1]] if other[0] == row[0])) for row in rows]
+    assert_rows(running_total(frame(spark, rows, "key", "id", "value"), "key", ["id"], "value"), wanted)
+
+
 def test_order_statistics_from_a_histogram(spark):
     groups = {"odd": [5, 1, 1, 9, 2], "even": [4, 1, None, 2, 10], "none": [None]}
     rows = frame(spark, [(name, value) for name, values in groups.items() for value in values], "name", "days")
@@ -98,12 +104,12 @@ def test_nearest_site_is_found_at_any_distance(spark, ship_up_to):
     assert with_nearest_site(rows, site_rows.limit(0), "id", ship_up_to).isEmpty()
 
 
-@pytest.mark.parametrize("finish_below", [10_000, 40])
-def test_components_of_a_long_chain_a_hub_and_pairs(spark, finish_below):
+@pytest.mark.parametrize("edges_per_task", [10_000, 40])
+def test_components_of_a_long_chain_a_hub_and_pairs(spark, edges_per_task):
     names = [f"n{number}" for number in Random(5).sample(range(1_000), 620)]
     chain, star, pairs = names[:400], names[400:600], list(zip(names[600::2], names[601::2]))
     edges = [*pairwise(chain), *((star[0], leaf) for leaf in star), *pairs, *pairs, ("alone", "alone")]
-    labelled = connected_components(frame(spark, edges, "a", "b"), finish_below)
+    labelled = connected_components(frame(spark, edges, "a", "b").repartition(5), edges_per_task)
     found = labelled.groupBy("component").agg(F.sort_array(F.collect_list("node"))).drop("component")
     assert_rows(found, [(sorted(component),) for component in (chain, star, *pairs)])
 
@@ -180,3 +186,11 @@ def test_a_key_that_repeats_on_both_sides_is_joined_by_several_tasks(spark):
         assert_rows(pairs, [(key, a, b) for key, a in left for other, b in right if key and key == other])
         tasks = pairs.withColumn("task", F.spark_partition_id()).where("key = 'busy'").select("task").distinct()
         assert tasks.count() == 3
+
+
+def test_a_join_in_blocks_makes_each_pair_once_and_uses_every_task(spark):
+    left = [(key, n) for n, key in enumerate(["busy"] * 60 + ["tall"] * 30 + ["quiet", "left only"] + [None] * 9)]
+    right = [(key, n) for n, key in enumerate(["busy"] * 40 + ["tall", "quiet"] + ["right only", None] * 9)]
+    pairs = join_in_blocks(frame(spark, left, "key", "a"), frame(spark, right, "key", "b"), ["key"], block_rows=4)
+    assert_rows(pairs, [(key, a, b) for key, a in left for other, b in right if key and key == other])
+    assert pairs.where("key = 'busy'").select(F.spark_partition_id()).distinct().count() == 3
