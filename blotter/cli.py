@@ -5,24 +5,27 @@ import inspect
 import logging
 import pkgutil
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 from typing import Any, get_args, get_origin
 
 from blotter.jobs import JOBS, Job
 from blotter.session import build_session
-from blotter.sources.readers import MissingColumnError
+from blotter.sources.csv_files import OPEN_QUOTE_RULES, REFUSE
+from blotter.sources.readers import DataFolder, MissingColumnError
 from blotter.sources.writers import write_csv
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run one job, print what it reports, and save or preview its result."""
-    options = vars(build_parser().parse_args(arguments))
-    name, master, save, show = (options.pop(option) for option in ("job", "master", "save", "show"))
+    options = vars((parser or build_parser()).parse_args(arguments))
+    name, job, master, save, show = (options.pop(option) for option in ("name", "job", "master", "save", "show"))
+    paths = {table: path for table, _, path in (source.partition("=") for source in options.pop("source"))}
+    options["data_dir"] = DataFolder(options["data_dir"], paths, options.pop("open_quotes"))
     logging.basicConfig(stream=sys.stdout, format="%(message)s")
     logging.getLogger("blotter").setLevel(logging.INFO)
     try:
-        result = JOBS[name](build_session(f"blotter {name}", master), **options)
+        result = job(build_session(f"blotter {name}", master), **options)
     except (FileNotFoundError, MissingColumnError) as problem:
         raise SystemExit(f"blotter {name}: {problem}") from problem
     if save is None:
@@ -33,11 +36,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.write.parquet(save)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    jobs: Mapping[str, Job] = JOBS, about: str = "Load, check and analyse police incident reports."
+) -> argparse.ArgumentParser:
     """One sub-command per job, described by the job's docstring."""
-    parser = argparse.ArgumentParser(prog="blotter", description="Load, check and analyse police incident reports.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    parser = argparse.ArgumentParser(prog="blotter", description=about)
+    commands = parser.add_subparsers(dest="name", required=True, metavar="JOB")
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -45,8 +50,11 @@ def build_parser() -> argparse.ArgumentParser:
             description=about,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
+        command.set_defaults(job=job)
         command.add_argument("data_dir", help="folder with the sources, as raw files or Parquet")
         _add_job_options(command, job)
+        command.add_argument("--source", metavar="TABLE=PATH", action="append", default=[], help="a source's own path")
+        command.add_argument("--open-quotes", choices=OPEN_QUOTE_RULES, default=REFUSE, help="at a CSV line's end")
         command.add_argument("--save", metavar="PATH", help="new folder for the result: Parquet, or CSV for *.csv")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print if not saving")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
@@ -66,6 +74,8 @@ def _reading(annotation: Any) -> dict[str, Any]:
     """How argparse reads a value of this type. Functions are named like `package.module:function`."""
     if get_origin(annotation) is Sequence:
         return {"nargs": "+", **_reading(get_args(annotation)[0])}
+    if annotation is bool:
+        return {"action": argparse.BooleanOptionalAction}
     if get_origin(annotation) is Callable:
         return {"type": pkgutil.resolve_name}
     return {"type": annotation if annotation in (int, float) else _text_or_file}

@@ -1,7 +1,7 @@
-"""RFC 4180 fields within one line of text.
+"""The grammar of CSV text: strict as in RFC 4180, and lenient towards stray and unclosed quotes.
 
-`from_csv` needs a fixed width and repairs bad quoting silently; deliveries have to be judged as they came. All
-quantifiers are possessive, so lines of any length match in linear time and constant stack.
+`from_csv` needs a fixed width and repairs bad quoting silently; files have to be judged as they came. All quantifiers
+are possessive, so lines of any length match in linear time and constant stack.
 """
 
 from pyspark.sql import Column
@@ -9,12 +9,18 @@ from pyspark.sql import functions as F
 
 from blotter.functions import ColumnOrName, as_column
 
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
 _QUOTED = r'(?:[^"]++|"")*+'
 _BARE = r'[^",]*+'
 _FIELD = f'(?:"{_QUOTED}"|{_BARE})'
 _WELL_QUOTED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _FIELD_CONTENT = f',"?+((?<="){_QUOTED}|{_BARE})"?+'
 
+# Leniently, a quote is special only at the start of a field.
+_LENIENT_FIELD = rf'(?:"{_QUOTED}"|(?!")[^,\r\n]*+)'
+_ENDS_INSIDE_QUOTES = rf'\A(?:(?:"{_QUOTED}"|(?!"))[^,\r]*+[,\r])*+"{_QUOTED}\z'
+
 
 def split_fields(line: ColumnOrName) -> Column:
     """The line's fields without their enclosing quotes; null unless quotes enclose whole fields only."""
@@ -26,3 +32,48 @@ def split_fields(line: ColumnOrName) -> Column:
 def field_value(field: Column) -> Column:
     """The untrimmed text of one of `split_fields`, with doubled quotes made single; null if it is empty."""
     return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
+
+
+def split_leniently(record: ColumnOrName) -> Column:
+    """The fields of any record as they are written. A quote inside a field is literal; an unclosed one runs on."""
+    record = as_column(record)
+    matched = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f',((?:"{_QUOTED})?+[^,]*+)'))
+    return F.when(record.contains('"'), matched).otherwise(F.split(record, ","))
+
+
+def lenient_value(field: Column) -> Column:
+    """The untrimmed text of one of `split_leniently`; null if it is empty."""
+    unquoted = F.replace(F.regexp_replace(field, rf'\A"({_QUOTED})"?', "$1"), F.lit('""'), F.lit('"'))
+    return F.when(~field.isin("", '"', '""'), F.when(field.startswith('"'), unquoted).otherwise(field))
+
+
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether the line's last field opens a quote and doesn't close it."""
+    return line.contains('"') & line.rlike(_ENDS_INSIDE_QUOTES)
+
+
+def split_records(text: Column, width: Column) -> Column:
+    """The non-empty records of a text. One spans lines only if its quotes close properly and it has `width` fields."""
+    well_formed = F.format_string(rf"{_LENIENT_FIELD}(?:,{_LENIENT_FIELD}){{%d}}+(?![^\r\n])", width - 1)
+    return F.regexp_extract_all(text, F.concat(F.lit(r"(?=[^\r\n])(?:"), well_formed, F.lit(r"|[^\r\n]++)")), 0)
+
+
+def is_blank(line: ColumnOrName) -> Column:
+    """Whether the line holds nothing but spaces and control characters."""
+    return ~as_column(line).rlike(r"[^\x00-\x20]")
+
+
+def without_byte_order_mark(text: Column) -> Column:
+    """The text from its first real character on."""
+    return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+
+
+def header_titles(header: Column) -> Column:
+    """The titles of a header line in lower case and without outer spaces."""
+    return F.transform(split_leniently(without_byte_order_mark(header)), lambda f: F.lower(F.trim(lenient_value(f))))
+
+
+def place_of_title(titles: ColumnOrName, *spellings: str) -> Column:
+    """The first place, from 0, of the first spelling that is among `header_titles`; null if none is."""
+    places = [F.nullifzero(F.array_position(titles, spelling.lower())) for spelling in spellings]
+    return (F.coalesce(*places) - 1).cast("int")

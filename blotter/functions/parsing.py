@@ -4,10 +4,18 @@ Spark's casts accept more than the sources mean (`1d` and `NaN` as numbers, for
 is valid. The pattern also spares each junk value the exception that a failed cast throws internally.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from blotter.functions import ColumnOrName, as_column
+from blotter.functions.clock import from_seconds
+
+# How the records system writes a time, as one of Spark's datetime patterns.
+STANDARD_TIME_FORMAT = "M/d/yyyy h:m:s a"
+TIME_FORMATS = (STANDARD_TIME_FORMAT,)
 
 _INTEGER = r"\A\s*+[+-]?\d++\s*+\z"
 _DECIMAL = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
@@ -33,18 +41,38 @@ def parse_currency(text: ColumnOrName) -> Column:
     return parse_number(F.regexp_replace(text, "[$,]", ""))
 
 
-def parse_date(text: ColumnOrName) -> Column:
+def parse_date(text: ColumnOrName, formats: Sequence[str] = TIME_FORMATS) -> Column:
     """The calendar day of a text that `parse_time` accepts; cheaper where the clock doesn't matter."""
     text = as_column(text)
+    if tuple(formats) != TIME_FORMATS:
+        return parse_time(text, formats).cast("date")
     return F.when(text.rlike(_TIME), _year_first(text).try_cast("date"))
 
 
-def parse_time(text: ColumnOrName) -> Column:
-    """`month/day/year hour:minute:second AM` or `PM`, padded or not, as a wall-clock time.
+def parse_time(text: ColumnOrName, formats: Sequence[str] = TIME_FORMATS) -> Column:
+    """A real time in the first of Spark's datetime patterns that fits the whole text, as a wall-clock time.
 
-    No time zone is involved at any step, so times in an hour that daylight saving skips stay as written.
+    The standard is `month/day/year hour:minute:second AM` or `PM`, padded or not. The session's time zone is involved
+    at no step, so times in an hour that daylight saving skips stay as written.
     """
     text = as_column(text)
+    return F.coalesce(*[_standard_time(text) if f == STANDARD_TIME_FORMAT else _time_in(text, f) for f in formats])
+
+
+def _time_in(text: Column, pattern: str) -> Column:
+    def shape(field: re.Match) -> str:
+        if field["literal"] is not None or not field["letter"]:
+            return re.escape(field["literal"] or field[0][0])
+        if field["letter"] in "aE" or field[0].startswith("MMM"):
+            return "[A-Za-z]+"
+        return r"\d\d?" if len(field[0]) == 1 else "(?!0000)" * (field[0] == "yyyy") + rf"\d{{{len(field[0])}}}"
+
+    written = re.sub(r"'(?P<literal>[^']*)'|(?P<letter>[A-Za-z])(?P=letter)*|.", shape, pattern)
+    in_utc = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+    return F.when(text.rlike(rf"\A{written}\z"), from_seconds(F.unix_micros(in_utc).cast("decimal(18)") / 10**6))
+
+
+def _standard_time(text: Column) -> Column:
     clock = F.substring_index(F.substring_index(text, " ", 2), " ", -1)
     as_written = F.concat_ws(" ", _year_first(text), clock).try_cast("timestamp_ntz")
     half_days = (text.contains("P") | text.contains("p")).cast("int") - text.contains(" 12:").cast("int")

@@ -10,6 +10,7 @@ from blotter.functions.numeric import band
 
 # Case statuses as the records system spells them.
 CLOSED_STATUSES = ("Adult Arrest", "Adult Other", "Juv Arrest", "Juv Other")
+JUVENILE_STATUSES = ("Juv Arrest", "Juv Other")
 OPEN_STATUSES = ("Invest Cont", "UNK")
 
 # Words looked for in offence and method descriptions.
@@ -22,9 +23,9 @@ AGE_LABELS = ("Παιδιά", "Νεαροί ενήλικοι", "Ενήλικοι
 AGE_EDGES = (18, 25, 65)
 
 
-def is_closed(status: ColumnOrName = "status_desc") -> Column:
+def is_closed(status: ColumnOrName = "status_desc", closed_statuses: Sequence[str] = CLOSED_STATUSES) -> Column:
     """Whether the status is exactly a closed one. Misspelt and missing statuses are open."""
-    return F.coalesce(as_column(status).isin(*CLOSED_STATUSES), F.lit(False))
+    return F.coalesce(as_column(status).isin(*closed_statuses), F.lit(False))
 
 
 def age_group(age: ColumnOrName, edges: Sequence[int] = AGE_EDGES, labels: Sequence[str] = AGE_LABELS) -> Column:

@@ -1,20 +1,34 @@
 """Cases and closed cases per year and area, the summary that all closure reports start from."""
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.numeric import percent
-from blotter.functions.parsing import parse_date
-from blotter.functions.vocabulary import is_closed
+from blotter.functions.parsing import TIME_FORMATS, parse_date
+from blotter.functions.vocabulary import CLOSED_STATUSES, is_closed
 from blotter.operators.parsed import keep_parsed
 from blotter.sources.readers import read_incidents
 
 CLOSURE_COLUMNS = ("date_occ", "area_name", "status_desc")
 
 
-def case_counts() -> tuple[Column, Column]:
+class Rules(NamedTuple):
+    """Which times can be read, as Spark's datetime patterns, and which statuses count as closed."""
+
+    time_formats: Sequence[str] = TIME_FORMATS
+    closed_statuses: Sequence[str] = CLOSED_STATUSES
+
+
+STANDARD_RULES = Rules()
+
+
+def case_counts(closed_statuses: Sequence[str] = CLOSED_STATUSES) -> tuple[Column, Column]:
     """The aggregates `total_cases` and `closed_cases` over incident rows."""
-    return F.count("*").alias("total_cases"), F.count_if(is_closed()).alias("closed_cases")
+    closed = is_closed("status_desc", closed_statuses)
+    return F.count("*").alias("total_cases"), F.count_if(closed).alias("closed_cases")
 
 
 def summed_case_counts() -> tuple[Column, Column]:
@@ -32,17 +46,19 @@ def best_rate_first() -> tuple[Column, Column]:
     return F.desc("close_rate"), F.asc_nulls_last("area_name")
 
 
-def closure_counts(incidents: DataFrame, keep_null_area: bool = False) -> DataFrame:
+def closure_counts(incidents: DataFrame, keep_null_area: bool = False, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Count the listings of a table or stream by `year` of occurrence and exact `area_name`, in one pass.
 
     Rows without a valid time drop. Repeated listings count again.
     """
     if not keep_null_area:
         incidents = incidents.where(F.isnotnull("area_name"))
-    dated = keep_parsed(incidents, year=F.year(parse_date("date_occ")))
-    return dated.groupBy("year", "area_name").agg(*case_counts())
+    dated = keep_parsed(incidents, year=F.year(parse_date("date_occ", rules.time_formats)))
+    return dated.groupBy("year", "area_name").agg(*case_counts(rules.closed_statuses))
 
 
-def read_closure_counts(spark: SparkSession, data_dir: str, keep_null_area: bool = False) -> DataFrame:
+def read_closure_counts(
+    spark: SparkSession, data_dir: str, keep_null_area: bool = False, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """`closure_counts` over both extracts."""
-    return closure_counts(read_incidents(spark, data_dir, *CLOSURE_COLUMNS), keep_null_area)
+    return closure_counts(read_incidents(spark, data_dir, *CLOSURE_COLUMNS), keep_null_area, rules)

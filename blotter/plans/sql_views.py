@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from blotter.functions.parsing import parse_date, parse_integer, parse_number, parse_time
 from blotter.functions.text import tokens
 from blotter.functions.vocabulary import is_closed
+from blotter.plans.closure.counts import STANDARD_RULES, Rules
 from blotter.session import run_together
 from blotter.sources import catalog
-from blotter.sources.readers import conform, read_dictionary, read_raw, stored_format, titles_in
+from blotter.sources.readers import conform, find_source, read_dictionary, read_raw, titles_in
 from blotter.sources.workspace import run_folder
 from blotter.sources.writers import write_parquet
 
@@ -61,15 +62,17 @@ def create_source_views(spark: SparkSession, data_dir: str) -> None:
     Two more views save the usual first steps: `incidents` (see `create_incidents_view`) and `method_codes`, the
     dictionary split into `mo_code` and `description`. Views of the same names are replaced.
     """
-    makers = [partial(_create_table_view, table=table) for table in _LOOKUPS if stored_format(spark, data_dir, table)]
-    if stored_format(spark, data_dir, catalog.DICTIONARY):
+    makers = [partial(_create_table_view, table=table) for table in _LOOKUPS if find_source(spark, data_dir, table)]
+    if find_source(spark, data_dir, catalog.DICTIONARY):
         makers.append(_create_dictionary_views)
-    if any(stored_format(spark, data_dir, extract) for extract in catalog.EXTRACTS):
+    if any(find_source(spark, data_dir, extract) for extract in catalog.EXTRACTS):
         makers.append(create_incidents_view)
     run_together(spark, [partial(make, spark, data_dir) for make in makers])
 
 
-def create_incidents_view(spark: SparkSession, data_dir: str, required: Sequence[str] = ()) -> None:
+def create_incidents_view(
+    spark: SparkSession, data_dir: str, required: Sequence[str] = (), rules: Rules = STANDARD_RULES
+) -> None:
     """Offer each extract under its name, and both together as `incidents`.
 
     `incidents` has `extract_name`, the raw columns (null where an extract lacks one that isn't `required`) and their
@@ -82,11 +85,11 @@ def create_incidents_view(spark: SparkSession, data_dir: str, required: Sequence
         absent = {name: F.lit(None).cast("string") for name in extract.columns if name not in rows.columns}
         extracts.append(rows.withColumns(absent).select(F.lit(extract.name).alias("extract_name"), *extract.columns))
     readings = {
-        "occurred_at": parse_time("date_occ"),
-        "year": F.year(parse_date("date_occ")),
-        "reported_on": parse_date("date_rptd"),
+        "occurred_at": parse_time("date_occ", rules.time_formats),
+        "year": F.year(parse_date("date_occ", rules.time_formats)),
+        "reported_on": parse_date("date_rptd", rules.time_formats),
         "victim_age": parse_integer("vict_age"),
-        "closed": is_closed(),
+        "closed": is_closed("status_desc", rules.closed_statuses),
         "codes": tokens("mocodes"),
         "latitude": parse_number("lat"),
         "longitude": parse_number("lon"),

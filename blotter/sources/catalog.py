@@ -77,3 +77,8 @@ STATUS_UPDATES = Table(
 DELIVERED_LINES = Table(
     "incident_csv_lines", {column: column for column in ("file_name", "line_no", "line")}, {"line_no": "bigint"}
 )
+
+SOURCE_NAMES = {
+    table.name
+    for table in (*EXTRACTS, STATIONS, DICTIONARY, INCOME, CENSUS, BLOCK_ZONES, STATUS_UPDATES, DELIVERED_LINES)
+}

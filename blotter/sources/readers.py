@@ -1,63 +1,77 @@
 """Reading the sources from a data folder.
 
-A table is the file or folder `<name>.parquet`, `<name>.csv` or `<name>.txt`, whichever is found first. Its columns
-may carry raw headers or column names, in any order; they are matched by name, never by position. So every job runs
-alike on raw files and on converted datasets.
+A table is the file or folder `<name>.parquet`, `<name>.csv` or `<name>.txt`, whichever is found first, unless a
+`DataFolder` names another path for it. Its columns may carry raw headers or column names, in any order; they are
+matched by name, never by position. So every job runs alike on raw files and on converted datasets.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.session import size_setting
+from blotter.functions.csv_lines import BYTE_ORDER_MARK
 from blotter.sources import files
-from blotter.sources.catalog import DICTIONARY, DICTIONARY_LINES, EXTRACTS, Table
+from blotter.sources.catalog import DICTIONARY, DICTIONARY_LINES, EXTRACTS, SOURCE_NAMES, Table
+from blotter.sources.csv_files import REFUSE, read_csv
 
-BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-
-# RFC 4180 quoting. Without `enforceSchema`, a file whose header differs from its folder's fails instead of shifting.
-CSV_READ_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False}
+ALL_FORMATS = ("parquet", "csv", "txt")
+RAW_FORMATS = ("csv", "txt")
 
 
 class MissingColumnError(ValueError):
     """A source lacks a column that a job needs."""
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV with a header: every column as untrimmed text, empty fields as null.
+class DataFolder(str):
+    """The path of a data folder, with more to say about its sources. Every batch job takes one as its `data_dir`.
 
-    Spark either splits a file among tasks or keeps line breaks inside quotes, but not both. Small files are read
-    whole. If any is large, the source is split, unless a search finds a line that ends inside quotes.
+    `paths` names, by table, sources that lie elsewhere or are called otherwise; each is a raw file unless it ends in
+    `.parquet`. `open_quotes` tells `read_csv` whether values span lines.
     """
-    lines = spark.read.text(path)
-    in_large_file = F.col("_metadata.file_size") > size_setting(spark, "spark.sql.files.maxPartitionBytes") // 4
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    whole_files = lines.where(in_large_file).isEmpty() or not lines.where(quotes.bitwiseAND(1) == 1).isEmpty()
-    return spark.read.csv(path, multiLine=whole_files, **CSV_READ_OPTIONS)
-
-
-_READERS = {
-    "parquet": lambda spark, path: spark.read.parquet(path),
-    "csv": read_csv,
-    "txt": lambda spark, path: spark.read.text(path),
-}
-ALL_FORMATS = tuple(_READERS)
-RAW_FORMATS = ("csv", "txt")
+
+    paths: Mapping[str, str]
+    open_quotes: str
+
+    def __new__(cls, folder: str = ".", paths: Mapping[str, str] | None = None, open_quotes: str = REFUSE) -> Self:
+        if unknown := set(paths or ()) - SOURCE_NAMES:
+            raise ValueError(f"There is no source called {', '.join(sorted(unknown))}")
+        self = super().__new__(cls, folder)
+        self.paths, self.open_quotes = dict(paths or {}), open_quotes
+        return self
+
+
+class Source(NamedTuple):
+    """Where and how a table is stored."""
+
+    path: str
+    format: str
+    open_quotes: str
 
 
-def stored_format(spark: SparkSession, data_dir: str, table: Table, formats: Sequence[str] = ALL_FORMATS) -> str | None:
-    """The first of the formats in which the folder holds the table; None if it doesn't."""
-    return next((kind for kind in formats if files.exists(spark, f"{data_dir}/{table.name}.{kind}")), None)
+def find_source(
+    spark: SparkSession, data_dir: str, table: Table, formats: Sequence[str] = ALL_FORMATS
+) -> Source | None:
+    """The table's own path, or the first of the formats in which the folder holds it; None if there is no such file."""
+    folder = data_dir if isinstance(data_dir, DataFolder) else DataFolder(data_dir)
+    paths = {kind: f"{folder}/{table.name}.{kind}" for kind in formats}
+    if own_path := folder.paths.get(table.name):
+        raw_format = "txt" if table.name == DICTIONARY.name else "csv"
+        paths = {"parquet" if own_path.rstrip("/").endswith(".parquet") else raw_format: own_path}
+    sources = (Source(path, kind, folder.open_quotes) for kind, path in paths.items() if kind in formats)
+    return next((source for source in sources if files.exists(spark, source.path)), None)
 
 
 def read_raw(spark: SparkSession, data_dir: str, table: Table, formats: Sequence[str] = ALL_FORMATS) -> DataFrame:
     """A table as it is stored, with all its columns under the names they have there."""
-    kind = stored_format(spark, data_dir, table, formats)
-    if kind is None:
+    source = find_source(spark, data_dir, table, formats)
+    if source is None:
         raise FileNotFoundError(f"{data_dir} holds no {table.name} as {' or '.join(formats)}")
-    return _READERS[kind](spark, f"{data_dir}/{table.name}.{kind}")
+    if source.format == "csv":
+        return read_csv(spark, source.path, source.open_quotes)
+    return spark.read.parquet(source.path) if source.format == "parquet" else spark.read.text(source.path)
 
 
 def titles_in(raw: DataFrame, table: Table) -> dict[str, str]:

@@ -2,32 +2,39 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.frequencies import value_counts
 from blotter.session import run_together
 from blotter.sources.catalog import CENSUS, DICTIONARY, EXTRACTS, INCOME, STATIONS, Table
-from blotter.sources.readers import RAW_FORMATS, read_dictionary, read_raw
+from blotter.sources.csv_files import END_WITH_LINE, SPAN_LINES, read_csv
+from blotter.sources.readers import RAW_FORMATS, find_source, read_dictionary, read_raw
 from blotter.sources.workspace import output_folder
 from blotter.sources.writers import with_raw_headers, write_parquet
 
 RAW_SOURCES = (*EXTRACTS, STATIONS, INCOME, CENSUS, DICTIONARY)
 
 
-def ingest_to_parquet(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def ingest_to_parquet(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, column_totals: bool = True
+) -> DataFrame:
     """Convert the five CSV sources and the method dictionary to Parquet, replacing earlier datasets.
 
     Nothing is typed, trimmed or filtered, and the headers stay; only the dictionary's lines are split in two. The
-    output folder can then serve as any job's data folder. Returns control totals for every stored column.
+    output folder can then serve as any job's data folder. Returns control totals for every stored column. These
+    shuffle every distinct value; without `column_totals`, only each dataset's rows are counted.
     """
     folder = output_folder(spark, output_dir)
 
     def convert(table: Table) -> DataFrame:
-        stored = write_parquet(read_for_conversion(spark, data_dir, table), f"{folder}/{table.name}.parquet")
-        return value_counts(stored).withColumn("dataset", F.lit(table.name))
+        stored = convert_source(spark, data_dir, table, folder)
+        figures = value_counts(stored) if column_totals else stored.agg(F.count("*").alias("row_count"))
+        return figures.select(F.lit(table.name).alias("dataset"), "*")
 
     counts = reduce(DataFrame.union, run_together(spark, [partial(convert, table) for table in RAW_SOURCES]))
+    if not column_totals:
+        return counts
     value, frequency = F.col("value"), F.col("frequency")
     return counts.groupBy("dataset", "column_name").agg(
         F.sum(frequency).alias("row_count"),
@@ -37,6 +44,20 @@ def ingest_to_parquet(spark: SparkSession, data_dir: str, *, output_dir: str | N
     )
 
 
+def convert_source(spark: SparkSession, data_dir: str, table: Table, folder: str) -> DataFrame:
+    """Replace the table's dataset in the folder by its raw source, and return the stored rows.
+
+    A CSV source is scanned once, line by line. Only if that met a quote still open at the end of its line is it
+    converted again with values that may span lines, unless the data folder says that they end there.
+    """
+    source, target = find_source(spark, data_dir, table, RAW_FORMATS), f"{folder}/{table.name}.parquet"
+    if table is DICTIONARY or source is None or source.format != "csv" or source.open_quotes == END_WITH_LINE:
+        return write_parquet(read_for_conversion(spark, data_dir, table), target)
+    watch = Observation()
+    stored = write_parquet(read_csv(spark, source.path, END_WITH_LINE, watch), target)
+    return write_parquet(read_csv(spark, source.path, SPAN_LINES), target) if watch.get["open_lines"] else stored
+
+
 def read_for_conversion(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """A raw source in the shape of its dataset: all its columns, known or not, under their raw headers.
 

@@ -4,20 +4,30 @@ Files are handled as numbered lines. Only the header lines are interpreted per f
 on its own, so one very large file is as parallel as many small ones.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.csv_lines import field_value, split_fields
+from blotter.functions.csv_lines import (
+    field_value,
+    header_titles,
+    lenient_value,
+    place_of_title,
+    split_fields,
+    split_leniently,
+    without_byte_order_mark,
+)
 from blotter.functions.text import names_where
 from blotter.operators.joins import as_lookup
 from blotter.operators.parsed import with_computed
 from blotter.session import run_together
 from blotter.sources.catalog import DELIVERED_LINES, INCIDENT_COLUMNS, INCIDENT_HEADERS
-from blotter.sources.readers import BYTE_ORDER_MARK, read_table, stored_format
-from blotter.sources.workspace import checkpoint, output_folder
-from blotter.sources.writers import append_new
+from blotter.sources.csv_files import below_headers, read_numbered_lines
+from blotter.sources.readers import find_source, read_table
+from blotter.sources.workspace import output_folder, scratch_table
+from blotter.sources.writers import append_new, write_parquet
 
 _LINE_KEY = ("file_name", "line_no")
 
@@ -30,7 +40,7 @@ def load_incident_csv(spark: SparkSession, data_dir: str, *, output_dir: str | N
     """
     folder = output_folder(spark, output_dir)
     lines = read_delivered_lines(spark, data_dir)
-    judged = judge_lines(lines)
+    judged = scratch_table(judge_lines(lines))
     is_accepted = F.col("reject_reason").isNull()
     outputs = {
         "delivered_incidents": judged.where(is_accepted).select(*_LINE_KEY, *INCIDENT_COLUMNS),
@@ -43,6 +53,22 @@ def load_incident_csv(spark: SparkSession, data_dir: str, *, output_dir: str | N
     return stored.select(*_LINE_KEY, "reject_reason", *INCIDENT_COLUMNS)
 
 
+def salvage_csv_files(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, paths: Sequence[str] = ()
+) -> DataFrame:
+    """Convert damaged CSV files to Parquet line by line, rejecting nothing, so a bad quote never costs another row.
+
+    Reads `paths`, or else the data folder's `deliveries`. Each file's columns are matched by its own header. An
+    unclosed quote runs to the end of its line, what a line or file lacks is null, and lines of spaces are skipped.
+    """
+    lines = read_numbered_lines(spark, paths or f"{data_dir}/deliveries").where(F.trim("line") != "")
+    titles = header_titles(F.col("line"))
+    places = F.struct(*[place_of_title(titles, title).alias(column) for column, title in INCIDENT_HEADERS.items()])
+    rows = with_computed(below_headers(lines, places=places), fields=split_leniently("line"))
+    values = [lenient_value(F.get("fields", _place(column))).alias(column) for column in INCIDENT_COLUMNS]
+    return write_parquet(rows.select("file_name", *values), f"{output_folder(spark, output_dir)}/salvaged_incidents")
+
+
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each delivered file's header departs from the standard, and whether reading it by position is safe."""
     lines = read_delivered_lines(spark, data_dir)
@@ -65,7 +91,7 @@ def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
-    """Every line below a header, with either a `reject_reason` or the twelve incident columns.
+    """Every line below a header, with either a `reject_reason` and the raw `line`, or the twelve incident columns.
 
     The reason is the first that applies: `bad_header` (absent, badly quoted or without the report number), `blank`,
     `repeated_header`, `bad_quoting`, `field_count` or `no_report_number`. Columns that a file lacks are null.
@@ -75,7 +101,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     reason = (
         F.when(_place("dr_no").isNull(), "bad_header")
         .when(line == "", "blank")
-        .when(_without_byte_order_mark(line) == F.col("header"), "repeated_header")
+        .when(without_byte_order_mark(line) == F.col("header"), "repeated_header")
         .when(F.col("fields").isNull(), "bad_quoting")
         .when(F.size("fields") != F.col("width"), "field_count")
         .when(values["dr_no"].isNull(), "no_report_number")
@@ -84,42 +110,25 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     laid_out = lines.where(F.col("line_no") > 1).join(as_lookup(layouts), "file_name", "left")
     judged = with_computed(with_computed(laid_out, fields=split_fields(line)), reject_reason=reason)
     accepted_values = [F.when(F.col("reject_reason").isNull(), value).alias(name) for name, value in values.items()]
-    return judged.select(*_LINE_KEY, "line", "reject_reason", *accepted_values)
+    rejected_line = F.when(F.col("reject_reason").isNotNull(), line).alias("line")
+    return judged.select(*_LINE_KEY, rejected_line, "reject_reason", *accepted_values)
 
 
 def read_delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data folder's table of delivered lines or, if it has none, the files in its `deliveries` folder."""
-    if stored_format(spark, data_dir, DELIVERED_LINES):
+    if find_source(spark, data_dir, DELIVERED_LINES):
         return read_table(spark, data_dir, DELIVERED_LINES)
-    return read_numbered_lines(spark, f"{data_dir}/deliveries")
-
-
-def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The text files of a folder as `file_name`, `line_no` (from 1) and `line`. Large files are read in blocks."""
-    block = ("file_name", "file_block_start")
-    located = [f"_metadata.{name}" for name in block]
-    lines = checkpoint(spark.read.text(folder).select(*located, F.monotonically_increasing_id().alias("id"), "value"))
-    lines_before = F.sum("lines").over(Window.partitionBy("file_name").orderBy("file_block_start")) - F.col("lines")
-    shifts = (
-        lines.groupBy(*block)
-        .agg(F.min("id").alias("first_id"), F.count("*").alias("lines"))
-        .select(*block, (lines_before + 1 - F.col("first_id")).alias("shift"))
-    )
-    numbered = lines.join(as_lookup(shifts), list(block)).select("file_name", F.col("id") + F.col("shift"), "value")
-    return numbered.toDF(*DELIVERED_LINES.columns)
+    return read_numbered_lines(spark, f"{data_dir}/deliveries").select(*DELIVERED_LINES.columns)
 
 
 def _layouts(lines: DataFrame) -> DataFrame:
     """Per file: its `header`, its `titles` in lower case (null if unreadable) and each column's first place."""
     header = F.col("header")
     titles = F.transform(split_fields(header), lambda field: F.lower(F.trim(F.coalesce(field_value(field), F.lit("")))))
-    places = [
-        (F.nullifzero(F.array_position("titles", title.lower())) - 1).cast("int").alias(column)
-        for column, title in INCIDENT_HEADERS.items()
-    ]
+    places = [place_of_title("titles", title).alias(column) for column, title in INCIDENT_HEADERS.items()]
     return (
         lines.where(F.col("line_no") == 1)
-        .select("file_name", _without_byte_order_mark(F.col("line")).alias("header"))
+        .select("file_name", without_byte_order_mark(F.col("line")).alias("header"))
         .withColumn("titles", F.when(header != "", titles))
         .withColumn("places", F.struct(*places))
     )
@@ -131,7 +140,3 @@ def _place(column: str) -> Column:
 
 def _standard_titles() -> Column:
     return F.lit([title.lower() for title in INCIDENT_HEADERS.values()])
-
-
-def _without_byte_order_mark(line: Column) -> Column:
-    return F.when(line.startswith(BYTE_ORDER_MARK), F.substr(line, F.lit(2))).otherwise(line)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.parsing import parse_date
 from blotter.sources.catalog import EARLIER_EXTRACT, INCIDENT_COLUMNS, INCIDENT_HEADERS, LATER_EXTRACT
-from blotter.sources.readers import CSV_READ_OPTIONS, read_table
+from blotter.sources.readers import read_table
 from blotter.sources.workspace import output_folder
 from blotter.sources.writers import with_raw_headers, write_csv
 
@@ -25,7 +25,7 @@ def export_incidents_csv(spark: SparkSession, data_dir: str, *, output_dir: str
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of an export, with their `export_year`."""
+    """The rows of an export, with their `export_year`. Its quoting is sound, so Spark's own reader will do."""
     schema = ", ".join(f"`{title}` string" for title in (*INCIDENT_HEADERS.values(), "export_year"))
-    rows = spark.read.csv(folder, schema, multiLine=True, lineSep="\n", **CSV_READ_OPTIONS)
+    rows = spark.read.csv(folder, schema, header=True, escape='"', multiLine=True, lineSep="\n", enforceSchema=False)
     return rows.toDF(*INCIDENT_COLUMNS, "export_year").select("export_year", *INCIDENT_COLUMNS)

@@ -14,11 +14,11 @@ from blotter.plans.stations.distance import weapon_distances
 from blotter.plans.victims.age_bands import VICTIM_COLUMNS, victim_age_bands
 from blotter.session import run_together
 from blotter.sources import files
-from blotter.sources.catalog import CENSUS, EXTRACTS, INCOME
+from blotter.sources.catalog import CENSUS, EXTRACTS, INCOME, Table
 from blotter.sources.readers import conform
 from blotter.sources.workspace import run_folder
 from blotter.sources.writers import write_parquet
-from blotter.tables.conversion import RAW_SOURCES, read_for_conversion
+from blotter.tables.conversion import RAW_SOURCES, convert_source, read_for_conversion
 
 log = logging.getLogger(__name__)
 
@@ -57,16 +57,23 @@ def run_all_reports(
     finished = _finished_outputs(spark, folder)
     attempt = max(finished.values(), default=0) + 1
 
-    def store(name: str, rows: DataFrame) -> None:
-        write_parquet(rows, f"{folder}/{name}.parquet")
+    def record(name: str) -> None:
         files.create_marker(spark, f"{folder}/_finished/{name}.{attempt}")
         log.info("Finished %s", name)
 
+    def convert(table: Table) -> None:
+        convert_source(spark, data_dir, table, folder)
+        record(table.name)
+
+    def store(name: str, rows: DataFrame) -> None:
+        write_parquet(rows, f"{folder}/{name}.parquet")
+        record(name)
+
     tables = [table for table in RAW_SOURCES if table.name not in finished]
     sources = run_together(spark, [partial(read_for_conversion, spark, data_dir, table) for table in tables])
     for table, raw in zip(tables, sources):
         conform(raw, table, _NEEDED_COLUMNS.get(table.name, ()))
-    run_together(spark, [partial(store, table.name, raw) for table, raw in zip(tables, sources)])
+    run_together(spark, [partial(convert, table) for table in tables])
 
     wanted = list(REPORTS)[: list(REPORTS).index(stop_after) + 1] if stop_after else REPORTS
     run_together(spark, [partial(store, name, REPORTS[name](spark, folder)) for name in wanted if name not in finished])
