@@ -4,19 +4,22 @@ They differ in arithmetic. An area that closed 23 of 160 cases has a rate of abo
 as a double, and of 14.38 rounded exactly.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.parsing import TIME_FORMATS
 from blotter.functions.text import python_literal
+from blotter.functions.vocabulary import CLOSED_STATUSES
 from blotter.operators.ranking import top_per_group
-from blotter.plans.closure.counts import CLOSURE_COLUMNS, best_rate_first, read_closure_counts
+from blotter.plans.closure.counts import CLOSURE_COLUMNS, STANDARD_RULES, Rules, best_rate_first, read_closure_counts
 from blotter.plans.sql_views import create_incidents_view
 from blotter.sources.workspace import checkpoint, run_folder
 from blotter.sources.writers import log_lines, write_csv, write_lines
 
-# The published forms of a ranked area: in the saved file, and in the printed report (year, area, rate, rank).
-_FILE_LINE = "(%d, %d, %s, %s)"
-_REPORT_LINE = "Έτος: %d, Τμήμα: %s, Ποσοστό: %s%%, Ranking: %d"
+# The published form of a ranked area: year, rank, area and rate.
+_LINE = "(%d, %d, %s, %s)"
 
 _SUMMARY_VIEW = """
 CREATE OR REPLACE TEMPORARY VIEW closure_summary AS
@@ -39,44 +42,66 @@ SELECT * FROM standings WHERE rank <= :top
 
 
 def closure_top_areas(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_id: str | None = None, top: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    run_id: str | None = None,
+    top: int = 3,
+    time_formats: Sequence[str] = TIME_FORMATS,
+    closed_statuses: Sequence[str] = CLOSED_STATUSES,
 ) -> DataFrame:
     """Rank areas by their unrounded closure rate, and save each year's best as one text file.
 
     Areas that closed nothing aren't ranked, and rows without an area are ranked as one area. The run's folder must
     not exist yet, so a published ranking is never replaced by accident.
     """
-    ranking = _in_report_order(unrounded_top_areas(spark, data_dir, top))
-    line = F.format_string(_FILE_LINE, "year", "rank", python_literal("area_name"), "close_rate")
+    ranking = _in_report_order(unrounded_top_areas(spark, data_dir, top, Rules(time_formats, closed_statuses)))
+    line = F.format_string(_LINE, "year", "rank", python_literal("area_name"), "close_rate")
     write_lines(ranking, line, ["year", "rank"], run_folder(spark, output_dir, "closure_top_areas", run_id))
-    return log_lines(ranking, F.format_string(_REPORT_LINE, "year", "area_name", "close_rate", "rank"))
+    return log_lines(ranking, line)
 
 
-def unrounded_top_areas(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
+def unrounded_top_areas(spark: SparkSession, data_dir: str, top: int = 3, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The rows of `closure_top_areas`, without saving them."""
-    counts = read_closure_counts(spark, data_dir, keep_null_area=True).where(F.col("closed_cases") > 0)
+    counts = read_closure_counts(spark, data_dir, keep_null_area=True, rules=rules).where(F.col("closed_cases") > 0)
     ranking = top_per_group(counts.withColumn("close_rate", _share_times_100()), ["year"], best_rate_first(), top)
     return ranking.select("year", "rank", "area_name", "close_rate")
 
 
 def closure_top_areas_rounded(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_id: str | None = None, top: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    run_id: str | None = None,
+    top: int = 3,
+    time_formats: Sequence[str] = TIME_FORMATS,
+    closed_statuses: Sequence[str] = CLOSED_STATUSES,
 ) -> DataFrame:
     """Rank areas by their closure rate rounded as a double to two places, and append each year's best as CSV."""
-    rates = read_closure_counts(spark, data_dir).withColumn("close_rate", F.round(_share_times_100(), 2))
+    counts = read_closure_counts(spark, data_dir, rules=Rules(time_formats, closed_statuses))
+    rates = counts.withColumn("close_rate", F.round(_share_times_100(), 2))
     ranking = _in_report_order(top_per_group(rates, ["year"], best_rate_first(), top))
     write_csv(ranking, run_folder(spark, output_dir, "closure_top_areas_rounded", run_id), "append")
     return ranking
 
 
 def closure_top_areas_sql(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_id: str | None = None, top: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    run_id: str | None = None,
+    top: int = 3,
+    time_formats: Sequence[str] = TIME_FORMATS,
+    closed_statuses: Sequence[str] = CLOSED_STATUSES,
 ) -> DataFrame:
     """Rank areas in SQL by their exactly rounded closure rate, and append each year's best as CSV.
 
     The views `incidents` and `closure_summary` stay in the session for follow-up questions.
     """
-    create_incidents_view(spark, data_dir, required=CLOSURE_COLUMNS)
+    create_incidents_view(spark, data_dir, CLOSURE_COLUMNS, Rules(time_formats, closed_statuses))
     spark.sql(_SUMMARY_VIEW)
     ranking = _in_report_order(spark.sql(_RANKING, args={"top": top}))
     write_csv(ranking, run_folder(spark, output_dir, "closure_top_areas_sql", run_id), "append")
