@@ -31,6 +31,18 @@ def list_markers(spark: SparkSession, folder: str) -> list[str]:
     return sorted(re.findall(rf"/{re.escape(location.getName())}/({MARKER_NAME})[,}}]", listing))
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    file_system, location = _resolve(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder. Only for what the caller has itself written in this run."""
+    file_system, location = _resolve(spark, path)
+    file_system.delete(location, True)
+
+
 def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Give the files that a job has just written to a folder the suffix of the format that they really have."""
     file_system, location = _resolve(spark, folder)

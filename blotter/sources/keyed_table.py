@@ -6,8 +6,9 @@ changes, not what the table holds. One job writes to a table at a time.
 """
 
 import re
+import time
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 from typing import NamedTuple
 
@@ -19,7 +20,8 @@ from blotter.operators.ranking import first_per_key
 from blotter.sources import files
 from blotter.sources.writers import write_parquet
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+# A load replaces all before it, none, or (as `since-<number>`) those from a number on, whose changes it sums up.
+_SNAPSHOT, _CHANGES, _SINCE = "snapshot", "changes", "since-"
 
 
 class _Load(NamedTuple):
@@ -31,12 +33,21 @@ class _Load(NamedTuple):
     def folder(self) -> str:
         return ".".join(self)
 
+    @property
+    def replaces_from(self) -> str:
+        return {_SNAPSHOT: "", _CHANGES: self.number}.get(self.kind, self.kind.removeprefix(_SINCE))
+
 
 @dataclass(frozen=True)
 class KeyedTable:
     """The table at `path`. Upserted keys must be non-null, and unique within a load.
 
-    Once `compact_after` sets of changes have piled up, they are folded into a new snapshot.
+    Once `compact_after` sets of changes have piled up, the newest are folded into one. An older load joins them only
+    when they have grown as large, so a row is rewritten a logarithmic number of times. The snapshot of a partitioned
+    table never joins them, which leaves partitions without changes untouched.
+
+    With `expire_after_s`, the loads that this object wrote are removed, record and all, that long after they were
+    superseded. Loads of earlier runs are never removed; see `superseded_folders`.
     """
 
     spark: SparkSession
@@ -45,6 +56,8 @@ class KeyedTable:
     key: Sequence[str]
     partition_by: Sequence[str] = ()
     compact_after: int = 24
+    expire_after_s: float | None = None
+    _own_loads: dict[_Load, float | None] = field(default_factory=dict, init=False, compare=False, repr=False)
 
     def load_names(self) -> list[str]:
         """The names of all finished loads, oldest first. A load that ended in a compaction is listed twice."""
@@ -57,12 +70,7 @@ class KeyedTable:
         """
         if not (live := self._live_loads()):
             return self.spark.createDataFrame([], self.schema)
-        snapshot, *changes = map(self._rows_of, live)
-        if not changes:
-            return snapshot
-        changed = reduce(DataFrame.union, [rows.withColumn("_load", F.lit(i)) for i, rows in enumerate(changes)])
-        newest = first_per_key(changed, self.key, [F.desc("_load")]) if len(changes) > 1 else changed
-        return newest.drop("_load").unionByName(snapshot.join(changed, list(self.key), "left_anti"))
+        return self._overlaid(live)
 
     def replace(self, rows: DataFrame, load_name: str) -> None:
         """Make the rows the whole content of the table."""
@@ -73,12 +81,12 @@ class KeyedTable:
         live = self._live_loads()
         self._commit(rows, _CHANGES if live else _SNAPSHOT, load_name)
         if len(live) >= self.compact_after:
-            self.replace(self.read(), load_name)
+            self._compact(load_name)
 
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer use. A retention job may remove them once older readers are done."""
-        loads = self._loads()
-        return [f"{self.path}/{load.folder}" for load in loads[: _last_snapshot(loads)]]
+        live = self._live_loads()
+        return [f"{self.path}/{load.folder}" for load in self._loads() if load not in live]
 
     @property
     def _columns(self) -> list[str]:
@@ -88,8 +96,37 @@ class KeyedTable:
         return [_Load(*name.split(".", 2)) for name in files.list_markers(self.spark, f"{self.path}/_finished")]
 
     def _live_loads(self) -> list[_Load]:
-        loads = self._loads()
-        return loads[_last_snapshot(loads) :]
+        live = []
+        for load in self._loads():
+            live = [*(earlier for earlier in live if earlier.number < load.replaces_from), load]
+        return live
+
+    def _overlaid(self, loads: list[_Load]) -> DataFrame:
+        base, *changes = map(self._rows_of, loads)
+        if not changes:
+            return base
+        changed = reduce(DataFrame.union, [rows.withColumn("_load", F.lit(i)) for i, rows in enumerate(changes)])
+        newest = first_per_key(changed, self.key, [F.desc("_load")]) if len(changes) > 1 else changed
+        return newest.drop("_load").unionByName(base.join(changed, list(self.key), "left_anti"))
+
+    def _compact(self, name: str) -> None:
+        live = self._live_loads()
+        sizes = [files.total_bytes(self.spark, f"{self.path}/{load.folder}") for load in live]
+        oldest = 1 if self.partition_by else 0
+        first = max(len(live) - 2, oldest)
+        while first > oldest and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        kind = _SINCE + live[first].replaces_from if first else _SNAPSHOT
+        self._commit(self._overlaid(live[first:]), kind, name)
+
+    def _expire_own_loads(self) -> None:
+        now = time.monotonic()
+        for load in self._own_loads.keys() - set(self._live_loads()):
+            superseded_at = self._own_loads[load] = self._own_loads[load] or now
+            if now - superseded_at >= self.expire_after_s:
+                files.remove(self.spark, f"{self.path}/{load.folder}")
+                files.remove(self.spark, f"{self.path}/_finished/{load.folder}")
+                del self._own_loads[load]
 
     def _rows_of(self, load: _Load) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/{load.folder}").select(self._columns)
@@ -101,7 +138,6 @@ class KeyedTable:
         load = _Load(f"{number:010d}", kind, name)
         write_parquet(rows.select(self._columns), f"{self.path}/{load.folder}", self.partition_by)
         files.create_marker(self.spark, f"{self.path}/_finished/{load.folder}")
-
-
-def _last_snapshot(loads: list[_Load]) -> int:
-    return max((place for place, load in enumerate(loads) if load.kind == _SNAPSHOT), default=0)
+        if self.expire_after_s is not None:
+            self._own_loads[load] = None
+            self._expire_own_loads()

@@ -1,5 +1,6 @@
 """Reading raw files, the work folder and keyed tables."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,13 +12,35 @@ from blotter.jobs import JOBS
 from blotter.session import temporary_settings
 from blotter.sources import workspace
 from blotter.sources.catalog import INCOME
+from blotter.sources.csv_files import OPEN_QUOTE_RULES, read_csv
 from blotter.sources.keyed_table import KeyedTable
-from blotter.sources.readers import MissingColumnError, read_csv, read_table
+from blotter.sources.readers import DataFolder, MissingColumnError, read_table
 from blotter.sources.writers import append_new
+from blotter.tables.conversion import convert_source
 from tests.awkward import awkward_tables
-from tests.support import assert_rows, assert_same_table, data_folder, expected_result, tuples, write_raw_csv
+from tests.support import (
+    assert_rows,
+    assert_same_table,
+    data_folder,
+    expected_result,
+    final_plan,
+    tuples,
+    write_raw_csv,
+)
 
-SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "1k"}
+# Lines and the rows that they stand for. The damage is made up for the tests.
+ONE_LINE_RECORDS = [
+    ("   \n\n", None),
+    ("1,line feed,a\n", ("1", "line feed", "a")),
+    ("2,both,b\r\n", ("2", "both", "b")),
+    ("3,carriage return,c\r", ("3", "carriage return", "c")),
+    ('4,5" KNIFE,d\n', ("4", '5" KNIFE', "d")),
+    ('5,"Old ""Town"", East",""\n', ("5", 'Old "Town", East', None)),
+    ("#6, short \n", ("#6", " short ", None)),
+    ("id,note,last\n", ("id", "note", "last")),
+]
+UNCLOSED_QUOTE = ('7,"never closed,e\n', ("7", "never closed,e", None))
+LINE_BREAKS = ('8,"two\r\n\n \nlines,",",\n""more"""\n', ("8", "two\r\n\n \nlines,", ',\n"more"'))
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +70,8 @@ def as_csv_holds_them(tmp_path_factory):
     ],
 )
 def test_reports_run_on_raw_files(spark, raw_dir, as_csv_holds_them, job):
-    assert_same_table(JOBS[job](spark, raw_dir), expected_result(as_csv_holds_them, job))
+    with_line_breaks = DataFolder(raw_dir, open_quotes="span_lines")
+    assert_same_table(JOBS[job](spark, with_line_breaks), expected_result(as_csv_holds_them, job))
 
 
 def test_headers_match_in_any_case_and_only_needed_ones_must_exist(spark, tmp_path):
@@ -57,21 +81,57 @@ def test_headers_match_in_any_case_and_only_needed_ones_must_exist(spark, tmp_pa
         read_table(spark, str(tmp_path), INCOME)
 
 
-@pytest.mark.parametrize(("community", "is_split"), [('Old "Town", East', True), ("Old\nTown", False)])
-def test_a_large_csv_file_is_split_unless_a_value_spans_lines(spark, tmp_path, community, is_split):
-    rows = [(str(number), community, "$1,000") for number in range(300)]
-    write_raw_csv(tmp_path / "zones.csv", INCOME, rows)
-    with temporary_settings(spark, SMALL_SPLITS):
-        zones = read_csv(spark, str(tmp_path / "zones.csv"))
-        assert_rows(zones, rows)
-        assert (zones.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+def csv_file(folder, records):
+    (folder / "a file.csv").write_bytes(("id,note,last\n" + "".join(line for line, _ in records)).encode())
+    return str(folder / "a file.csv"), [row for _, row in records if row]
+
+
+@pytest.mark.parametrize("split_size", ["1k", "128m"])
+@pytest.mark.parametrize(
+    ("open_quotes", "more"),
+    [
+        ("refuse", []),
+        ("end_with_line", [UNCLOSED_QUOTE]),
+        ("span_lines", [UNCLOSED_QUOTE, LINE_BREAKS, UNCLOSED_QUOTE]),
+    ],
+)
+def test_the_same_bytes_give_the_same_rows_however_they_are_split(spark, tmp_path, open_quotes, more, split_size):
+    path, rows = csv_file(tmp_path, (ONE_LINE_RECORDS + more) * 40)
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": split_size}):
+        assert_rows(read_csv(spark, path, open_quotes), rows)
+
+
+def test_a_large_file_with_stray_quotes_is_split_and_scanned_once(spark, tmp_path):
+    path, _ = csv_file(tmp_path, ONE_LINE_RECORDS * 40)
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        rows = read_csv(spark, path)
+        assert len(set(tuples(rows.select(F.spark_partition_id())))) > 3
+        assert re.findall("FileScan|Exchange", final_plan(rows)) == ["FileScan"]
 
 
-def test_csv_files_of_one_table_with_different_layouts_are_refused(spark, tmp_path):
+@pytest.mark.parametrize("record", [UNCLOSED_QUOTE, LINE_BREAKS])
+def test_an_open_quote_is_refused_by_name_unless_the_source_allows_it(spark, tmp_path, record):
+    with pytest.raises(PySparkException, match="file.csv is open at the end of its line"):
+        read_csv(spark, csv_file(tmp_path, [record])[0]).collect()
+
+
+@pytest.mark.parametrize("records", [[], ONE_LINE_RECORDS, [UNCLOSED_QUOTE, *ONE_LINE_RECORDS[:4] * 300, LINE_BREAKS]])
+def test_conversion_finds_out_whether_values_span_lines(spark, tmp_path, records):
+    path, rows = csv_file(tmp_path, records)
+    assert_rows(convert_source(spark, DataFolder(paths={"zip_income": path}), INCOME, str(tmp_path)), rows)
+
+
+def test_a_path_for_an_unknown_source_is_refused():
+    with pytest.raises(ValueError, match="no source called incomes"):
+        DataFolder(paths={"incomes": "a.csv"})
+
+
+@pytest.mark.parametrize("open_quotes", OPEN_QUOTE_RULES)
+def test_csv_files_of_one_table_with_different_layouts_are_refused(spark, tmp_path, open_quotes):
     write_raw_csv(tmp_path / "zip_income.csv/a.csv", INCOME, [("1", "Old", "$1")])
     write_raw_csv(tmp_path / "zip_income.csv/b.csv", INCOME, [("2", "New", "$2")], INCOME.columns[::-1])
     with pytest.raises(Exception, match="CSV header does not conform"):
-        read_table(spark, str(tmp_path), INCOME).collect()
+        read_table(spark, DataFolder(str(tmp_path), open_quotes=open_quotes), INCOME).collect()
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
@@ -109,6 +169,31 @@ def test_upserts_replace_by_key_before_and_after_compaction(spark, tmp_path):
     assert in_use.isdisjoint(Path(folder).name for folder in table.superseded_folders())
 
 
+def test_thirty_loads_leave_a_partition_without_changes_untouched(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "year bigint, load int", key=["year"], partition_by=["year"])
+    for load in range(30):
+        years = spark.range(2020 if load else 2019, 2021, numPartitions=1)
+        table.upsert(years.select(F.col("id").alias("year"), F.lit(load).alias("load")), f"load-{load}")
+    assert_rows(table.read(), [(2019, 0), (2020, 29)])
+    assert len(list(tmp_path.glob("*/year=2019"))) == 1
+    assert len(table.read().inputFiles()) < 10
+    assert len(set(table.load_names())) == 30
+
+
+def test_small_loads_spare_a_large_snapshot_and_expire_only_if_they_are_the_writers_own(spark, tmp_path):
+    def opened():
+        return KeyedTable(spark, str(tmp_path), "id bigint, load int", ["id"], compact_after=3, expire_after_s=0)
+
+    earlier_run, this_run = opened(), opened()
+    for load in range(10):
+        rows = spark.range(load, load + 2 if load else 20_000, numPartitions=1).withColumn("load", F.lit(load))
+        (earlier_run if load < 2 else this_run).upsert(rows, f"load-{load}")
+    assert_rows(this_run.read().where("id < 12"), [*zip(range(10), range(10)), (10, 9), (11, 0)])
+    assert [Path(folder).name for folder in this_run.superseded_folders()] == ["0000000002.changes.load-1"]
+    assert len(list(tmp_path.glob("*.snapshot.*"))) == 1
+    assert len(list(tmp_path.glob("0*"))) == len(this_run.load_names()) <= 4
+
+
 def test_a_failed_load_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id bigint, note string", key=["id"])
     table.upsert(spark.range(2).withColumn("note", F.lit("old")), "first")
