@@ -1,16 +1,14 @@
-"""What all streaming jobs share: watching for files, dropping repeats and storing results exactly once."""
+"""What all streaming jobs share: dropping repeats, and storing results exactly once."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+import math
+from collections.abc import Callable, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from blotter.session import size_setting, temporary_settings
-from blotter.sources.catalog import Table
+from blotter.session import shuffle_partitions, temporary_settings
 from blotter.sources.keyed_table import KeyedTable
-from blotter.sources.readers import CSV_READ_OPTIONS, column_titled
 from blotter.sources.writers import read_back
 
 # State that grows with the data lives in RocksDB instead of the heap, and each batch uploads only its changes.
@@ -22,54 +20,31 @@ _DISK_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-
-def read_arrivals(spark: SparkSession, data_dir: str, tables: Sequence[Table], file_format: str) -> DataFrame:
-    """The rows of the files that appear in `<table>.parquet` or `<table>.csv`, for tables of one schema.
-
-    A batch takes about one input split per shuffle partition, so a backlog is worked off in steps that fit the
-    cluster. A file counts however old its modification time is.
-    """
-    table = tables[0]
-    path = f"{data_dir}/{{{','.join(each.name for each in tables)}}}.{file_format}"
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    batch_bytes = partitions * size_setting(spark, "spark.sql.files.maxPartitionBytes")
-    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d", recursiveFileLookup=True)
-    if file_format == "csv":
-        reader = reader.options(multiLine=True, **CSV_READ_OPTIONS)
-        titles = {name: [header] for name, header in table.headers.items()}
-    elif file_format == "parquet":
-        # A Parquet file may use either name for a column; the one it lacks is read as null.
-        titles = {name: [name] if header.lower() == name else [name, header] for name, header in table.headers.items()}
-    else:
-        raise ValueError(f"Arriving files must be parquet or csv, not {file_format!r}")
-    schema = ", ".join(f"`{title}` {table.type_of(name)}" for name in titles for title in titles[name])
-    arrivals = reader.load(path, file_format, schema)
-    return arrivals.select([F.coalesce(*map(column_titled, titles[name])).alias(name) for name in titles])
+# How long the files of a superseded load stay for the readers that are still using them.
+_READER_SECONDS = 3_600
 
 
 def first_arrivals(stream: DataFrame, key: Sequence[str] = ()) -> DataFrame:
     """Let each row through once, however much later it comes again.
 
     Rows are recognised by `key`, or else by a digest of all their columns; nothing else is remembered. Spark's
-    streaming deduplication has no step before its shuffle, so a flood of copies would all go to one task. Each task
-    therefore first drops the copies that it can see itself.
+    streaming deduplication has no step before its shuffle, so a flood of copies would all go to one task. They are
+    therefore first thinned in lanes, by the task that read them, and at most one per lane meets the others.
     """
-    thinned = stream.mapInArrow(_drop_copies_within_batches, stream.schema)
-    if key:
-        return thinned.dropDuplicates(list(key))
-    texts = [F.col(name).cast("string") for name in stream.columns]
-    # With its length before each value, no two different rows spell the same text.
-    spelt_out = F.concat_ws(":", *[part for text in texts for part in (F.nvl(F.octet_length(text), F.lit(-1)), text)])
-    return thinned.withColumn("_digest", F.unhex(F.sha2(spelt_out, 256))).dropDuplicates(["_digest"]).drop("_digest")
-
-
-def _drop_copies_within_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+    if not key:
+        texts = [F.col(name).cast("string") for name in stream.columns]
+        # With its length before each value, no two different rows spell the same text.
+        spelt = F.concat_ws(":", *[part for text in texts for part in (F.nvl(F.octet_length(text), F.lit(-1)), text)])
+        return first_arrivals(stream.withColumn("_digest", F.unhex(F.sha2(spelt, 256))), ["_digest"]).drop("_digest")
+    in_lanes = stream.withColumn("_lane", F.spark_partition_id() % _lanes(stream.sparkSession))
+    return in_lanes.dropDuplicates([*key, "_lane"]).drop("_lane").dropDuplicates(list(key))
 
 
 def append_to_table(rows: DataFrame, folder: str, every: str | None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Append a stream to the Parquet table `<folder>/table`, whose commit log hides unfinished batches."""
+    if partition_by:
+        # A few tasks share each folder: not all, which would leave many small files, and not one.
+        rows = rows.repartition(*partition_by, F.pmod(F.xxhash64(*rows.columns), _lanes(rows.sparkSession)))
     writer = rows.writeStream.format("parquet").option("path", f"{folder}/table").partitionBy(*partition_by)
     _run(rows.sparkSession, writer, folder, every)
     return read_back(rows, f"{folder}/table")
@@ -80,9 +55,8 @@ def upsert_into_table(totals: DataFrame, key: Sequence[str], folder: str, every:
 
     The rows are totals, not increments, so a batch that is replayed after a crash does no harm.
     """
-    table = KeyedTable(totals.sparkSession, f"{folder}/table", totals.schema.toDDL(), key)
-    writer = totals.writeStream.outputMode("update").foreachBatch(lambda rows, n: table.upsert(rows, f"batch-{n}"))
-    _run(totals.sparkSession, writer, folder, every)
+    table = live_table(totals.sparkSession, folder, totals.schema.toDDL(), key)
+    store_each_batch(totals, "update", table.upsert, folder, every)
     return table.read()
 
 
@@ -90,13 +64,26 @@ def publish_table(
     totals: DataFrame, folder: str, every: str | None, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
 ) -> DataFrame:
     """After each batch, replace the keyed table `<folder>/table` by `finish` of a small aggregation, in one step."""
-    table = KeyedTable(totals.sparkSession, f"{folder}/table", finish(totals).schema.toDDL(), key=())
+    table = live_table(totals.sparkSession, folder, finish(totals).schema.toDDL(), key=())
+    store_each_batch(totals, "complete", lambda rows, name: table.replace(finish(rows), name), folder, every)
+    return table.read()
 
-    def publish(rows: DataFrame, batch_no: int) -> None:
-        table.replace(finish(rows), f"batch-{batch_no}")
 
-    _run(totals.sparkSession, totals.writeStream.outputMode("complete").foreachBatch(publish), folder, every)
-    return table.read()
+def live_table(spark: SparkSession, folder: str, schema: str, key: Sequence[str]) -> KeyedTable:
+    """The keyed table `<folder>/table` of a stream, which clears away its own superseded loads as it runs."""
+    return KeyedTable(spark, f"{folder}/table", schema, key, expire_after_s=_READER_SECONDS)
+
+
+def store_each_batch(
+    totals: DataFrame, mode: str, store: Callable[[DataFrame, str], None], folder: str, every: str | None
+) -> None:
+    """Run an aggregation in an output mode, and hand each batch's rows to `store` with a name for the load."""
+    writer = totals.writeStream.outputMode(mode).foreachBatch(lambda rows, number: store(rows, f"batch-{number}"))
+    _run(totals.sparkSession, writer, folder, every)
+
+
+def _lanes(spark: SparkSession) -> int:
+    return max(2, math.isqrt(shuffle_partitions(spark)))
 
 
 def _run(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None) -> None:

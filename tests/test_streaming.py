@@ -1,12 +1,17 @@
 """Streams give the batch answer whatever the batch borders, restarts and crashes."""
 
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from random import Random
 
+import pyarrow as pa
+import pyarrow.csv
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from blotter.jobs import JOBS
 from blotter.session import temporary_settings
@@ -16,8 +21,19 @@ from blotter.sources.keyed_table import KeyedTable
 from blotter.sources.readers import read_raw
 from blotter.streaming.cases import stream_case_status, stream_quick_closures
 from blotter.streaming.incidents import stream_closure_top_areas, stream_ingest_incidents, stream_victim_age_bands
+from blotter.streaming.runtime import first_arrivals
+from blotter.streaming.stalls import stream_stalled_cases
 from tests.awkward import awkward_tables
-from tests.support import assert_rows, assert_same_table, expected_result, listing, tuples, write_raw_csv, write_table
+from tests.support import (
+    assert_rows,
+    assert_same_table,
+    expected_result,
+    final_plan,
+    listing,
+    tuples,
+    write_raw_csv,
+    write_table,
+)
 
 
 @pytest.mark.parametrize("job", [name for name in JOBS if name.startswith("stream_")])
@@ -73,12 +89,68 @@ def test_closures_wait_for_their_report(spark, tmp_path):
     assert_rows(stream_quick_closures(spark, str(tmp_path), output_dir=str(tmp_path)).select("update_id"), [(1,), (2,)])
 
 
+def test_a_stall_is_raised_by_other_cases_entries_and_withdrawn_by_a_late_one(spark, tmp_path):
+    def day(number):
+        return datetime(2021, 1, 1) + timedelta(days=number)
+
+    first = (1, "a", "UNK", day(0))
+    deliveries = [
+        ([first, (2, "b", "Juv Other", day(90))], []),
+        ([(3, "b", "Juv Other", day(200))], [(*first, None)]),
+        ([(4, "a", "UNK", day(10)), (5, "a", "Juv Other", day(150)), first], [(4, "a", "UNK", day(10), day(150))]),
+    ]
+    for number, (updates, stalls) in enumerate(deliveries):
+        received = [(*update, day(300)) for update in updates]
+        write_table(tmp_path / f"status_updates.parquet/{number}.parquet", STATUS_UPDATES, received)
+        assert_rows(stream_stalled_cases(spark, str(tmp_path), output_dir=str(tmp_path)), stalls)
+
+
 def test_converted_files_with_raw_headers_can_arrive_too(spark, tmp_path):
     write_raw_csv(tmp_path / "raw/incidents_2020s.csv", LATER_EXTRACT, [listing(1), listing(1)])
     read_raw(spark, str(tmp_path / "raw"), LATER_EXTRACT).write.parquet(f"{tmp_path}/incidents_2020s.parquet")
     assert_rows(stream_ingest_incidents(spark, str(tmp_path)), [(*listing(1).values(), 2021)])
 
 
+def test_each_arriving_csv_file_is_read_by_its_own_header_and_a_bad_quote_costs_no_other_row(spark, tmp_path):
+    rows = [listing(1, address='two\r\n"lines"'), listing(2), listing(3, lon="unclosed"), listing(4)]
+    write_raw_csv(tmp_path / "incidents_2020s.csv/reordered.csv", LATER_EXTRACT, rows[:2], LATER_EXTRACT.columns[::-1])
+    damaged = tmp_path / "incidents_2020s.csv/damaged.csv"
+    write_raw_csv(damaged, LATER_EXTRACT, rows[2:])
+    # The damage is made up for the test.
+    damaged.write_text("\N{BYTE ORDER MARK}" + damaged.read_text().replace("unclosed", '"unclosed') + "  \n", "utf-8")
+    stored = stream_ingest_incidents(spark, str(tmp_path), file_format="csv")
+    assert_rows(stored, [(*row.values(), 2021) for row in rows])
+
+
+@pytest.mark.parametrize("file_format", ["csv", "parquet"])
+def test_a_file_without_the_report_number_is_refused_by_name_until_it_is_replaced(spark, tmp_path, file_format):
+    arrival, rows = tmp_path / f"incidents_2020s.{file_format}/may.{file_format}", [listing(1), listing(2, lat=None)]
+    write, options = pq.write_table if file_format == "parquet" else pyarrow.csv.write_csv, {"file_format": file_format}
+    arrival.parent.mkdir()
+    write(pa.Table.from_pylist(rows).rename_columns({"dr_no": "number"}), arrival)
+    with pytest.raises(StreamingQueryException, match=f"may.{file_format} lacks DR_NO"):
+        stream_ingest_incidents(spark, str(tmp_path), output_dir=str(tmp_path), **options)
+    write(pa.Table.from_pylist(rows), arrival)
+    stored = stream_ingest_incidents(spark, str(tmp_path), output_dir=str(tmp_path), **options)
+    assert_rows(stored.select("dr_no", "lat"), [("1", "34.0"), ("2", None)])
+
+
+@pytest.mark.parametrize("column", ["update_id", "changed_at"])
+def test_a_typed_column_that_a_file_lacks_is_not_taken_for_null(spark, tmp_path, column):
+    arrival, entered = tmp_path / "status_updates.parquet/0.parquet", datetime(2021, 3, 2)
+    write_table(arrival, STATUS_UPDATES, [(1, "1", "UNK", entered, entered)])
+    pq.write_table(pq.read_table(arrival).drop_columns(column), arrival)
+    with pytest.raises(StreamingQueryException, match=f"lacks {column}"):
+        stream_case_status(spark, str(tmp_path))
+
+
+def test_a_flood_of_copies_is_thinned_in_lanes_without_python(spark):
+    copies = spark.range(0, 1_000, numPartitions=4).select(F.lit("same").alias("a"), (F.col("id") < 0).alias("b"))
+    plan = final_plan(first_arrivals(copies))
+    assert re.search(r"hashpartitioning\(_digest#\d+, _lane#", plan) and not re.search("Python|Arrow", plan)
+    assert_rows(first_arrivals(copies), [("same", False)])
+
+
 def test_a_running_stream_publishes_as_files_arrive(spark, tmp_path):
     published = KeyedTable(spark, f"{tmp_path}/live_victim_age_bands/table", "victims bigint", key=())
     inbox, assault = tmp_path / "incidents_2020s.parquet", listing(1, crm_cd_desc="AGGRAVATED ASSAULT")
