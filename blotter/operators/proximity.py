@@ -1,7 +1,7 @@
 """Joins on closeness in space or time, written as joins on equal keys.
 
-They ask for a sort-merge join. Both sides grow with the data and are often exploded, which Spark's size estimates
-don't see, so it might otherwise broadcast a side that is many times larger than it thinks.
+Where many rows crowd into one place and period, their pairs are shared among tasks in blocks. The inputs are read
+twice to find such keys, and should be stored.
 """
 
 import math
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from blotter.functions.clock import period_of
 from blotter.functions.geo import EARTH_RADIUS_M, haversine_m, unit_vector
 from blotter.operators.joins import as_lookup
+from blotter.operators.skew import join_in_blocks
 
 # A tile's side in search radii. Smaller tiles copy each row more often, larger ones bring more distant candidates.
 _TILE_SIDE = 4
@@ -54,7 +55,7 @@ def join_nearby(
         .withColumn("_tile", F.pmod(tile(F.col("site_lon")), tiles_in_belt))
     )
     return (
-        visitors.join(residents.hint("merge"), ["_tile", "_belt", *on])
+        join_in_blocks(visitors, residents, ["_tile", "_belt", *on])
         .where(F.abs(lat - F.col("site_lat")) <= reach)
         .where(F.lit(True) if where is None else where)
         .where(haversine_m("lat", "lon", "site_lat", "site_lon") <= radius_m)
@@ -77,8 +78,7 @@ def pairs_close_in_time(rows: DataFrame, identity: str, on: Sequence[str], secon
     length = 2 * seconds + 1
     others = prefixed(rows, "other_", keep=on).withColumn("_period", period_of("other_second", length))
     return (
-        rows.withColumn("_period", _each_period_within(seconds, length))
-        .join(others.hint("merge"), ["_period", *on])
+        join_in_blocks(rows.withColumn("_period", _each_period_within(seconds, length)), others, ["_period", *on])
         .where(F.col(identity) < F.col(f"other_{identity}"))
         .where(F.abs(F.col("second") - F.col("other_second")) <= seconds)
         .drop("_period")

@@ -55,6 +55,9 @@ def join_in_blocks(
     A key with more than `block_rows` rows on a side has its left rows hashed into bands and its right rows into
     stripes, and every band meets every stripe under a join key of its own. Each pair is still made exactly once.
     `sizes` saves counting the rows: it holds the keys that may be busy, with estimated `left_rows` and `right_rows`.
+
+    The join is by sort and merge. Its sides are often exploded, which Spark's size estimates don't see, so it might
+    otherwise broadcast one that is many times larger than it thinks.
     """
     tasks = shuffle_partitions(left.sparkSession)
     if sizes is None:
@@ -63,7 +66,7 @@ def join_in_blocks(
         sizes = sides.groupBy(*keys).agg(*counts)
     grids = checkpoint(_block_grids(sizes, keys, block_rows, most_blocks=8 * tasks))
     if grids.isEmpty():
-        return left.join(right, list(keys))
+        return left.join(right.hint("merge"), list(keys))
 
     grids, block = broadcast_if_small(grids), [*keys, "_band", "_stripe"]
 
@@ -75,7 +78,7 @@ def join_in_blocks(
         # With an explicit number, adaptive execution doesn't merge these few bytes into one task again.
         return placed.repartition(tasks, *block)
 
-    pairs = dealt_out(left, "_band", "_stripe").join(dealt_out(right, "_stripe", "_band"), block)
+    pairs = dealt_out(left, "_band", "_stripe").join(dealt_out(right, "_stripe", "_band").hint("merge"), block)
     return pairs.drop("_band", "_stripe")
 
 

@@ -7,7 +7,7 @@ summarise the burglaries of each point and period in one row, and compare with t
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.clock import DAY, period_of, to_seconds
+from blotter.functions.clock import DAY, HOUR, period_of, to_seconds
 from blotter.functions.parsing import parse_time
 from blotter.functions.text import mentions
 from blotter.functions.vocabulary import BURGLARY_KEYWORD
@@ -56,9 +56,8 @@ def _precursor_counts(timeline: DataFrame, metres: float, span: int) -> DataFram
     answer. Only where the span begins or ends among them is the site's timeline consulted.
     """
     timeline = timeline.withColumn("period", period_of("second", span))
-    sites = timeline.groupBy(*_SITE).agg(
-        *_first_and_last(), F.sum("burglaries").alias("total"), F.max("position").alias("latest")
-    )
+    figures = [*_first_and_last(), F.sum("burglaries").alias("total"), F.max("position").alias("latest")]
+    sites = checkpoint(timeline.groupBy(*_SITE).agg(*figures))
     second, first, last = F.col("second"), F.col("site_first"), F.col("site_last")
     overlaps = (first < second) & (last >= second - span)
     is_cut = (last >= second) | (first < second - span)
@@ -75,24 +74,42 @@ def _precursor_counts(timeline: DataFrame, metres: float, span: int) -> DataFram
 def _cut_to_span(totals: DataFrame, timeline: DataFrame, span: int) -> DataFrame:
     """Reduce a site's totals to the part within the span, by reading its running count where the span cuts it.
 
-    A moment's span covers the start of its own period and the end of the period before.
+    A moment's span covers the start of its own period and the end of the period before. However many neighbours ask
+    about a second of a site, it is looked up once.
     """
     in_own_period = F.col("site.period") == period_of("second", span)
     questions = totals.withColumn("at", F.col("second") - F.when(in_own_period, 0).otherwise(span))
+    answers = as_lookup(_running_counts(timeline, questions.select("site", "at").distinct()))
+    earlier = F.col("earlier")
+    return questions.join(answers, ["site", "at"]).select(
+        *_MOMENT,
+        F.when(in_own_period, earlier).otherwise(F.col("precursors") - earlier).alias("precursors"),
+        F.when(in_own_period, F.col("last_earlier")).otherwise(F.col("latest")).alias("latest"),
+    )
+
+
+def _running_counts(timeline: DataFrame, asked: DataFrame) -> DataFrame:
+    """For each `site` and second `at`: the site's `earlier` burglaries, and the position of the `last_earlier`.
+
+    A site's timeline is cut into hours, and each hour starts from the totals of those before it.
+    """
     events = timeline.select(F.struct(*_SITE).alias("site"), F.col("second").alias("at"), "burglaries", "position")
-    # A question has no `burglaries`, so it sorts before an event of the same second and doesn't count it.
-    questions_first = Window.partitionBy("site.period", "site.lat", "site.lon").orderBy("at", "burglaries")
-    so_far = questions_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier = F.sum("burglaries").over(so_far)
-    return (
-        questions.unionByName(events, allowMissingColumns=True)
-        .select(
-            *_MOMENT,
-            F.when(in_own_period, earlier).otherwise(F.col("precursors") - earlier).alias("precursors"),
-            F.when(in_own_period, F.max("position").over(so_far)).otherwise(F.col("latest")).alias("latest"),
-        )
-        .where(F.isnotnull("second"))
+    relevant = events.join(asked.select("site").distinct(), "site", "left_semi")
+    rows = asked.unionByName(relevant, allowMissingColumns=True).fillna(0, ["burglaries"])
+    rows = checkpoint(rows.withColumn("hour", period_of("at", HOUR)))
+    hours_before = Window.partitionBy("site").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = rows.groupBy("site", "hour").agg(
+        F.coalesce(F.sum(F.sum("burglaries")).over(hours_before), F.lit(0)).alias("carried"),
+        F.max(F.max("position")).over(hours_before).alias("last_carried"),
     )
+    # A question has no `burglaries`, so it sorts before an event of the same second and doesn't count it.
+    so_far = Window.partitionBy("site", "hour").orderBy("at", "burglaries")
+    answers = {
+        "earlier": F.col("carried") + F.sum("burglaries").over(so_far),
+        "last_earlier": F.greatest("last_carried", F.max("position").over(so_far)),
+    }
+    answered = rows.join(carried, ["site", "hour"]).withColumns(answers)
+    return answered.where(F.col("burglaries") == 0).select("site", "at", *answers)
 
 
 def burglary_series(
@@ -122,7 +139,7 @@ def _links(uses: DataFrame, metres: float, span: int) -> DataFrame:
     groups = uses.groupBy(*group).agg(F.min("dr_no").alias("leader"), F.count("*").alias("members"))
     leaders = as_lookup(groups.where(F.col("members") > 1).drop("members"))
     led = uses.join(leaders, group, "left").withColumn("leader", F.coalesce("leader", "dr_no"))
-    points = led.groupBy("leader", "mo_code", *_SITE).agg(*_first_and_last())
+    points = checkpoint(led.groupBy("leader", "mo_code", *_SITE).agg(*_first_and_last()))
     linked = (F.col("leader") != F.col("site_leader")) & (F.col("first") - F.col("site_last") <= span)
     between = join_nearby(_also_in_period_before(points), points, metres, ["period", "mo_code"], linked)
     return led.select("dr_no", "leader").union(between.select("leader", "site_leader")).toDF("a", "b")
