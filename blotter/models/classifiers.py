@@ -29,6 +29,9 @@ _AGE_EDGES = (0, 1, 13, 18, 25, 35, 45, 55, 65, 80, 110)
 # The ridge penalty over the whole training set. It halves the effect of a fact that only about 20 listings have.
 _RIDGE = 5
 
+# The regression stops when its loss changes by less than this share, and on nothing else.
+_TOLERANCE, _UNLIMITED = 1e-6, 2**31 - 1
+
 
 def predict_case_closure(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Learn how likely a case is to be closed by logistic regression, and score the later extract's new reports.
@@ -46,7 +49,8 @@ def predict_case_closure(spark: SparkSession, data_dir: str, *, output_dir: str
     labelled = checkpoint(training.select(F.col("closed").cast("double").alias("label"), "facts"))
     if not (examples := labelled.count()):
         raise ValueError(f"{EARLIER_EXTRACT.name} has no listing to learn from")
-    regression = LogisticRegression(regParam=_RIDGE / examples, standardization=False, maxIter=12)
+    regression = LogisticRegression(regParam=_RIDGE / examples, standardization=False)
+    regression.setTol(_TOLERANCE).setMaxIter(_UNLIMITED)
     model = _saved_and_loaded(Pipeline(stages=[_hasher(), regression]).fit(labelled), folder)
 
     probability = vector_to_array(F.col("probability"))[1].alias("probability")
@@ -58,11 +62,13 @@ def predict_case_closure(spark: SparkSession, data_dir: str, *, output_dir: str
     return scored
 
 
-def suggest_offence(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def suggest_offence(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, max_offences: int = 1_000
+) -> DataFrame:
     """Learn offences from method and circumstances by naive Bayes, and suggest one for each new report's listings.
 
     A suggestion fills the gap where `offence` is null, and hints at miscoding where it differs. Saves the model and
-    its share of right suggestions.
+    its share of right suggestions. The model takes 128 KiB per offence, so more than `max_offences` are refused.
     """
     folder = f"{output_folder(spark, output_dir)}/offence_model"
     training, new = (
@@ -70,8 +76,10 @@ def suggest_offence(spark: SparkSession, data_dir: str, *, output_dir: str | Non
         for rows in _training_and_new_rows(spark, data_dir)
     )
     training = training.where(F.isnotnull("offence"))
-    if training.isEmpty():
+    if not (offences := training.select("offence").distinct().count()):
         raise ValueError(f"{EARLIER_EXTRACT.name} has no offence to learn from")
+    if offences > max_offences:
+        raise ValueError(f"{EARLIER_EXTRACT.name} has {offences} different offences; tidy them or raise max_offences")
     numbering = StringIndexer(inputCol="offence", outputCol="label").fit(training)
     naming = IndexToString(inputCol="prediction", outputCol="suggested_offence", labels=numbering.labels)
     pipeline = Pipeline(stages=[_hasher(), NaiveBayes(smoothing=0.1), naming])

@@ -5,21 +5,24 @@ and trend from the area. An area departs from the regional pattern only as far a
 Everything is fitted by sums over one row per area and month.
 """
 
+import json
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.clock import each_month, month_of
+from blotter.functions.clock import month_of
 from blotter.functions.parsing import parse_date
 from blotter.operators.parsed import keep_parsed
 from blotter.sources.readers import read_incidents
 from blotter.sources.workspace import checkpoint, output_folder
 from blotter.sources.writers import write_metrics
 
-_HISTORY_YEARS = 12
 _HALF_LIFE_YEARS = 5
 
+# The records begin with the first month that has this share of a typical month's listings.
+_RECORDS_BEGIN_AT = 0.25
+
 # The listings in a calendar month at which the data get half the say: against a flat season for the region, and against
 # the regional season for an area.
 _REGION_PRIOR = 30
@@ -58,24 +61,24 @@ def forecast_area_incidents(
 def forecast_year(counts: DataFrame, year: int) -> DataFrame:
     """`forecast_rows` for each month of `year` and each area with earlier `actual_rows`. Later counts are ignored."""
     past = counts.where(F.year("month_start") < year)
-    recent = past.where(F.year("month_start") >= year - _HISTORY_YEARS)
-    regional = dict(recent.groupBy("month_start").agg(F.sum("actual_rows")).collect())
-    last_month = date(year - 1, 12, 1)
-    first_month = min(regional, default=last_month)
-    season = F.element_at(F.lit(_seasonal_factors(regional, first_month, year)), F.month("month_start"))
+    regional = dict(past.groupBy("month_start").agg(F.sum("actual_rows")).collect())
+    coverage, last_month = _coverage(regional, year), date(year - 1, 12, 1)
+    season = F.element_at(F.lit(_seasonal_factors(regional, coverage)), F.month("month_start"))
     is_past = F.year("month_start") < year
+    calendar = coverage | {date(year, month, 1): 0.0 for month in range(1, 13)}
+    listed = json.dumps([{"month_start": str(start), "coverage": share} for start, share in calendar.items()])
     months = (
         past.select("area_name")
         .distinct()
-        .withColumn("month_start", each_month(F.lit(first_month), F.lit(date(year, 12, 1))))
-        .join(recent, ["area_name", "month_start"], "left")
+        .select("*", F.inline(F.from_json(F.lit(listed), "array<struct<month_start: date, coverage: double>>")))
+        .join(past, ["area_name", "month_start"], "left")
         .withColumn("actual_rows", F.when(is_past, F.coalesce("actual_rows", F.lit(0))))
         .withColumns({"x": F.months_between("month_start", F.lit(last_month)) / 12, "y": F.col("actual_rows") / season})
     )
 
     def total_in_calendar_month(column: str) -> Column:
         same_month = Window.partitionBy("area_name", F.month("month_start"))
-        return F.sum(F.when(is_past, F.col(column)).otherwise(0)).over(same_month) + _AREA_PRIOR
+        return F.sum(F.when(is_past, F.col(column) * F.col("coverage")).otherwise(0)).over(same_month) + _AREA_PRIOR
 
     departure = total_in_calendar_month("actual_rows") / total_in_calendar_month("expected")
     return (
@@ -86,12 +89,27 @@ def forecast_year(counts: DataFrame, year: int) -> DataFrame:
     )
 
 
-def _seasonal_factors(regional: dict[date, int], first_month: date, year: int) -> list[float]:
+def _coverage(regional: dict[date, int], year: int) -> dict[date, float]:
+    """How much each past month counts: fully once the records have begun, and before that by its few listings.
+
+    So every listing has a say, but a stray date doesn't turn the decades after it into months without incidents.
+    """
+    typical = sum(listings**2 for listings in regional.values()) / max(sum(regional.values()), 1)
+    recorded = (start for start, listings in regional.items() if listings >= _RECORDS_BEGIN_AT * typical)
+    first = min(recorded, default=date(year - 1, 12, 1))
+    since = (date(past, month, 1) for past in range(first.year, year) for month in range(1, 13))
+    strays = {start: listings / typical for start, listings in regional.items() if start < first}
+    return strays | {start: 1.0 for start in since if start >= first}
+
+
+def _seasonal_factors(regional: dict[date, int], coverage: dict[date, float]) -> list[float]:
     """For January to December, the region's listings in that month relative to an average month."""
-    starts = ([date(past, month, 1) for past in range(first_month.year, year)] for month in range(1, 13))
-    by_month = [[regional.get(start, 0) for start in of_month if start >= first_month] for of_month in starts]
-    average = sum(map(sum, by_month)) / sum(map(len, by_month))
-    return [(sum(seen) + _REGION_PRIOR) / (average * len(seen) + _REGION_PRIOR) for seen in by_month]
+    listings, months = [0.0] * 12, [0.0] * 12
+    for start, share in coverage.items():
+        listings[start.month - 1] += share * regional.get(start, 0)
+        months[start.month - 1] += share
+    average = sum(listings) / sum(months)
+    return [(seen + _REGION_PRIOR) / (average * count + _REGION_PRIOR) for seen, count in zip(listings, months)]
 
 
 def _with_trend(months: DataFrame) -> DataFrame:
@@ -100,7 +118,7 @@ def _with_trend(months: DataFrame) -> DataFrame:
     A slope that noise could explain is damped, and less than a year of months gives none.
     """
     x, y, area = F.col("x"), F.col("y"), Window.partitionBy("area_name")
-    weight = F.when(y.isNotNull(), F.pow(F.lit(2.0), x / _HALF_LIFE_YEARS))
+    weight = F.when(y.isNotNull(), F.col("coverage") * F.pow(F.lit(2.0), x / _HALF_LIFE_YEARS))
 
     def mean(value: Column) -> Column:
         return F.sum(weight * value).over(area) / F.sum(weight).over(area)

@@ -1,9 +1,7 @@
 """Styles of offending, discovered from the method codes alone.
 
-A report has about three codes, too few for topic models that learn report by report. The biterm model (Yan, Guo, Lan
-and Cheng, WWW 2013) learns instead from how often two codes occur together anywhere. Spark counts those pairs over
-all reports and then scores all reports; the fit in between sees only the table of counts, whose size is fixed by the
-vocabulary. So the styles don't depend on how the data is partitioned.
+A report has about three codes, too few for topic models that learn report by report. The biterm model learns instead
+from how often two codes occur together anywhere. Every code takes part, however rare.
 """
 
 from typing import NamedTuple
@@ -14,22 +12,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.models.biterms import fit_topics
 from blotter.operators.itemsets import frequent_itemsets
-from blotter.operators.ranking import top_per_group
+from blotter.operators.joins import as_lookup
+from blotter.operators.ranking import number_rows, top_per_group
 from blotter.plans.methods.combinations import as_code_pairs, report_methods
 from blotter.plans.methods.dictionary import read_definitions
 from blotter.sources.readers import read_incidents
 from blotter.sources.workspace import checkpoint, output_folder
 from blotter.sources.writers import write_parquet
 
-_STARTS = 3
-_FITTING_STEPS = 150
-_MIXING_STEPS = 4
 _CODES_IN_NAME = 3
 
-# Pairs credited to every code in every style, and codes' worth of weight that the overall shares have in a mix.
-_CODE_PRIOR = 0.01
-_MIX_PRIOR = 0.5
+# The codes' worth of weight that the overall shares have in a report's mix, and the change at which that is settled.
+_MIX_PRIOR, _MIX_TOLERANCE = 0.5, 1e-3
 
 
 class Styles(NamedTuple):
@@ -46,17 +42,17 @@ def method_profiles(
     *,
     output_dir: str | None = None,
     styles: int = 24,
-    vocabulary_size: int = 2_000,
     seed: int = 1,
+    max_weights: int = 20_000_000,
 ) -> DataFrame:
     """Find recurring styles in the method codes by topic modelling, and give each report with codes its mix of them.
 
     Styles are numbered from 1, commonest first. `style_mix` holds a share for each and adds up to 1; `main_style` has
-    the greatest `main_share`, and `style_name` describes its most typical codes. Codes rarer than the
-    `vocabulary_size` commonest say nothing about style. Saves the weight of every code in every style.
+    the greatest `main_share`, and `style_name` describes its most typical codes. Saves the weight of every code in
+    every style. Each task holds these weights, so the job refuses to start on more than `max_weights`.
     """
     methods = checkpoint(report_methods(read_incidents(spark, data_dir, "dr_no", "mocodes")))
-    model = _fit(*_pair_counts(methods, vocabulary_size), styles, seed)
+    model = _fit(methods, styles, seed, max_weights)
     described = _as_table(spark, model).join(read_definitions(spark, data_dir), "mo_code", "left")
     stored = write_parquet(described.drop("dictionary_lines"), f"{output_folder(spark, output_dir)}/method_styles")
     return (
@@ -68,52 +64,38 @@ def method_profiles(
     )
 
 
-def _pair_counts(methods: DataFrame, vocabulary_size: int) -> tuple[pa.Array, np.ndarray]:
-    """The vocabulary, and the symmetric matrix of the reports that hold both of two codes."""
+def _fit(methods: DataFrame, styles: int, seed: int, max_weights: int) -> Styles:
     singles, pairs = frequent_itemsets(methods, min_count=1, max_size=2)
-    vocabulary = singles.orderBy(F.desc("sets"), "itemset").limit(vocabulary_size).select("itemset")
-    codes = vocabulary.toArrow()["itemset"].combine_chunks()
-    if len(codes) == 0:
+    if not (vocabulary := singles.count()):
         raise ValueError("The extracts have no method code to learn from")
-    known_pairs = as_code_pairs(pairs)
-    for side in ("code_a", "code_b"):
-        known_pairs = known_pairs.join(vocabulary.toDF(side), side, "left_semi")
-    counted = known_pairs.toArrow()
-    counts = np.zeros((len(codes), len(codes)))
-    counts[pc.index_in(counted["code_a"], codes), pc.index_in(counted["code_b"], codes)] = counted["together"]
-    return codes, counts + counts.T
-
-
-def _fit(codes: pa.Array, counts: np.ndarray, styles: int, seed: int) -> Styles:
-    """Expectation–maximisation from a few random starts, of which the one that explains the counts best is kept."""
-    random, fits = np.random.default_rng(seed), []
-    for _ in range(_STARTS):
-        credit = random.uniform(0.5, 1.5, (len(codes), styles))
-        for _ in range(_FITTING_STEPS):
-            shares, weights = credit.sum(axis=0) / credit.sum(), credit / credit.sum(axis=0)
-            pair_chances = (weights * shares) @ weights.T
-            credit = weights * shares * ((counts / pair_chances) @ weights) + _CODE_PRIOR
-        fits.append(((counts * np.log(pair_chances)).sum(), shares, weights))
-    _, shares, weights = max(fits, key=lambda fit: fit[0])
+    if vocabulary * styles > max_weights:
+        raise ValueError(f"{vocabulary} codes in {styles} styles are too many; tidy the codes or raise max_weights")
+    numbers = as_lookup(number_rows(singles, ["itemset"]).select("itemset", (F.col("position") - 1).alias("number")))
+    numbered = as_code_pairs(pairs)
+    for side in "ab":
+        numbered = numbered.join(numbers.toDF(f"code_{side}", side), f"code_{side}")
+    shares, weights = fit_topics(numbered, vocabulary, styles, seed)
+    codes = numbers.toArrow().sort_by("number")["itemset"].combine_chunks()
     commonest_first = np.argsort(-shares, kind="stable")
     return Styles(codes, shares[commonest_first], weights[:, commonest_first])
 
 
 def _style_mix(model: Styles) -> Column:
     """Divide each of a report's codes among the styles by the report's mix, take the mix from that, and repeat."""
-    unknown_code = len(model.codes)
-    weights = np.vstack([model.code_weights, np.ones_like(model.shares)])
 
     @F.arrow_udf("array<double>")
     def mix_of(items: pa.Array) -> pa.Array:
         sizes = items.value_lengths().to_numpy()
-        evidence = weights[pc.index_in(items.flatten(), model.codes).fill_null(unknown_code)]
-        mix = np.tile(model.shares, (len(items), 1))
-        for _ in range(_MIXING_STEPS):
-            credit = evidence * np.repeat(mix, sizes, axis=0)
+        evidence = model.code_weights[pc.index_in(items.flatten(), model.codes)]
+        mix, unsettled = np.tile(model.shares, (len(items), 1)), np.arange(len(items))
+        while len(unsettled):
+            credit = evidence * np.repeat(mix[unsettled], sizes, axis=0)
             credit /= credit.sum(axis=1, keepdims=True)
-            mix = np.add.reduceat(credit, sizes.cumsum() - sizes) + _MIX_PRIOR * model.shares
-        mix /= mix.sum(axis=1, keepdims=True)
+            revised = np.add.reduceat(credit, sizes.cumsum() - sizes) + _MIX_PRIOR * model.shares
+            revised /= revised.sum(axis=1, keepdims=True)
+            moving = np.abs(revised - mix[unsettled]).max(axis=1) > _MIX_TOLERANCE
+            mix[unsettled] = revised
+            unsettled, evidence, sizes = unsettled[moving], evidence[np.repeat(moving, sizes)], sizes[moving]
         return pa.ListArray.from_arrays(np.arange(0, mix.size + 1, len(model.shares)), mix.ravel())
 
     return mix_of("items")

@@ -5,6 +5,7 @@ from datetime import date
 from random import Random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
 
@@ -27,6 +28,19 @@ def test_closure_is_predicted_well_on_new_reports(spark, tmp_path):
     assert metrics == {"scored_rows": len(scored), "area_under_roc": pytest.approx(area_under_roc, abs=1e-3)}
 
 
+def test_the_regression_runs_until_it_has_converged(spark, tmp_path):
+    earlier = pq.read_table(f"{sample_dir('sf0.001')}/incidents_2010s.parquet").to_pylist()
+    again = [{**row, "dr_no": "again"} for row in earlier]
+    scored = predict_case_closure(spark, data_folder(tmp_path, incidents_2010s=earlier, incidents_2020s=again))
+    # At the optimum, the probabilities of the training rows add up to their closures.
+    assert np.mean([closed - probability for _, closed, probability in tuples(scored)]) == pytest.approx(0, abs=1e-4)
+
+
+def test_too_many_offences_are_refused_before_they_are_gathered(spark, awkward_dir):
+    with pytest.raises(ValueError, match="max_offences"):
+        suggest_offence(spark, awkward_dir, max_offences=3)
+
+
 def test_every_awkward_row_is_scored_and_its_status_has_no_say(spark, tmp_path):
     tables = awkward_tables(1)
     twins = [listing("twin", status_desc=status) for status in ("Juv Other", "UNK", None)]
@@ -85,7 +99,18 @@ def test_the_forecast_follows_trend_and_season_and_ignores_the_future(spark):
     forecasts = {(area, month.month): value for area, month, value in tuples(forecast_year(counts, 2025))}
     wanted = {(area, month): truth(growth, 2025, month) for area, growth in growths.items() for month in range(1, 13)}
     wanted |= {("long gone", month): 0 for month in range(1, 13)}
-    assert forecasts == pytest.approx(wanted, rel=0.02)
+    assert forecasts == pytest.approx(wanted, rel=0.02, abs=1e-6)
+
+
+def test_the_oldest_year_has_a_say_and_a_stray_date_next_to_none(spark):
+    def forecast(in_2010, strays=()):
+        months = [date(year, month, 1) for year in range(2010, 2025) for month in range(1, 13)]
+        rows = [*(("Fen", month, in_2010 if month.year == 2010 else 100) for month in months), *strays]
+        counts = spark.createDataFrame(rows, "area_name string, month_start date, actual_rows bigint")
+        return [value for *_, value in tuples(forecast_year(counts, 2025))]
+
+    assert forecast(100, [("Fen", date(1969, 12, 1), 1)]) == pytest.approx([100] * 12, rel=0.002)
+    assert all(90 < value < 99 for value in forecast(200))
 
 
 def test_a_large_area_keeps_a_season_of_its_own(spark):
@@ -127,6 +152,23 @@ def test_planted_styles_are_recovered(spark, tmp_path):
     assert named == {(style, " / ".join([style] * 3)): 150 for style in planted}
 
 
+def test_a_style_is_found_among_the_rarest_of_over_two_thousand_codes(spark, tmp_path):
+    random, planted = Random(2), {"door": (1_050, 4_000), "fraud": (1_050, 4_000), "rare": (100, 90)}
+    rows = [
+        listing(f"{style} {n}", mocodes=" ".join(f"{style}{code}" for code in random.sample(range(codes), 5)))
+        for style, (codes, reports) in planted.items()
+        for n in range(reports)
+    ]
+    uses = Counter(code for row in rows for code in row["mocodes"].split())
+    assert sum(code.startswith("rare") for code, _ in uses.most_common(2_000)) == 0
+
+    data_dir = data_folder(tmp_path, incidents_2010s=rows)
+    found = tuples(method_profiles(spark, data_dir, styles=3).select("dr_no", "main_style"))
+    assert {dr_no for dr_no, style in found if style == 3} == {f"rare {n}" for n in range(90)}
+    with pytest.raises(ValueError, match="max_weights"):
+        method_profiles(spark, data_dir, styles=3, max_weights=6_000)
+
+
 def test_styles_tell_offences_apart_although_they_never_saw_one(spark):
     data_dir = sample_dir("sf0.01")
     offences = dict(query_views(data_dir, "SELECT dr_no, upper(crm_cd_desc) FROM parsed WHERE len(codes) > 0"))
