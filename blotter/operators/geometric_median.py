@@ -2,13 +2,13 @@
 
 Iterating over the points themselves would take dozens of passes. Instead, one pass condenses each group into a
 summary of bounded size, laid out in rings and sectors around the current guess: fine near it, where detail moves the
-median, and coarse far away. A task solves the summary, and the next pass measures the true mean at the new guess
-while it builds a sharper summary around it. Two or three passes usually settle all groups.
+median, and coarse far away. A task finds the summary's best site on the whole globe, and the next pass measures the
+true mean at that guess while it builds a sharper summary around it. Two or three passes usually settle all groups.
 """
 
-import logging
 import math
 from functools import reduce
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -21,8 +21,6 @@ from blotter.operators.parsed import with_computed
 from blotter.operators.sphere import to_degrees, to_vectors
 from blotter.sources.workspace import checkpoint
 
-log = logging.getLogger(__name__)
-
 # A summary cell spans this share of its distance from the guess. From a decimetre to half the globe that makes
 # 383 rings of 126 sectors, so no summary has more than 50,000 rows.
 _CELL_SPAN = 0.05
@@ -31,28 +29,25 @@ _INNER_RING_M = 0.1
 # A group is settled when its summary promises less than this gain: a share of the mean, plus a few centimetres.
 _RELATIVE_GAIN = 2e-5
 _ABSOLUTE_GAIN_M = 0.05
-_MAX_PASSES = 12
 
 
-def geometric_medians(points: DataFrame, key: str) -> DataFrame:
+def geometric_medians(points: DataFrame, key: str, max_passes: int = 100) -> DataFrame:
     """Per non-null text `key`: the total `weight`, `site_lat`, `site_lon` and the true `mean_m` from that site.
 
-    `points` has `lat`, `lon` and an integer `weight`. It is read once per pass and should be stored.
+    `points` has `lat`, `lon` and an integer `weight`. It is read once per pass and should be stored. Only settled
+    sites are returned; should one still be improving after `max_passes`, that is a RuntimeError.
     """
     middle = [F.percentile_approx(axis, 0.5, 100).alias(f"site_{axis}") for axis in ("lat", "lon")]
     guesses = as_lookup(points.groupBy(key).agg(*middle))
     finished = []
-    for _ in range(_MAX_PASSES):
+    for _ in range(max_passes):
         verdicts = checkpoint(_judge_guesses(points.join(guesses, key), key))
         finished.append(verdicts.where("settled"))
         moving = verdicts.where(~F.col("settled"))
         if moving.isEmpty():
-            break
+            return reduce(DataFrame.union, finished).select(key, "weight", "site_lat", "site_lon", "mean_m")
         guesses = broadcast_if_small(moving.select(key, "next_lat", "next_lon").toDF(key, "site_lat", "site_lon"))
-    else:
-        log.warning("%d sites were still improving after %d passes", moving.count(), _MAX_PASSES)
-        finished.append(moving)
-    return reduce(DataFrame.union, finished).select(key, "weight", "site_lat", "site_lon", "mean_m")
+    raise RuntimeError(f"{guesses.count()} sites were still improving after {max_passes} passes")
 
 
 def _judge_guesses(points: DataFrame, key: str) -> DataFrame:
@@ -83,49 +78,51 @@ def _solve_summary(group: tuple[str, float, float], summary: pd.DataFrame) -> pd
     weight = summary["weight"].sum()
     shares = summary["weight"].to_numpy() / weight
     guess = to_vectors(site_lat, site_lon)[0]
-
-    def mean_angle(site: np.ndarray) -> float:
-        return shares @ _angles(cells, site)
-
-    starts = [guess]
-    # Within 45° of the guess the mean distance has a single valley. Beyond, it may have several.
-    if _angles(cells, guess).max() > math.pi / 4:
-        starts += sorted([*cells[np.argsort(-shares)[:200]], *_globe_lattice(500)], key=mean_angle)[:12]
-    best = min((_descend(cells, shares, start) for start in starts), key=mean_angle)
+    best, gain = _best_site(cells, shares, guess)
     mean_m = summary["metres"].sum() / weight
-    settled = (mean_angle(guess) - mean_angle(best)) * EARTH_RADIUS_M <= mean_m * _RELATIVE_GAIN + _ABSOLUTE_GAIN_M
+    settled = gain * EARTH_RADIUS_M <= mean_m * _RELATIVE_GAIN + _ABSOLUTE_GAIN_M
     return pd.DataFrame([(*group, weight, mean_m, *to_degrees(best), settled)])
 
 
-def _descend(cells: np.ndarray, shares: np.ndarray, site: np.ndarray) -> np.ndarray:
-    """Weiszfeld's iteration on the sphere.
+def _best_site(cells: np.ndarray, shares: np.ndarray, guess: np.ndarray) -> tuple[np.ndarray, float]:
+    """The site with the least mean angle to the cells, and what it gains over the guess, by branch and bound.
 
-    The cell that pulls hardest is kept out of the average and handled exactly. The site can then land on that cell,
-    or leave it, in one step; the plain iteration would creep towards it and divide by zero on arrival.
+    The globe is cut into eight triangles. Any that might hold a better site than the best so far is cut into four,
+    until none is left. So no valley is missed, however many there are.
+    """
+    best, (at_guess,) = guess, _means_and_bounds(cells, shares, guess[None], np.zeros(1))[0]
+    least, triangles = at_guess, np.array([np.diag(signs) for signs in product((-1.0, 1.0), repeat=3)])
+    while len(triangles):
+        centres = _normalised(triangles.sum(axis=1))
+        radii = _angles(triangles - centres[:, None]).max(axis=1)
+        blocks = np.array_split(np.arange(len(centres)), math.ceil(len(centres) * len(cells) / 500_000))
+        means, bounds = np.hstack([_means_and_bounds(cells, shares, centres[some], radii[some]) for some in blocks])
+        if means.min() < least:
+            best, least = centres[means.argmin()], means.min()
+        promising = bounds < least - (least * _RELATIVE_GAIN + _ABSOLUTE_GAIN_M / EARTH_RADIUS_M) / 2
+        a, b, c = triangles[promising].transpose(1, 0, 2)
+        ab, bc, ca = _normalised(a + b), _normalised(b + c), _normalised(c + a)
+        triangles = np.hstack([(a, ab, ca), (b, bc, ab), (c, ca, bc), (ab, bc, ca)]).transpose(1, 0, 2)
+    return best, at_guess - least
+
+
+def _means_and_bounds(cells: np.ndarray, shares: np.ndarray, sites: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """Each site's mean angle to the cells, and a lower bound on that of any site within its radius.
+
+    The angle to a cell lies above its tangent plane within a quarter turn, and beyond bends below by its cotangent.
     """
-    for _ in range(500):
-        angles = _angles(cells, site)
-        sideways = cells - np.outer(cells @ site, site)
-        offsets = sideways * (angles / np.maximum(np.linalg.norm(sideways, axis=1), 1e-15))[:, None]
-        pulls = shares / np.maximum(angles, 1e-12)
-        hardest = pulls.argmax()
-        pulls[hardest] = 0
-        away = pulls @ (offsets - offsets[hardest])
-        excess = np.linalg.norm(away) - shares[hardest]
-        step = offsets[hardest] + (away / np.linalg.norm(away) * excess / pulls.sum() if excess > 0 else 0)
-        length = np.linalg.norm(step)
-        site = site * np.cos(length) + step * np.sinc(length / np.pi)
-        site /= np.linalg.norm(site)
-        if length <= 1e-7 * (shares @ angles) + 1e-12:
-            break
-    return site
-
-
-def _angles(cells: np.ndarray, site: np.ndarray) -> np.ndarray:
-    return 2 * np.arcsin(np.minimum(np.linalg.norm(cells - site, axis=1) / 2, 1))
-
-
-def _globe_lattice(count: int) -> np.ndarray:
-    """Points spread evenly over the globe, along a spiral that turns by the golden angle."""
-    steps = np.arange(count) + 0.5
-    return to_vectors(np.degrees(np.arcsin(1 - 2 * steps / count)), steps * 180 * (3 - math.sqrt(5)))
+    chords, radii = cells - sites[:, None], radii[:, None]
+    angles = _angles(chords)
+    directions = _normalised(chords - np.einsum("sck,sk->sc", chords, sites)[..., None] * sites[:, None])
+    farthest = np.clip(angles + radii, math.pi / 2, math.pi)
+    bends = np.minimum(np.tan(farthest - math.pi / 2) * radii**2 / 2, 2 * radii)
+    means, slopes = angles @ shares, np.linalg.norm(shares @ directions, axis=1)
+    return np.stack([means, means - radii[:, 0] * slopes - bends @ shares])
+
+
+def _angles(chords: np.ndarray) -> np.ndarray:
+    return 2 * np.arcsin(np.minimum(np.linalg.norm(chords, axis=-1) / 2, 1))
+
+
+def _normalised(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), 1e-300)

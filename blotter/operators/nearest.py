@@ -17,45 +17,51 @@ from blotter.sources.workspace import checkpoint
 _FIRST_SEARCH_RADIUS_M = 1_000
 
 
-def with_nearest_site(rows: DataFrame, sites: DataFrame, identity: str, ship_up_to: int = 1_000) -> DataFrame:
+def with_nearest_site(
+    rows: DataFrame, sites: DataFrame, identity: str, ship_up_to: int = 1_000, other_than: str | None = None
+) -> DataFrame:
     """Add the `identity` (a bigint) of the site nearest to each row; ties go to the lowest.
 
-    Both sides have a valid `lat` and `lon`. Without any site, no row is returned. Up to `ship_up_to` sites are sent
-    to every task, and the rows aren't shuffled. More are searched by spatial joins of growing radius.
+    Both sides have a valid `lat` and `lon`. The column `other_than` may name a site that its row passes over. Without
+    any site to choose, no row is returned. Up to `ship_up_to` sites are sent to every task, and the rows aren't
+    shuffled. More are searched by spatial joins of growing radius.
     """
-    sites = sites.select(identity, "lat", "lon")
+    sites, asked = sites.select(identity, "lat", "lon"), ["lat", "lon", *filter(None, [other_than])]
     shipped = sites.take(ship_up_to + 1)
-    if not shipped:
+    if len(shipped) <= bool(other_than):
         return rows.withColumn(identity, F.lit(None).cast("bigint")).where(F.lit(False))
     if len(shipped) <= ship_up_to:
-        return rows.withColumn(identity, _nearest_of(sorted(shipped)))
-    return rows.join(as_lookup(_search(rows.select("lat", "lon").distinct(), sites, identity)), ["lat", "lon"])
+        return rows.withColumn(identity, _nearest_of(sorted(shipped), asked))
+    return rows.join(as_lookup(_search(rows.select(asked).distinct(), sites, identity, other_than)), asked)
 
 
-def _nearest_of(sites: list[Row]) -> Column:
+def _nearest_of(sites: list[Row], asked: list[str]) -> Column:
     identities, site_lat, site_lon = map(np.array, zip(*sites))
     directions = to_vectors(site_lat, site_lon).T
 
     @F.pandas_udf("bigint")
-    def nearest(lat: pd.Series, lon: pd.Series) -> pd.Series:
-        lat, lon = lat.to_numpy(), lon.to_numpy()
+    def nearest(*columns: pd.Series) -> pd.Series:
+        lat, lon, *passed_over = (column.to_numpy() for column in columns)
         cosines = to_vectors(lat, lon) @ directions
+        for other_than in passed_over:
+            cosines[other_than[:, None] == identities] = -np.inf
         # Cosines are quick but too coarse for near ties, so they only draw up the shortlist.
         row, site = np.nonzero(cosines >= cosines.max(axis=1, keepdims=True) - 1e-14)
         ranked = np.lexsort((site, haversine(lat[row], lon[row], site_lat[site], site_lon[site]), row))
         return pd.Series(identities[site[ranked[np.searchsorted(row, np.arange(len(lat)))]]])
 
     # Declared non-null, the result is spared the filter that a later join would evaluate it a second time for.
-    return F.coalesce(nearest("lat", "lon"), F.lit(sites[0][0]).cast("bigint"))
+    return F.coalesce(nearest(*asked), F.lit(sites[0][0]).cast("bigint"))
 
 
-def _search(points: DataFrame, sites: DataFrame, identity: str) -> DataFrame:
+def _search(points: DataFrame, sites: DataFrame, identity: str, other_than: str | None) -> DataFrame:
     """A point with any site within the radius has its nearest among them; the other points look farther."""
     order = [haversine_m("lat", "lon", "site_lat", "site_lon"), f"site_{identity}"]
+    eligible = F.col(other_than) != F.col(f"site_{identity}") if other_than else None
     pending, found, radius_m = checkpoint(points), [], _FIRST_SEARCH_RADIUS_M
     while not found or not pending.isEmpty():
-        nearest = first_per_key(join_nearby(pending, sites, radius_m), ["lat", "lon"], order)
-        found.append(checkpoint(nearest.select("lat", "lon", F.col(f"site_{identity}").alias(identity))))
-        pending = checkpoint(pending.join(found[-1], ["lat", "lon"], "left_anti"))
+        nearest = first_per_key(join_nearby(pending, sites, radius_m, where=eligible), points.columns, order)
+        found.append(checkpoint(nearest.select(*points.columns, F.col(f"site_{identity}").alias(identity))))
+        pending = checkpoint(pending.join(found[-1], points.columns, "left_anti"))
         radius_m *= 4
     return reduce(DataFrame.union, found)

@@ -4,6 +4,7 @@ An area belongs to the division of the same name in upper case, untrimmed. A clo
 doesn't count here; `siting` looks across the borders.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,9 @@ from blotter.sources.writers import log_lines, write_csv
 
 _UNKNOWN_DISTANCE = float("inf")
 
+# Up to so many stations in all, and in one division, the distances are spelt out and so stay in generated code.
+_FEW_STATIONS, _FEW_IN_DIVISION = 1_000, 8
+
 
 def read_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stations: `station_id`, `division` in upper case, and `lat` and `lon`, which are null unless numeric."""
@@ -50,10 +54,16 @@ def with_own_station(incidents: DataFrame, stations: DataFrame) -> DataFrame:
 
     options = F.collect_list(F.struct("station_id", "lat", "lon")).alias("options")
     by_division = stations.groupBy("division").agg(options)
+    listed = stations.select("division").limit(_FEW_STATIONS + 1).collect()
+    longest = max(Counter(listed).values(), default=1)
+    if len(listed) <= _FEW_STATIONS and longest <= _FEW_IN_DIVISION:
+        each = F.array([F.when(F.size("options") > n, measured(F.get("options", n))) for n in range(longest)])
+    else:
+        each = F.transform("options", measured)
     metres = F.col("nearest.metres")
     return (
         incidents.join(by_division, F.upper("area_name") == F.col("division"))
-        .withColumn("nearest", F.array_min(F.transform("options", measured)))
+        .withColumn("nearest", F.array_min(each))
         .select("*", "nearest.station_id", F.when(metres < _UNKNOWN_DISTANCE, metres).alias("distance_m"))
         .drop("options", "nearest")
     )

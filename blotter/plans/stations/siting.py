@@ -1,6 +1,6 @@
 """Whom the stations would serve, and where they would stand, if only distance mattered."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import haversine_m
@@ -16,20 +16,61 @@ def nearest_station_catchment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign each listing to the nearest station of any division, and count those that belong to another division."""
     stations = keep_at_hand(read_located_stations(spark, data_dir))
     incidents = keep_located(read_incidents(spark, data_dir, "area_name", "lat", "lon"))
+    points = incidents.groupBy(F.upper("area_name").alias("area"), "lat", "lon").agg(F.count("*").alias("weight"))
+    at_home = F.when(F.col("area") == F.col("division"), F.col("weight")).otherwise(0)
     catchments = (
-        with_nearest_site(incidents, stations, "station_id")
+        with_nearest_site(points, stations, "station_id")
         .join(stations.withColumnsRenamed({"lat": "station_lat", "lon": "station_lon"}), "station_id")
         .groupBy("station_id")
         .agg(
-            F.count("*").alias("incident_rows"),
-            (F.count("*") - F.count_if(F.upper("area_name") == F.col("division"))).alias("foreign_rows"),
-            (F.avg(haversine_m("lat", "lon", "station_lat", "station_lon")) / 1000).alias("mean_km"),
+            F.sum("weight").alias("incident_rows"),
+            F.sum(F.col("weight") - at_home).alias("foreign_rows"),
+            (F.sum(_km_to("station") * F.col("weight")) / F.sum("weight")).alias("mean_km"),
         )
     )
     all_stations = stations.select("station_id", "division").join(catchments, "station_id", "left")
     return all_stations.fillna(0, ["incident_rows", "foreign_rows"])
 
 
+def station_outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much farther each station's listings would be from help if it closed, and which would take most.
+
+    A listing belongs to its nearest station of any division, and falls back on the second nearest. Stations close one
+    at a time. `relief_station_id` is the commonest fallback, and `relief_rows` the listings that it would take.
+    """
+    stations = keep_at_hand(read_located_stations(spark, data_dir).select("station_id", "lat", "lon"))
+    incidents = keep_located(read_incidents(spark, data_dir, "lat", "lon"))
+    served = with_nearest_site(incidents.groupBy("lat", "lon").count(), stations, "station_id")
+    if stations.count() > 1:
+        served = with_nearest_site(served, stations.toDF("fallback", "lat", "lon"), "fallback", other_than="station_id")
+    else:
+        served = served.withColumn("fallback", F.lit(None).cast("bigint"))
+
+    rows, extra_km = F.col("count"), _km_to("fallback") - _km_to("station")
+    relief = F.min_by(F.struct("fallback", rows), F.when(F.isnotnull("fallback"), F.struct(-rows, "fallback")))
+    impacts = (
+        served.join(stations.toDF("station_id", "station_lat", "station_lon"), "station_id")
+        .join(stations.toDF("fallback", "fallback_lat", "fallback_lon"), "fallback", "left")
+        .groupBy("station_id", "fallback")
+        .agg(
+            F.sum(rows).alias("count"),
+            F.sum(_km_to("station") * rows).alias("km"),
+            F.sum(extra_km * rows).alias("extra_km"),
+            F.max(extra_km).alias("max_extra_km"),
+        )
+        .groupBy("station_id")
+        .agg(
+            F.sum(rows).alias("incident_rows"),
+            (F.sum("km") / F.sum(rows)).alias("mean_km"),
+            (F.sum("extra_km") / F.sum(rows)).alias("mean_extra_km"),
+            F.max("max_extra_km").alias("max_extra_km"),
+            relief["fallback"].alias("relief_station_id"),
+            relief["count"].alias("relief_rows"),
+        )
+    )
+    return stations.select("station_id").join(impacts, "station_id", "left").fillna(0, ["incident_rows", "relief_rows"])
+
+
 def relocate_stations(spark: SparkSession, data_dir: str, *, moves: int = 10) -> DataFrame:
     """Let the stations follow the incidents: k-means that starts at the real stations and moves them `moves` times.
 
@@ -62,3 +103,7 @@ def best_station_site(spark: SparkSession, data_dir: str) -> DataFrame:
     medians = geometric_medians(checkpoint(points.agg(F.count("*").alias("weight"))), "area")
     mean_km = (F.col("mean_m") / 1000).alias("mean_km")
     return medians.select("area", F.col("weight").alias("incident_rows"), "site_lat", "site_lon", mean_km)
+
+
+def _km_to(site: str) -> Column:
+    return haversine_m("lat", "lon", f"{site}_lat", f"{site}_lon") / 1000

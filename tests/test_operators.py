@@ -15,7 +15,7 @@ from blotter.operators.frequencies import heavy_hitters
 from blotter.operators.geometric_median import geometric_medians
 from blotter.operators.itemsets import frequent_itemsets
 from blotter.operators.nearest import with_nearest_site
-from blotter.operators.proximity import join_nearby
+from blotter.operators.proximity import join_nearby, pairs_close_in_time
 from blotter.operators.ranking import number_rows, running_total
 from blotter.operators.runs import collapse_runs, with_episodes
 from blotter.operators.similarity import similar_pairs
@@ -92,6 +92,30 @@ def test_nearby_points_are_paired_once(spark, radius_m):
     assert_rows(join_nearby(rows, rows, radius_m).select("id", "site_id"), wanted)
 
 
+def pairs_by_task(pairs, other):
+    """How many pairs each task made, and a checksum of all."""
+    made = tuples(pairs.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum(F.col("id") * F.col(other))))
+    return [count for _, count, _ in made], sum(checksum for *_, checksum in made)
+
+
+def test_a_crowded_tile_is_shared_among_tasks(spark):
+    lat, lon = np.array(scattered(Random(9), 2_000, 0.0002, [(34.0035, -118.0035)])).T
+    rows = frame(spark, list(zip(range(2_000), lat, lon)), "id", "lat", "lon")
+    a, b = np.nonzero(great_circle_m(lat[:, None], lon[:, None], lat, lon) <= 60)
+    counts, checksum = pairs_by_task(join_nearby(rows, rows, 60), "site_id")
+    assert (sum(counts), checksum) == (len(a), a @ b)
+    assert len(counts) == 3 and max(counts) < 0.6 * len(a)
+
+
+def test_a_crowded_period_is_shared_among_tasks(spark):
+    seconds = np.arange(2_500) % 100
+    rows = frame(spark, [(n, "same", second) for n, second in enumerate(seconds)], "id", "key", "second")
+    a, b = np.nonzero(np.triu(abs(seconds[:, None] - seconds) <= 60, 1))
+    counts, checksum = pairs_by_task(pairs_close_in_time(rows, "id", ["key"], 60), "other_id")
+    assert (sum(counts), checksum) == (len(a), a @ b)
+    assert len(counts) == 3 and max(counts) < 0.6 * len(a)
+
+
 @pytest.mark.parametrize("ship_up_to", [1_000, 5])
 def test_nearest_site_is_found_at_any_distance(spark, ship_up_to):
     random = Random(4)
@@ -103,6 +127,10 @@ def test_nearest_site_is_found_at_any_distance(spark, ship_up_to):
     assert_rows(with_nearest_site(rows, site_rows, "id", ship_up_to), wanted)
     assert with_nearest_site(rows, site_rows.limit(0), "id", ship_up_to).isEmpty()
 
+    second = [(*row, sorted((great_circle_m(*row[:2], *site[1:]), site[0]) for site in sites)[1][1]) for row in wanted]
+    served = frame(spark, wanted, "lat", "lon", "first")
+    assert_rows(with_nearest_site(served, site_rows, "id", ship_up_to, other_than="first"), second)
+
 
 @pytest.mark.parametrize("edges_per_task", [10_000, 40])
 def test_components_of_a_long_chain_a_hub_and_pairs(spark, edges_per_task):
@@ -172,6 +200,12 @@ def test_geometric_medians_come_within_a_tenth_of_a_percent(spark):
         assert mean_m <= least_mean_distance(lat, lon, weight) * 1.001 + 1, name
 
 
+def test_a_site_that_has_not_settled_is_never_returned(spark):
+    points = [("a", 34.0, -118.0, 9), ("a", 35.0, -117.0, 1), ("a", 36.0, -116.0, 1)]
+    with pytest.raises(RuntimeError, match="still improving"):
+        geometric_medians(frame(spark, points, "name", "lat", "lon", "weight"), "name", max_passes=1)
+
+
 def test_heavy_hitters_are_exact_when_no_partition_shows_them_all(spark):
     values = ["spread" if n % 10 == 0 else "late" if n > 878 else "almost" if n < 110 else str(n) for n in range(1_000)]
     hitters = heavy_hitters(frame(spark, [(value,) for value in values], "place"), "place", one_in=10)

@@ -37,6 +37,7 @@ def test_weapon_distances_shuffle_only_reports_and_totals(spark):
     assert plan.count("BroadcastHashJoin") == 2
     assert set(re.findall(r"Exchange hashpartitioning\((\w+)#", plan)) == {"dr_no", "division", "mo_code"}
     assert not re.search("Python|Arrow|SortMergeJoin|Cartesian|NestedLoop", plan)
+    assert re.search(r"\*\(\d+\) Project .*array_min", plan)
 
 
 @pytest.mark.parametrize("job", ["victim_age_bands_udf", "nearest_station_catchment"])
