@@ -9,8 +9,10 @@ from bisect import bisect_right
 from collections.abc import Callable, Sequence
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from blotter.functions.parsing import parse_date, parse_integer
@@ -111,11 +113,12 @@ def _victims_with_age(spark: SparkSession, data_dir: str, keyword: str) -> DataF
 
 
 def _forgiving(rule: Callable[[str], Any], result_type: str | DataType) -> Callable[[str], Column]:
-    """The rule as an Arrow-batched UDF that answers null where the rule raises."""
+    """The rule as an Arrow-batched UDF that answers null where the rule raises or its result doesn't fit the type."""
+    arrow_type = to_arrow_type(DataType.fromDDL(result_type) if isinstance(result_type, str) else result_type)
 
     def apply_rule(age: str) -> Any:
         try:
-            return rule(age)
+            return pa.scalar(rule(age), arrow_type if pa.types.is_nested(arrow_type) else None).cast(arrow_type).as_py()
         except Exception:
             return None
 

@@ -1,5 +1,6 @@
 """The main reports on rows whose answers were worked out by hand, and the files and lines that they produce."""
 
+import json
 import logging
 
 import pytest
@@ -55,6 +56,12 @@ def test_a_rule_that_raises_gives_the_null_group(spark, assaults):
     assert tuples(decades) == [(0, 3), (1, 2), (None, 2), (-1, 1), (3, 1)]
 
 
+def test_a_result_that_does_not_fit_its_type_gives_the_null_group(spark, tmp_path):
+    rows = [listing(n, vict_age=age) for n, age in enumerate(["34", "99999999999", "9" * 30, "3.5"])]
+    data_dir, options = data_folder(tmp_path, incidents_2010s=rows), {"result_type": "int", "keyword": "theft"}
+    assert tuples(victim_age_bands_udf(spark, data_dir, rule=json.loads, **options)) == [(None, 3), (34, 1)]
+
+
 def test_the_unrounded_ranking_is_one_file_that_is_never_replaced(spark, closures, tmp_path, reported):
     closure_top_areas(spark, closures, output_dir=str(tmp_path), run_id="may")
     folder = tmp_path / "closure_top_areas_may"
@@ -62,7 +69,7 @@ def test_the_unrounded_ranking_is_one_file_that_is_never_replaced(spark, closure
     wanted += [(2021, 1, "B", 1 / 3 * 100), (2021, 2, "A", 33.33), (2021, 3, "C", 25.0)]
     assert written_lines(folder) == [str(row) for row in wanted]
     assert len(list(folder.glob("part-*"))) == 1
-    assert reported()[-1] == "Έτος: 2021, Τμήμα: C, Ποσοστό: 25.0%, Ranking: 3"
+    assert reported() == written_lines(folder)
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         closure_top_areas(spark, closures, output_dir=str(tmp_path), run_id="may")
 
