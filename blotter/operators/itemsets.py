@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.joins import broadcast_if_small
-from blotter.sources.workspace import checkpoint
+from blotter.sources.workspace import checkpoint, scratch_table
 
 
 def frequent_itemsets(sets: DataFrame, min_count: int, max_size: int | None = None) -> list[DataFrame]:
@@ -17,28 +17,29 @@ def frequent_itemsets(sets: DataFrame, min_count: int, max_size: int | None = No
 
     Each table has `itemset` (the items joined by spaces) and `sets`. The list ends at `max_size` or, without one,
     with the first size that has none. Only frequent combinations are extended, so a long set costs what it shares
-    with others, not its number of subsets. `sets` is read once per size and should be stored.
+    with others, not its number of subsets. `sets` is read several times and should be stored.
+
+    Each size starts from the frontier that the last one left: a row for every set and frequent combination in it,
+    with the `items` that come after. A set whose combinations have all died out is no longer part of it.
     """
-    by_size, lookups = [], []
+    frontier, by_size, shorter = sets.select(F.lit(None).cast("string").alias("itemset"), "items"), [], None
     while True:
-        counts = _candidates(sets, lookups).groupBy("itemset").agg(F.count("*").alias("sets"))
+        candidates = _extended(frontier)
+        if shorter is not None:
+            without_first = F.substring_index("itemset", " ", -len(by_size))
+            candidates = candidates.join(shorter.toDF("suffix"), without_first == F.col("suffix"), "left_semi")
+        counts = candidates.groupBy("itemset").agg(F.count("*").alias("sets"))
         by_size.append(checkpoint(counts.where(F.col("sets") >= min_count)))
         if len(by_size) >= max_size if max_size else by_size[-1].isEmpty():
             return by_size
-        lookups.append(broadcast_if_small(by_size[-1].select("itemset")))
-
-
-def _candidates(sets: DataFrame, frequent: list[DataFrame]) -> DataFrame:
-    """One row per set and combination of `len(frequent) + 1` of its items whose beginnings and end are frequent."""
-    size = len(frequent) + 1
-    grown = sets.where(F.size("items") >= size).withColumns({"last": F.lit(-1), "itemset": F.lit(None).cast("string")})
-    for taken in range(size):
-        leaving_enough = F.sequence(F.col("last") + 1, F.size("items") - size + taken)
-        grown = grown.withColumn("last", F.explode(leaving_enough))
-        grown = grown.withColumn("itemset", F.concat_ws(" ", "itemset", F.get("items", "last")))
-        if taken < len(frequent):
-            grown = grown.join(frequent[taken], "itemset", "left_semi")
-    if not frequent:
-        return grown
-    without_first = F.substring_index("itemset", " ", -len(frequent))
-    return grown.join(frequent[-1].toDF("suffix"), without_first == F.col("suffix"), "left_semi")
+        shorter = broadcast_if_small(by_size[-1].select("itemset"))
+        frontier = candidates.where(F.size("items") > 0).join(shorter, "itemset", "left_semi")
+        # The first frontier is the largest, and as quickly made again as read.
+        if len(by_size) > 1:
+            frontier = scratch_table(frontier)
+
+
+def _extended(frontier: DataFrame) -> DataFrame:
+    grown = frontier.select("*", F.posexplode("items").alias("place", "item"))
+    later_items = F.slice("items", F.col("place") + 2, F.size("items"))
+    return grown.select(F.concat_ws(" ", "itemset", "item").alias("itemset"), later_items.alias("items"))

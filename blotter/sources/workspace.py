@@ -4,7 +4,10 @@ Intermediate results go there instead of into executor memory or onto executor d
 executor is lost. Jobs that are given no output folder write there too.
 """
 
+import atexit
 import logging
+import re
+import shutil
 import tempfile
 import uuid
 
@@ -14,13 +17,15 @@ log = logging.getLogger(__name__)
 
 
 def work_folder(spark: SparkSession) -> str:
-    """The folder that the session names. Only a session on a single machine may go without one."""
+    """The folder that the session names. Only one that runs in a single process gets a temporary one instead."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="blotter-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        log.info("spark.checkpoint.dir is not set, so %s serves as the work folder until this process ends", folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -4,7 +4,7 @@ import logging
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from blotter.functions import ColumnOrName
@@ -30,7 +30,7 @@ def with_raw_headers(rows: DataFrame, table: Table) -> DataFrame:
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the whole dataset at `path`, and return the stored rows."""
-    rows.write.options(**_REPLACE_ALL_PARTITIONS).parquet(path, "overwrite", list(partition_by))
+    _writer(rows, partition_by).parquet(path, "overwrite")
     return read_back(rows, path)
 
 
@@ -59,7 +59,7 @@ def read_back(rows: DataFrame, path: str) -> DataFrame:
 
 def write_csv(rows: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> None:
     """Write UTF-8 CSV with a header in every file. `mode` is `overwrite`, `append` or `error`."""
-    rows.write.options(**_REPLACE_ALL_PARTITIONS).partitionBy(*partition_by).csv(path, mode, **_CSV_OPTIONS)
+    _writer(rows, partition_by).csv(path, mode, **_CSV_OPTIONS)
 
 
 def write_lines(report: DataFrame, line: Column, order: Sequence[ColumnOrName], path: str, mode: str = "error") -> None:
@@ -79,3 +79,9 @@ def log_lines(report: DataFrame, line: Column) -> DataFrame:
 def write_metrics(metrics: DataFrame, path: str) -> None:
     """Keep a few rows of figures about a run as JSON, and log them."""
     log_lines(metrics, F.to_json(F.struct("*"))).write.json(path, "overwrite", ignoreNullFields=False)
+
+
+def _writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+    """Rebalancing gives each partition as many files as its size calls for, instead of one for every task."""
+    balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
+    return balanced.write.options(**_REPLACE_ALL_PARTITIONS).partitionBy(*partition_by)

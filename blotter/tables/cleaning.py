@@ -13,7 +13,7 @@ from blotter.operators.parsed import with_computed
 from blotter.session import run_together
 from blotter.sources.catalog import INCIDENT_COLUMNS
 from blotter.sources.readers import read_incidents
-from blotter.sources.workspace import output_folder
+from blotter.sources.workspace import output_folder, scratch_table
 from blotter.sources.writers import write_metrics, write_parquet
 
 
@@ -45,7 +45,7 @@ def validate_incidents(spark: SparkSession, data_dir: str, *, output_dir: str |
     Also writes how often each rule failed. Returns the quarantined rows' extract, report number and `failed_rules`.
     """
     folder = output_folder(spark, output_dir)
-    checked = with_failed_rules(read_incidents(spark, data_dir))
+    checked = scratch_table(with_failed_rules(read_incidents(spark, data_dir)))
     passes = F.col("failed_rules") == ""
     outputs = {
         "clean_incidents": checked.where(passes).drop("failed_rules"),
