@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame
 
 from blotter.models import classifiers, forecast, income, styles
 from blotter.plans import sql_views
-from blotter.plans.cases import audit, durations, progress
-from blotter.plans.closure import top_areas, trends
+from blotter.plans.cases import audit, durations, feed, progress
+from blotter.plans.closure import rule_impact, top_areas, trends
 from blotter.plans.income import per_person, zones
 from blotter.plans.methods import combinations, dictionary, weapons
-from blotter.plans.places import addresses, burglaries, emerging, hotspots
+from blotter.plans.places import addresses, burglaries, density, emerging, hotspots
 from blotter.plans.quality import locations, profile, repeats
 from blotter.plans.stations import distance, siting
 from blotter.plans.timing import patterns, register
-from blotter.plans.victims import age_bands
-from blotter.streaming import cases, incidents
+from blotter.plans.victims import age_bands, release
+from blotter.streaming import cases, incidents, stalls
 from blotter.tables import (
     case_statuses,
     cleaning,
@@ -25,7 +25,10 @@ from blotter.tables import (
     deliveries,
     export,
     full_run,
+    incident_mart,
+    retention,
     sketches,
+    zone_master,
 )
 
 Job = Callable[..., DataFrame]
@@ -41,13 +44,18 @@ JOBS: dict[str, Job] = {
         current_reports.merge_extracts,
         deliveries.load_incident_csv,
         deliveries.csv_header_drift,
+        deliveries.salvage_csv_files,
         export.export_incidents_csv,
         full_run.run_all_reports,
         sketches.approx_distinct_reports,
+        incident_mart.build_incident_mart,
+        zone_master.build_zone_master,
+        retention.purge_juvenile_cases,
         age_bands.victim_age_bands,
         age_bands.victim_age_bands_expr,
         age_bands.victim_age_bands_udf,
         age_bands.assault_age_bands_by_area,
+        release.public_victim_counts,
         top_areas.closure_top_areas,
         top_areas.closure_top_areas_rounded,
         top_areas.closure_top_areas_sql,
@@ -56,6 +64,7 @@ JOBS: dict[str, Job] = {
         trends.closure_rollup,
         trends.closure_year_over_year,
         trends.adjusted_closure_rates,
+        rule_impact.closure_rule_impact,
         per_person.income_per_person,
         per_person.income_per_person_parquet,
         per_person.income_per_person_cents,
@@ -72,6 +81,7 @@ JOBS: dict[str, Job] = {
         siting.nearest_station_catchment,
         siting.relocate_stations,
         siting.best_station_site,
+        siting.station_outage_impact,
         combinations.code_pair_lift,
         combinations.frequent_code_sets,
         combinations.similar_method_reports,
@@ -88,6 +98,7 @@ JOBS: dict[str, Job] = {
         emerging.emerging_hotspots,
         hotspots.grid_hotspots,
         hotspots.hotspot_regions,
+        density.incident_density_map,
         patterns.weekday_hour_profile,
         patterns.daily_incident_spikes,
         patterns.reporting_delay,
@@ -98,6 +109,8 @@ JOBS: dict[str, Job] = {
         progress.status_history,
         progress.open_case_backlog,
         progress.status_transitions,
+        feed.feed_lateness,
+        feed.status_disagreements,
         locations.recover_missing_points,
         locations.misfiled_areas,
         profile.offence_counts,
@@ -112,6 +125,7 @@ JOBS: dict[str, Job] = {
         styles.method_profiles,
         cases.stream_case_status,
         cases.stream_quick_closures,
+        stalls.stream_stalled_cases,
         incidents.stream_ingest_incidents,
         incidents.stream_victim_age_bands,
         incidents.stream_closure_top_areas,

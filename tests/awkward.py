@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from random import Random
 
 from blotter.sources.catalog import INCIDENT_HEADERS
-from tests.support import raw_time
+from tests.support import listing, raw_time
 
 # Daylight saving skips the first of these times in the tests' time zone. The steps land on and beside every limit.
 ANCHORS = [datetime(2021, 3, 14, 2, 30), datetime(2019, 12, 31, 23, 45), datetime(2020, 2, 29, 12)]
@@ -61,6 +61,7 @@ def awkward_tables(seed: int) -> dict[str, list]:
     listings = [_listing(random, points) for _ in range(900)]
     listings += random.choices(listings, k=60)
     listings += [{**row, "dr_no": _report_number(random)} for row in random.choices(listings, k=40)]
+    listings += _patterns()
     random.shuffle(listings)
     updates = [_update(random, update_id) for update_id in random.sample(range(10_000), 500)]
     return {
@@ -76,6 +77,13 @@ def awkward_tables(seed: int) -> dict[str, list]:
     }
 
 
+def _patterns() -> list[dict[str, str | None]]:
+    """A quiet year in many places, then a sudden rush in one, where a single report names another area."""
+    quiet = [listing(f"q{n}", date_occ=f"{n % 12 + 1}/5/2021 1:00:00 PM", lat=f"{40 + n / 50:.2f}") for n in range(60)]
+    rush = [listing(f"r{n}", date_occ="12/5/2021 1:00:00 PM", lat="45.001", area_name="Hill") for n in range(25)]
+    return [*quiet, *rush, {**rush[0], "dr_no": "stray", "area_name": "Fen"}]
+
+
 def _report_number(random: Random) -> str:
     return "0001" if random.random() < 0.15 else f"{random.randrange(900):04d}"
 

@@ -21,6 +21,7 @@ SENSITIVE_TO_EMPTY_INPUT = [
     "income_decile_incidents",
     "open_case_backlog",
     "profile_incident_columns",
+    "purge_juvenile_cases",
     "refresh_closure_summary",
     "stream_ingest_incidents",
 ]
@@ -34,7 +35,9 @@ def test_on_the_sample_tables(spark, job):
 
 @pytest.mark.parametrize("job", BATCH_JOBS)
 def test_on_awkward_rows_with_the_plans_for_large_data(spark, as_if_large, awkward_dir, job):
-    assert_same_table(JOBS[job](spark, awkward_dir), expected_result(awkward_dir, job))
+    wanted = expected_result(awkward_dir, job)
+    assert len(wanted) > 1
+    assert_same_table(JOBS[job](spark, awkward_dir), wanted)
 
 
 @pytest.mark.parametrize("job", SENSITIVE_TO_EMPTY_INPUT)

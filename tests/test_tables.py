@@ -2,6 +2,7 @@
 
 import csv
 from collections import Counter
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,14 +14,17 @@ from blotter.session import temporary_settings
 from blotter.sources import files
 from blotter.sources.catalog import EARLIER_EXTRACT, INCIDENT_COLUMNS, INCIDENT_HEADERS, LATER_EXTRACT
 from blotter.sources.readers import MissingColumnError, read_table
+from blotter.tables import retention
 from blotter.tables.case_statuses import apply_status_updates
 from blotter.tables.cleaning import typed_incidents, validate_incidents
 from blotter.tables.closure_summary import add_extract, closure_summary_table, refresh_closure_summary
 from blotter.tables.conversion import ingest_to_parquet
 from blotter.tables.current_reports import current_reports_table, merge_extract, merge_extracts
-from blotter.tables.deliveries import load_incident_csv
+from blotter.tables.deliveries import load_incident_csv, salvage_csv_files
 from blotter.tables.export import export_incidents_csv
 from blotter.tables.full_run import REPORTS, run_all_reports
+from blotter.tables.incident_mart import build_incident_mart, dimension_table
+from blotter.tables.zone_master import build_zone_master
 from tests.awkward import awkward_tables
 from tests.support import (
     assert_rows,
@@ -182,3 +186,100 @@ def test_the_register_files_hold_the_positions_in_name_order(spark, as_if_large,
     parts = [pq.read_table(file)["position"].to_pylist() for file in sorted(tmp_path.glob("incident_register/part-*"))]
     assert len(parts) > 1
     assert sum(parts, []) == list(range(1, reports + 1))
+
+
+def test_a_partitioned_table_gets_one_file_per_year_however_many_tasks_read_it(spark, tmp_path):
+    for extract in (EARLIER_EXTRACT, LATER_EXTRACT):
+        for part in range(4):
+            write_table(tmp_path / f"{extract.name}.parquet/{part}.parquet", extract, [listing(part)])
+    assert len(typed_incidents(spark, str(tmp_path)).inputFiles()) == 1
+
+
+def test_damaged_files_are_salvaged_line_by_line(spark, tmp_path):
+    # The damage is made up for the test.
+    texts = {
+        "a +1.csv": '\N{BYTE ORDER MARK}" lat ",desk,DR_NO,LAT\r\n1,x,"open, still\r\n2,x,5" nail,9,9\n \n""\n\t',
+        "b.csv": '\n  \nDR_NO,Address\n7,"say ""hi"""\n7,"say ""hi"""\nDR_NO,Address\n',
+        "only header.csv": "DR_NO\n",
+    }
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "16"}):
+        stored = salvage_csv_files(spark, str(tmp_path), paths=[str(tmp_path / name) for name in texts])
+    from_a = [("open, still", "1", None), ('5" nail', "2", None), (None, None, None), (None, "\t", None)]
+    from_b = [("7", None, 'say "hi"'), ("7", None, 'say "hi"'), ("DR_NO", None, "Address")]
+    wanted = [*(("a +1.csv", *row) for row in from_a), *(("b.csv", *row) for row in from_b)]
+    assert stored.columns == ["file_name", *INCIDENT_COLUMNS]
+    assert_rows(stored.select("file_name", "dr_no", "lat", "address"), wanted)
+
+
+def test_zone_keys_are_repaired_or_quarantined(spark, tmp_path):
+    data_dir = data_folder(
+        tmp_path / "data",
+        zip_income=[("901-0056", "old", "$1,500"), ("00901-0056", "new", "-$9,000"), ("901-56", "x", "$1")],
+        zip_census=[("00901-0056 ", "12", None, None, "2,5"), ("7", "0", None, None, "2.5"), (None, "1", *[None] * 3)],
+        block_zips=[("34", "-118", "7"), ("34.0", "-118", "7"), ("0", "0", "00007"), ("35", "1", "123456")],
+    )
+    master = build_zone_master(spark, data_dir, output_dir=str(tmp_path))
+    assert_rows(master, [("00901-0056", "NEW", 12, None, 1500.0, 0, 2), ("00007", None, None, 2.5, None, 1, 3)])
+    assert dict(tuples(pq.read_table(tmp_path / "zone_crosswalk"))) == {
+        **dict.fromkeys(["901-0056", "00901-0056", "00901-0056 "], "00901-0056"),
+        **dict.fromkeys(["7", "00007"], "00007"),
+    }
+    quarantine = pq.read_table(tmp_path / "quarantined_zones", columns=["source", "raw_key"])
+    assert_rows(quarantine, [("zip_income", "901-56"), ("zip_census", None), ("block_zips", "123456")])
+
+
+def test_the_mart_keeps_its_keys_and_adds_nothing_twice_after_a_stop(spark, tmp_path, monkeypatch):
+    earlier = [listing(1, area_name="Old  Town "), listing(2, area_name=None, date_occ="?", status_desc="Juv Other")]
+    later = [listing(3, area_name="old town"), listing(4, area_name=" "), *[listing(5, area_name="Fen")] * 2]
+    data_dir = data_folder(tmp_path / "then", incidents_2010s=earlier, incidents_2020s=later)
+    create_marker = files.create_marker
+
+    def stop_at_the_end(session, path):
+        if path.endswith("_loaded/incidents_2020s"):
+            raise InterruptedError
+        create_marker(session, path)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "create_marker", stop_at_the_end)
+        build_incident_mart(spark, data_dir, output_dir=str(tmp_path))
+    write_table(tmp_path / "now/incidents_2020s.parquet", LATER_EXTRACT, later)
+    facts = build_incident_mart(spark, str(tmp_path / "now"), output_dir=str(tmp_path))
+
+    areas = {1: None, 2: "OLD TOWN", 3: "FEN"}
+    assert_rows(dimension_table(spark, f"{tmp_path}/incident_mart", "area").read(), areas.items())
+    day, others = date(2021, 3, 1), (1, "THEFT", 1, "STREET", 1, "100 MAIN ST")
+    wanted = [("incidents_2010s", "1", day, False, 2), ("incidents_2010s", "2", None, True, 1)]
+    wanted += [("incidents_2020s", dr_no, day, False, key) for dr_no, key in zip("3455", (2, 1, 3, 3))]
+    assert_rows(facts, [(*row, areas[row[-1]], *others) for row in wanted])
+
+
+def test_a_stopped_purge_is_finished_and_touches_only_the_years_of_erased_cases(spark, tmp_path, monkeypatch):
+    def listed(dr_no, year, status="UNK"):
+        return listing(dr_no, date_occ=f"1/1/{year} 1:00:00 AM", date_rptd=None, status_desc=status)
+
+    rows = [listed("old", 2015), listed("old", "?"), listed("adult", 2015), listed("undated", "?", "Juv Other")]
+    rows += [listed("active", 2016, "Juv Other"), listed("alone", 2017, "Juv Arrest")]
+    entered = {("old", "Juv Arrest"): datetime(2020, 12, 31, 23, 59, 59), ("active", "UNK"): datetime(2021, 1, 1)}
+    updates = [(n, *entry, time, time) for n, (entry, time) in enumerate(entered.items())]
+    data_dir = data_folder(tmp_path / "data", incidents_2010s=rows, status_updates=updates * 2)
+    archive, write_parquet = tmp_path / "case_archive", retention.write_parquet
+
+    def stop_in_2015(rows, path, *partition_by):
+        if path.endswith("year=2015"):
+            write_parquet(rows.limit(0), path)
+            raise InterruptedError
+        return write_parquet(rows, path, *partition_by)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(retention, "write_parquet", stop_in_2015)
+        retention.purge_juvenile_cases(spark, data_dir, output_dir=str(tmp_path))
+    untouched = modification_times(archive / "incidents/year=2016") | modification_times(archive / "updates/year=2021")
+
+    erased, kept = [("old", True, 0, 0), ("alone", True, 0, 0)], [("adult", False, 1, 0), ("undated", False, 1, 0)]
+    for _ in range(2):
+        cases = retention.purge_juvenile_cases(spark, data_dir, output_dir=str(tmp_path))
+        assert_rows(cases, [*erased, *kept, ("active", False, 1, 2)])
+    assert len(untouched) == 2 and untouched.items() < modification_times(archive).items()
+    assert_rows(pq.read_table(archive / "erased_cases").drop_columns("load_id"), [("old", 2, 2), ("alone", 1, 0)])
