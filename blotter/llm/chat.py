@@ -8,10 +8,12 @@ import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.documents import whole_text
+from blotter.llm.documents import beside_texts, read_corpus_table, whole_text
+from blotter.operators.ranking import running_total
+from blotter.sources.workspace import scratch_table
 
 
 @dataclass(frozen=True)
@@ -76,6 +78,11 @@ CHATML = ChatTemplate(
 )
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format every conversation as ChatML, with the spans to learn from and any problems in its order of turns."""
+    return format_chats(read_corpus_table(spark, data_dir, "conversations"))
+
+
 def format_chats(turns: DataFrame, template: ChatTemplate = CHATML, part_turns: int = 256) -> DataFrame:
     """One row per `conv_id` and `part`, with the formatted `text`, its `loss_spans`, `n_turns` and `problems`.
 
@@ -98,7 +105,7 @@ def format_chats(turns: DataFrame, template: ChatTemplate = CHATML, part_turns:
 def chat_segments(turns: DataFrame, template: ChatTemplate = CHATML, part_turns: int = 256) -> DataFrame:
     """The segments of each row of `conv_id`, `turn`, `role` and `text`, each a `text` with a `loss` flag.
 
-    They are ordered by `part` (of `part_turns` turn numbers), `position` (of the turn there, from 1) and `segment`.
+    They are ordered by `part` (of about `part_turns` turns), `position` (of the turn there, from 1) and `segment`.
     No turn is dropped; one that the machine doesn't accept has a `problem`: `unknown_role`, `out_of_order`,
     `bad_turn_number` if that is null or repeated, or `unfinished` if it shouldn't be the last. The machine carries on
     from its role. Null turn numbers come last, and ties go by role and text. A null role or text is empty, rows with
@@ -109,13 +116,25 @@ def chat_segments(turns: DataFrame, template: ChatTemplate = CHATML, part_turns:
 
 
 def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    """The rows with their `part`, and their id inside the struct `chat`, where null joins with null."""
+    """The rows with their `part`, and their id inside the struct `chat`, where null joins with null.
+
+    Parts go by turn number. Only a conversation whose numbers repeat so much that a part overflows is counted through.
+    """
     turn = F.col("turn").cast("long")
     part = F.coalesce(F.call_function("div", turn, F.lit(part_turns)), F.lit(2**63 - 1))
     role = F.coalesce(F.col("role").cast("string"), F.lit(""))
-    return turns.select(
+    rows = turns.select(
         F.struct("conv_id").alias("chat"), part.alias("part"), turn, role.alias("role"), whole_text().alias("text")
     )
+    overflowing = rows.groupBy("chat", "part").count().where(F.col("count") > 2 * part_turns)
+    crowded = scratch_table(overflowing.select("chat"))
+    if crowded.isEmpty():
+        return rows
+    crowded = beside_texts(crowded)
+    theirs = rows.join(crowded, "chat", "left_semi").withColumn("one", F.lit(1))
+    counted = running_total(theirs, "chat", ["part", "turn", "role", "text"], "one")
+    recut = counted.withColumn("part", F.floor(F.col("total_before") / part_turns)).select(rows.columns)
+    return rows.join(crowded, "chat", "left_anti").union(recut)
 
 
 def _emit(checked: DataFrame, template: ChatTemplate) -> DataFrame:
@@ -135,23 +154,25 @@ def _emit(checked: DataFrame, template: ChatTemplate) -> DataFrame:
 
 
 def _run_machine(rows: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Add each turn's `position` and `problem`. Only one role per part is brought together per conversation."""
+    """Add each turn's `position` and `problem`. Only one turn per part is brought together per conversation."""
     order = [F.isnull("turn"), F.col("turn"), F.col("role")]
     across = Window.partitionBy("chat").orderBy("part")
-    parts = rows.groupBy("chat", "part").agg(F.max_by("role", F.struct(*order)).alias("exit"))
+    spoken = F.struct("turn", "role")
+    parts = rows.groupBy("chat", "part").agg(F.max_by(spoken, F.struct(*order)).alias("exit"))
     seams = parts.select(
         "chat", "part", F.lag("exit").over(across).alias("entry"), F.lead("part").over(across).alias("next_part")
     )
 
     within = Window.partitionBy("chat", "part").orderBy(*order, "text")
-    state, role = F.coalesce(F.lag("role").over(within), "entry"), F.col("role")
+    previous = F.coalesce(F.lag(spoken).over(within), "entry")
+    state, role = previous["role"], F.col("role")
     moves = F.create_map(*(F.lit(side) for old, new in template.next_roles.items() for side in (old, list(new))))
     allowed = F.when(F.isnull(state), F.lit(list(template.first_roles))).otherwise(F.try_element_at(moves, state))
     known = {*template.first_roles, *(new for roles in template.next_roles.values() for new in roles)}
     is_last = F.isnull(F.lead("role").over(within)) & F.isnull("next_part")
     problem = (
         F.when(~role.isin(*sorted(known)), "unknown_role")
-        .when(F.isnull("turn") | (F.col("turn") == F.lag("turn").over(within)), "bad_turn_number")
+        .when(F.isnull("turn") | (F.col("turn") == previous["turn"]), "bad_turn_number")
         .when(~F.array_contains(allowed, role), "out_of_order")
         .when(is_last & ~role.isin(*template.last_roles), "unfinished")
     )

@@ -79,6 +79,15 @@ def test_hostile_texts_come_back_exactly_and_only_answers_are_learned(spark, tem
     assert list(map(template.unescaped, learned)) == [text for role, text in turns if role == "assistant"]
 
 
+def test_a_flood_of_turns_with_the_same_numbers_is_still_cut_into_parts(spark, as_if_large):
+    rows = [(None, turn, "user", f"{number:03d}") for turn in (0, 1, None) for number in range(100)]
+    parts = format_chats(frame(spark, [*rows, *conversation(1, "user", "assistant")], TURNS), part_turns=20)
+    flood = parts.where("conv_id IS NULL").orderBy("part").collect()
+    assert [part.n_turns for part in flood] == [20] * 15
+    assert list(CHATML.turns_in("".join(part.text for part in flood))) == [row[2:] for row in rows]
+    assert_rows(parts.where("conv_id = 1").select("n_turns", "problems"), [(2, [])])
+
+
 def test_a_template_that_could_not_escape_is_refused():
     with pytest.raises(ValueError, match="escape"):
         replace(CHATML, escape="|")
