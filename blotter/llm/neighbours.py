@@ -116,7 +116,7 @@ def _one_per_id(vectors: DataFrame, dimension: int) -> DataFrame:
 
 
 def _sample(stored: DataFrame, most: int) -> pa.Table:
-    """All rows if there are no more than `most`; else nearly that many, chosen by their ids."""
+    """All rows if there are no more than `most`; else that many, chosen by their ids."""
     draw = F.pmod(F.xxhash64("vec_id"), stored.count())
     return stored.where(draw < 2 * most + 64).orderBy(draw, "vec_id").limit(most).toArrow()
 

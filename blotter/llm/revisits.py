@@ -1,7 +1,8 @@
 """Deduplicating web archives with revisit records, and resolving those back to their payloads.
 
-Only headers are shuffled by payload digest. The original of each digest is found by an aggregate, so a payload with
-millions of copies costs one row per task.
+The original of each payload is chosen from the headers alone, shuffled by digest. That is an aggregate, so a payload
+with millions of copies costs one row per task. The payloads themselves move only if the list of originals with copies
+is too large to be broadcast.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,6 +38,16 @@ def archived_pages(
     )
 
 
+def deduplicated_archives(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, min_bytes: int = 1_000
+) -> DataFrame:
+    """Write a folder's `*.warc.gz` again with each large payload stored once, and count what the new files hold."""
+    folder = f"{output_folder(spark, output_dir)}/archives"
+    write_archives(deduplicate(read_archives(spark, data_dir), min_bytes), folder)
+    totals = F.count("*").alias("records"), F.sum(F.length("payload")).alias("payload_bytes")
+    return read_archives(spark, folder).groupBy("record_type").agg(*totals)
+
+
 def pages_as_responses(pages: DataFrame, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
     """One response for each row of `page_id`, `url` and `html`, fetched at `date`.
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from blotter.llm.words import portions
 from blotter.sources import files
 
 # The header fields that have a column of their own.
@@ -146,14 +147,8 @@ def _labelled(sha1: bytes) -> str:
 
 def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pieces = ((name.as_py(), piece.as_py()) for batch in batches for name, piece in zip(*batch.columns))
-    records, held_bytes = [], 0
-    for record in parse_records(pieces):
-        records.append(record)
-        held_bytes += len(record["payload"]) + 1024
-        if held_bytes >= _BATCH_BYTES:
-            yield pa.RecordBatch.from_pylist(records, _RECORDS)
-            records, held_bytes = [], 0
-    yield pa.RecordBatch.from_pylist(records, _RECORDS)
+    for records in portions(parse_records(pieces), _BATCH_BYTES, lambda record: len(record["payload"]) + 1_000):
+        yield pa.RecordBatch.from_pylist(records, _RECORDS)
 
 
 def _compress_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

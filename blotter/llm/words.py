@@ -1,18 +1,39 @@
-"""Splitting UTF-8 text of any length into words, with bounded memory."""
+"""Working through UTF-8 texts of any length in portions of bounded size."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import TypeVar
+
+T = TypeVar("T")
 
 # What separates words: the space, and tab to carriage return. `bytes.split` uses the same six.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 _SEPARATOR = re.compile(rb"[\x20\x09-\x0D]")
 
 
-def word_runs(text: bytes, run_bytes: int = 2**20) -> Iterator[list[bytes]]:
-    """All words of the text in order, as lists that each cover about `run_bytes`. No word is cut."""
+def text_runs(text: bytes, run_bytes: int = 2**20) -> Iterator[bytes]:
+    """The text in runs of about `run_bytes`. No word is cut."""
     start = 0
     while start < len(text):
         separator = _SEPARATOR.search(text, start + run_bytes)
         end = separator.end() if separator else len(text)
-        yield text[start:end].split()
+        yield text[start:end]
         start = end
+
+
+def word_runs(text: bytes, run_bytes: int = 2**20) -> Iterator[list[bytes]]:
+    """All words of the text in order, as one list per run."""
+    return map(bytes.split, text_runs(text, run_bytes))
+
+
+def portions(items: Iterable[T], portion_size: int, size_of: Callable[[T], int] = len) -> Iterator[list[T]]:
+    """The items in order, as lists that each end with the item that fills them."""
+    portion, size = [], 0
+    for item in items:
+        portion.append(item)
+        size += size_of(item)
+        if size >= portion_size:
+            yield portion
+            portion, size = [], 0
+    if portion:
+        yield portion

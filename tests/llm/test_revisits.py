@@ -8,7 +8,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.llm.revisits import archived_pages, deduplicate, pages_as_responses, with_originals
+from blotter.llm.revisits import archived_pages, deduplicated_archives, pages_as_responses, with_originals
 from blotter.llm.warc import DamagedArchiveError, parse_records, read_archives, write_archives
 from tests.llm.corpus import frame, sample_rows, with_clashing_columns
 from tests.support import assert_rows, sample_dir, tuples
@@ -86,8 +86,9 @@ def test_earlier_revisits_follow_when_their_original_becomes_one(spark, tmp_path
     (tmp_path / "in/first.warc.gz").write_bytes(gzip.compress(b"".join(first)))
     (tmp_path / "in/second.warc.gz").write_bytes(b"".join(map(gzip.compress, second)))
 
-    write_archives(deduplicate(read_archives(spark, f"{tmp_path}/in")), f"{tmp_path}/out")
-    resolved = with_originals(read_archives(spark, f"{tmp_path}/out"), "payload")
+    totals = deduplicated_archives(spark, f"{tmp_path}/in", output_dir=str(tmp_path))
+    assert_rows(totals, [("request", 1, 0), ("response", 1, len(body)), ("revisit", 3, 0)])
+    resolved = with_originals(read_archives(spark, f"{tmp_path}/archives"), "payload")
     assert_rows(
         resolved.select("record_id", "record_type", "refers_to", "payload", "original.payload", "other_fields.value"),
         [
