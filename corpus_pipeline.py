@@ -1,4 +1,8 @@
-"""From raw documents to the layout of training sequences, in five stages that each work on what the last one kept."""
+"""From raw documents to the layout of training sequences, in five stages that each work on what the last one kept.
+
+All stages but the last return rows of their input unchanged, with whatever other columns they have. All read whole
+texts of any length, take a null text for the empty one and a null id for an id, and give no rows for an empty table.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,27 +13,27 @@ from blotter.sources.workspace import output_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that read unlike the folder's trusted ones."""
+    """Drop the documents that read unlike the folder's trusted ones, and those without text. Repeats stay."""
     return quality.drop_low_quality(docs, quality.trusted_documents(spark, sf_dir))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the largest id of each text."""
+    """Keep the document with the largest id of each text, once even if its row is repeated."""
     return exact_dedup.drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies, once. Blank texts are one group."""
     return simhash.drop_near_copies(docs, shingle_words=3, max_distance=2)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out and repeat documents until each source has its share of the words."""
+    """Leave out and repeat documents until each source has its share of the words. Null is a source."""
     return mixing.mix_sources(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every row, and give each of its pieces a place in a sequence."""
+    """Tokenise every row, repeats included, and give each of its pieces a place in a sequence."""
     return packing.packing_layout(docs)
 
 
