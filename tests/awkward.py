@@ -78,10 +78,12 @@ def awkward_tables(seed: int) -> dict[str, list]:
 
 
 def _patterns() -> list[dict[str, str | None]]:
-    """A quiet year in many places, then a sudden rush in one, where a single report names another area."""
-    quiet = [listing(f"q{n}", date_occ=f"{n % 12 + 1}/5/2021 1:00:00 PM", lat=f"{40 + n / 50:.2f}") for n in range(60)]
-    rush = [listing(f"r{n}", date_occ="12/5/2021 1:00:00 PM", lat="45.001", area_name="Hill") for n in range(25)]
-    return [*quiet, *rush, {**rush[0], "dr_no": "stray", "area_name": "Fen"}]
+    """A quiet year in many places, then a rush in one of them and in a new one, each with a report of another area."""
+    rows = [listing(f"q{n}", date_occ=f"{n % 12 + 1}/5/2021 1:00:00 PM", lat=f"{40 + n / 50:.2f}") for n in range(60)]
+    for lat in ("40.001", "45.001"):
+        for n, area in enumerate(["Fen", *["Hill"] * 25]):
+            rows.append(listing(f"{lat} {n}", date_occ="12/5/2021 1:00:00 PM", lat=lat, area_name=area))
+    return rows
 
 
 def _report_number(random: Random) -> str:
