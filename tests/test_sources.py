@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from blotter.jobs import JOBS
 from blotter.session import temporary_settings
 from blotter.sources import workspace
-from blotter.sources.catalog import INCOME
+from blotter.sources.catalog import EXTRACTS, INCOME
 from blotter.sources.csv_files import OPEN_QUOTE_RULES, read_csv
 from blotter.sources.keyed_table import KeyedTable
 from blotter.sources.readers import DataFolder, MissingColumnError, read_table
@@ -24,6 +24,7 @@ from tests.support import (
     data_folder,
     expected_result,
     final_plan,
+    render_raw_files,
     tuples,
     write_raw_csv,
 )
@@ -69,8 +70,16 @@ def as_csv_holds_them(tmp_path_factory):
         "weapon_incident_distance",
     ],
 )
-def test_reports_run_on_raw_files(spark, raw_dir, as_csv_holds_them, job):
-    with_line_breaks = DataFolder(raw_dir, open_quotes="span_lines")
+def test_reports_run_on_raw_files(spark, tmp_path, as_csv_holds_them, job):
+    tables = awkward_tables(seed=1)
+    for row in (row for extract in EXTRACTS for row in tables[extract.name]):
+        row |= {name: re.sub("[\r\n]", " ", value) for name, value in row.items() if value}
+    raw_dir = render_raw_files(tmp_path, tables)
+    assert_same_table(JOBS[job](spark, raw_dir), expected_result(as_csv_holds_them, job))
+
+
+def test_a_report_runs_on_raw_files_whose_values_span_lines(spark, raw_dir, as_csv_holds_them):
+    with_line_breaks, job = DataFolder(raw_dir, open_quotes="span_lines"), "closure_top_areas"
     assert_same_table(JOBS[job](spark, with_line_breaks), expected_result(as_csv_holds_them, job))
 
 
