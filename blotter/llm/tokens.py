@@ -3,23 +3,27 @@
 import os
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import chain, islice
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from blotter.llm.documents import keyed_bytes
-from blotter.llm.words import word_runs
+from blotter.llm.documents import whole_text
+from blotter.llm.words import portions, text_runs
 
 # Token ids are stored as unsigned little-endian 32-bit integers, one after the other.
 ID_TYPE = np.dtype("<u4")
 
 _PIECES = pa.schema({"doc_id": "int64", "piece": "int32", "start": "int64", "length": "int64", "ids": "binary"})
-_BATCH_BYTES = 4 * 2**20
+_PORTION_BYTES, _PORTION_WORDS = 8 * 2**20, 250
 
 
 def default_tokenizer() -> str:
@@ -33,59 +37,69 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id:
     Only the last piece of a row is shorter than `max_length`. A null or empty text is the end id alone, and a repeated
     row gives its pieces again. The tokenizer file is read where the job is submitted and travels with the job.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    cut = partial(_cut_into_pieces, definition=definition, max_length=max_length, end_id=end_id)
-    texts = keyed_bytes(docs).select("doc.doc_id", "utf8")
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")})
+    cut = partial(_cut_into_pieces, shared=shared, max_length=max_length, end_id=end_id)
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).cast("binary").alias("utf8"))
     return texts.mapInArrow(cut, from_arrow_schema(_PIECES))
 
 
 class Encoder:
-    """Encodes UTF-8 text to packed ids. If the tokenizer ignores spacing, a word is tokenised once and remembered."""
+    """Encodes UTF-8 texts. If the tokenizer ignores spacing, each word is tokenised once and then looked up."""
 
-    def __init__(self, definition: str, remembered_words: int = 600_000):
-        self._tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, definition: str, memory_bytes: int = 48 * 2**20):
+        self._tokenizer, self._memory_bytes = Tokenizer.from_str(definition), memory_bytes
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered_words = remembered_words
-        self._ids_of_word: dict[bytes, bytes] = {}
-        probe = b" One  two,\tthree\r\n\x0b4\x0c's. "
-        self._by_word = self._encode_whole(probe) == b"".join(map(self._encode_whole, probe.split()))
-
-    def encode(self, text: bytes) -> bytes:
-        """The ids of the whole text, without added special tokens."""
-        return b"".join(map(self._encode_words, word_runs(text))) if self._by_word else self._encode_whole(text)
-
-    def _encode_whole(self, text: bytes) -> bytes:
-        encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE).tobytes()
-
-    def _encode_words(self, words: list[bytes]) -> bytes:
-        known = self._ids_of_word
-        if len(known) > self._remembered_words:
-            known.clear()
-        if new := list(set(words).difference(known)):
-            decoded = [word.decode(errors="replace") for word in new]
-            encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            bounds = np.searchsorted(encoding.word_ids, np.arange(len(new) + 1)) * ID_TYPE.itemsize
-            known.update(zip(new, [ids[start:end] for start, end in pairwise(bounds.tolist())]))
-        return b"".join(map(known.__getitem__, words))
+        self._forget_words()
+        probe = b" One  two,\tthree\r\n\x0b4\x0c's. two One"
+        self._by_word = self._encode_whole(probe) == self._encode_by_word([probe])[0].tolist()
+
+    def encode(self, texts: list[bytes]) -> Iterator[np.ndarray]:
+        """The ids of each whole text, without added special tokens."""
+        if not self._by_word:
+            return (np.array(self._encode_whole(text), ID_TYPE) for text in texts)
+        runs = [list(text_runs(text)) or [b""] for text in texts]
+        encoded = chain.from_iterable(map(self._encode_by_word, portions(chain(*runs), _PORTION_BYTES)))
+        return (np.concatenate(list(islice(encoded, len(own)))) for own in runs)
+
+    def _forget_words(self) -> None:
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+
+    def _encode_whole(self, text: bytes) -> list[int]:
+        return self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
+
+    def _encode_by_word(self, texts: list[bytes]) -> list[np.ndarray]:
+        if self._words.nbytes + self._ids.nbytes > self._memory_bytes:
+            self._forget_words()
+        # Parted from its comma or full stop, a word needs one entry instead of three.
+        spaced = pc.replace_substring_regex(pa.array(texts, pa.string()), r"(\pL)([.,]\s)", r"\1 \2")
+        words, known = pc.ascii_split_whitespace(spaced), len(self._words)
+        numbered = pa.concat_arrays([self._words, words.values]).dictionary_encode()
+        new = numbered.dictionary[known:]
+        new_ids = [self._ids_of_each(new.slice(start, _PORTION_WORDS)) for start in range(0, len(new), _PORTION_WORDS)]
+        self._words, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, *new_ids])
+        ids = self._ids.take(numbered.indices[known:])
+        return np.split(ids.values.to_numpy(), ids.offsets.take(words.offsets).to_numpy()[1:-1])
+
+    def _ids_of_each(self, words: pa.StringArray) -> pa.ListArray:
+        encoding = self._tokenizer.encode(" ".join(words.to_numpy(zero_copy_only=False)), add_special_tokens=False)
+        word_starts = np.append(0, np.cumsum(pc.utf8_length(words).to_numpy() + 1))
+        bounds = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64).searchsorted(word_starts)
+        return pa.ListArray.from_arrays(bounds, pa.array(encoding.ids, pa.uint32()))
 
 
 def _cut_into_pieces(
-    batches: Iterator[pa.RecordBatch], definition: str, max_length: int, end_id: int
+    batches: Iterator[pa.RecordBatch], shared: Broadcast, max_length: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    encoder, end = Encoder(definition), np.array([end_id], ID_TYPE).tobytes()
-    pieces, held_bytes = [], 0
-    for batch in batches:
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["utf8"]):
-            ids = np.frombuffer(encoder.encode(text.as_py()) + end, ID_TYPE)
+    # A worker keeps a broadcast value from task to task, and with it the words that its encoder has learned.
+    encoder = shared.value["encoder"] = shared.value.get("encoder") or Encoder(shared.value["definition"])
+
+    def pieces(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for doc_id, text_ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["utf8"].to_pylist())):
+            ids = np.append(text_ids, np.uint32(end_id)).astype(ID_TYPE, copy=False)
             for number, start in enumerate(range(0, len(ids), max_length)):
                 piece = ids[start : start + max_length]
-                pieces.append((doc_id, number, start, len(piece), piece.tobytes()))
-                held_bytes += piece.nbytes
-                if held_bytes >= _BATCH_BYTES:
-                    yield pa.record_batch(list(zip(*pieces)), _PIECES)
-                    pieces, held_bytes = [], 0
-    if pieces:
-        yield pa.record_batch(list(zip(*pieces)), _PIECES)
+                yield doc_id, number, start, len(piece), piece.tobytes()
+
+    for rows in portions(chain.from_iterable(map(pieces, batches)), _PORTION_BYTES, lambda row: len(row[-1]) + 100):
+        yield pa.record_batch(list(zip(*rows)), _PIECES)

@@ -9,7 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -27,7 +27,7 @@ def tokenizer():
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
 def both_ways(request):
     definition = Path(os.environ["TOKENIZER_DIR"], request.param).read_text(encoding="utf-8")
-    return Encoder(definition, remembered_words=20), Tokenizer.from_str(definition)
+    return Encoder(definition, memory_bytes=500), Tokenizer.from_str(definition)
 
 
 def plain_pieces(tokenizer, rows, capacity):
@@ -53,11 +53,12 @@ def checked_sequences(packed, capacity):
     return sorted(sorted(lengths, reverse=True) for lengths in sequences.values())
 
 
-@given(st.lists(st.sampled_from([*"aZ1 \t\n\x0b\x1c\xa0'.éΣİ́", "'s", "<|endoftext|>", "\U0001f600"]), max_size=25))
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.sampled_from([*"aZ1 \t\n\x0b\x1c\xa0'.,éΣİ́", "'s", "<|endoftext|>", "\U0001f600"]), max_size=25))
 def test_remembering_words_changes_no_id(both_ways, characters):
     (encoder, tokenizer), text = both_ways, "".join(characters)
     wanted = tokenizer.encode(text, add_special_tokens=False).ids
-    assert np.frombuffer(encoder.encode(text.encode()), ID_TYPE).tolist() == wanted
+    assert [ids.tolist() for ids in encoder.encode([text.encode(), b"", text.encode()])] == [wanted, [], wanted]
 
 
 def test_the_job_on_the_sample_documents(spark, tokenizer):
