@@ -123,7 +123,7 @@ def _sweep(state: DataFrame) -> DataFrame:
 
     # A run is what one range holds of the pieces, or gaps, of one size: at most 2 · capacity + ranges in all.
     run = ["part", "size", "step"]
-    runs = ranged.groupBy(*run).agg(F.min("position").alias("first"), F.sum("step").alias("change"))
+    runs = ranged.groupBy(*run).agg(F.min("position").alias("first"), F.sum("step").alias("change")).coalesce(1)
     depth_at_start = F.sum("change").over(Window.partitionBy(F.isnull("first")).orderBy("first")) - F.col("change")
     starts = runs.select(*run, "first", depth_at_start.alias("depth_at_start"))
     depth_before = F.col("depth_at_start") + F.col("step") * (F.col("position") - F.col("first"))
