@@ -71,8 +71,9 @@ class Encoder:
     def _encode_by_word(self, texts: list[bytes]) -> list[np.ndarray]:
         if self._words.nbytes + self._ids.nbytes > self._memory_bytes:
             self._forget_words()
-        # Parted from its comma or full stop, a word needs one entry instead of three.
-        spaced = pc.replace_substring_regex(pa.array(texts, pa.string()), r"(\pL)([.,]\s)", r"\1 \2")
+        # Parted from its comma or full stop, a word needs one entry instead of three. That is safe after these
+        # letters; others, such as İ, are normalised to end in a mark, which shares its token with the punctuation.
+        spaced = pc.replace_substring_regex(pa.array(texts, pa.string()), r"([a-zß-öø-ÿ])([.,]\s)", r"\1 \2")
         words, known = pc.ascii_split_whitespace(spaced), len(self._words)
         numbered = pa.concat_arrays([self._words, words.values]).dictionary_encode()
         new = numbered.dictionary[known:]

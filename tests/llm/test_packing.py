@@ -9,7 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -54,6 +54,7 @@ def checked_sequences(packed, capacity):
 
 
 @settings(max_examples=500, deadline=None)
+@example(["İ, \u0958. e\u0301, \u1100\u1161\u11a8 \u0344 a. "])
 @given(st.lists(st.sampled_from([*"aZ1 \t\n\x0b\x1c\xa0'.,éΣİ́", "'s", "<|endoftext|>", "\U0001f600"]), max_size=25))
 def test_remembering_words_changes_no_id(both_ways, characters):
     (encoder, tokenizer), text = both_ways, "".join(characters)
