@@ -6,13 +6,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.parsing import TIME_FORMATS
-from blotter.functions.vocabulary import CLOSED_STATUSES
+from blotter.functions.numeric import percent
+from blotter.functions.parsing import TIME_FORMATS, parse_date
+from blotter.functions.vocabulary import CLOSED_STATUSES, is_closed
 from blotter.operators.ranking import rank_within
-from blotter.plans.closure.counts import STANDARD_RULES, Rules, best_rate_first, read_closure_counts, with_close_rate
+from blotter.plans.closure.counts import CLOSURE_COLUMNS, STANDARD_RULES, Rules, best_rate_first
 from blotter.session import run_together
 from blotter.sources.catalog import EXTRACTS
-from blotter.sources.workspace import output_folder
+from blotter.sources.readers import read_incidents
+from blotter.sources.workspace import checkpoint, output_folder
 from blotter.tables.conversion import convert_source
 
 
@@ -31,11 +33,29 @@ def closure_rule_impact(
     """
     folder = output_folder(spark, output_dir)
     run_together(spark, [partial(convert_source, spark, data_dir, extract, folder) for extract in EXTRACTS])
+    rule_sets = {"standard": STANDARD_RULES, "custom": Rules(time_formats, closed_statuses)}
+
+    # One pass counts the listings by what both sets of rules make of them.
+    incidents = read_incidents(spark, folder, *CLOSURE_COLUMNS).where(F.col("area_name") != "")
+    readings = [
+        F.struct(
+            F.year(parse_date("date_occ", rules.time_formats)).alias("year"),
+            is_closed("status_desc", rules.closed_statuses).alias("closed"),
+        ).alias(name)
+        for name, rules in rule_sets.items()
+    ]
+    counts = checkpoint(incidents.groupBy("area_name", *readings).count())
+    standard, custom = (_ranking(counts, name) for name in rule_sets)
+    return standard.join(custom, ["year", "area_name"], "full").fillna(0, ["standard_cases", "custom_cases"])
 
-    def ranking(name: str, rules: Rules) -> DataFrame:
-        rates = with_close_rate(read_closure_counts(spark, folder, rules=rules).where(F.col("area_name") != ""))
-        ranked = rates.drop("closed_cases").withColumn("rank", rank_within(["year"], best_rate_first()))
-        return ranked.toDF("year", "area_name", f"{name}_cases", f"{name}_rate", f"{name}_rank")
 
-    standard, custom = ranking("standard", STANDARD_RULES), ranking("custom", Rules(time_formats, closed_statuses))
-    return standard.join(custom, ["year", "area_name"], "full").fillna(0, ["standard_cases", "custom_cases"])
+def _ranking(counts: DataFrame, name: str) -> DataFrame:
+    closed = F.sum(F.when(F.col("closed"), F.col("count")).otherwise(0))
+    return (
+        counts.select("area_name", f"{name}.*", "count")
+        .where(F.isnotnull("year"))
+        .groupBy("year", "area_name")
+        .agg(F.sum("count"), percent(closed, F.sum("count")).alias("close_rate"))
+        .withColumn("rank", rank_within(["year"], best_rate_first()))
+        .toDF("year", "area_name", f"{name}_cases", f"{name}_rate", f"{name}_rank")
+    )

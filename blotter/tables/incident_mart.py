@@ -36,8 +36,10 @@ def build_incident_mart(spark: SparkSession, data_dir: str, *, output_dir: str |
 
 
 def load_extract(folder: str, listings: DataFrame, name: str) -> None:
-    """Add an extract's new members and then its facts. Nothing is added twice if that is stopped and done again."""
+    """Add an extract's new members and then its facts. A load that is repeated or restarted adds nothing twice."""
     spark = listings.sparkSession
+    if name in _loaded_extracts(spark, folder):
+        return
     members = {dimension: null_if_empty(canonical(column)) for dimension, column in DIMENSIONS.items()}
     facts = listings.withColumns({"occurred_on": parse_date("date_occ"), "closed": is_closed(), **members})
     lookups = run_together(spark, [partial(_add_members, folder, facts.select(each), name) for each in DIMENSIONS])

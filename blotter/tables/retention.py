@@ -42,13 +42,14 @@ def purge_juvenile_cases(
         _store_sources(spark, data_dir, folder)
     for plan in {*files.list_markers(spark, f"{folder}/_planned")} - {*files.list_markers(spark, f"{folder}/_done")}:
         _carry_out(spark, folder, plan)
-        log.warning("Finished a purge that had stopped; its plan in %s/_plans/%s can now be removed", folder, plan)
 
     plan = uuid.uuid4().hex
     _draw_up(read_archive(spark, folder), cutoff, f"{folder}/_plans/{plan}")
     files.create_marker(spark, f"{folder}/_planned/{plan}")
     _carry_out(spark, folder, plan)
     files.remove(spark, f"{folder}/_plans/{plan}")
+    for left_over in files.list_markers(spark, f"{folder}/_plans"):
+        log.warning("A purge that stopped left copies of rows in %s/_plans/%s; remove them", folder, left_over)
 
     remaining = _cases(read_archive(spark, folder)).withColumn("erased", F.lit(False))
     erased = spark.read.parquet(f"{folder}/erased_cases").select("dr_no", F.lit(True), F.lit(0), F.lit(0))
