@@ -16,8 +16,12 @@ _FIRST_DAY, _ERAS, _DAYS_PER_ERA = date(1900, 1, 1), 17, 4297
 
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
 _MAIL_ADDRESS = r"[\w.%+-]{1,64}+@[0-9A-Za-z-]{1,63}+(?:\.[A-Za-z][0-9A-Za-z-]{0,62}+){1,8}"
+# No card starts like a year, which could otherwise be taken for the first group of the card after it.
+_CARD = r"(?!20\d\d\D)[2-6]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"
 _AFTER_PLUS_ONE = r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"
 _WITHOUT_PLUS_ONE = r"(?:1[ .-])?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
+# The length of such a phone number varies, so it has to stop short of a date that follows.
+_INTERNATIONAL = rf"\+[2-9](?:[ -]?\d){{7,14}}(?![/-]\d|(?<= \d\d?) {_MONTH} \d{{4}})"
 _OCTET = r"(?:0|[1-9]\d{0,2})"
 _DIGIT, _LETTER_OR_DIGIT = r"\d", "[0-9A-Za-z]"
 
@@ -169,15 +173,10 @@ def _with_octets(address: Column, symbols: Column) -> Column:
     return F.array_join(octets.cast("array<string>"), ".")
 
 
-# What stays of a value: a mail domain, a card's first digit, an account's country and a telephone's country code.
+# What stays of a value: a mail domain, a card's first two digits, an account's country and a phone's country code.
 FORMATS = (
     _by_character("email", _MAIL_ADDRESS, "[0-9A-Za-z](?=.*@)"),
-    _by_character(
-        "card",
-        _alone(r"[2-6]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"),
-        r"(?<!^)\d(?!$)",
-        _with_luhn_digit,
-    ),
+    _by_character("card", _alone(_CARD), r"(?<=..)\d(?!$)", _with_luhn_digit),
     _by_character(
         "iban",
         _alone(r"[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){3,7}(?: \d{1,3})?)"),
@@ -188,7 +187,7 @@ FORMATS = (
     # After +1, even an area or exchange code that is never assigned marks a telephone number, and gets such a code.
     _by_groups("phone", _alone(_AFTER_PLUS_ONE), (0, 199), (0, 999), (0, 9999)),
     _by_groups("phone", _alone(_AFTER_PLUS_ONE), (200, 999), (0, 199), (0, 9999)),
-    _by_character("phone", _alone(r"\+[2-9](?:[ -]?\d){7,14}"), r"(?<=\d[ -]?\d[ -]?\d[ -]?)\d"),
+    _by_character("phone", _alone(_INTERNATIONAL), r"(?<=\d[ -]?\d[ -]?\d[ -]?)\d"),
     _by_groups("ssn", _alone(r"\d{3}-\d\d-\d{4}"), (1, 899), (1, 99), (1, 9999), unused=666),
     Format(
         "ipv4",

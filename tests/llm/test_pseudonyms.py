@@ -3,6 +3,7 @@
 import ipaddress
 import re
 from datetime import datetime
+from itertools import product
 
 from pyspark.sql import functions as F
 
@@ -75,6 +76,17 @@ def test_values_change_within_their_format_stay_linked_and_come_back(spark):
     assert len(set(map(datetime.strptime, new["date"], layouts))) == 1
 
 
+def test_values_next_to_each_other_and_to_other_numbers_are_all_found(spark):
+    values = [(kind, value) for kind, listed in VALID.items() for value in listed]
+    values += [(None, value) for value in (*INVALID, "7", "2024", "ABCD")]
+    lines = list(product(values, repeat=2))
+    texts = [" ".join(value for _, value in line) for line in lines]
+    changed, kinds = replaced(spark, texts)
+    wanted = [[kind for kind, _ in line if kind] for line in lines]
+    assert "; ".join(text for text, found, listed in zip(texts, kinds, wanted) if found != listed) == ""
+    assert replaced(spark, changed, undo=True)[0] == texts
+
+
 def test_what_fails_its_check_stays(spark):
     assert replaced(spark, INVALID) == (INVALID, [[]] * len(INVALID))
 
