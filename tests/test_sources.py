@@ -2,6 +2,7 @@
 
 import re
 from pathlib import Path
+from random import Random
 from types import SimpleNamespace
 
 import pytest
@@ -110,6 +111,14 @@ def test_the_same_bytes_give_the_same_rows_however_they_are_split(spark, tmp_pat
         assert_rows(read_csv(spark, path, open_quotes), rows)
 
 
+def test_any_well_formed_csv_is_read_exactly_across_blocks_of_lines(spark, tmp_path):
+    random, scraps = Random(1), ['"', '"', ",", "\n", "\r\n", "\r", " ", "a", "\\", "#"]
+    rows = [tuple("".join(random.choices(scraps, k=random.randint(1, 5))) for _ in range(3)) for _ in range(9_000)]
+    write_raw_csv(tmp_path / "zones.csv", INCOME, rows)
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "30k"}):
+        assert_rows(read_csv(spark, str(tmp_path / "zones.csv"), "span_lines"), rows)
+
+
 def test_a_large_file_with_stray_quotes_is_split_and_scanned_once(spark, tmp_path):
     path, _ = csv_file(tmp_path, ONE_LINE_RECORDS * 40)
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
