@@ -1,7 +1,7 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import chain, islice
 from operator import itemgetter
@@ -23,7 +23,7 @@ from blotter.llm.words import portions, text_runs
 ID_TYPE = np.dtype("<u4")
 
 _PIECES = pa.schema({"doc_id": "int64", "piece": "int32", "start": "int64", "length": "int64", "ids": "binary"})
-_PORTION_BYTES, _PORTION_WORDS = 8 * 2**20, 250
+_PORTION_BYTES, _PORTION_WORDS = 4 * 2**20, 250
 
 
 def default_tokenizer() -> str:
@@ -46,15 +46,15 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id:
 class Encoder:
     """Encodes UTF-8 texts. If the tokenizer ignores spacing, each word is tokenised once and then looked up."""
 
-    def __init__(self, definition: str, memory_bytes: int = 48 * 2**20):
+    def __init__(self, definition: str, memory_bytes: int = 20 * 2**20):
         self._tokenizer, self._memory_bytes = Tokenizer.from_str(definition), memory_bytes
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._forget_words()
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
         probe = b" One  two,\tthree\r\n\x0b4\x0c's. two One"
         self._by_word = self._encode_whole(probe) == self._encode_by_word([probe])[0].tolist()
 
-    def encode(self, texts: list[bytes]) -> Iterator[np.ndarray]:
+    def encode(self, texts: Sequence[bytes]) -> Iterator[np.ndarray]:
         """The ids of each whole text, without added special tokens."""
         if not self._by_word:
             return (np.array(self._encode_whole(text), ID_TYPE) for text in texts)
@@ -62,15 +62,15 @@ class Encoder:
         encoded = chain.from_iterable(map(self._encode_by_word, portions(chain(*runs), _PORTION_BYTES)))
         return (np.concatenate(list(islice(encoded, len(own)))) for own in runs)
 
-    def _forget_words(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
-
     def _encode_whole(self, text: bytes) -> list[int]:
         return self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
 
     def _encode_by_word(self, texts: list[bytes]) -> list[np.ndarray]:
-        if self._words.nbytes + self._ids.nbytes > self._memory_bytes:
-            self._forget_words()
+        pa.default_memory_pool().release_unused()
+        # Common words are met early, so those that were learned last are the ones to forget.
+        while self._words.nbytes + self._ids.nbytes > self._memory_bytes and len(self._words):
+            staying = len(self._words) * 9 // 10
+            self._words, self._ids = self._words[:staying], self._ids[:staying]
         # Parted from its comma or full stop, a word needs one entry instead of three. That is safe after these
         # letters; others, such as İ, are normalised to end in a mark, which shares its token with the punctuation.
         spaced = pc.replace_substring_regex(pa.array(texts, pa.string()), r"([a-zß-öø-ÿ])([.,]\s)", r"\1 \2")
@@ -95,12 +95,14 @@ def _cut_into_pieces(
     # A worker keeps a broadcast value from task to task, and with it the words that its encoder has learned.
     encoder = shared.value["encoder"] = shared.value.get("encoder") or Encoder(shared.value["definition"])
 
-    def pieces(batch: pa.RecordBatch) -> Iterator[tuple]:
-        for doc_id, text_ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["utf8"].to_pylist())):
+    def pieces(doc_ids: Sequence[int], texts: Sequence[bytes]) -> Iterator[tuple]:
+        for doc_id, text_ids in zip(doc_ids, encoder.encode(texts)):
             ids = np.append(text_ids, np.uint32(end_id)).astype(ID_TYPE, copy=False)
             for number, start in enumerate(range(0, len(ids), max_length)):
                 piece = ids[start : start + max_length]
                 yield doc_id, number, start, len(piece), piece.tobytes()
 
-    for rows in portions(chain.from_iterable(map(pieces, batches)), _PORTION_BYTES, lambda row: len(row[-1]) + 100):
-        yield pa.record_batch(list(zip(*rows)), _PIECES)
+    rows = ((doc_id.as_py(), text.as_py()) for batch in batches for doc_id, text in zip(*batch.columns))
+    for portion in portions(rows, _PORTION_BYTES, lambda row: len(row[1]) + 100):
+        yield pa.record_batch(list(zip(*pieces(*zip(*portion)))), _PIECES)
+    pa.default_memory_pool().release_unused()
