@@ -1,8 +1,8 @@
 """Filtering documents by their perplexity under a Kneser-Ney model of trusted text.
 
-Every distinct n-gram of the corpus gets its probability by joins with the sharded model. The commonest n-grams would
-be the hot keys of the join back to the documents, so a bounded number of them are sent to the texts instead and summed
-in place. All others go through that join. Costs are summed as integers, so the split changes no result.
+Every distinct n-gram of the corpus gets its probability by joins with the sharded model, and a last join brings these
+back to the documents. The n-grams that hold a set share of the corpus would be its hot keys, so they are sent to the
+texts instead and summed in place. Costs are summed as integers, and so the split changes no result.
 """
 
 from collections.abc import Iterator
@@ -76,17 +76,18 @@ def judge_quality(
     return judged.drop("language", "step").withColumn("kept", kept)
 
 
-def perplexities(docs: DataFrame, model: DataFrame, order: int, common_grams: int = 1_000_000) -> DataFrame:
+def perplexities(docs: DataFrame, model: DataFrame, order: int, one_in: int = 2_000_000) -> DataFrame:
     """One row per `doc` and `lang`, with its `repeats`, `n_bytes` and `perplexity` per byte, the end included.
 
-    At most `common_grams` n-grams are broadcast. An empty table gives no rows.
+    An n-gram is common, and broadcast, if it makes up one in `one_in` of all; there can't be more than `one_in` such.
+    An empty table gives no rows.
     """
     texts = keyed_bytes(docs, F.col("lang").cast("string"))
     counts = scratch_table(count_grams(texts, order))
     cost = F.round(-F.log("probability") * _COST_PER_NAT).cast("long").alias("cost")
     costs = scratch_table(counts.join(probabilities(model, counts, order), "gram").select("gram", "count", cost))
 
-    is_common = F.col("count") >= _least_common_count(costs, common_grams)
+    is_common = F.col("count") >= (counts.agg(F.sum("count")).first()[0] or 0) / one_in
     common = costs.where(is_common).select("gram", "cost").toArrow()
     at_hand = docs.sparkSession.sparkContext.broadcast([column.to_numpy() for column in common.columns])
     schema = StructType([*texts.drop("utf8").schema, *StructType.fromDDL("gram long, times long, summed long")])
@@ -103,16 +104,6 @@ def perplexities(docs: DataFrame, model: DataFrame, order: int, common_grams: in
     return totals.select("doc", "lang", "repeats", n_bytes.alias("n_bytes"), perplexity.alias("perplexity"))
 
 
-def _least_common_count(counts: DataFrame, most_grams: int) -> int:
-    """The least power of two that no more than `most_grams` counts reach."""
-    grams = 0
-    for bits, more in sorted(counts.groupBy(F.length(F.bin("count"))).count().collect(), reverse=True):
-        grams += more
-        if grams > most_grams:
-            return 2**bits
-    return 1
-
-
 def _sum_common_grams(batches: Iterator[pa.RecordBatch], order: int, common: Broadcast) -> Iterator[pa.RecordBatch]:
     """Per text, a row for each rare `gram` and one with the `summed` cost of the common ones, with their `times`."""
     lookup, costs = pd.Index(common.value[0]), np.append(common.value[1], 0)

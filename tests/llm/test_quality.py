@@ -59,12 +59,12 @@ def test_discounts_by_hand():
     assert discounts([5, 0, 1, 1]) == discounts([1, 1, 50, 1]) == FALLBACK_DISCOUNTS
 
 
-@pytest.mark.parametrize("common_grams", [0, 500, 10**6])
-def test_perplexities_match_the_textbook_however_many_grams_are_joined(spark, as_if_large, texts, model, common_grams):
+@pytest.mark.parametrize("one_in", [1, 5_000, 10**6])
+def test_perplexities_match_the_textbook_however_many_grams_are_joined(spark, as_if_large, texts, model, one_in):
     textbook, rows = TextbookModel(texts[:20]), [*enumerate(texts[15:]), *ODD_DOCUMENTS]
     assert textbook.discounts[ORDER][1:] != FALLBACK_DISCOUNTS
     docs = with_clashing_columns(frame(spark, [(*row, None) for row in rows], COLUMNS))
-    scores = perplexities(docs, model, ORDER, common_grams).select("doc.doc_id", "n_bytes", "perplexity")
+    scores = perplexities(docs, model, ORDER, one_in).select("doc.doc_id", "n_bytes", "perplexity")
     assert_rows(scores.where("n_bytes = 0"), [(901, 0, None), (902, 0, None)])
     found = tuples(scores.where("n_bytes > 0"))
     wanted = {(doc_id, len(text.encode())): textbook.perplexity(text) for doc_id, text in rows if text}
