@@ -6,13 +6,14 @@ the length that follows them, and summed in any order. Equal fingerprints only n
 stream through a join that compares the bytes, so a collision can't merge different texts.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial, reduce
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from blotter.llm.documents import beside_texts, keyed_bytes, one_row_per_kept_document, read_corpus_table
 from blotter.operators.joins import broadcast_if_small
@@ -72,11 +73,14 @@ def fingerprints(docs: DataFrame, chunk_bytes: int = 2**16, modulus: int = PRIME
 
     Texts of one chunk are hashed where they are read. Only the chunks of longer ones are dealt out to other tasks.
     """
-    texts, is_long = keyed_bytes(docs), F.length("utf8") > chunk_bytes
-    dealt_out = _chunks(texts.where(is_long), chunk_bytes).repartition("doc", "start")
-    chunks = _chunks(texts.where(~is_long), chunk_bytes).union(dealt_out)
-    schema = StructType(chunks.drop("chunk").schema.fields).add("term", "long")
-    terms = chunks.mapInArrow(partial(_shifted_hashes, modulus=modulus), schema)
+
+    def hashed(chunks: DataFrame, up_to_bytes: float) -> DataFrame:
+        return chunks.mapInArrow(partial(_hash_chunks, modulus=modulus, up_to_bytes=up_to_bytes), chunks.schema)
+
+    unhashed = _chunks(keyed_bytes(docs), chunk_bytes).withColumn("term", F.lit(None).cast("long"))
+    scanned = scratch_table(hashed(unhashed, chunk_bytes))
+    dealt_out = scanned.where(F.isnull("term")).repartition("doc", "start")
+    terms = scanned.where(F.isnotnull("term")).union(hashed(dealt_out, math.inf))
     # A repeated row adds every term again, so its sum is divided by the number of repeats.
     sums = terms.groupBy("doc", "n_bytes").agg(
         F.sum(F.col("term").cast("decimal(20)")).alias("total"), F.count_if(F.col("start") == 0).alias("repeats")
@@ -95,14 +99,18 @@ def _chunks(texts: DataFrame, chunk_bytes: int) -> DataFrame:
     return cut.select("*", F.inline_outer("chunks")).drop("chunks")
 
 
-def _shifted_hashes(batches: Iterator[pa.RecordBatch], modulus: int) -> Iterator[pa.RecordBatch]:
+def _hash_chunks(batches: Iterator[pa.RecordBatch], modulus: int, up_to_bytes: float) -> Iterator[pa.RecordBatch]:
+    """For texts up to a size, replace each `chunk` by its `term`: its hash, shifted by the bytes that follow it."""
+
+    def term(chunk: bytes, end: int) -> int:
+        return int.from_bytes(chunk) % modulus * pow(256, end - len(chunk), modulus) % modulus
+
     for batch in batches:
-        chunks = (chunk.as_py() for chunk in batch["chunk"])
-        terms = [
-            int.from_bytes(chunk) % modulus * pow(256, n_bytes - start - len(chunk), modulus) % modulus
-            for chunk, n_bytes, start in zip(chunks, batch["n_bytes"].to_pylist(), batch["start"].to_pylist())
-        ]
-        yield batch.drop_columns("chunk").append_column("term", pa.array(terms, pa.int64()))
+        places = zip(batch["chunk"], batch["n_bytes"].to_pylist(), batch["start"].to_pylist())
+        terms = [term(chunk.as_py(), size - start) if size <= up_to_bytes else None for chunk, size, start in places]
+        found = pa.array(terms, pa.int64())
+        left = pc.if_else(found.is_null(), batch["chunk"], None)
+        yield batch.drop_columns(["chunk", "term"]).append_column("chunk", left).append_column("term", found)
 
 
 def _nominate_keepers(prints: DataFrame, lane_size: int) -> DataFrame:
@@ -116,7 +124,8 @@ def _nominate_keepers(prints: DataFrame, lane_size: int) -> DataFrame:
 def _different_from_keeper(docs: DataFrame, nominated: DataFrame, chunk_bytes: int) -> DataFrame:
     """Every `doc` with a chunk that differs from its keeper's chunk at the same place."""
     candidates = beside_texts(nominated.where(F.isnotnull("lanes")).drop("repeats"))
-    chunks = _chunks(keyed_bytes(docs).join(candidates, "doc"), chunk_bytes)
+    # Without its repeats, a keeper meets each copy once.
+    chunks = scratch_table(_chunks(keyed_bytes(docs).join(candidates, "doc"), chunk_bytes).distinct())
     is_keeper = F.col("doc") == F.col("keeper")
     every_lane, own_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)), F.pmod(F.xxhash64("doc"), "lanes")
     kept = chunks.where(is_keeper).select("keeper", "start", every_lane.alias("lane"), F.col("chunk").alias("original"))
