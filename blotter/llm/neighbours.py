@@ -3,11 +3,13 @@
 Every vector is indexed under the partition that the router finds most probable. A query visits its several most
 probable partitions, whose vectors are ranked exactly. How many it visits is measured, not guessed: a sample of the
 queries is answered by brute force, and the least number that reaches the wanted recall there is used for all.
+
+Consecutive partitions are searched together as a *bundle*, so a query is shuffled once for all that it visits there.
 """
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,18 +17,22 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructType
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import IntegerType, StructType
 
+from blotter.llm.cosines import FOUND, Meeting, nearest_rows, unit_vectors
 from blotter.llm.documents import read_corpus_table
-from blotter.llm.router import Router, fit_router
+from blotter.llm.router import Classifier, Router, fit_classifier
 from blotter.operators.ranking import first_per_key, top_per_group
+from blotter.session import shuffle_partitions
 from blotter.sources.workspace import scratch_table
 
 log = logging.getLogger(__name__)
 
-_FOUND = "query_id long, vec_id long, score double"
-# Matrix products round by position, so all that comes this close to the k-th best is scored again on its own.
-_ROUNDING = 1e-12
+_FOUND = from_arrow_schema(FOUND)
+_ROUTED_AT_ONCE = 128
+# Partitions are balanced, so one with so many times the mean size is suspected of holding copies of a vector.
+_CROWDED = 4
 
 
 @dataclass(frozen=True)
@@ -37,11 +43,6 @@ class Index:
     router: Router
     sizes: np.ndarray
 
-    @property
-    def dimension(self) -> int:
-        """The length of the vectors."""
-        return len(self.router.weights) - 1
-
 
 def nearest_neighbours(
     spark: SparkSession, data_dir: str, *, k: int = 5, query_every: int = 50, recall: float = 0.95
@@ -51,29 +52,25 @@ def nearest_neighbours(
     return search(build_index(vectors), vectors.where(F.col("vec_id") % query_every == 0), k, recall)
 
 
-def build_index(vectors: DataFrame, sample_rows: int = 20_000, partitions: int | None = None) -> Index | None:
-    """Index all usable rows of `vec_id` and `embedding`; None if there is none. The router learns from `sample_rows`.
+def build_index(vectors: DataFrame, sample_rows: int = 20_000, partition_rows: int = 128) -> Index | None:
+    """Index all usable rows of `vec_id` and `embedding`; None if there is none.
 
     A row is not usable if its id is null, or its vector is null or zero, holds a null or non-finite number, or has
-    another length than most. Of rows that share an id, the least vector stands for all. By default the number of
-    partitions is the square root of the sample's size.
+    another length than most. Of rows that share an id, the least vector stands for all.
+
+    Every classifier learns from at most `sample_rows`, and tells at most the square root of that many parts apart.
+    So partitions of about `partition_rows` multiply with the data, up to `sample_rows` of them, and only then grow.
     """
     lengths = _usable(vectors).groupBy(F.size("embedding").alias("length")).count()
     commonest = lengths.orderBy(F.desc("count"), "length").first()
     if commonest is None:
         return None
     rows = scratch_table(_one_per_id(vectors, commonest["length"]))
-    sample = _unit_vectors(_sample(rows, sample_rows))
-    partitions = partitions or math.isqrt(len(sample))
-    router = fit_router(vectors.sparkSession, sample, partitions)
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            likeliest = router.logits(_unit_vectors(batch)).argmax(axis=1)
-            yield batch.append_column("partition", pa.array(likeliest, pa.int32()))
-
-    indexed = scratch_table(rows.mapInArrow(assign, StructType([*rows.schema]).add("partition", IntegerType())))
-    return Index(indexed, router, _rows_per_partition(indexed, partitions))
+    sample = unit_vectors(_sample(rows, sample_rows))
+    regions = fit_classifier(sample, math.isqrt(len(sample)), vectors.sparkSession)
+    router = _fit_within_regions(rows, regions, sample_rows, partition_rows)
+    indexed = scratch_table(_classified(rows, "partition", router.home))
+    return Index(indexed, router, _rows_per(indexed, "partition", router.partitions))
 
 
 def search(
@@ -88,19 +85,23 @@ def search(
 
     Ties go to the smaller id. A query always visits enough partitions to get k answers, or all there are. Every row
     also tells the number of `probes` and the `measured_recall`, taken on at most `measured_queries`. Queries that the
-    index would not accept as rows get no answer, and without an index there is none at all. A large partition is cut
+    index would not accept as rows get no answer, and without an index there is none at all. A large bundle is cut
     into shards and its queries into groups, so that a task holds about `block_bytes` of each.
     """
+    if k < 1 or not 0 < recall <= 1:
+        raise ValueError("k must be at least 1, and the recall above 0 and at most 1")
     spark = queries.sparkSession
     if index is not None:
-        queries = scratch_table(_one_per_id(queries, index.dimension))
+        queries = scratch_table(_one_per_id(queries, index.router.dimension))
     if index is None or queries.isEmpty():
         found, probes, reached = spark.createDataFrame([], _FOUND), 0, 1.0
     else:
+        block_rows = math.ceil(block_bytes / 8 / index.router.dimension)
+        index = _without_beaten_copies(index, k, block_rows)
         probes, reached = _probes_for_recall(index, _sample(queries, measured_queries), k, recall)
         log.info("Visiting %d of %d partitions, for a measured recall of %.3f", probes, len(index.sizes), reached)
-        visits = _visits(queries, index.router, index.sizes, probes, k + 1)
-        found = _rerank(index, visits, k, block_rows=math.ceil(block_bytes / 8 / index.dimension))
+        bundle_of = _bundles(index.sizes, min(block_rows / 2, index.sizes.sum() / shuffle_partitions(spark)))
+        found = _rerank(index, bundle_of, _visits(index, bundle_of, queries, probes, k + 1), k, block_rows)
     figures = F.lit(probes).alias("probes"), F.lit(reached).alias("measured_recall")
     return _best(found, k).select("query_id", "rank", "vec_id", "score", *figures)
 
@@ -115,91 +116,143 @@ def _one_per_id(vectors: DataFrame, dimension: int) -> DataFrame:
     return first_per_key(_usable(vectors).where(F.size("embedding") == dimension), ["vec_id"], ["embedding"])
 
 
+def _shortlist(rows: DataFrame, among: Column | int, most: int) -> DataFrame:
+    """About twice as many rows as a sample of `most` needs, each with a `draw` that depends on its id alone."""
+    return rows.withColumn("draw", F.pmod(F.xxhash64("vec_id"), among)).where(F.col("draw") < 2 * most + 64)
+
+
 def _sample(stored: DataFrame, most: int) -> pa.Table:
     """All rows if there are no more than `most`; else that many, chosen by their ids."""
-    draw = F.pmod(F.xxhash64("vec_id"), stored.count())
-    return stored.where(draw < 2 * most + 64).orderBy(draw, "vec_id").limit(most).toArrow()
+    return _shortlist(stored, stored.count(), most).orderBy("draw", "vec_id").limit(most).toArrow()
+
+
+def _classified(rows: DataFrame, name: str, classify: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """Add the number that a function gives each row's unit vector."""
+
+    def classify_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column(name, pa.array(classify(unit_vectors(batch)), pa.int32()))
+
+    return rows.mapInArrow(classify_batches, StructType([*rows.schema]).add(name, IntegerType()))
+
+
+def _rows_per(rows: DataFrame, number: str, numbers: int) -> np.ndarray:
+    counts = dict(rows.groupBy(number).count().collect())
+    return np.array([counts.get(each, 0) for each in range(numbers)])
+
 
+def _with_entries(rows: DataFrame, number: str, **lists: np.ndarray) -> DataFrame:
+    """Add each list's entry for the row's `number`. No list is longer than the router has partitions."""
+    entries = pa.table(lists)
+    numbered = entries.append_column(number, pa.array(range(len(entries)), pa.int32()))
+    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(numbered)), number)
 
-def _rows_per_partition(rows: DataFrame, partitions: int) -> np.ndarray:
-    counts = dict(rows.groupBy("partition").count().collect())
-    return np.array([counts.get(partition, 0) for partition in range(partitions)])
+
+def _fit_within_regions(rows: DataFrame, regions: Classifier, sample_rows: int, partition_rows: int) -> Router:
+    """Let tasks learn each region's partitions from a sample of its rows. A region without rows is given up."""
+
+    def fit(sample: pa.Table) -> pa.Table:
+        parts = min(math.ceil(sample["size"][0].as_py() / partition_rows), math.isqrt(len(sample)))
+        classifier = fit_classifier(unit_vectors(sample.sort_by("vec_id")), parts)
+        return pa.table({"region": sample["region"][:1], "weights": [classifier.weights.ravel()]})
+
+    inputs, n_regions = regions.weights.shape
+    placed = _classified(rows, "region", lambda units: regions.logits(units).argmax(axis=1))
+    sized = _with_entries(placed, "region", size=_rows_per(placed, "region", n_regions))
+    # With an explicit number, adaptive execution doesn't leave all the fitting to one task.
+    drawn = _shortlist(sized, F.col("size"), sample_rows).repartition(shuffle_partitions(rows.sparkSession), "region")
+    samples = top_per_group(drawn, ["region"], ["draw", "vec_id"], sample_rows).groupBy("region")
+    fitted = samples.applyInArrow(fit, "region int, weights array<float>").toArrow().sort_by("region")
+    within = [Classifier(weights.values.to_numpy().reshape(inputs, -1)) for weights in fitted["weights"]]
+    return Router(Classifier(regions.weights[:, fitted["region"].to_numpy()]), within)
+
+
+def _without_beaten_copies(index: Index, k: int, block_rows: int) -> Index:
+    """Leave out of crowded partitions the rows that can't be an answer: those after k + 1 equal vectors.
+
+    Equal vectors tie for every query, and the smaller ids win. Without this, all queries among a flood of copies
+    would be compared with all of the flood.
+    """
+    is_crowded = index.sizes > max(block_rows, _CROWDED * index.sizes.mean())
+    if not is_crowded.any():
+        return index
+    in_crowd = F.col("partition").isin(np.flatnonzero(is_crowded).tolist())
+    leading = scratch_table(top_per_group(index.rows.where(in_crowd), ["embedding"], ["vec_id"], k + 1).drop("rank"))
+    sizes = np.where(is_crowded, _rows_per(leading, "partition", len(index.sizes)), index.sizes)
+    return Index(index.rows.where(~in_crowd).unionByName(leading), index.router, sizes)
 
 
 def _probes_for_recall(index: Index, asked: pa.Table, k: int, recall: float) -> tuple[int, float]:
     """The least number of partitions whose visit finds this share of the true neighbours, and the share it finds."""
-    spark = index.rows.sparkSession
-    shared = spark.sparkContext.broadcast(asked)
-    scanned = index.rows.mapInArrow(lambda batches: (_nearest(shared.value, batch, k) for batch in batches), _FOUND)
+    shared = index.rows.sparkSession.sparkContext.broadcast(asked)
+    scanned = index.rows.mapInArrow(lambda batches: (nearest_rows(shared.value, rows, k) for rows in batches), _FOUND)
     true = F.broadcast(_best(scanned, k)).join(index.rows, "vec_id").select("query_id", "partition").toArrow()
     if not len(true):
         return 1, 1.0
-    turn_of_partition = np.argsort(index.router.ranking(_unit_vectors(asked)), axis=1)
-    needed = turn_of_partition[pc.index_in(true["query_id"], asked["vec_id"]), true["partition"]] + 1
+    turns = np.vstack([index.router.turns(unit_vectors(block)) for block in asked.to_batches(_ROUTED_AT_ONCE)])
+    needed = turns[pc.index_in(true["query_id"], asked["vec_id"]), true["partition"]] + 1
     probes = int(np.quantile(needed, recall, method="inverted_cdf"))
     return probes, float(np.mean(needed <= probes))
 
 
-def _visits(queries: DataFrame, router: Router, sizes: np.ndarray, probes: int, least_rows: int) -> DataFrame:
-    """One row per query and `partition` to search: the most probable, and more until they hold `least_rows`."""
+def _bundles(sizes: np.ndarray, bundle_rows: float) -> np.ndarray:
+    """Each partition's bundle: laid end to end, those that start within the same `bundle_rows` go together."""
+    return np.unique((np.cumsum(sizes) - sizes) // bundle_rows, return_inverse=True)[1].astype(np.int32)
 
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rankings = router.ranking(_unit_vectors(batch))
-            counts = np.maximum(probes, (sizes[rankings].cumsum(axis=1) < least_rows).sum(axis=1) + 1)
-            chosen = [ranking[:count] for ranking, count in zip(rankings, counts)]
-            yield batch.append_column("partition", pa.array(chosen, pa.list_(pa.int32())))
 
-    routed = queries.mapInArrow(route, StructType([*queries.schema]).add("partition", ArrayType(IntegerType())))
-    return routed.withColumn("partition", F.explode("partition"))
+def _visits(index: Index, bundle_of: np.ndarray, queries: DataFrame, probes: int, least_rows: int) -> DataFrame:
+    """Per query and `bundle`, the `partitions` to search: the most probable, and more until they hold `least_rows`."""
+    router, sizes = index.router, index.sizes
 
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (block for batch in batches for block in pa.table(batch).to_batches(_ROUTED_AT_ONCE)):
+            turns = router.turns(unit_vectors(block))
+            too_few = (sizes[turns.argsort(axis=1)].cumsum(axis=1) < least_rows).sum(axis=1, keepdims=True)
+            askers, partitions = np.nonzero(turns < np.maximum(probes, too_few + 1))
+            bundles = bundle_of[partitions]
+            firsts = np.flatnonzero(np.diff(askers, prepend=-1) | np.diff(bundles, prepend=-1))
+            listed = pa.ListArray.from_arrays(np.append(firsts, len(askers)), pa.array(partitions, pa.int32()))
+            visits = block.take(askers[firsts]).append_column("bundle", pa.array(bundles[firsts]))
+            yield visits.append_column("partitions", listed)
+
+    added = StructType.fromDDL("bundle int, partitions array<int>")
+    return queries.mapInArrow(route, StructType([*queries.schema, *added]))
+
+
+def _rerank(index: Index, bundle_of: np.ndarray, visits: DataFrame, k: int, block_rows: int) -> DataFrame:
+    """The k nearest of each visit within every shard of its bundle."""
+    sizes = np.bincount(bundle_of, index.sizes).astype(np.int64)
+    counts = {"shards": sizes, "groups": _rows_per(visits, "bundle", len(sizes))}
+    blocks = {name: np.maximum(1, -(-rows // block_rows)) for name, rows in counts.items()}
+    block, tasks = ["bundle", "shard", "group"], shuffle_partitions(visits.sparkSession)
 
-def _rerank(index: Index, visits: DataFrame, k: int, block_rows: int) -> DataFrame:
-    """The k nearest of each visit within every shard of its partition."""
+    def dealt_out(rows: DataFrame, own: str, other: str) -> DataFrame:
+        one_of_own = F.pmod(F.xxhash64("vec_id", "bundle"), F.col(f"{own}s")).alias(own)
+        each_other = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other)
+        placed = _with_entries(rows, "bundle", **blocks).select(*rows.columns, one_of_own, each_other)
+        return placed.repartition(tasks, *block)
 
-    def blocks_of_partition(sizes: np.ndarray) -> Column:
-        return F.get(F.lit(np.maximum(1, -(-sizes // block_rows))), F.col("partition"))
+    def rank(asked: pa.Table, rows: pa.Table) -> pa.Table:
+        return pa.table(nearest_rows(asked, rows, k, _meetings(asked, rows)))
 
-    def dealt_out(rows: DataFrame, own: str, other: str) -> DataFrame:
-        placed = rows.withColumn(own, F.pmod(F.xxhash64("vec_id", "partition"), blocks[own]))
-        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), blocks[other] - 1)))
-
-    blocks = {
-        "shard": blocks_of_partition(index.sizes),
-        "group": blocks_of_partition(_rows_per_partition(visits, len(index.sizes))),
-    }
-    asking, answering = dealt_out(visits, "group", "shard"), dealt_out(index.rows, "shard", "group")
-    together = asking.groupBy("partition", *blocks).cogroup(answering.groupBy("partition", *blocks))
-    return together.applyInArrow(lambda asked, rows: pa.table(_nearest(asked, rows, k)), _FOUND)
-
-
-def _nearest(asked: pa.Table, rows: pa.Table | pa.RecordBatch, k: int) -> pa.RecordBatch:
-    """Each query's k nearest among these rows, by brute force."""
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if len(asked) and len(rows):
-        ids, (vectors, norms) = rows["vec_id"].to_numpy(), _vectors_and_norms(rows)
-        for block in asked.to_batches(64):
-            queries, query_norms = _vectors_and_norms(block)
-            cosines = queries / query_norms[:, None] @ vectors.T / norms
-            for query_id, query, norm, rough in zip(block["vec_id"].to_numpy(), queries, query_norms, cosines):
-                # One more than k, since the query itself may be among the rows.
-                bar = np.partition(rough, -k - 1)[-k - 1] if len(rough) > k else -np.inf
-                close = np.flatnonzero((rough >= bar - _ROUNDING) & (ids != query_id))
-                scores = (vectors[close] * query).sum(axis=1) / (norms[close] * norm)
-                best = np.lexsort([ids[close], -scores])[:k]
-                found.append((np.full(len(best), query_id), ids[close[best]], scores[best]))
-    return pa.record_batch(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
+    asking = dealt_out(visits, "group", "shard")
+    answering = dealt_out(_with_entries(index.rows, "partition", bundle=bundle_of), "shard", "group")
+    return asking.groupBy(*block).cogroup(answering.groupBy(*block)).applyInArrow(rank, _FOUND)
 
 
-def _best(found: DataFrame, k: int) -> DataFrame:
-    return top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
+def _meetings(asked: pa.Table, rows: pa.Table) -> Iterator[Meeting]:
+    """For each partition that has both, the queries that visit it and its rows."""
+    askers = pc.list_parent_indices(asked["partitions"].combine_chunks()).to_numpy()
+    visits, members = _places_by_value(pc.list_flatten(asked["partitions"])), _places_by_value(rows["partition"])
+    for partition in visits.keys() & members.keys():
+        yield askers[visits[partition]], members[partition]
 
 
-def _vectors_and_norms(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    vectors = pc.list_flatten(rows["embedding"]).to_numpy().reshape(len(rows), -1).astype(np.float64)
-    return vectors, np.sqrt((vectors * vectors).sum(axis=1))
+def _places_by_value(column: pa.ChunkedArray) -> dict[int, np.ndarray]:
+    values = column.to_numpy()
+    distinct, counts = np.unique(values, return_counts=True)
+    return dict(zip(distinct.tolist(), np.split(np.argsort(values), np.cumsum(counts))))
 
 
-def _unit_vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    vectors, norms = _vectors_and_norms(rows)
-    return vectors / norms[:, None]
+def _best(found: DataFrame, k: int) -> DataFrame:
+    return top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)

@@ -1,61 +1,78 @@
 """Learning which partition a unit vector's neighbours are in (Dong, Indyk, Razenshteyn and Wagner, 2020).
 
 The nearest-neighbour graph of a bounded sample is cut into parts of equal size with few edges between them. A softmax
-classifier then extends that partition from the sample to the whole space.
+classifier then extends that partition from the sample to the whole space. This is done twice: once for the regions of
+the space, and once within each region, on a sample of its own, for its partitions.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-_GRAPH_BLOCK = 256
+_GRAPH_BLOCK, _GRAPH_NEIGHBOURS = 256, 10
 _LEAST_GAIN_NATS = 0.005
 
 
 @dataclass(frozen=True)
-class Router:
-    """A softmax classifier from unit vectors to partitions. The last row of `weights` is the bias."""
+class Classifier:
+    """A softmax classifier from unit vectors to parts. The last row of `weights` is the bias."""
 
     weights: np.ndarray
 
     def logits(self, units: np.ndarray) -> np.ndarray:
-        """For each vector, the logarithms of its partitions' probabilities, up to a constant."""
+        """For each vector, the logarithms of its parts' probabilities, up to a constant."""
         return units @ self.weights[:-1] + self.weights[-1]
 
-    def ranking(self, units: np.ndarray) -> np.ndarray:
-        """For each vector, all partitions from the most probable to the least."""
-        return np.argsort(-self.logits(units), axis=1, kind="stable")
-
 
-def fit_router(spark: SparkSession, sample: np.ndarray, partitions: int, neighbours: int = 10, seed: int = 0) -> Router:
-    """Learn a router from a sample of unit vectors."""
+@dataclass(frozen=True)
+class Router:
+    """A classifier of `regions`, and one of the partitions `within` each. Partitions are numbered region by region."""
+
+    regions: Classifier
+    within: Sequence[Classifier]
+
+    @property
+    def dimension(self) -> int:
+        """The length of the vectors."""
+        return len(self.regions.weights) - 1
+
+    @property
+    def partitions(self) -> int:
+        """The number of partitions in all regions."""
+        return sum(classifier.weights.shape[1] for classifier in self.within)
+
+    def home(self, units: np.ndarray) -> np.ndarray:
+        """For each vector, the most probable partition of its most probable region."""
+        region_of, homes, first = self.regions.logits(units).argmax(axis=1), np.empty(len(units), np.int32), 0
+        for region, classifier in enumerate(self.within):
+            inside = region_of == region
+            homes[inside] = first + classifier.logits(units[inside]).argmax(axis=1)
+            first += classifier.weights.shape[1]
+        return homes
+
+    def turns(self, units: np.ndarray) -> np.ndarray:
+        """For each vector, every partition's place from 0 in the order from most to least probable."""
+        of_regions = zip(self.regions.logits(units).T, self.within)
+        joint = np.hstack([logit[:, None] + _log_softmax(within.logits(units)) for logit, within in of_regions])
+        return np.argsort(-joint, axis=1, kind="stable").argsort(axis=1)
+
+
+def fit_classifier(sample: np.ndarray, parts: int, spark: SparkSession | None = None, seed: int = 0) -> Classifier:
+    """Learn balanced parts from a sample of unit vectors. Given a session, its tasks build the neighbour graph."""
     sample, random = sample.astype(np.float32), np.random.default_rng(seed)
-    graph = neighbour_graph(spark, sample, min(neighbours + 1, len(sample)))
-    part_of = balanced_partition(graph, _bisect(sample, partitions), partitions, random)
+    if parts == 1:
+        return Classifier(np.zeros((sample.shape[1] + 1, 1), np.float32))
+    graph = _graph_in_place(sample) if spark is None else _graph_by_tasks(spark, sample)
+    part_of = balanced_partition(graph, _bisect(sample, parts), parts, random)
     # A vector is taught the parts of all its neighbours, which is what a query will want to know.
-    wanted = _votes(np.arange(len(sample)).repeat(graph.shape[1]), part_of[graph.ravel()], partitions) / graph.shape[1]
+    wanted = _votes(np.arange(len(sample)).repeat(graph.shape[1]), part_of[graph.ravel()], parts) / graph.shape[1]
     return _fit_softmax(sample, wanted, random)
 
 
-def neighbour_graph(spark: SparkSession, sample: np.ndarray, degree: int) -> np.ndarray:
-    """For each vector of the sample the numbers of its `degree` nearest, itself included. Tasks take a block each."""
-    shared = spark.sparkContext.broadcast(sample)
-
-    def search_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for start in (start for batch in batches for start in batch["id"].to_pylist()):
-            similarities = shared.value[start : start + _GRAPH_BLOCK] @ shared.value.T
-            nearest = np.argpartition(-similarities, degree - 1, axis=1)[:, :degree]
-            yield pa.record_batch({"start": [start], "nearest": [nearest.ravel()]})
-
-    blocks = spark.range(0, len(sample), _GRAPH_BLOCK).mapInArrow(search_blocks, "start long, nearest array<long>")
-    in_order = blocks.toArrow().sort_by("start")["nearest"].combine_chunks()
-    return in_order.flatten().to_numpy().reshape(-1, degree)
-
-
 def balanced_partition(
     graph: np.ndarray, part_of: np.ndarray, parts: int, random: np.random.Generator, imbalance: float = 0.1
 ) -> np.ndarray:
@@ -81,6 +98,28 @@ def balanced_partition(
     return part_of
 
 
+def _graph_block(sample: np.ndarray, start: int) -> np.ndarray:
+    """For each vector of one block, the numbers of its nearest in the sample, itself included."""
+    degree = min(_GRAPH_NEIGHBOURS + 1, len(sample))
+    return np.argpartition(-sample[start : start + _GRAPH_BLOCK] @ sample.T, degree - 1, axis=1)[:, :degree].copy()
+
+
+def _graph_in_place(sample: np.ndarray) -> np.ndarray:
+    return np.vstack([_graph_block(sample, start) for start in range(0, len(sample), _GRAPH_BLOCK)])
+
+
+def _graph_by_tasks(spark: SparkSession, sample: np.ndarray) -> np.ndarray:
+    shared = spark.sparkContext.broadcast(sample)
+
+    def search_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for start in (start for batch in batches for start in batch["id"].to_pylist()):
+            yield pa.record_batch({"start": [start], "nearest": [_graph_block(shared.value, start).ravel()]})
+
+    blocks = spark.range(0, len(sample), _GRAPH_BLOCK).mapInArrow(search_blocks, "start long, nearest array<long>")
+    in_order = blocks.toArrow().sort_by("start")["nearest"].combine_chunks()
+    return in_order.flatten().to_numpy().reshape(len(sample), -1)
+
+
 def _bisect(vectors: np.ndarray, parts: int) -> np.ndarray:
     """Parts of equal size to start from, by halving along the direction of greatest spread."""
     part_of = np.zeros(len(vectors), np.int64)
@@ -99,7 +138,7 @@ def _votes(nodes: np.ndarray, for_part: np.ndarray, parts: int, rows: int | None
     return votes
 
 
-def _fit_softmax(vectors: np.ndarray, wanted: np.ndarray, random: np.random.Generator) -> Router:
+def _fit_softmax(vectors: np.ndarray, wanted: np.ndarray, random: np.random.Generator) -> Classifier:
     """Minimise the cross-entropy by AdaGrad until a pass over the sample gains next to nothing."""
     inputs = np.column_stack([vectors, np.full(len(vectors), 1, np.float32)])
     weights = np.zeros((inputs.shape[1], wanted.shape[1]), np.float32)
@@ -107,13 +146,16 @@ def _fit_softmax(vectors: np.ndarray, wanted: np.ndarray, random: np.random.Gene
     while True:
         loss = 0.0
         for batch in np.array_split(random.permutation(len(inputs)), math.ceil(len(inputs) / 512)):
-            logits = inputs[batch] @ weights
-            logits -= logits.max(axis=1, keepdims=True)
-            logits -= np.log(np.exp(logits).sum(axis=1, keepdims=True))
+            logits = _log_softmax(inputs[batch] @ weights)
             loss -= float((wanted[batch] * logits).sum()) / len(inputs)
             gradient = inputs[batch].T @ (np.exp(logits) - wanted[batch]) / len(batch)
             squares += gradient**2
             weights -= gradient / np.sqrt(squares)
         if previous - loss < _LEAST_GAIN_NATS:
-            return Router(weights)
+            return Classifier(weights)
         previous = loss
+
+
+def _log_softmax(logits: np.ndarray) -> np.ndarray:
+    lowered = logits - logits.max(axis=1, keepdims=True)
+    return lowered - np.log(np.exp(lowered).sum(axis=1, keepdims=True))

@@ -3,8 +3,10 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from blotter.llm.cosines import nearest_rows
 from blotter.llm.neighbours import build_index, nearest_neighbours, search
 from blotter.llm.router import balanced_partition
 from tests.llm.corpus import frame, sample_rows, with_clashing_columns
@@ -39,12 +41,38 @@ def test_clustered_vectors_need_few_probes_even_for_unmeasured_queries(spark, as
     vectors = random.normal(size=(30, 16)).repeat(100, axis=0) + 0.3 * random.normal(size=(3_000, 16))
     rows = frame(spark, enumerate(vectors.tolist()), VECTORS)
     index = build_index(rows, sample_rows=900)
-    assert index.sizes.sum() == 3_000 and len(index.sizes) == 30 and index.sizes.max() <= 250
+    assert index.sizes.sum() == 3_000 and len(index.router.within) == 30 and index.sizes.max() <= 250
     found = search(index, rows.where("vec_id % 5 = 0"), measured_queries=150, block_bytes=40 * 16 * 8)
     assert found.first().probes <= 4
     assert recall_of(found, vectors, range(0, 3_000, 5)) >= 0.9
 
 
+def test_partitions_multiply_with_the_data_and_narrow_the_search(spark, as_if_large):
+    vectors = np.random.default_rng(3).normal(size=(6_000, 6))
+    rows = frame(spark, enumerate(vectors.tolist()), VECTORS)
+    shares = []
+    for partition_rows, fewest, most in [(6_000, 17, 17), (30, 170, 289)]:
+        index = build_index(rows, sample_rows=289, partition_rows=partition_rows)
+        assert index.sizes.sum() == 6_000 and fewest <= len(index.sizes) <= most
+        found = search(index, rows.where("vec_id % 10 = 0"), measured_queries=300)
+        assert recall_of(found, vectors, range(0, 6_000, 10)) >= 0.9
+        shares.append(found.first().probes / len(index.sizes))
+    assert shares[1] < shares[0] / 2
+
+
+def test_a_task_ranks_exactly_the_rows_that_each_query_meets():
+    random = np.random.default_rng(4)
+    vectors = random.normal(size=(12, 5))[random.integers(12, size=90)]
+    rows = pa.table({"vec_id": random.permutation(90), "embedding": vectors.tolist()})
+    meetings = [(random.choice(20, 7, replace=False), members) for members in np.split(np.arange(90), [1, 3, 30, 60])]
+    found, ids = nearest_rows(rows[:20], rows, 4, meetings).to_pandas(), rows["vec_id"].to_pylist()
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    for asker in range(20):
+        met = [row for askers, members in meetings if asker in askers for row in members if row != asker]
+        met.sort(key=lambda row: (-round(units[asker] @ units[row], 9), ids[row]))
+        assert found.vec_id[found.query_id == ids[asker]].tolist() == [ids[row] for row in met[:4]]
+
+
 def test_ties_among_a_flood_of_copies_go_to_the_smaller_id(spark, as_if_large):
     vectors = np.random.default_rng(2).normal(size=(600, 8))
     vectors[::3] = vectors[0]
