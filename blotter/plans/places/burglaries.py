@@ -1,7 +1,7 @@
 """Burglaries that are close to each other in place and time.
 
 One busy block can hold so many burglaries that their pairs couldn't be listed. Neither job lists them: both
-summarise the burglaries of each point and period in one row, and compare with those rows.
+summarise the burglaries of each period in one row per point and one per patch of points, and compare with those.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,7 +14,8 @@ from blotter.functions.vocabulary import BURGLARY_KEYWORD
 from blotter.operators.components import connected_components
 from blotter.operators.joins import as_lookup
 from blotter.operators.parsed import keep_located, keep_parsed
-from blotter.operators.proximity import clique_cube, join_nearby
+from blotter.operators.patches import PatchSearch
+from blotter.operators.proximity import clique_cube
 from blotter.operators.ranking import first_per_key, number_rows
 from blotter.plans.methods.combinations import report_methods
 from blotter.sources.readers import read_incidents
@@ -52,25 +53,38 @@ def near_repeat_burglaries(
 def _precursor_counts(timeline: DataFrame, metres: float, span: int) -> DataFrame:
     """Partial counts of each moment's `precursors`, each with the position of the `latest` among them.
 
-    A site is a point during one period. Where all its burglaries lie within the moment's span, its totals are the
-    answer. Only where the span begins or ends among them is the site's timeline consulted.
+    A site is a point or a patch during one period. Where all its burglaries lie within the moment's span, its totals
+    are the answer. Only where the span begins or ends among them is the site's timeline consulted.
     """
     timeline = timeline.withColumn("period", period_of("second", span))
     figures = [*_first_and_last(), F.sum("burglaries").alias("total"), F.max("position").alias("latest")]
-    sites = checkpoint(timeline.groupBy(*_SITE).agg(*figures))
     second, first, last = F.col("second"), F.col("site_first"), F.col("site_last")
-    overlaps = (first < second) & (last >= second - span)
-    is_cut = (last >= second) | (first < second - span)
-    cut_site = F.when(is_cut, F.struct("period", F.col("site_lat").alias("lat"), F.col("site_lon").alias("lon")))
-    totals = checkpoint(
-        join_nearby(_also_in_period_before(timeline.select(*_MOMENT, "period")), sites, metres, ["period"], overlaps)
-        .groupBy(*_MOMENT, cut_site.alias("site"))
-        .agg(F.sum("site_total").alias("precursors"), F.max("site_latest").alias("latest"))
+    search = PatchSearch(
+        checkpoint(timeline.groupBy(*_SITE).agg(*figures)),
+        metres,
+        on=["period"],
+        totals={"first": F.min, "last": F.max, "total": F.sum, "latest": F.max},
+        where=(first < second) & (last >= second - span),
     )
+    inside, on_rim = search.patches_in_reach(_also_in_period_before(timeline.select(*_MOMENT, "period")))
+    points = search.points_in_reach(on_rim).withColumn("site", _point_site("site_lat", "site_lon"))
+    sites = inside.withColumn("site", _patch_site(F.col("site_patch"))).unionByName(points.drop("site_lat", "site_lon"))
+    cut_site = F.when((last >= second) | (first < second - span), F.col("site")).alias("site")
+    sums = F.sum("site_total").alias("precursors"), F.max("site_latest").alias("latest")
+    totals = checkpoint(sites.groupBy(*_MOMENT, cut_site).agg(*sums))
+    timeline = timeline.withColumn("site", F.explode(F.array(_point_site("lat", "lon"), _patch_site(search.patch()))))
     uncut = totals.where(F.col("site").isNull()).drop("site")
     return uncut.unionByName(_cut_to_span(totals.where(F.isnotnull("site")), timeline, span))
 
 
+def _point_site(lat: str, lon: str) -> Column:
+    return F.struct("period", F.col(lat).alias("lat"), F.col(lon).alias("lon"), F.lit(False).alias("is_patch"))
+
+
+def _patch_site(patch: Column) -> Column:
+    return F.struct("period", patch["lat"].alias("lat"), patch["lon"].alias("lon"), F.lit(True).alias("is_patch"))
+
+
 def _cut_to_span(totals: DataFrame, timeline: DataFrame, span: int) -> DataFrame:
     """Reduce a site's totals to the part within the span, by reading its running count where the span cuts it.
 
@@ -93,7 +107,7 @@ def _running_counts(timeline: DataFrame, asked: DataFrame) -> DataFrame:
 
     A site's timeline is cut into hours, and each hour starts from the totals of those before it.
     """
-    events = timeline.select(F.struct(*_SITE).alias("site"), F.col("second").alias("at"), "burglaries", "position")
+    events = timeline.select("site", F.col("second").alias("at"), "burglaries", "position")
     relevant = events.join(asked.select("site").distinct(), "site", "left_semi")
     rows = asked.unionByName(relevant, allowMissingColumns=True).fillna(0, ["burglaries"])
     rows = checkpoint(rows.withColumn("hour", period_of("at", HOUR)))
@@ -130,8 +144,9 @@ def _links(uses: DataFrame, metres: float, span: int) -> DataFrame:
     """Edges that connect the same burglaries as all links would.
 
     Burglaries with the same code, period and small cube are all linked, so each is only tied to the least of them,
-    their leader. Between such groups, points are compared: two nearby ones are linked if the gap from the last
-    burglary of one to the first of the other is short enough, and an edge between their leaders says so.
+    their leader. Between such groups, a point is linked to a nearby patch or point if the gap from the last burglary
+    there to its own first is short enough, and an edge between their leaders says so. The least leader of a patch
+    stands for the others, which all reach it. A patch isn't opened for an edge that is known already.
     """
     cube = clique_cube(metres)
     group = [*cube, "period", "mo_code"]
@@ -141,8 +156,12 @@ def _links(uses: DataFrame, metres: float, span: int) -> DataFrame:
     led = uses.join(leaders, group, "left").withColumn("leader", F.coalesce("leader", "dr_no"))
     points = checkpoint(led.groupBy("leader", "mo_code", *_SITE).agg(*_first_and_last()))
     linked = (F.col("leader") != F.col("site_leader")) & (F.col("first") - F.col("site_last") <= span)
-    between = join_nearby(_also_in_period_before(points), points, metres, ["period", "mo_code"], linked)
-    return led.select("dr_no", "leader").union(between.select("leader", "site_leader")).toDF("a", "b")
+    search = PatchSearch(points.drop("first"), metres, ["period", "mo_code"], {"leader": F.min, "last": F.max}, linked)
+    inside, on_rim = search.patches_in_reach(_also_in_period_before(points.drop("last")))
+    edge = ["leader", "site_leader"]
+    known = inside.select(edge).distinct()
+    measured = search.points_in_reach(on_rim.join(as_lookup(known), edge, "left_anti"))
+    return led.select("dr_no", "leader").union(known).union(measured.select(edge)).toDF("a", "b")
 
 
 def _read_listings(spark: SparkSession, data_dir: str, keyword: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Analyses on a few made-up rows whose answers were worked out by hand, on and beside their limits."""
 
+import itertools
 import math
 from datetime import date, datetime, timedelta
 from random import Random
@@ -77,6 +78,35 @@ def test_a_series_needs_a_shared_code_and_follows_long_chains_and_hubs(spark, as
     assert_rows(run(spark, tmp_path, "burglary_series", [*BURGLARY_PAIRS, *chain, *hub, centre]), wanted)
 
 
+def knots_of_burglaries():
+    """Number, hour and metres north of burglaries in tight knots, each on the rim of its neighbours' 200 metres."""
+    random = Random(5)
+    return [(f"{n:03d}", random.randrange(1_200), 211 * (n % 40) + random.uniform(0, 16)) for n in range(480)]
+
+
+def test_near_repeats_on_the_rim_equal_brute_force(spark, as_if_large, tmp_path):
+    knots, wanted = knots_of_burglaries(), []
+    for dr_no, hour, north in knots:
+        earlier = [(hour - h, other) for other, h, n in knots if 0 < hour - h <= 14 * 24 and abs(north - n) <= 200]
+        if earlier:
+            wanted.append((dr_no, len(earlier), min(earlier)[1], min(earlier)[0] * 3_600))
+    rows = [burglary(dr_no, 3_600 * hour * SECOND, north) for dr_no, hour, north in knots]
+    assert_rows(run(spark, tmp_path, "near_repeat_burglaries", rows), wanted)
+
+
+def test_series_on_the_rim_equal_brute_force(spark, as_if_large, tmp_path):
+    knots = knots_of_burglaries()
+    series = {dr_no: {dr_no} for dr_no, _, _ in knots}
+    for (one, hour, north), (other, h, n) in itertools.combinations(knots, 2):
+        if abs(hour - h) <= 14 * 24 and abs(north - n) <= 200:
+            joined = series[one] | series[other]
+            series |= dict.fromkeys(joined, joined)
+    wanted = [(dr_no, min(members), len(members)) for dr_no, members in series.items() if len(members) > 1]
+    assert 12 < max(map(len, series.values())) < 480
+    rows = [burglary(dr_no, 3_600 * hour * SECOND, north) for dr_no, hour, north in knots]
+    assert_rows(run(spark, tmp_path, "burglary_series", rows), wanted)
+
+
 def test_a_region_follows_a_long_diagonal_and_ends_at_a_quiet_cell(spark, as_if_large, tmp_path):
     def in_cell(row, col, reports):
         centre = {"lat": str((row + 0.5) / 500), "lon": str((col + 0.5) / 500)}
