@@ -9,6 +9,7 @@ is needed and nothing is shuffled.
 import hashlib
 import logging
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,7 +82,10 @@ def permute(symbols: Column, key: str, undo: bool = False) -> Column:
 
 
 def _any_of(formats: Sequence[Format]) -> str:
-    return "(?<![0-9A-Za-z])(?:" + "|".join(each.pattern for each in formats) + ")"
+    """One pattern for the formats in their order. Those with the same opening are passed over together."""
+    by_opening = groupby(formats, lambda each: each.opening)
+    branches = (f"(?={opening})(?:{'|'.join(each.pattern for each in alike)})" for opening, alike in by_opening)
+    return f"(?<![0-9A-Za-z])(?:{'|'.join(branches)})"
 
 
 def _replace(value: Column, formats: Sequence[Format], key: str, undo: bool) -> Column:

@@ -5,7 +5,7 @@ back as a valid value of the same format, and as another one for every other vec
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column
@@ -28,13 +28,17 @@ _DIGIT, _LETTER_OR_DIGIT = r"\d", "[0-9A-Za-z]"
 
 @dataclass(frozen=True)
 class Format:
-    """A kind of value: its Java `pattern`, its `symbols`, how it is `written` with other symbols, and its check."""
+    """A kind of value: its Java `pattern`, its `symbols`, how it is `written` with other symbols, and its check.
+
+    `opening` is a cheap pattern that the start of every such value matches. It only spares the scan work.
+    """
 
     kind: str
     pattern: str
     symbols: Callable[[Column], Column]
     written: Callable[[Column, Column], Column]
     is_valid: Callable[[Column], Column] = F.isnotnull
+    opening: str = ""
 
 
 def weave(text: Column, pattern: str, replacements: Column) -> Column:
@@ -173,9 +177,7 @@ def _with_octets(address: Column, symbols: Column) -> Column:
     return F.array_join(octets.cast("array<string>"), ".")
 
 
-# What stays of a value: a mail domain, a card's first two digits, an account's country and a phone's country code.
-FORMATS = (
-    _by_character("email", _MAIL_ADDRESS, "[0-9A-Za-z](?=.*@)"),
+_NUMBERS_AND_DATES = (
     _by_character("card", _alone(_CARD), r"(?<=..)\d(?!$)", _with_luhn_digit),
     _by_character(
         "iban",
@@ -203,3 +205,9 @@ FORMATS = (
     date_format("MMMM d, yyyy", _alone(rf"{_MONTH} \d\d?, \d{{4}}")),
     date_format("d MMMM yyyy", _alone(rf"\d\d? {_MONTH} \d{{4}}")),
 )
+
+# What stays of a value: a mail domain, a card's first two digits, an account's country and a phone's country code.
+FORMATS = (
+    _by_character("email", _MAIL_ADDRESS, "[0-9A-Za-z](?=.*@)"),
+    *(replace(each, opening="[0-9A-Z+(]") for each in _NUMBERS_AND_DATES),
+)
