@@ -28,7 +28,7 @@ _STEPS_PER_NAT = 1_000
 
 
 def document_quality(
-    spark: SparkSession, data_dir: str, *, order: int = 5, quantile: float = 0.75, margin: float = 1.5
+    spark: SparkSession, data_dir: str, *, order: int = 5, quantile: float = 0.5, margin: float = 1.5
 ) -> DataFrame:
     """Score every document against those labelled as good, and tell whether it passes its language's threshold."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -49,14 +49,15 @@ def drop_low_quality(docs: DataFrame, trusted: DataFrame, **options) -> DataFram
 
 
 def judge_quality(
-    docs: DataFrame, trusted: DataFrame, order: int = 5, quantile: float = 0.75, margin: float = 1.5
+    docs: DataFrame, trusted: DataFrame, order: int = 5, quantile: float = 0.5, margin: float = 1.5
 ) -> DataFrame:
     """The `perplexities`, each with its `percentile` (0 to 1) and `threshold` in its language, and `kept`.
 
-    The threshold is `margin` times the perplexity at `quantile` among all rows of the language; the null language is
-    one of its own. A margin of 1 always drops the worst share, even of a clean corpus. A wider one drops only what
-    stands out, as long as the quantile itself lies among clean documents. Ties share their fate. A null or empty text
-    has no perplexity and isn't kept. Without trusted text all perplexities are 256, and every other text is kept.
+    The threshold is `margin` times the perplexity at `quantile` among all distinct texts of the language, so copies
+    move neither it nor the percentiles; the null language is one of its own. A margin of 1 always drops the worst
+    share, even of a clean corpus. A wider one drops only what stands out, as long as the quantile itself lies among
+    clean texts, which the median does while most are clean. Ties share their fate. A null or empty text has no
+    perplexity and isn't kept. Without trusted text all perplexities are 256, and every other text is kept.
     """
     if not 0 < quantile <= 1:
         raise ValueError("The quantile must be above 0 and at most 1")
@@ -65,8 +66,9 @@ def judge_quality(
     scores = scores.withColumns({"language": F.struct("lang"), "step": step})
 
     language = Window.partitionBy("language")
-    histogram = scores.where(F.isnotnull("step")).groupBy("language", "step").agg(F.sum("repeats").alias("rows"))
-    percentile = F.sum("rows").over(language.orderBy("step")) / F.sum("rows").over(language)
+    texts = scores.where(F.isnotnull("step")).select("language", "step", "doc.tag").distinct()
+    histogram = texts.groupBy("language", "step").agg(F.count("*").alias("texts"))
+    percentile = F.sum("texts").over(language.orderBy("step")) / F.sum("texts").over(language)
     at_quantile = F.min(F.when(F.col("percentile") >= quantile, F.col("step"))).over(language)
     levels = histogram.withColumn("percentile", percentile).select(
         "language", "step", "percentile", (F.exp(at_quantile / _STEPS_PER_NAT) * margin).alias("threshold")

@@ -1,6 +1,7 @@
 """Perplexities agree with a textbook Kneser-Ney model, and thresholds part junk from clean text."""
 
 import math
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -102,8 +103,9 @@ def test_on_labelled_documents_that_the_model_has_not_seen(spark):
 def test_the_job_judges_every_document_by_its_language(spark):
     judged = document_quality(spark, sample_dir("sf0.001"), quantile=0.5, margin=1.0).toPandas()
     assert sorted(judged.doc_id) == list(range(200))
+    judged["text"] = judged.doc_id.map({row["doc_id"]: row["text"] for row in sample_rows("sf0.001", "documents")})
     for _, language in judged.groupby("lang"):
-        median = language.perplexity.quantile(0.5, interpolation="lower")
+        median = language.drop_duplicates("text").perplexity.quantile(0.5, interpolation="lower")
         assert language.threshold.unique() == pytest.approx([median], rel=0.0011)
         assert language.kept.tolist() == (language.perplexity <= language.threshold).tolist()
         assert language.sort_values("perplexity").percentile.is_monotonic_increasing
@@ -121,6 +123,15 @@ def test_a_strange_language_is_measured_against_itself(spark):
     assert_rows(kept.select("doc_id", "text", "lang"), [*familiar, familiar[0], *strange])
 
 
+@pytest.mark.parametrize(("junk_texts", "lang"), [(30, "ka"), (1, "lo")], ids=["source", "copies"])
+def test_junk_in_a_third_of_the_rows_is_rejected(spark, junk_texts, lang):
+    # The junk is made up for the test.
+    junk = ["".join(random.Random(seed).choices("$#|%& ", k=300)) for seed in range(junk_texts)]
+    clean = [(number, prose(number, 80), "ka" if number < 50 else "lo") for number in range(60)]
+    rows = [*clean, *((100 + number, junk[number % junk_texts], lang) for number in range(30))]
+    assert_rows(drop_low_quality(frame(spark, rows, COLUMNS), frame(spark, [(0, prose(99, 3_000))])), clean)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "some text", "en"), (2, "other words", "en")]])
 def test_without_trusted_text_nothing_is_rejected(spark, rows):
     judged = judge_quality(frame(spark, rows, COLUMNS), frame(spark, []), order=2)
