@@ -60,6 +60,14 @@ def beside_texts(stored: DataFrame) -> DataFrame:
     return broadcast_if_small(stored, _SPARES_TEXT_SHUFFLE_BYTES)
 
 
+def distinct_texts(docs: DataFrame) -> DataFrame:
+    """Each distinct text once, as `utf8` bytes. Only the texts that share a hash are brought together and compared."""
+    texts = keyed_bytes(docs).select("doc.tag", "utf8")
+    shared = beside_texts(scratch_table(texts.groupBy("tag").count().where(F.col("count") > 1).select("tag")))
+    copied = texts.join(shared, "tag", "left_semi").select("utf8").distinct()
+    return texts.join(shared, "tag", "left_anti").select("utf8").union(copied)
+
+
 def whole_rows(docs: DataFrame) -> DataFrame:
     """Each row's `doc`, and all its columns as one struct `row`, in which no name can clash with another."""
     return docs.select(document_key(), F.struct("*").alias("row"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from blotter.llm.documents import beside_texts, keyed_bytes, read_corpus_table, without_documents
+from blotter.llm.documents import beside_texts, distinct_texts, keyed_bytes, read_corpus_table, without_documents
 from blotter.llm.kneser_ney import fit_model, probabilities
 from blotter.llm.ngrams import count_grams, gram_windows
 from blotter.operators.joins import broadcast_if_small
@@ -58,10 +58,12 @@ def judge_quality(
     share, even of a clean corpus. A wider one drops only what stands out, as long as the quantile itself lies among
     clean texts, which the median does while most are clean. Ties share their fate. A null or empty text has no
     perplexity and isn't kept. Without trusted text all perplexities are 256, and every other text is kept.
+
+    The model learns each distinct trusted text once, so it can't memorise one from its copies. Every row is scored.
     """
     if not 0 < quantile <= 1:
         raise ValueError("The quantile must be above 0 and at most 1")
-    scores = scratch_table(perplexities(docs, fit_model(keyed_bytes(trusted), order), order))
+    scores = scratch_table(perplexities(docs, fit_model(distinct_texts(trusted), order), order))
     step = F.ceil(F.log("perplexity") * _STEPS_PER_NAT)
     scores = scores.withColumns({"language": F.struct("lang"), "step": step})
 

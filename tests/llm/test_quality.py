@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.llm.documents import keyed_bytes, read_corpus_table
+from blotter.llm.documents import distinct_texts, keyed_bytes, read_corpus_table
 from blotter.llm.kneser_ney import FALLBACK_DISCOUNTS, discounts, fit_model, probabilities
 from blotter.llm.ngrams import gram_windows
 from blotter.llm.quality import document_quality, drop_low_quality, judge_quality, perplexities, trusted_documents
@@ -132,6 +132,27 @@ def test_junk_in_a_third_of_the_rows_is_rejected(spark, junk_texts, lang):
     assert_rows(drop_low_quality(frame(spark, rows, COLUMNS), frame(spark, [(0, prose(99, 3_000))])), clean)
 
 
+def test_copies_of_a_trusted_text_in_a_third_of_the_rows_change_no_verdict(spark):
+    def judge(rows):
+        docs = frame(spark, rows, COLUMNS)
+        judged = judge_quality(docs, docs.where("doc_id % 2 = 0"))
+        return tuples(judged.select("doc.doc_id", "perplexity", "percentile", "threshold", "kept"))
+
+    clean = [(number, prose(number, 300), "ka") for number in range(50)]
+    clean += [(number, prose(number, 300).upper(), "lo") for number in range(50, 60)]
+    clean.append((60, prose(60, 8).upper(), "lo"))
+    copies = [(number, *clean[-1][1:]) for number in range(100, 131)]
+    with_copies, alone = judge([*clean, *copies, clean[-1]]), sorted(judge(clean))
+    assert all(kept for *_, kept in with_copies)
+    assert sorted(with_copies) == [*alone, *((doc_id, *alone[-1][1:]) for doc_id, *_ in copies)]
+
+
+def test_each_text_is_given_once_whatever_its_ids(spark, as_if_large):
+    rows = [*ODD_DOCUMENTS, *((number, "one of two") for number in range(20))]
+    found = distinct_texts(with_clashing_columns(frame(spark, rows)))
+    assert sorted(text for (text,) in tuples(found)) == sorted({(text or "").encode() for _, text in rows})
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "some text", "en"), (2, "other words", "en")]])
 def test_without_trusted_text_nothing_is_rejected(spark, rows):
     judged = judge_quality(frame(spark, rows, COLUMNS), frame(spark, []), order=2)
