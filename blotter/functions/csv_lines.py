@@ -52,6 +52,11 @@ def ends_inside_quotes(line: Column) -> Column:
     return line.contains('"') & line.rlike(_ENDS_INSIDE_QUOTES)
 
 
+def closes_quotes(line: Column) -> Column:
+    """Whether a quote that was open before the line closes in it properly, at the end of a field."""
+    return line.rlike(rf'\A{_QUOTED}"(?![^,\r])')
+
+
 def split_records(text: Column, width: Column) -> Column:
     """The non-empty records of a text. One spans lines only if its quotes close properly and it has `width` fields."""
     well_formed = F.format_string(rf"{_LENIENT_FIELD}(?:,{_LENIENT_FIELD}){{%d}}+(?![^\r\n])", width - 1)

@@ -10,8 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.functions import ColumnOrName
 from blotter.functions.csv_lines import (
     BYTE_ORDER_MARK,
+    closes_quotes,
     ends_inside_quotes,
     is_blank,
     lenient_value,
@@ -26,8 +28,8 @@ from blotter.sources.workspace import checkpoint
 # What becomes of a quote that is still open at the end of its line.
 REFUSE, END_WITH_LINE, SPAN_LINES = OPEN_QUOTE_RULES = ("refuse", "end_with_line", "span_lines")
 
-# A quote that stays open for more lines than this may be taken as unclosed.
-_RECORD_LINES = 10_000
+# Quotes are followed in blocks of so many lines, and then from block to block. The size changes no result.
+_BLOCK_LINES = 10_000
 
 # No quoting and a separator that Unicode never assigns: a reader of lines that skips and compares the files' headers.
 _WHOLE_LINES = {"header": True, "sep": "\ufdd0", "quote": "", "enforceSchema": False, "mode": "FAILFAST"}
@@ -88,29 +90,53 @@ def below_headers(lines: DataFrame, **from_header: Column) -> DataFrame:
 
 
 def _records_across_lines(spark: SparkSession, path: str, header: str, width: int) -> DataFrame:
-    """Every record below the headers as `line`.
+    """Every record below the headers as `line`. Each passage of lines is split by the full grammar."""
+    line, passages = F.col("line"), _passages(read_numbered_lines(spark, path, line_end="\n"))
+    split = F.posexplode(split_records(F.col("text"), F.lit(width))).alias("place", "line")
+    records = passages.select("*", split).select("file_path", F.struct("start", "place").alias("line_no"), "line")
+    refusal = F.raise_error(F.format_string("CSV header does not conform to the first file's in %s", "file_path"))
+    conforms = F.when(F.lower(line) == F.lower(F.lit(header)), True).otherwise(refusal)
+    return below_headers(checkpoint(records.where(~is_blank(line))), conforms=conforms).select("line")
+
 
-    Lines between which a quote may be open are joined into a passage, which is then split by the full grammar. To
-    know that, each block of lines looks back over the block before it.
+def _passages(lines: DataFrame) -> DataFrame:
+    """The `text` of each run of lines between which a quote may be open, by `file_path` and the line of its `start`.
+
+    A line goes on from the one before if the last lone quote may have opened a value and the next one may close it,
+    however far away they are. So a quote that never closes doesn't gather the rest of its file in one task.
     """
-    line, block = F.col("line"), F.floor(F.col("line_no") / _RECORD_LINES)
-    lines = read_numbered_lines(spark, path, line_end="\n").withColumn("block", F.explode(F.array(block, block + 1)))
-    in_order = Window.partitionBy("file_path", "block").orderBy("line_no")
+    line, line_no, file, block = F.col("line"), F.col("line_no"), ["file_path"], ["file_path", "block"]
     has_lone_quote = F.replace(line, F.lit('""')).contains('"')
     leaves_open = F.when(has_lone_quote, ends_inside_quotes(line) | ends_inside_quotes(F.concat(F.lit('"'), line)))
-    goes_on = F.last(leaves_open, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    passages = (
-        lines.withColumn("goes_on", F.coalesce(goes_on, F.lit(False)))
-        .withColumn("start", F.max(F.when(~F.col("goes_on"), F.col("line_no"))).over(in_order))
-        .where(F.col("block") == block)
-        .groupBy("file_path", "start")
+    closes = F.when(has_lone_quote, closes_quotes(line))
+    lines = lines.withColumns({"block": F.floor(line_no / _BLOCK_LINES), "leaves_open": leaves_open, "closes": closes})
+
+    def previous(value: str, keys: Sequence[str], order: ColumnOrName) -> Column:
+        before = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(value, ignorenulls=True).over(before)
+
+    quote_no = F.when(has_lone_quote, line_no)
+    edges = lines.groupBy(*block).agg(
+        F.max_by("leaves_open", quote_no).alias("leaves_open"), F.min_by("closes", quote_no).alias("closes")
+    )
+    around = edges.select(
+        *block,
+        previous("leaves_open", file, "block").alias("open_before"),
+        previous("closes", file, F.desc("block")).alias("closed_after"),
+    )
+    is_open = F.coalesce(previous("leaves_open", block, line_no), "open_before", F.lit(False))
+    will_close = F.coalesce("closes", previous("closes", block, line_no.desc()), "closed_after", F.lit(False))
+    marked = lines.join(as_lookup(around), block).withColumn("start", F.when(~(will_close & is_open), line_no))
+    start_in_block = F.coalesce("start", previous("start", block, line_no)).alias("start")
+    marked = checkpoint(marked.select(*block, line_no, line, start_in_block))
+
+    last_starts = marked.groupBy(*block).agg(F.max("start").alias("start"))
+    carried = last_starts.select(*block, previous("start", file, "block").alias("start_before"))
+    return (
+        marked.join(as_lookup(carried), block)
+        .groupBy("file_path", F.coalesce("start", "start_before").alias("start"))
         .agg(F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n").alias("text"))
     )
-    split = F.posexplode(split_records(F.col("text"), F.lit(width))).alias("place", "line")
-    records = passages.select("*", split).select("file_path", F.struct("start", "place").alias("line_no"), "line")
-    refusal = F.raise_error(F.format_string("CSV header does not conform to the first file's in %s", "file_path"))
-    conforms = F.when(F.lower(line) == F.lower(F.lit(header)), True).otherwise(refusal)
-    return below_headers(checkpoint(records.where(~is_blank(line))), conforms=conforms).select("line")
 
 
 def _distinct_titles(header: str) -> list[str]:

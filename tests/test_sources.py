@@ -1,6 +1,7 @@
 """Reading raw files, the work folder and keyed tables."""
 
 import re
+from collections import Counter
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
@@ -9,9 +10,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from blotter.functions.csv_lines import is_blank, lenient_value, split_leniently, split_records
 from blotter.jobs import JOBS
 from blotter.session import temporary_settings
-from blotter.sources import workspace
+from blotter.sources import csv_files, workspace
 from blotter.sources.catalog import EXTRACTS, INCOME
 from blotter.sources.csv_files import OPEN_QUOTE_RULES, read_csv
 from blotter.sources.keyed_table import KeyedTable
@@ -119,6 +121,26 @@ def test_any_well_formed_csv_is_read_exactly_across_blocks_of_lines(spark, tmp_p
         assert_rows(read_csv(spark, str(tmp_path / "zones.csv"), "span_lines"), rows)
 
 
+def test_a_value_may_span_any_number_of_lines(spark, tmp_path):
+    value, plain = 'a,""b"",c\n' * 35_000, [ONE_LINE_RECORDS[1]] * 25_000
+    long_record = (f'9,"{value}","{value}"\n', ("9", *[value.replace('""', '"')] * 2))
+    path, rows = csv_file(tmp_path, [UNCLOSED_QUOTE, *plain, long_record, LINE_BREAKS, UNCLOSED_QUOTE, *plain])
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "200k"}):
+        found = tuples(read_csv(spark, path, "span_lines"))
+    assert len(found) == len(rows)
+    assert Counter(found) == Counter(rows)
+
+
+def test_the_size_of_blocks_changes_no_row_of_a_damaged_file(spark, tmp_path, monkeypatch, as_if_large):
+    # The damage is made up for the test.
+    text = "".join(Random(1).choices(['"', ',"', '",', ",", "\n", "\n", "\r\n", "\r", "a"], k=20_000))
+    path, _ = csv_file(tmp_path, [(text, None)])
+    records = spark.range(1).select(F.explode(split_records(F.lit(text), F.lit(3))).alias("line"))
+    values = [lenient_value(F.get(split_leniently("line"), place)) for place in range(3)]
+    monkeypatch.setattr(csv_files, "_BLOCK_LINES", 2)
+    assert_rows(read_csv(spark, path, "span_lines"), tuples(records.where(~is_blank("line")).select(values)))
+
+
 def test_a_large_file_with_stray_quotes_is_split_and_scanned_once(spark, tmp_path):
     path, _ = csv_file(tmp_path, ONE_LINE_RECORDS * 40)
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
