@@ -6,7 +6,9 @@ Everything is fitted by sums over one row per area and month.
 """
 
 import json
+import math
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -94,7 +96,7 @@ def _coverage(regional: dict[date, int], year: int) -> dict[date, float]:
 
     So every listing has a say, but a stray date doesn't turn the decades after it into months without incidents.
     """
-    typical = sum(listings**2 for listings in regional.values()) / max(sum(regional.values()), 1)
+    typical = _typical_listings(regional)
     recorded = (start for start, listings in regional.items() if listings >= _RECORDS_BEGIN_AT * typical)
     first = min(recorded, default=date(year - 1, 12, 1))
     since = (date(past, month, 1) for past in range(first.year, year) for month in range(1, 13))
@@ -102,6 +104,16 @@ def _coverage(regional: dict[date, int], year: int) -> dict[date, float]:
     return strays | {start: 1.0 for start in since if start >= first}
 
 
+def _typical_listings(regional: dict[date, int]) -> int:
+    """The listings of the median month, where each month weighs as much as the square root of its listings.
+
+    Equal weights would let many stray dates decide, and the listings themselves one crowded month.
+    """
+    sizes = sorted(regional.values())
+    weights = list(accumulate(map(math.sqrt, sizes)))
+    return next((size for size, so_far in zip(sizes, weights) if so_far >= weights[-1] / 2), 0)
+
+
 def _seasonal_factors(regional: dict[date, int], coverage: dict[date, float]) -> list[float]:
     """For January to December, the region's listings in that month relative to an average month."""
     listings, months = [0.0] * 12, [0.0] * 12

@@ -10,7 +10,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from blotter.models.classifiers import predict_case_closure, suggest_offence
-from blotter.models.forecast import forecast_area_incidents, forecast_year
+from blotter.models.forecast import _coverage, forecast_area_incidents, forecast_year
 from blotter.models.income import estimate_missing_income
 from blotter.models.styles import method_profiles
 from tests.awkward import awkward_tables
@@ -113,6 +113,19 @@ def test_the_oldest_year_has_a_say_and_a_stray_date_next_to_none(spark):
     assert all(90 < value < 99 for value in forecast(200))
 
 
+def test_a_month_with_a_third_of_the_rows_leaves_earlier_months_their_say(spark):
+    months = [date(year, month, 1) for year in range(2010, 2025) for month in range(1, 13)]
+    regional = dict.fromkeys(months, 100) | {date(2020, 1, 1): 9_000}
+    strays = {date(year, month, 1): 1 for year in range(1970, 2000) for month in range(1, 13)}
+    assert _coverage(regional, 2025) == dict.fromkeys(months, 1.0)
+    assert _coverage(regional | strays, 2025) == dict.fromkeys(months, 1.0) | dict.fromkeys(strays, 0.01)
+
+    rows = [("Fen", *month) for month in regional.items()]
+    counts = spark.createDataFrame(rows, "area_name string, month_start date, actual_rows bigint")
+    ordinary = [value for _, month, value in tuples(forecast_year(counts, 2025)) if month.month > 1]
+    assert ordinary == pytest.approx([100] * 11, rel=0.02)
+
+
 def test_a_large_area_keeps_a_season_of_its_own(spark):
     def truth(area: str, month: int) -> int:
         return 26_000 if (area, month) in {("beach", 6), ("beach", 7), ("slopes", 12), ("slopes", 1)} else 20_000
