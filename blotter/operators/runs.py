@@ -1,9 +1,11 @@
 """Cutting each key's events into runs: of an equal value, or without a long pause.
 
 A window per key is the cheapest way, but it puts all of a key's events in one task. So keys with more than
-`split_above` events take a longer route that divides them among tasks, and gives the same result.
+`split_above` events take a longer route that divides them among tasks, and gives the same result. The other keys
+get as many tasks as their events call for, so what one task sorts doesn't grow with the input.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,9 +15,11 @@ from blotter.functions.clock import period_of
 from blotter.operators.joins import as_lookup
 from blotter.operators.parsed import keep_parsed
 from blotter.operators.skew import find_busy_keys
+from blotter.session import shuffle_partitions
 from blotter.sources.workspace import checkpoint
 
 _EVENTS_PER_TASK = 100_000
+_EVENTS_PER_SORT = 250_000
 
 Route = Callable[[DataFrame], DataFrame]
 
@@ -31,7 +35,7 @@ def collapse_runs(
     """
 
     def whole(rows: DataFrame) -> DataFrame:
-        return _runs_within(rows.repartition(key).distinct(), [key], order, value)
+        return _runs_within(rows.distinct(), [key], order, value)
 
     def in_slices(rows: DataFrame) -> DataFrame:
         sliced = checkpoint(rows.distinct().repartitionByRange(key, *order).withColumn("slice", F.spark_partition_id()))
@@ -41,11 +45,19 @@ def collapse_runs(
 
 
 def with_episodes(
-    events: DataFrame, keys: Sequence[str], second: Column, max_pause: int, split_above: int = _EVENTS_PER_TASK
+    events: DataFrame,
+    keys: Sequence[str],
+    second: Column,
+    max_pause: int,
+    split_above: int = _EVENTS_PER_TASK,
+    summarise: Route = lambda rows: rows,
 ) -> DataFrame:
     """Add `episode`, which numbers the spells in a key's events that no pause of over `max_pause` seconds interrupts.
 
     Keys are non-null. `second` gives an event's time and is added as a column too; events without one drop.
+
+    `summarise` may aggregate the result within keys. Most keys are then summed up by the task that ordered them,
+    whereas a later aggregate would shuffle all events again as soon as one key is busy.
     """
 
     def episode(first: str, last: str) -> Column:
@@ -53,24 +65,31 @@ def with_episodes(
         return F.count_if(F.col(first) - F.lag(last).over(in_order) > max_pause).over(in_order).alias("episode")
 
     def whole(rows: DataFrame) -> DataFrame:
-        return keep_parsed(rows, second=second).select("*", episode("second", "second"))
+        return summarise(keep_parsed(rows, second=second).select("*", episode("second", "second")))
 
     def by_period(rows: DataFrame) -> DataFrame:
         """No period as short as the pause can hold one, so only a row per key and period has to be put in order."""
         rows = keep_parsed(rows, second=second).withColumn("period", period_of("second", max_pause))
         periods = rows.groupBy(*keys, "period").agg(F.min("second").alias("first"), F.max("second").alias("last"))
         numbered = periods.select(*keys, "period", episode("first", "last"))
-        return rows.join(as_lookup(numbered), [*keys, "period"]).drop("period")
+        return summarise(rows.join(as_lookup(numbered), [*keys, "period"]).drop("period"))
 
     return _route_by_size(events, keys, split_above, whole, by_period)
 
 
 def _route_by_size(events: DataFrame, keys: Sequence[str], split_above: int, short: Route, long: Route) -> DataFrame:
-    busy = find_busy_keys(events, keys, split_above)
+    busy, tasks = find_busy_keys(events, keys, split_above), _sorting_tasks(events)
     if busy is None:
-        return short(events)
+        return short(events.repartition(tasks, *keys))
     of_quiet_keys, of_busy_keys = busy.split(events)
-    return short(of_quiet_keys).unionByName(long(of_busy_keys))
+    return short(of_quiet_keys.repartition(tasks, *keys)).unionByName(long(of_busy_keys))
+
+
+def _sorting_tasks(events: DataFrame) -> int:
+    """Adaptive execution only merges a window's partitions, and by compressed bytes, so the rows decide instead."""
+    spark = events.sparkSession
+    at_once = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return max(at_once, math.ceil(events.count() / _EVENTS_PER_SORT))
 
 
 def _runs_within(events: DataFrame, group: Sequence[str], order: Sequence[str], value: str) -> DataFrame:

@@ -23,17 +23,17 @@ def repeat_address_episodes(
     """Find spells of at least `min_reports` reports at one address, each within `max_pause_days` of the one before."""
     incidents = _read_with_address(spark, data_dir, "dr_no", "area_name", "date_occ").where(F.isnotnull("area_name"))
     visits = incidents.withColumns({"area": canonical("area_name"), "place": canonical("address")})
-    return (
-        with_episodes(visits, ["place", "area"], to_seconds(parse_time("date_occ")), max_pause_days * DAY)
-        .groupBy("area", "place", "episode")
-        .agg(
+
+    def spells(numbered: DataFrame) -> DataFrame:
+        return numbered.groupBy("area", "place", "episode").agg(
             from_seconds(F.min("second")).alias("started_at"),
             from_seconds(F.max("second")).alias("ended_at"),
             F.count_distinct("dr_no").alias("reports"),
         )
-        .where(F.col("reports") >= min_reports)
-        .drop("episode")
-    )
+
+    second = to_seconds(parse_time("date_occ"))
+    episodes = with_episodes(visits, ["place", "area"], second, max_pause_days * DAY, summarise=spells)
+    return episodes.where(F.col("reports") >= min_reports).drop("episode")
 
 
 def _read_with_address(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
