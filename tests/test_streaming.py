@@ -12,8 +12,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from blotter.jobs import JOBS
+from blotter.operators.packed import PACKED, pack, unpack
 from blotter.session import temporary_settings
 from blotter.sources import files
 from blotter.sources.catalog import DICTIONARY_LINES, EXTRACTS, LATER_EXTRACT, STATIONS, STATUS_UPDATES
@@ -151,6 +153,36 @@ def test_a_flood_of_copies_is_thinned_in_lanes_without_python(spark):
     assert_rows(first_arrivals(copies), [("same", False)])
 
 
+def test_ingested_listings_are_shuffled_only_to_drop_their_copies(spark, tmp_path, monkeypatch):
+    plans, stop = [], StreamingQuery.stop
+
+    def note_plan_and_stop(query):
+        plans.append(query._jsq.explainInternal(False))
+        stop(query)
+
+    monkeypatch.setattr(StreamingQuery, "stop", note_plan_and_stop)
+    rows = [listing(1, address=address) for address in (None, "", "-1", "4:CAFÉ")]
+    write_table(tmp_path / "incidents_2020s.parquet/0.parquet", LATER_EXTRACT, rows * 2)
+    assert_rows(stream_ingest_incidents(spark, str(tmp_path)), [(*row.values(), 2021) for row in rows])
+    assert ["_lane" in shuffle for shuffle in re.findall("Exchange .*", plans[0])] == [False, True]
+
+
+def test_packed_rows_come_back_byte_for_byte(spark):
+    # The last two texts, which are no valid UTF-8, are made up for the test.
+    texts = [None, b"", b":", b"-1", b"3:abc:", b" \x00\n", "é\N{TAXI}".encode(), b"9" * 70_000, b"\xff:", b"\xe2"]
+    rows = [(first, len(first) if first else None, last) for first in texts for last in texts]
+    raw = spark.createDataFrame(rows, "first binary, size int, last binary")
+    as_text = raw.withColumns({name: F.col(name).cast("string") for name in ("first", "last")})
+    restored = unpack(pack(as_text).repartition(2), as_text.dtypes)
+    assert restored.dtypes == as_text.dtypes
+    assert_rows(restored.select([F.col(name).cast(kind) for name, kind in raw.dtypes]), rows)
+
+
+def test_rows_keep_the_spelling_by_whose_digest_stored_streams_know_them(spark):
+    rows = spark.createDataFrame([("é", None, "", 7)], "a string, b string, c string, d int")
+    assert_rows(pack(rows).select(PACKED), [("2:é:-1:0::1:7".encode(),)])
+
+
 def test_a_running_stream_publishes_as_files_arrive(spark, tmp_path):
     published = KeyedTable(spark, f"{tmp_path}/live_victim_age_bands/table", "victims bigint", key=())
     inbox, assault = tmp_path / "incidents_2020s.parquet", listing(1, crm_cd_desc="AGGRAVATED ASSAULT")
