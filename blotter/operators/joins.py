@@ -1,5 +1,8 @@
 """Joining many rows to a computed lookup whose size grows with the data."""
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField
@@ -7,6 +10,11 @@ from pyspark.sql.types import AtomicType, StringType, StructField
 from blotter.session import size_setting
 from blotter.sources.workspace import checkpoint
 
+# A Bloom filter with four keys to a 64-bit word lets about one in 200 other keys pass. From eight million keys on it
+# stops growing and lets more pass, which costs a larger shuffle but changes no result.
+_KEYS_PER_WORD = 4
+_MOST_WORDS = 2**21
+
 
 def as_lookup(lookup: DataFrame) -> DataFrame:
     """Compute the right side of a many-to-one join and prepare it by its measured size.
@@ -26,8 +34,48 @@ def broadcast_if_small(rows: DataFrame, worth_bytes: int = 0) -> DataFrame:
     limit = size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
     if limit < 0:
         return rows
-    size = rows.agg(F.sum(sum(map(_stored_bytes, rows.schema.fields), F.lit(8)))).first()[0]
-    return F.broadcast(rows) if (size or 0) <= max(limit, worth_bytes) else rows.hint("merge")
+    _, size = _rows_and_bytes(rows)
+    return F.broadcast(rows) if size <= max(limit, worth_bytes) else rows.hint("merge")
+
+
+class KeyList:
+    """Stored keys that single out a small share of many wide rows, whose key columns have the same names and types.
+
+    Once the keys are too many to broadcast, a plain join would shuffle every row. A Bloom filter of bounded size is
+    then broadcast in their place, and only the rows that pass it are shuffled to be compared with the keys themselves.
+    """
+
+    def __init__(self, keys: DataFrame):
+        self._columns, self._lookup, self._filter = keys.columns, broadcast_if_small(keys), None
+        count, size = _rows_and_bytes(keys)
+        if 0 <= size_setting(keys.sparkSession, "spark.sql.autoBroadcastJoinThreshold") < size:
+            hashed = F.xxhash64(*self._columns)
+            places = [F.shiftrightunsigned(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12, 18)]
+            bits = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
+            self._bits = reduce(lambda some, more: some.bitwiseOR(more), bits)
+            self._word = F.shiftrightunsigned(hashed, 24) % min(math.ceil(count / _KEYS_PER_WORD), _MOST_WORDS)
+            self._filter = checkpoint(keys.groupBy(self._word.alias("_word")).agg(F.bit_or(self._bits).alias("_bits")))
+
+    def listed(self, rows: DataFrame) -> DataFrame:
+        """The rows with one of the keys: a semi join."""
+        suspects = rows if self._filter is None else self._sifted(rows, passing=True)
+        return suspects.join(self._lookup, self._columns, "left_semi").select(rows.columns)
+
+    def unlisted(self, rows: DataFrame) -> DataFrame:
+        """The rows with none of the keys: an anti join. It may read the rows twice."""
+        suspects = rows if self._filter is None else self._sifted(rows, passing=True)
+        cleared = suspects.join(self._lookup, self._columns, "left_anti").select(rows.columns)
+        return cleared if self._filter is None else self._sifted(rows, passing=False).union(cleared)
+
+    def _sifted(self, rows: DataFrame, passing: bool) -> DataFrame:
+        passes = F.col("_bits").bitwiseAND(self._bits).eqNullSafe(self._bits)
+        with_word = rows.join(F.broadcast(self._filter), self._word == F.col("_word"), "left")
+        return with_word.where(passes if passing else ~passes).select(rows.columns)
+
+
+def _rows_and_bytes(rows: DataFrame) -> tuple[int, int]:
+    count, size = rows.agg(F.count("*"), F.sum(sum(map(_stored_bytes, rows.schema.fields), F.lit(8)))).first()
+    return count, size or 0
 
 
 def _stored_bytes(field: StructField) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions import ColumnOrName
 from blotter.operators.joins import as_lookup
+from blotter.session import temporary_settings
 from blotter.sources import files
 from blotter.sources.catalog import Table
 from blotter.sources.readers import column_titled
@@ -22,6 +23,9 @@ _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 # Overrides a session that would replace only the partitions with new rows. Upper case works in every JVM locale.
 _REPLACE_ALL_PARTITIONS = {"partitionOverwriteMode": "STATIC"}
 
+# A task writes to this many partitions side by side before it resorts to sorting the rest of its rows.
+_OPEN_PARTITIONS = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 def with_raw_headers(rows: DataFrame, table: Table) -> DataFrame:
     """Give the table's columns the headers they have in raw files."""
@@ -34,6 +38,15 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return read_back(rows, path)
 
 
+def copy_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace the dataset at `path` by rows that were read from one with the same partitions.
+
+    Such rows come grouped already, so they are written by the tasks that read them, without a shuffle.
+    """
+    with temporary_settings(rows.sparkSession, _OPEN_PARTITIONS):
+        rows.write.options(**_REPLACE_ALL_PARTITIONS).partitionBy(*partition_by).parquet(path, "overwrite")
+
+
 def append_new(rows: DataFrame, path: str, key: Sequence[str], within: DataFrame | None = None) -> DataFrame:
     """Append the rows whose non-null key the Parquet dataset doesn't hold yet, and return all stored rows.
 

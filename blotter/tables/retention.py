@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from blotter.functions.parsing import parse_date, parse_time
 from blotter.functions.vocabulary import JUVENILE_STATUSES
-from blotter.operators.joins import broadcast_if_small
+from blotter.operators.joins import KeyList
 from blotter.session import run_together
 from blotter.sources import files
 from blotter.sources.catalog import EARLIER_EXTRACT, STATUS_UPDATES
 from blotter.sources.readers import read_incidents, read_table
 from blotter.sources.workspace import output_folder
-from blotter.sources.writers import append_new, write_parquet
+from blotter.sources.writers import append_new, copy_partitions, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -90,12 +90,12 @@ def _cases(tables: Mapping[str, DataFrame]) -> DataFrame:
 def _draw_up(tables: Mapping[str, DataFrame], cutoff: str, plan_folder: str) -> None:
     expired = _cases(tables).where(F.col("juvenile") & (F.col("last_activity") < F.lit(cutoff).cast("timestamp_ntz")))
     cases = write_parquet(expired.drop("juvenile", "last_activity"), f"{plan_folder}/cases")
-    numbers = broadcast_if_small(cases.select("dr_no"))
+    numbers = KeyList(cases.select("dr_no"))
     for name, rows in tables.items():
-        affected = rows.join(numbers, "dr_no", "left_semi").select("year").distinct()
+        affected = numbers.listed(rows).select("year").distinct()
         years = [year for (year,) in write_parquet(affected, f"{plan_folder}/{name}_years").collect()]
-        staying = rows.where(F.col("year").isin(years)).join(numbers, "dr_no", "left_anti")
-        write_parquet(staying, f"{plan_folder}/{name}", ["year"])
+        staying = numbers.unlisted(rows.where(F.col("year").isin(years)))
+        copy_partitions(staying, f"{plan_folder}/{name}", ["year"])
 
 
 def _carry_out(spark: SparkSession, folder: str, plan: str) -> None:

@@ -4,6 +4,7 @@ import csv
 import json
 import math
 import os
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from pathlib import Path
@@ -171,6 +172,14 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(result: DataFrame) -> float:
+    """Run a query and return the uncompressed size of all rows that it shuffled."""
+    result.collect()
+    plan = result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    sizes = re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(sizeInBytes=([\d.]+) (\w+)", plan)
+    return sum(float(amount) * 1024 ** ["B", "KiB", "MiB", "GiB"].index(unit) for amount, unit in sizes)
+
+
 def _by_name(table: catalog.Table, rows: Iterable[Mapping | Sequence]) -> list[Mapping]:
     return [row if isinstance(row, Mapping) else dict(zip(table.columns, row, strict=True)) for row in rows]
 
