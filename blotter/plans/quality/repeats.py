@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from blotter.functions.clock import MINUTE, to_seconds
 from blotter.functions.parsing import parse_time
 from blotter.functions.text import names_where
-from blotter.operators.joins import as_lookup
+from blotter.operators.joins import KeyList
 from blotter.operators.parsed import keep_located, keep_parsed
 from blotter.operators.proximity import pairs_close_in_time, possibly_paired
 from blotter.sources.catalog import EARLIER_EXTRACT, INCIDENT_COLUMNS, LATER_EXTRACT
@@ -25,7 +25,7 @@ def rows_per_extract() -> tuple[Column, Column]:
 def reconcile_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the reports that appear more than once, and the columns in which their listings disagree as raw text.
 
-    Few reports are repeated, so they are found from the report numbers alone before any whole row is compared.
+    Few reports are repeated, so they are found from the report numbers alone before any whole row is shuffled.
     """
     incidents = read_incidents(spark, data_dir)
     repeated = incidents.groupBy("dr_no").count().where(F.col("count") > 1).select("dr_no")
@@ -35,7 +35,8 @@ def reconcile_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
         if name != "dr_no"
     }
     return (
-        incidents.join(as_lookup(repeated), "dr_no", "left_semi")
+        KeyList(checkpoint(repeated))
+        .listed(incidents)
         .groupBy(*INCIDENT_COLUMNS)
         .agg(*rows_per_extract())
         .groupBy("dr_no")

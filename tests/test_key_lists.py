@@ -5,6 +5,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from blotter.operators import joins
+from blotter.plans.quality.repeats import reconcile_extracts
 from blotter.session import temporary_settings
 from blotter.tables.retention import purge_juvenile_cases
 from tests.support import assert_rows, data_folder, listing, shuffled_bytes
@@ -40,3 +41,12 @@ def test_a_purge_does_not_shuffle_the_rows_that_stay(spark, tmp_path, monkeypatc
         cases = purge_juvenile_cases(spark, data_folder(tmp_path, incidents_2010s=rows))
     assert_rows(cases, [(str(number), number % 50 == 0, int(number % 50 > 0), 0) for number in range(LISTINGS)])
     assert 0 < sum(shuffled) < LISTINGS * len(LONG_ADDRESS) / 4
+
+
+def test_reconciling_does_not_shuffle_the_reports_that_are_listed_once(spark, tmp_path):
+    earlier = [listing(number, address=LONG_ADDRESS) for number in range(LISTINGS)]
+    later = [{**row, "vict_age": None} for row in earlier[::50]]
+    with temporary_settings(spark, TINY_BROADCASTS):
+        repeated = reconcile_extracts(spark, data_folder(tmp_path, incidents_2010s=earlier, incidents_2020s=later))
+        assert 0 < shuffled_bytes(repeated) < LISTINGS * len(LONG_ADDRESS) / 4
+        assert_rows(repeated, [(row["dr_no"], 1, 1, 2, "vict_age") for row in later])
