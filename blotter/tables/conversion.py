run_all_reports: count each output while writing it

Symptom: Every attempt reopened all finished outputs, and the result scanned all ten again only to count their rows.
Evidence: Over 2.6 million source rows the run read 15,491,759 rows in 86 stages; 28 of those stages only opened or counted outputs.
Fix: Each write counts its rows, and the output's finish marker keeps that number. An output whose marker has none is still counted from its files.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1123 -> 955 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 5226 -> 3951 s, shuffle 0.89 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 36.18 -> 36.18 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1142 -> 961 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -1,5 +1,6 @@
 """Converting the raw files to Parquet, exactly as they are."""
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -44,18 +45,25 @@ def ingest_to_parquet(
     )
 
 
-def convert_source(spark: SparkSession, data_dir: str, table: Table, folder: str) -> DataFrame:
+def convert_source(
+    spark: SparkSession,
+    data_dir: str,
+    table: Table,
+    folder: str,
+    write: Callable[[DataFrame, str], DataFrame] = write_parquet,
+) -> DataFrame:
     """Replace the table's dataset in the folder by its raw source, and return the stored rows.
 
     A CSV source is scanned once, line by line. Only if that met a quote still open at the end of its line is it
-    converted again with values that may span lines, unless the data folder says that they end there.
+    converted again with values that may span lines, unless the data folder says that they end there. So `write` may
+    be called twice, and the rows of its last call are the ones that stay.
     """
     source, target = find_source(spark, data_dir, table, RAW_FORMATS), f"{folder}/{table.name}.parquet"
     if table is DICTIONARY or source is None or source.format != "csv" or source.open_quotes == END_WITH_LINE:
-        return write_parquet(read_for_conversion(spark, data_dir, table), target)
+        return write(read_for_conversion(spark, data_dir, table), target)
     watch = Observation()
-    stored = write_parquet(read_csv(spark, source.path, END_WITH_LINE, watch), target)
-    return write_parquet(read_csv(spark, source.path, SPAN_LINES), target) if watch.get["open_lines"] else stored
+    stored = write(read_csv(spark, source.path, END_WITH_LINE, watch), target)
+    return write(read_csv(spark, source.path, SPAN_LINES), target) if watch.get["open_lines"] else stored
 
 
 def read_for_conversion(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

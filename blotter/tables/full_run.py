@@ -1,9 +1,11 @@
 """The whole batch, from raw files to the four main reports, as one resumable run."""
 
 import logging
-from functools import partial, reduce
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.plans.closure.counts import CLOSURE_COLUMNS
@@ -36,6 +38,21 @@ _NEEDED_COLUMNS = {
     CENSUS.name: SIZE_COLUMNS,
 }
 
+_INVENTORY = pa.schema(
+    [
+        pa.field("output_name", pa.string(), nullable=False),
+        pa.field("row_count", pa.int64(), nullable=False),
+        pa.field("written_in", pa.int32(), nullable=False),
+    ]
+)
+
+
+class _Finished(NamedTuple):
+    """What the marker `<output>.<attempt>.<row count>` records. Those of earlier versions end after the attempt."""
+
+    attempt: int
+    row_count: int | None = None
+
 
 def run_all_reports(
     spark: SparkSession,
@@ -55,18 +72,25 @@ def run_all_reports(
         raise ValueError(f"stop_after must be one of {', '.join(REPORTS)}")
     folder = run_folder(spark, output_dir, "all_reports", run_id)
     finished = _finished_outputs(spark, folder)
-    attempt = max(finished.values(), default=0) + 1
+    attempt = max((output.attempt for output in finished.values()), default=0) + 1
+    row_counts = {}
+
+    def write_counted(name: str, rows: DataFrame, path: str) -> DataFrame:
+        watch = Observation()
+        stored = write_parquet(rows.observe(watch, F.count("*").alias("row_count")), path)
+        row_counts[name] = watch.get["row_count"]
+        return stored
 
     def record(name: str) -> None:
-        files.create_marker(spark, f"{folder}/_finished/{name}.{attempt}")
+        files.create_marker(spark, f"{folder}/_finished/{name}.{attempt}.{row_counts[name]}")
         log.info("Finished %s", name)
 
     def convert(table: Table) -> None:
-        convert_source(spark, data_dir, table, folder)
+        convert_source(spark, data_dir, table, folder, partial(write_counted, table.name))
         record(table.name)
 
     def store(name: str, rows: DataFrame) -> None:
-        write_parquet(rows, f"{folder}/{name}.parquet")
+        write_counted(name, rows, f"{folder}/{name}.parquet")
         record(name)
 
     tables = [table for table in RAW_SOURCES if table.name not in finished]
@@ -80,16 +104,19 @@ def run_all_reports(
     return _inventory(spark, folder)
 
 
-def _finished_outputs(spark: SparkSession, folder: str) -> dict[str, int]:
-    markers = (marker.rsplit(".", 1) for marker in files.list_markers(spark, f"{folder}/_finished"))
-    return {name: int(attempt) for name, attempt in markers}
+def _finished_outputs(spark: SparkSession, folder: str) -> dict[str, _Finished]:
+    markers = (marker.split(".") for marker in files.list_markers(spark, f"{folder}/_finished"))
+    return {name: _Finished(*map(int, figures)) for name, *figures in markers}
 
 
 def _inventory(spark: SparkSession, folder: str) -> DataFrame:
-    def count_rows(name: str, attempt: int) -> DataFrame:
-        return spark.read.parquet(f"{folder}/{name}.parquet").select(
-            F.lit(name).alias("output_name"), F.count("*").alias("row_count"), F.lit(attempt).alias("written_in")
-        )
+    """The finished outputs as they were recorded. Only one whose marker lacks the row count is opened."""
+
+    def count_rows(name: str, output: _Finished) -> int:
+        return spark.read.parquet(f"{folder}/{name}.parquet").count() if output.row_count is None else output.row_count
 
-    outputs = _finished_outputs(spark, folder).items()
-    return reduce(DataFrame.union, run_together(spark, [partial(count_rows, *output) for output in outputs]))
+    outputs = [
+        {"output_name": name, "row_count": count_rows(name, output), "written_in": output.attempt}
+        for name, output in _finished_outputs(spark, folder).items()
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(outputs, _INVENTORY))

@@ -31,6 +31,7 @@ from tests.support import (
     assert_same_table,
     data_folder,
     expected_result,
+    final_plan,
     listing,
     query_views,
     render_raw_files,
@@ -83,6 +84,26 @@ def test_a_stopped_run_resumes_without_redoing_finished_outputs(spark, raw_dir,
             assert_rows(REPORTS[name](spark, str(folder)), tuples(stored))
 
 
+@pytest.mark.parametrize(
+    "rows", [[], [listing(1), listing(1), dict.fromkeys(INCIDENT_COLUMNS), listing(2, address="two\nlines")]]
+)
+def test_a_run_knows_its_row_counts_without_scanning_its_outputs(spark, tmp_path, rows):
+    raw_dir = render_raw_files(tmp_path / "raw", dict.fromkeys(awkward_tables(1), []) | {LATER_EXTRACT.name: rows})
+    inventory = run_all_reports(spark, raw_dir, output_dir=str(tmp_path), run_id="1")
+    assert "FileScan" not in final_plan(inventory)
+    stored = {output.stem: len(pq.read_table(output)) for output in tmp_path.glob("all_reports_1/*.parquet")}
+    assert len(stored) == 10 and stored[LATER_EXTRACT.name] == len(rows)
+    assert_rows(inventory, [(name, row_count, 1) for name, row_count in stored.items()])
+
+
+def test_a_run_whose_markers_lack_row_counts_can_be_resumed(spark, tmp_path):
+    raw_dir = render_raw_files(tmp_path / "raw", dict.fromkeys(awkward_tables(1), []))
+    write_table(tmp_path / "all_reports_1/incidents_2020s.parquet", LATER_EXTRACT, [listing(1), listing(1)])
+    files.create_marker(spark, f"{tmp_path}/all_reports_1/_finished/incidents_2020s.1")
+    inventory = run_all_reports(spark, raw_dir, output_dir=str(tmp_path), run_id="1", stop_after="victim_age_bands")
+    assert {("incidents_2020s", 2, 1), ("incidents_2010s", 0, 2)} < set(tuples(inventory))
+
+
 @pytest.mark.parametrize("job", [run_all_reports, validate_incidents])
 def test_a_missing_header_is_named_before_anything_is_written(spark, tmp_path, job):
     raw_dir = render_raw_files(tmp_path / "raw", awkward_tables(1))
