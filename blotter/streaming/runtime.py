@@ -17,10 +17,13 @@ _DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A change log suits the many small batches of a stream that keeps running, but each start replays it row by row.
+# A stream that stops once it has caught up uploads RocksDB's new files instead, which the next start merely opens.
+_CHANGE_LOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
 # How long the files of a superseded load stay for the readers that are still using them.
 _READER_SECONDS = 3_600
 
@@ -95,7 +98,8 @@ def _lanes(spark: SparkSession) -> int:
 
 def _run(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None) -> None:
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    left_open = {key: value for key, value in _DISK_STATE.items() if spark.conf.get(key, None) is None}
+    settings = {**_DISK_STATE, _CHANGE_LOG: "true" if every else "false"}
+    left_open = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
     with temporary_settings(spark, left_open):
         query = writer.option("checkpointLocation", f"{folder}/progress").start()
     try:

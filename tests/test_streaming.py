@@ -70,6 +70,22 @@ def test_a_batch_that_is_replayed_after_a_crash_counts_once(spark, awkward_dir,
     assert_same_table(cases, expected_result(awkward_dir, "stream_case_status"))
 
 
+@pytest.mark.parametrize("logged_runs", [(), (1, 3)])
+def test_a_stream_that_catches_up_leaves_no_change_log_to_replay_unless_asked(spark, tmp_path, logged_runs):
+    early, late = datetime(2021, 3, 2), datetime(2021, 3, 9)
+    closing, reopening = (1, "a", "Juv Other", early, late), (2, "a", "UNK", late, late)
+    no_keys, no_status = (None, None, "", None, None), (3, "b", None, early, early)
+    deliveries = [[reopening, reopening, no_keys], [closing, reopening, no_status], [], [closing, no_keys]]
+    change_log = {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
+    for run, updates in enumerate(deliveries, 1):
+        write_table(tmp_path / f"status_updates.parquet/{run}.parquet", STATUS_UPDATES, updates)
+        with temporary_settings(spark, change_log if run in logged_runs else {}):
+            cases = stream_case_status(spark, str(tmp_path), output_dir=str(tmp_path))
+        saved_as = {file.suffix for file in tmp_path.glob(f"live_case_status/progress/state/*/*/{run}.*")}
+        assert ".changelog" in saved_as if run in logged_runs else saved_as - {".crc"} == {".zip"}
+    assert_rows(cases, [("a", "UNK", late, False, True, 2, 1), (None, "", None, False, False, 1, 0)])
+
+
 def test_late_rows_push_an_area_out_of_a_past_ranking(spark, tmp_path):
     deliveries = {
         "Fen": [listing(1, area_name="Fen", status_desc="Juv Other"), listing(2, area_name="Hill")],
@@ -201,3 +217,4 @@ def test_a_running_stream_publishes_as_files_arrive(spark, tmp_path):
             for query in spark.streams.active:
                 query.stop()
     assert_rows(job.result().select("area_name", "victims"), [("Harbour", 2)])
+    assert list(tmp_path.glob("live_victim_age_bands/progress/state/*/*/*.changelog"))
