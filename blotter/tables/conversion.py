@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.frequencies import value_counts
-from blotter.session import run_together
+from blotter.session import run_together, temporary_settings
 from blotter.sources.catalog import CENSUS, DICTIONARY, EXTRACTS, INCOME, STATIONS, Table
 from blotter.sources.csv_files import END_WITH_LINE, SPAN_LINES, read_csv
 from blotter.sources.readers import RAW_FORMATS, find_source, read_dictionary, read_raw
@@ -16,6 +16,10 @@ from blotter.sources.writers import with_raw_headers, write_parquet
 
 RAW_SOURCES = (*EXTRACTS, STATIONS, INCOME, CENSUS, DICTIONARY)
 
+# Spark fuses the unquoting of all columns into one method, and the JVM only interprets those of over 8,000 bytes.
+# With this limit, a wide source is parsed by small methods that do get compiled.
+CONVERSION_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 
 def ingest_to_parquet(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, column_totals: bool = True
@@ -33,7 +37,8 @@ def ingest_to_parquet(
         figures = value_counts(stored) if column_totals else stored.agg(F.count("*").alias("row_count"))
         return figures.select(F.lit(table.name).alias("dataset"), "*")
 
-    counts = reduce(DataFrame.union, run_together(spark, [partial(convert, table) for table in RAW_SOURCES]))
+    with temporary_settings(spark, CONVERSION_SETTINGS):
+        counts = reduce(DataFrame.union, run_together(spark, [partial(convert, table) for table in RAW_SOURCES]))
     if not column_totals:
         return counts
     value, frequency = F.col("value"), F.col("frequency")

@@ -14,13 +14,13 @@ from blotter.plans.income.per_person import INCOME_COLUMNS, SIZE_COLUMNS, income
 from blotter.plans.methods.weapons import WEAPON_COLUMNS
 from blotter.plans.stations.distance import weapon_distances
 from blotter.plans.victims.age_bands import VICTIM_COLUMNS, victim_age_bands
-from blotter.session import run_together
+from blotter.session import run_together, temporary_settings
 from blotter.sources import files
 from blotter.sources.catalog import CENSUS, EXTRACTS, INCOME, Table
 from blotter.sources.readers import conform
 from blotter.sources.workspace import run_folder
 from blotter.sources.writers import write_parquet
-from blotter.tables.conversion import RAW_SOURCES, convert_source, read_for_conversion
+from blotter.tables.conversion import CONVERSION_SETTINGS, RAW_SOURCES, convert_source, read_for_conversion
 
 log = logging.getLogger(__name__)
 
@@ -97,7 +97,8 @@ def run_all_reports(
     sources = run_together(spark, [partial(read_for_conversion, spark, data_dir, table) for table in tables])
     for table, raw in zip(tables, sources):
         conform(raw, table, _NEEDED_COLUMNS.get(table.name, ()))
-    run_together(spark, [partial(convert, table) for table in tables])
+    with temporary_settings(spark, CONVERSION_SETTINGS):
+        run_together(spark, [partial(convert, table) for table in tables])
 
     wanted = list(REPORTS)[: list(REPORTS).index(stop_after) + 1] if stop_after else REPORTS
     run_together(spark, [partial(store, name, REPORTS[name](spark, folder)) for name in wanted if name not in finished])

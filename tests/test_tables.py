@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from blotter.plans.income.per_person import income_per_person, income_per_person_parquet
 from blotter.plans.timing.register import incident_register
@@ -65,6 +66,30 @@ def test_conversion_keeps_every_value_and_can_be_repeated(spark, raw_dir, tmp_pa
     assert_rows(income_per_person_parquet(spark, str(tmp_path)), tuples(income_per_person(spark, raw_dir)))
 
 
+@pytest.mark.parametrize("job", [ingest_to_parquet, run_all_reports])
+def test_a_wide_source_is_converted_once_by_methods_that_the_jvm_compiles(spark, tmp_path, monkeypatch, job):
+    method_limit, limits, write = "spark.sql.codegen.hugeMethodLimit", [], DataFrameWriter.parquet
+
+    def note_limit_and_write(writer, path, *options):
+        if path.endswith("incidents_2010s.parquet"):
+            limits.append(spark.conf.get(method_limit))
+        write(writer, path, *options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_limit_and_write)
+    rows = [listing(1, address=address) for address in (None, None, "", " ", '"', 'CAFÉ, "OLD"')]
+    rows.append(dict.fromkeys(INCIDENT_COLUMNS))
+    raw_dir = render_raw_files(tmp_path / "raw", dict.fromkeys(awkward_tables(1), []) | {EARLIER_EXTRACT.name: rows})
+    with (tmp_path / "raw/incidents_2010s.csv").open("a") as file:
+        # This short line with stray quotes is made up for the test.
+        print('007,5" nail,"a"b,""', file=file)
+    job(spark, raw_dir, output_dir=str(tmp_path / "out"))
+
+    assert limits == ["8000"] and spark.conf.get(method_limit, None) is None
+    (dataset,) = (tmp_path / "out").rglob("incidents_2010s.parquet")
+    wanted = [tuple(value or None for value in row.values()) for row in rows]
+    assert_rows(pq.read_table(dataset), [*wanted, ("007", '5" nail', "ab", *[None] * 9)])
+
+
 def test_a_stopped_run_resumes_without_redoing_finished_outputs(spark, raw_dir, tmp_path):
     run = {"output_dir": str(tmp_path), "run_id": "1"}
     folder = tmp_path / "all_reports_1"
